@@ -10,7 +10,9 @@ from coinassay.sources.scratch import materialize
 from coinassay.sources.tables import MarketData
 
 
-def audit_store(data: MarketData, folder: str, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def audit_store(
+    data: MarketData, folder: str, rules: Rules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
     """Write the store's summary, inventory and three screens as one release in `folder`."""
     snapshots, coins, labels = data.snapshots(), data.coins(), data.labels()
     tables = {

@@ -4,13 +4,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.times import utc_now
 from coinassay.jobs.publish import publish_analytics, write_release
 from coinassay.operators import reports
-from coinassay.operators.audit import table_counts
+from coinassay.operators.audit import stack, table_counts
 from coinassay.operators.classify import detect_stablecoins, merge_stablecoins, seed_regulated
 from coinassay.sources.scratch import materialize
 from coinassay.sources.store import Store
@@ -56,11 +55,6 @@ def write_classification_report(run: Classification, folder: str) -> dict[str, D
         "tier": reports.tier_counts(view).select("tier_display", "n_coins"),
         "flag": reports.flag_counts(view).select("flag", "n_coins"),
     }
-    labels, tiers, flags = (
-        counts.toDF("item", "n").select(F.lit(section).alias("section"), "item", "n")
-        for section, counts in sections.items()
-    )
-    return write_release(
-        folder,
-        {"counts": labels.union(tiers).union(flags), "off_peg": reports.depeg_report(view, run.rules)},
-    )
+    counts = stack({name: rows.toDF("item", "n") for name, rows in sections.items()}, "section")
+    off_peg = reports.depeg_report(view, run.rules)
+    return write_release(folder, {"counts": counts, "off_peg": off_peg})

@@ -47,9 +47,10 @@ def replay_failed_runs(store: Store, payloads: DataFrame) -> DataFrame:
     Returns each such run's `outcome`: `replayed`, `rejected` if none of its responses is usable,
     or `no_payload`. Stored snapshots and earlier log rows never change.
     """
-    failed = store.runs().where(F.col("status") == FAILED).select("run_id").distinct()
-    kept = payloads.join(failed, "run_id", "left_semi")
     status = F.col("status")
+    # Written out, the ids have a known size, so a few of them filter the bodies without a shuffle.
+    failed = stage(store.runs().where(status == FAILED).select("run_id").distinct(), "failed-runs")
+    kept = payloads.join(failed, "run_id", "left_semi")
     with logged_load(store, kept.select("run_id")) as log:
         runs = _load_runs(store, kept)
         log.outcomes(runs.where(status == SUCCESS))
@@ -74,9 +75,7 @@ def _load_runs(store: Store, payloads: DataFrame) -> DataFrame:
     """Load one response per run, and credit each new snapshot to the run that supplied it first."""
     runs = materialize(responses.choose_run_payloads(screen_payloads(store, payloads)))
     batch = Batch(store, responses.unpack_records(runs, "run_id"), responses.RUN_ORDER)
-    batch.quarantine_dropped()
-    batch.write_coins()
-    added = materialize(batch.absent_snapshots(keep=["run_id"]))
+    added = materialize(batch.prepare(keep=["run_id"]))
     store.snapshot_table.append(added)
 
     fetched = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")

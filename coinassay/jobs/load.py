@@ -8,14 +8,14 @@ which the analytics view does not show, and the repeat adds exactly the missing
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coinassay.operators.merge import new_snapshots, upsert_coins
 from coinassay.operators.records import FEED_ORDER, clean_records, dropped_records
+from coinassay.session import concurrently
 from coinassay.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -43,13 +43,16 @@ class Batch:
 
     def load(self) -> LoadCounts:
         """Set invalid records aside, upsert the coins and then append the absent snapshots."""
-        self.quarantine_dropped()
-        self.write_coins()
-        inserted = self.store.snapshot_table.append(self.absent_snapshots())
+        inserted = self.store.snapshot_table.append(self.prepare())
         counts = LoadCounts(sum(self.records_per_hour.values()), inserted)
         logger.info("Loaded %d valid records, which added %d snapshots.", *counts)
         return counts
 
+    def prepare(self, keep: Sequence[str] = ()) -> DataFrame:
+        """Do all that comes before the snapshots are written, and return the absent ones."""
+        steps = [self.quarantine_dropped, self.write_coins, partial(self.absent_snapshots, keep)]
+        return concurrently(self.store.spark, steps)[-1]
+
     def quarantine_dropped(self) -> None:
         """Write the invalid records, whole and with their reason, unless an earlier load did."""
         key = [name for name in self.order if name != "fetched_at"]

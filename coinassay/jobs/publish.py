@@ -1,15 +1,15 @@
 """Handing results to their readers: the SQL view, and releases of datasets."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.times import utc_now
 from coinassay.operators.analytics import coin_analytics
+from coinassay.session import concurrently
 from coinassay.sources.catalog import publish_view
 from coinassay.sources.filesystem import Location
 from coinassay.sources.parquet import Versions
@@ -44,9 +44,8 @@ def write_release(folder: str, datasets: Mapping[str, DataFrame]) -> dict[str, D
             datasets[name].write.parquet(path)
             return spark.read.schema(datasets[name].schema).parquet(path)
 
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            writes = {n: pool.submit(inheritable_thread_target(spark)(write), n) for n in datasets}
-        return {name: written.result() for name, written in writes.items()}
+        written = concurrently(spark, [partial(write, name) for name in datasets])
+    return dict(zip(datasets, written))
 
 
 def read_release(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -159,6 +159,7 @@ def turnover_outliers(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Every non-stablecoin with high or extreme turnover, also those that the view lets pass."""
     volume, cap = F.col("volume_24h"), F.col("market_cap")
     is_extreme = trades_above(volume, cap, rules.extreme_turnover)
+    raised_in_view = flags_raised(["flag_high_turnover", "flag_extreme_turnover"])
     return view.where(
         ~tiers.is_stablecoin(F.col("tier")) & trades_above(volume, cap, rules.high_turnover)
     ).select(
@@ -166,7 +167,7 @@ def turnover_outliers(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "tier",
         "turnover_ratio",
         F.when(is_extreme, "extreme").otherwise("high").alias("severity"),
-        (flags_raised(["flag_high_turnover", "flag_extreme_turnover"]) == 0).alias("missed_by_view"),
+        (raised_in_view == 0).alias("missed_by_view"),
     )
 
 

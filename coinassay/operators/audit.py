@@ -24,13 +24,16 @@ PEG_PREVIEW_ROWS = 30
 VOLUME_PREVIEW_ROWS = 20
 
 
+def stack(parts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Named tables of one shape as a single table, whose first column holds the names."""
+    named = (rows.select(F.lit(name).alias(name_column), "*") for name, rows in parts.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact `row_count` of each named table."""
-    counts = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    return stack(counts, "table_name")
 
 
 def snapshot_coverage(snapshots: DataFrame) -> DataFrame:

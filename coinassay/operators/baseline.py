@@ -18,8 +18,12 @@ from coinassay.sources.scratch import materialize, stage
 
 # The logarithm of a double lies within 745 of zero, which bounds the bins of a day.
 BINS_PER_UNIT = 1024
+# An inexact cut moves the later ones a little, so the bins this close to it are split as well.
+_MARGIN_BINS = 4
 
-_CLIPPED = "day date, n_values long, n_kept long, mean double, spread double, doubtful array<double>"
+_CLIPPED = (
+    "day date, n_values long, n_kept long, mean double, spread double, doubtful array<double>"
+)
 
 
 def turnover_baseline(
@@ -104,7 +108,7 @@ def _clip(bins: pd.DataFrame, deviations: float) -> pd.DataFrame:
             break
         kept &= ~outside
 
-    # An inexact cut moves the later ones a little, perhaps into the next bin.
-    doubtful = np.convolve(was_cut, np.ones(3))[1:-1] > 0
+    near_cut = np.convolve(was_cut, np.ones(2 * _MARGIN_BINS + 1))[_MARGIN_BINS:-_MARGIN_BINS] > 0
+    doubtful = near_cut & (lows < highs)
     row = (bins["day"].iloc[0], n.sum(), n[kept].sum(), mean, spread, lows[doubtful])
     return pd.DataFrame([row])

@@ -6,6 +6,7 @@ price has collapsed raise the depeg flag instead of quietly leaving its tier.
 
 from collections.abc import Sequence
 from datetime import datetime
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,21 +33,16 @@ def regulated_list(spark: SparkSession, ids: Sequence[str] = DEFAULT_REGULATED_C
 def recent_snapshots(snapshots: DataFrame, n: int = DEFAULT_RULES.stable_window) -> DataFrame:
     """Each coin's `n` newest prices, however old; `rn` is 1 for the newest.
 
-    Spark applies the limit before the shuffle too, so older history is read but not moved.
+    Spark applies the limit before the shuffle too, so older history is read but not moved. Should
+    a stream deliver a snapshot twice, both copies get the same `rn`.
     """
     newest_first = Window.partitionBy("coin_id").orderBy(F.desc("snapshot_timestamp"))
     ranked = snapshots.select(
-        "coin_id", "snapshot_timestamp", "price_usd", F.row_number().over(newest_first).alias("rn")
+        "coin_id", "snapshot_timestamp", "price_usd", F.dense_rank().over(newest_first).alias("rn")
     )
     return ranked.where(F.col("rn") <= n)
 
 
-def is_stable(rules: Rules = DEFAULT_RULES) -> Column:
-    """The stablecoin test on a row that describes a window of prices."""
-    described = ("n_snapshots", "min_price", "max_price", "avg_price")
-    return holds_peg(*map(F.col, described), rules)
-
-
 def price_stability(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every coin, statistics of its newest snapshots and whether they show a stablecoin."""
     return (
@@ -59,7 +55,7 @@ def price_stability(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             F.avg("price_usd").alias("avg_price"),
             F.min_by("price_usd", "rn").alias("latest_price"),
         )
-        .withColumn("is_stable", is_stable(rules))
+        .withColumn("is_stable", _is_stable(rules))
     )
 
 
@@ -68,6 +64,38 @@ def detect_stablecoins(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return price_stability(snapshots, rules).where("is_stable").drop("is_stable", "latest_price")
 
 
+def price_windows(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per coin whose `prices` hold its newest snapshots, for detection step by step."""
+    entry = F.struct("snapshot_timestamp", "price_usd")
+    recent = recent_snapshots(snapshots, rules.stable_window)
+    return recent.groupBy("coin_id").agg(F.collect_set(entry).alias("prices"))
+
+
+def merge_price_windows(
+    windows: DataFrame, incoming: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The `price_windows` of two sets of snapshots together, from those of each."""
+
+    def newest_of_both(stored: Column, landed: Column) -> Column:
+        both = F.sort_array(F.array_union(stored["prices"], landed["prices"]), asc=False)
+        return F.struct(F.slice(both, 1, rules.stable_window).alias("prices"))
+
+    return upsert(windows, incoming, ["coin_id"], newest_of_both)
+
+
+def judge_windows(windows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`price_windows` with the statistics of each window and whether they show a stablecoin."""
+    prices = F.col("prices.price_usd")
+    described = {
+        "n_snapshots": F.size(prices).cast("long"),
+        "latest_snapshot": F.array_max("prices.snapshot_timestamp"),
+        "min_price": F.array_min(prices),
+        "max_price": F.array_max(prices),
+        "avg_price": F.reduce(prices, F.lit(0.0), add) / F.size(prices),
+    }
+    return windows.withColumns(described).withColumn("is_stable", _is_stable(rules))
+
+
 def seed_regulated(labels: DataFrame, regulated: DataFrame, as_of: datetime) -> DataFrame:
     """`labels` with every regulated coin at Tier 1, whatever its earlier label."""
     seeds = _as_labels(regulated, REGULATED, REGULATED_SOURCE, F.lit(REGULATED_NOTE), as_of)
@@ -108,7 +136,13 @@ def label_disagreements(
     )
 
 
-def _as_labels(coins: DataFrame, tier: str, source: str, note: Column, as_of: datetime) -> DataFrame:
+def _is_stable(rules: Rules) -> Column:
+    return holds_peg(*map(F.col, ("n_snapshots", "min_price", "max_price", "avg_price")), rules)
+
+
+def _as_labels(
+    coins: DataFrame, tier: str, source: str, note: Column, as_of: datetime
+) -> DataFrame:
     return coins.select(
         "coin_id",
         F.lit(tier).alias("tier"),

@@ -27,7 +27,8 @@ def with_streaks(snapshots: DataFrame, value: Column) -> DataFrame:
             "next_snapshot": F.lead("snapshot_timestamp").over(in_time_order()),
         }
     )
-    return marked.withColumn("streak", F.count_if("_changed").over(history_so_far())).drop("_changed")
+    streak = F.count_if("_changed").over(history_so_far())
+    return marked.withColumn("streak", streak).drop("_changed")
 
 
 def tier_transitions(

@@ -7,32 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import is_jump
-from coinassay.operators.ordering import BUSY_KEY_ROWS, Timeline
 from coinassay.operators.records import FEED_ORDER, coin_records
+from coinassay.operators.timelines import BUSY_KEY_ROWS, Timeline, along_timelines
 from coinassay.schemas import IDENTITY, SNAPSHOT_KEY
 
 
 def identity_history(clean: DataFrame, busy_rows: int = BUSY_KEY_ROWS) -> DataFrame:
     """Each coin's successive versions of symbol, name and image, with their time spans."""
-    timeline = Timeline("coin_id", FEED_ORDER, busy_rows)
-    records = timeline.slice(coin_records(clean, *FEED_ORDER))
-    linked = timeline.with_neighbours(records, [*IDENTITY, "fetched_at"])
-
-    def differs_from(neighbour: str) -> Column:
-        # A symbol is never null, so a missing neighbour differs too.
-        theirs = F.struct(*(f"{neighbour}.{name}" for name in IDENTITY))
-        return F.struct(*IDENTITY) != theirs
-
-    replaced_at = F.when(differs_from("following"), F.col("following.fetched_at"))
-    return (
-        timeline.with_running_count(linked, "version", differs_from("previous"))
-        .groupBy("coin_id", "version", *IDENTITY)
-        .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.max(replaced_at).alias("valid_to"),
-            F.count("*").alias("n_records"),
-        )
-    )
+    records = coin_records(clean, *FEED_ORDER)
+    return along_timelines(records, "coin_id", FEED_ORDER, _identity_versions, busy_rows)
 
 
 def conflicting_quotes(clean: DataFrame) -> DataFrame:
@@ -69,18 +52,42 @@ def price_jumps(
     prices = clean.select("coin_id", *FEED_ORDER, "price_usd").unionByName(
         stored, allowMissingColumns=True
     )
-    timeline = Timeline("coin_id", FEED_ORDER, busy_rows)
     price, before = F.col("price_usd"), F.col("previous.price_usd")
+
+    def jumps(timeline: Timeline, entries: DataFrame) -> DataFrame:
+        return (
+            timeline.with_neighbours(entries, ["fetched_at", "price_usd"])
+            .where(F.col("ingest_seq").isNotNull() & is_jump(price, before, factor))
+            .select(
+                "ingest_seq",
+                "coin_id",
+                "fetched_at",
+                price.alias("current_price"),
+                F.col("previous.fetched_at").alias("previous_at"),
+                before.alias("previous_price"),
+                (price / before).alias("price_ratio"),
+            )
+        )
+
+    return along_timelines(prices, "coin_id", FEED_ORDER, jumps, busy_rows)
+
+
+def _identity_versions(timeline: Timeline, records: DataFrame) -> DataFrame:
+    def differs_from(neighbour: str) -> Column:
+        # A symbol is never null, so a missing neighbour differs too.
+        theirs = F.struct(*(f"{neighbour}.{name}" for name in IDENTITY))
+        return F.struct(*IDENTITY) != theirs
+
+    replaced_at = F.when(differs_from("following"), F.col("following.fetched_at"))
+    marked = timeline.with_neighbours(records, [*IDENTITY, "fetched_at"]).withColumns(
+        {"is_new": differs_from("previous"), "replaced_at": replaced_at}
+    )
     return (
-        timeline.with_neighbours(timeline.slice(prices), ["fetched_at", "price_usd"])
-        .where(F.col("ingest_seq").isNotNull() & is_jump(price, before, factor))
-        .select(
-            "ingest_seq",
-            "coin_id",
-            "fetched_at",
-            price.alias("current_price"),
-            F.col("previous.fetched_at").alias("previous_at"),
-            before.alias("previous_price"),
-            (price / before).alias("price_ratio"),
+        timeline.with_running_count(marked, "version", F.col("is_new"))
+        .groupBy("coin_id", "version", *IDENTITY)
+        .agg(
+            F.min("fetched_at").alias("valid_from"),
+            F.max("replaced_at").alias("valid_to"),
+            F.count("*").alias("n_records"),
         )
     )

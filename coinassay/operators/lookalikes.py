@@ -65,9 +65,9 @@ def _is_settled(edges: DataFrame) -> bool:
     nodes = (
         _from_both_ends(edges)
         .groupBy("centre")
-        .agg(F.count("*").alias("links"), F.bool_or(F.col("other") < F.col("centre")).alias("child"))
+        .agg(F.count("*").alias("links"), F.min("other").alias("least"))
     )
-    return nodes.where(F.col("child") & (F.col("links") > 1)).isEmpty()
+    return nodes.where((F.col("least") < F.col("centre")) & (F.col("links") > 1)).isEmpty()
 
 
 def _from_both_ends(edges: DataFrame) -> DataFrame:

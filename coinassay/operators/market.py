@@ -16,7 +16,9 @@ _BLOCK_HOURS = [2**power for power in range(28)]
 _NO_END = _BLOCK_HOURS[-1]
 
 
-def market_history(coins: DataFrame, snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def market_history(
+    coins: DataFrame, snapshots: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The headline totals at every stored hour, each coin counting with its newest snapshot.
 
     A snapshot holds from its hour until the coin's next one. Snapshots with the same span are

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.times import hour_bit, hour_word
 from coinassay.operators.series import with_price_hours_ago
 from coinassay.operators.skew import TILE_ROWS, join_in_tiles
+from coinassay.session import shuffle_partitions
 from coinassay.sources.scratch import materialize
 
 # A signature is kept in non-negative longs of 63 bits each.
@@ -47,6 +48,8 @@ def mirrored_coins(
     patterns = materialize(
         coins.groupBy("pattern")
         .agg(F.count("*").alias("n_coins"), *(F.first(n).alias(n) for n in ("moves", "n_moves")))
+        # Patterns are few bytes but much work, so adaptive execution must not merge their tasks.
+        .repartition(shuffle_partitions(snapshots.sparkSession), "pattern")
         .withColumns(_signature(F.col("moves")))
     )
     candidates = _candidates(patterns, min_similarity, recall, tile_rows)

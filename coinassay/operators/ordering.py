@@ -1,9 +1,4 @@
-"""Ordered operations that stay parallel however many rows share one ordering.
-
-A window puts each of its partitions into a single task. That is fine for a coin's snapshots,
-which the calendar bounds at one per hour. It is not fine for a list of all coins, nor for the raw
-records of a coin that is polled without pause.
-"""
+"""Numbering sorted lists without putting all their rows into the single task of a window."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -11,14 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinassay.session import shuffle_partitions
 from coinassay.sources.scratch import materialize
 
-BUSY_KEY_ROWS = 10_000
-
 _SLICE = "_slice"
 _SERIAL = "_serial"
-_UNSLICED = -1
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -46,70 +37,3 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFr
     """The first `k` rows in `order`, with their `position`. No task keeps more than `k` rows."""
     top = rows.orderBy(*order).limit(k)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-
-
-class Timeline:
-    """Each key's rows in a strict order, where one key may hold any share of all rows.
-
-    `slice` cuts the rows of the busiest keys into consecutive ranges. The other methods run a
-    window inside each slice and pass one summary row per slice across the cuts. There are at most
-    three such rows per shuffle partition, so they are broadcast.
-    """
-
-    def __init__(self, key: str, order: Sequence[str], busy_rows: int = BUSY_KEY_ROWS):
-        self.key = key
-        self.order = list(order)
-        self.busy_rows = busy_rows
-        self._in_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
-        self._across_slices = Window.partitionBy(key).orderBy(_SLICE)
-
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Merge exact copies and assign each remaining row to a slice of its key."""
-        busy = self._busy_keys(rows)
-        is_busy = F.col(self.key).isin(busy)
-        calm = rows.where(~is_busy).distinct().withColumn(_SLICE, F.lit(_UNSLICED))
-        if not busy:
-            return calm
-        ranges = rows.where(is_busy).distinct().repartitionByRange(self.key, *self.order)
-        return calm.unionByName(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
-
-    def with_neighbours(self, sliced: DataFrame, values: Sequence[str]) -> DataFrame:
-        """Add the structs `previous` and `following`: `values` of the key's adjacent rows."""
-        entry, order = F.struct(*values), F.struct(*self.order)
-        ends = self._per_slice(
-            sliced, F.min_by(entry, order).alias("first"), F.max_by(entry, order).alias("last")
-        )
-        beyond = ends.select(
-            self.key,
-            _SLICE,
-            F.lag("last").over(self._across_slices).alias("previous"),
-            F.lead("first").over(self._across_slices).alias("following"),
-        )
-        return self._attach(sliced, beyond).withColumns(
-            {
-                "previous": F.coalesce(F.lag(entry).over(self._in_slice), "previous"),
-                "following": F.coalesce(F.lead(entry).over(self._in_slice), "following"),
-            }
-        )
-
-    def with_running_count(self, sliced: DataFrame, name: str, condition: Column) -> DataFrame:
-        """Add how many of the key's rows, up to and including this one, meet `condition`."""
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        before = self._per_slice(sliced, F.count_if(condition).alias(name)).withColumn(
-            name, F.sum(name).over(earlier_slices)
-        )
-        so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        count = F.coalesce(name, F.lit(0)) + F.count_if(condition).over(so_far)
-        return self._attach(sliced, before).withColumn(name, count)
-
-    def _busy_keys(self, rows: DataFrame) -> list:
-        """At most two keys per shuffle partition; any other holds under half a partition."""
-        sizes = rows.groupBy(self.key).count().where(F.col("count") >= self.busy_rows)
-        busiest = sizes.orderBy(F.desc("count")).limit(2 * shuffle_partitions(rows.sparkSession))
-        return [row[self.key] for row in busiest.collect()]
-
-    def _per_slice(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
-        return sliced.where(F.col(_SLICE) != _UNSLICED).groupBy(self.key, _SLICE).agg(*aggregates)
-
-    def _attach(self, sliced: DataFrame, summaries: DataFrame) -> DataFrame:
-        return sliced.join(F.broadcast(summaries), [self.key, _SLICE], "left")

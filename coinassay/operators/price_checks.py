@@ -77,9 +77,8 @@ def price_spikes(
         .where((F.size(preceding) >= min_snapshots) & may_jump)
         .withColumn("baseline_price", _median(F.sort_array(preceding)))
         .where(is_jump(price, baseline, factor))
-        .select(
-            "coin_id", "snapshot_timestamp", price, baseline, (price / baseline).alias("price_ratio")
-        )
+        .select("coin_id", "snapshot_timestamp", price, baseline)
+        .withColumn("price_ratio", price / baseline)
     )
 
 

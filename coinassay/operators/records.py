@@ -27,7 +27,8 @@ def has_id(coin_id: Column) -> Column:
 def is_valid(record: Column | None = None) -> Column:
     """Whether the row, or the struct `record`, has an id, a price and a cap. Never null."""
     field = F.col if record is None else record.getField
-    return has_id(field("id")) & field("current_price").isNotNull() & field("market_cap").isNotNull()
+    price, cap = field("current_price"), field("market_cap")
+    return has_id(field("id")) & price.isNotNull() & cap.isNotNull()
 
 
 def clean_records(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
@@ -139,7 +139,9 @@ def search_many(view: DataFrame, patterns: Sequence[str], literal: bool = False)
     return found.where(F.col("pattern").isNotNull())
 
 
-def browse_by_tier(view: DataFrame, pattern: str = "", tier_display: str | None = None) -> DataFrame:
+def browse_by_tier(
+    view: DataFrame, pattern: str = "", tier_display: str | None = None
+) -> DataFrame:
     """The browse list: coins by tier and then by rank, with their flags spelled out.
 
     `position` and `tier_size` count only the coins that the search leaves.

@@ -26,12 +26,13 @@ def run_health(runs: DataFrame) -> DataFrame:
         F.percentile("duration_seconds", 0.5, F.col("n_runs")).alias("median_seconds"),
         F.percentile("duration_seconds", 0.95, F.col("n_runs")).alias("p95_seconds"),
     )
+    commonest_first = F.struct(-F.col("count"), "error_type")
     top_errors = (
         runs.where(~_succeeded() & F.col("error_message").isNotNull())
         .groupBy(day, F.substring_index("error_message", ":", 1).alias("error_type"))
         .count()
         .groupBy("day")
-        .agg(F.min_by("error_type", F.struct(-F.col("count"), "error_type")).alias("top_error_type"))
+        .agg(F.min_by("error_type", commonest_first).alias("top_error_type"))
     )
     return days.join(top_errors, "day", "left")
 

@@ -45,22 +45,25 @@ def join_in_tiles(
     Both inputs are read twice and should be cheap to recompute.
     """
     sizes = left.select(key).union(right.select(key)).groupBy(key).count()
-    sides = sizes.select(key, F.ceil(F.col("count") / (2 * tile_rows)).alias("_side"))
-    crowded = materialize(sides.where(F.col("_side") > 1))
+    grids = sizes.select(key, F.ceil(F.col("count") / (2 * tile_rows)).alias("_side"))
+    crowded = materialize(grids.where(F.col("_side") > 1))
     if crowded.isEmpty():
-        return left.join(right, key)
+        return _join_on_all_partitions(left, right, [key])
 
-    tile = [key, "_row", "_column"]
     side = F.coalesce("_side", F.lit(1))
 
     def spread(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        placed = rows.join(crowded, key, "left").select(
+        return rows.join(crowded, key, "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), side).alias(own_axis),
             F.explode(F.sequence(F.lit(0), side - 1)).alias(other_axis),
         )
-        # A fixed count keeps adaptive execution from merging tiles whose input is small.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    tiles = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return tiles.drop("_row", "_column")
+    sides = spread(left, "_row", "_column"), spread(right, "_column", "_row")
+    return _join_on_all_partitions(*sides, [key, "_row", "_column"]).drop("_row", "_column")
+
+
+def _join_on_all_partitions(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Adaptive execution sizes tasks by their input, which says little when a join multiplies."""
+    count = shuffle_partitions(left.sparkSession)
+    return left.repartition(count, *key).join(right.repartition(count, *key).hint("merge"), key)

@@ -1,9 +1,6 @@
 """Queries on the state of the store and of the runs that fill it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinassay.jobs.audit import audit_store
 from coinassay.jobs.publish import publish_analytics
@@ -56,10 +53,8 @@ def suspicious_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first coins of both audit screens, with each screen's full count."""
     previews = audit.screen_previews(materialize(_latest_listing(spark, data_dir)))
-    shown = ("position", "coin_id", "symbol", "market_cap_rank", "total", "remaining")
-    return reduce(
-        DataFrame.union,
-        (rows.select(F.lit(name).alias("screen"), *shown) for name, rows in previews.items()),
+    return audit.stack(previews, "screen").select(
+        "screen", "position", "coin_id", "symbol", "market_cap_rank", "total", "remaining"
     )
 
 

@@ -105,10 +105,13 @@ def store_bootstrap(spark: SparkSession, data_dir: str, as_of: datetime = STORE_
     )
 
 
-def feed_to_analytics(spark: SparkSession, data_dir: str, as_of: datetime = FEED_CLOCK) -> DataFrame:
+def feed_to_analytics(
+    spark: SparkSession, data_dir: str, as_of: datetime = FEED_CLOCK
+) -> DataFrame:
     """End to end: load the feed, refresh the labels and return the analytics view."""
     tables = Tables(spark, data_dir)
-    return refresh.load_and_score(working_store(tables), tables.records(), tables.regulated(), as_of)
+    store = working_store(tables)
+    return refresh.load_and_score(store, tables.records(), tables.regulated(), as_of)
 
 
 def coin_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def stream_depeg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stablecoin_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's stablecoin verdict on its 24 newest snapshots, updated as they land."""
     deliveries = _snapshots(Tables(spark, data_dir))
-    return _final_table(spark, deliveries, stablecoins.start_stablecoin_watch)
+    return _final_table(spark, deliveries, stablecoins.start_stablecoin_watch).drop("prices")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

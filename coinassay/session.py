@@ -1,10 +1,11 @@
 """Spark session settings. The library gives the same results in any session and time zone."""
 
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -50,6 +51,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side; wait for all, then raise the first error."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Have a function's code sent with its tasks, so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -30,14 +30,16 @@ def register_store(store: Store, database: str) -> None:
     appended rows lies in two places; it is registered as the union of `<name>_exported` and
     `<name>_appended`.
     """
+    if not database.isidentifier():
+        raise ValueError(f"Not a plain database name: {database!r}")
     spark = store.spark
     store.create_missing_tables()
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
         {"name": database, "folder": (store.root / "catalog").qualified()},
     )
-    for name, table in {"coins": store.coin_table, "coin_classifications": store.label_table}.items():
-        _point_at(f"{database}.{name}", table.location(), table.schema)
+    _point_at(f"{database}.coins", store.coin_table.location(), schemas.COINS)
+    _point_at(f"{database}.coin_classifications", store.label_table.location(), schemas.LABELS)
     _register_growing(f"{database}.price_snapshots", store.snapshot_table)
     _register_growing(f"{database}.run_log", store.log_table)
 

@@ -1,9 +1,12 @@
-"""Landing folders, read in one go or as a stream.
+r"""Landing folders, read in one go or as a stream.
 
-Rows land as Parquet files. Raw responses may also land as they came from the provider, one file
-each, with what the body does not say in the file's name:
+Rows land as Parquet files. A raw response may also land as a file of its own, named
 
-    <payload_id>_<run_id>_<attempt>_<fetched_at as 20260414T230512>_<http_status or none>.json
+    <payload_id>_<run_id>_<attempt>_<fetched_at as 20260414T230512>.response
+
+It holds the body and then a line with the HTTP status, 000 if nothing came back, which is what
+`curl --write-out '\n%{http_code}'` prints. Spark skips empty files, so the status line also keeps
+a response without a body from being overlooked.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,21 +16,23 @@ from pyspark.sql.types import StructType
 from coinassay import schemas
 from coinassay.sources.parquet import conform
 
-_FILE_NAME = r"/(\d+)_(\d+)_(\d+)_(\d{8}T\d{6})_(\d+|none)\.json$"
+_FILE_NAME = r"/(\d+)_(\d+)_(\d+)_(\d{8}T\d{6})\.response$"
+_STATUS_LINE = r"\n(\d{3})\n?\z"
 _FILE_TIME = "yyyyMMdd'T'HHmmss"
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_response_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The `.json` files under `folder` as payload rows. A misnamed one fails the read."""
+    """The `.response` files under `folder` as payload rows. A misnamed one fails the read."""
     reader = spark.readStream if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema(_FILES)
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True)
+        .options(pathGlobFilter="*.response", recursiveFileLookup=True)
         .load(folder)
     )
-    path = F.col("path")
+    path, content = F.col("path"), F.col("content").cast("string")
+    status = F.regexp_extract(content, _STATUS_LINE, 1).try_cast("int")
     misnamed = F.raise_error(F.concat(F.lit("Not the name of a landed response: "), path))
 
     def part(index: int) -> Column:
@@ -39,8 +44,8 @@ def read_response_files(spark: SparkSession, folder: str, streaming: bool = Fals
         part(2).alias("run_id"),
         part(3).alias("attempt"),
         F.to_timestamp_ntz(part(4), F.lit(_FILE_TIME)).alias("fetched_at"),
-        part(5).try_cast("int").alias("http_status"),
-        F.col("content").alias("body"),
+        F.nullifzero(status).alias("http_status"),
+        F.regexp_replace(content, _STATUS_LINE, "").alias("body"),
     )
     return conform(responses, schemas.FEED_PAYLOADS)
 

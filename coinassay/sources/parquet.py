@@ -151,11 +151,22 @@ class SnapshotTable(AppendTable):
         """The snapshots of the given hours."""
         if not hours:
             return empty_table(self.spark, self.schema)
-        time = F.col("snapshot_timestamp")
-        days = F.col(self.DAY).isin(sorted({hour.date() for hour in hours}))
-        in_span = time.between(instant(min(hours)), instant(max(hours)))
-        wanted = time.cast("string").isin([str(hour) for hour in hours])
-        return self._on_days(days).where(in_span & wanted)
+        days = ", ".join(sorted({f"DATE '{hour.date()}'" for hour in hours}))
+        times = ", ".join(f"TIMESTAMP_NTZ '{hour}'" for hour in sorted(hours))
+        on_days = self._on_days(F.expr(f"{self.DAY} IN ({days})"))
+        return on_days.where(f"snapshot_timestamp IN ({times})")
+
+    def stream(self) -> DataFrame:
+        """The stored snapshots and all that loads append from now on, as a stream."""
+        if not self.folder.exists():
+            self.append(empty_table(self.spark, self.schema))
+        appended = self.spark.readStream.schema(self.STORED_SCHEMA).parquet(self.folder.path)
+        if not _if_present(self.seed):
+            return appended.drop(self.DAY)
+        # A stream needs a folder or a pattern, and the seed may be a single file.
+        pattern = f"{self.seed.path[:-1]}[{self.seed.path[-1]}]"
+        seeded = self.spark.readStream.schema(self.schema).parquet(pattern)
+        return seeded.unionByName(appended.drop(self.DAY))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number.

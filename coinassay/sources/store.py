@@ -19,8 +19,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        seed_file = self.root / _SEED_FILE
-        self._export = Tables(spark, seed_file.read_text()) if seed_file.exists() else None
+        note = self.root / _SEED_FILE
+        self._export = _existing_export(spark, note.read_text()) if note.exists() else None
 
         self.coin_table = VersionedTable(self.root / "coins", schemas.COINS, self._seed("coins"))
         self.snapshot_table = SnapshotTable(
@@ -45,7 +45,7 @@ class Store:
         folder = Location(export.spark, root)
         if folder.names():
             raise FileExistsError(f"A new store needs an empty folder: {root}")
-        (folder / _SEED_FILE).write_text(Location(export.spark, export.folder).qualified())
+        (folder / _SEED_FILE).write_text(_existing_export(export.spark, export.folder).folder)
         return cls(export.spark, root)
 
     def create_missing_tables(self) -> None:
@@ -71,3 +71,11 @@ class Store:
 
     def _seed(self, name: str) -> Location | None:
         return Location(self.spark, self._export.path(name)) if self._export else None
+
+
+def _existing_export(spark: SparkSession, folder: str) -> Tables:
+    """A missing export must not pass for an empty one, or loads would store its rows again."""
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"The store's export is missing: {folder}")
+    return Tables(spark, location.qualified())

@@ -1,32 +1,26 @@
 """Watching stablecoins live: alerts on lost pegs, and continuous detection."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.peg import is_off_peg, peg_deviation_pct
-from coinassay.functions.times import hour_number, hour_start
-from coinassay.operators.classify import is_stable, stablecoin_ids
+from coinassay.operators.classify import (
+    judge_windows,
+    merge_price_windows,
+    price_windows,
+    stablecoin_ids,
+)
 from coinassay.operators.records import clean_records
-from coinassay.session import runs_in_tasks
+from coinassay.sources.filesystem import Location
+from coinassay.sources.parquet import VersionedTable
 from coinassay.streaming.dedup import thin_before_shuffle
 from coinassay.streaming.sinks import StreamRun, upserting_writer
 
 BROADCAST_IDS = 1_000_000
 _SALTS = 64
 
-_WINDOW_STATE = "hours array<long>, prices array<double>"
-_WINDOW_STATISTICS = (
-    "coin_id string, n_snapshots long, latest_hour long, "
-    "min_price double, max_price double, avg_price double"
-)
-
 
 def depeg_alerts(
     records: DataFrame,
@@ -39,12 +33,15 @@ def depeg_alerts(
     Only such records reach the state, so it grows with the incidents and not with the feed.
     """
     price = F.col("price_usd")
-    quotes = clean_records(records).select(
-        "coin_id", F.col("snapshot_timestamp").alias("alert_hour"), "ingest_seq", "fetched_at", price
+    off_peg = (
+        clean_records(records)
+        .where(is_off_peg(price, rules))
+        .withColumnRenamed("snapshot_timestamp", "alert_hour")
+        .select("coin_id", "alert_hour", "ingest_seq", "fetched_at", price)
     )
-    off_peg = _of_coins(quotes.where(is_off_peg(price, rules)), stablecoin_ids(labels), broadcast_ids)
     return (
-        off_peg.dropDuplicates(["ingest_seq"])
+        _of_coins(off_peg, stablecoin_ids(labels), broadcast_ids)
+        .dropDuplicates(["ingest_seq"])
         .groupBy("coin_id", "alert_hour")
         .agg(
             F.count("*").alias("n_quotes"),
@@ -62,37 +59,23 @@ def start_depeg_alerts(
     return run.start(upserting_writer(alerts, folder, ["coin_id", "alert_hour"]))
 
 
-def stability_verdicts(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """A new verdict for each coin that a micro-batch touches. The state is its newest prices."""
-    size = rules.stable_window
-    hour = hour_number(F.col("snapshot_timestamp")).alias("hour")
-    windows = (
-        snapshots.select("coin_id", hour, "price_usd")
-        .groupBy("coin_id")
-        .applyInPandasWithState(
-            lambda key, batches, state: _slide_window(key, batches, state, size),
-            _WINDOW_STATISTICS,
-            _WINDOW_STATE,
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return windows.select(
-        "coin_id",
-        "n_snapshots",
-        hour_start(F.col("latest_hour")).alias("latest_snapshot"),
-        "min_price",
-        "max_price",
-        "avg_price",
-        is_stable(rules).alias("is_stable"),
-    )
-
-
 def start_stablecoin_watch(
     snapshots: DataFrame, folder: str, run: StreamRun, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep the table of every coin's latest verdict in `folder` current."""
-    return run.start(upserting_writer(stability_verdicts(snapshots, rules), folder, ["coin_id"]))
+    """Keep a table in `folder` with every coin's newest prices and its verdict on them.
+
+    The table is also the stream's state, of bounded size per coin. Snapshots may come in any
+    order, and one that comes again, as after a restart, counts once.
+    """
+
+    def slide(landed: DataFrame, _batch_id: int) -> None:
+        incoming = price_windows(landed, rules)
+        schema = judge_windows(incoming, rules).schema
+        table = VersionedTable(Location(landed.sparkSession, folder), schema)
+        windows = merge_price_windows(table.read().select(incoming.columns), incoming, rules)
+        table.replace(judge_windows(windows, rules))
+
+    return run.start(snapshots.writeStream.foreachBatch(slide))
 
 
 def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_ids: int) -> DataFrame:
@@ -108,25 +91,3 @@ def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_ids: int) -> DataFram
     every_salt = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted = thin_before_shuffle(quotes, ["ingest_seq"]).withColumn("salt", salt)
     return salted.join(every_salt.hint("merge"), ["coin_id", "salt"], "left_semi").drop("salt")
-
-
-@runs_in_tasks
-def _slide_window(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, size: int
-) -> Iterator[pd.DataFrame]:
-    """Merge a coin's new snapshots into its `size` newest ones. A repeated hour counts once."""
-    hours, prices = state.get if state.exists else ([], [])
-    for batch in batches:
-        all_hours = np.append(hours, batch["hour"].to_numpy()).astype(np.int64)
-        newest = np.unique(all_hours, return_index=True)[1][-size:]
-        hours, prices = all_hours[newest], np.append(prices, batch["price_usd"].to_numpy())[newest]
-    state.update((hours.tolist(), prices.tolist()))
-    described = {
-        "coin_id": key,
-        "n_snapshots": len(hours),
-        "latest_hour": hours[-1],
-        "min_price": prices.min(),
-        "max_price": prices.max(),
-        "avg_price": prices.mean(),
-    }
-    yield pd.DataFrame(described)

@@ -1,10 +1,13 @@
-"""Comparing a query's rows with those that its SQL statement gives in DuckDB."""
+"""Comparing a query's rows with those of its SQL statement in DuckDB, and reading its plan."""
 
+import io
 import math
 import re
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from coinassay import schemas
 from coinassay.plans.context import sql_for
@@ -30,6 +33,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def plan_lines(rows: DataFrame, pattern: str) -> list[str]:
+    """The lines of the physical plan's details that start with a regular expression."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return re.findall(rf"^(?:\(\d+\) )?(?:{pattern}).*$", plan.getvalue(), re.MULTILINE)
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
@@ -44,7 +54,7 @@ def _same(got, wanted) -> bool:
 
 
 def _same_note(got: str, wanted: str) -> bool:
-    """A mean that lies halfway between two printed values may round either way."""
+    """A mean that lies halfway between two printed values may be printed as either."""
     (_, got_mean, got_rest), (_, wanted_mean, wanted_rest) = (
         _FOUR_DECIMALS.split(note, maxsplit=1) for note in (got, wanted)
     )
