@@ -1,5 +1,7 @@
 """Turnover: a day's traded volume in multiples of the market cap."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ def audit_turnover(volume: Column, cap: Column) -> Column:
 
 def log_turnover(volume: Column, cap: Column) -> Column:
     """The natural logarithm of turnover; null unless volume and cap are both positive."""
-    return F.ln(turnover_ratio(volume, cap))
+    direct = F.ln(turnover_ratio(volume, cap))
+    # The difference of logarithms is less exact, but it also serves where the ratio overflows.
+    return F.when(direct < math.inf, direct).otherwise(F.ln(volume) - F.ln(cap))
 
 
 def trades_above(volume: Column, cap: Column, multiple: float = 1.0) -> Column:

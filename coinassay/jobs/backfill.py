@@ -1,14 +1,14 @@
 """Loading a backlog of unpacked records, at once or in batches that survive a restart."""
 
 from datetime import datetime, timedelta
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import instant
+from coinassay.functions.times import age_days, instant
 from coinassay.jobs.load import Batch, LoadCounts
 from coinassay.jobs.run_log import logged_load
+from coinassay.sources.scratch import stage
 from coinassay.sources.store import Store
 
 
@@ -34,17 +34,22 @@ def backfill_in_batches(store: Store, records: DataFrame, n_batches: int) -> lis
         return []
 
     progress = store.root / "progress" / f"backfill_{fingerprint}"
+    marks = {index: progress / f"{index + 1}_of_{n_batches}" for index in range(n_batches)}
+    pending = [index for index, mark in marks.items() if not mark.exists()]
+    batch = F.col("batch")
+    waiting = records.withColumn("batch", _span_number(time, first, last, n_batches))
+    if len(pending) > 1:
+        # Sorted into folders once, the backlog need not be scanned whole for every batch.
+        waiting = stage(waiting.where(batch.isin(pending)), "backlog", partition_by="batch")
+
     loaded = []
-    for number, (start, end) in enumerate(_spans(first, last, n_batches), start=1):
-        mark = progress / f"{number}_of_{n_batches}"
-        if not mark.exists():
-            in_span = (time >= instant(start)) & (time < instant(end))
-            loaded.append(backfill(store, records.where(in_span)))
-            mark.write_text()
+    for index in pending:
+        loaded.append(backfill(store, waiting.where(batch == index).drop("batch")))
+        marks[index].write_text()
     return loaded
 
 
-def _spans(first: datetime, last: datetime, count: int) -> list[tuple[datetime, datetime]]:
-    """`count` adjoining spans, each without its end, that cover `first` to `last`."""
-    length = last - first + timedelta(microseconds=1)
-    return list(pairwise(first + length * index // count for index in range(count + 1)))
+def _span_number(time: Column, first: datetime, last: datetime, count: int) -> Column:
+    """In which of `count` equal spans from `first` to `last` a time lies, counted from 0."""
+    share = F.try_divide(age_days(instant(first), time), F.lit((last - first) / timedelta(days=1)))
+    return F.least(F.floor(share * count), F.lit(count - 1))

@@ -63,7 +63,7 @@ class Batch:
         self.store.coin_table.replace(upsert_coins(self.store.coins(), self.clean, self.order))
 
     def absent_snapshots(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The snapshots that the store lacks. Only the batch's own hours are read from it."""
+        """The snapshots that the store lacks. Only the batch's own hours are compared."""
         stored = self.store.snapshot_table.at(list(self.records_per_hour))
         return new_snapshots(stored, self.clean, self.order, keep)
 

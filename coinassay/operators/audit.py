@@ -17,6 +17,7 @@ from coinassay.functions.times import hour_number
 from coinassay.functions.turnover import audit_turnover, trades_above
 from coinassay.operators.analytics import attach_identity, latest_per_coin
 from coinassay.operators.ordering import first_rows, number_rows
+from coinassay.operators.series import snapshots_since
 from coinassay.operators.skew import with_group_value
 from coinassay.sources.scratch import materialize
 
@@ -52,8 +53,7 @@ def snapshot_coverage(snapshots: DataFrame) -> DataFrame:
 
 def latest_global(snapshots: DataFrame) -> DataFrame:
     """The snapshots of the newest hour in the table."""
-    newest = snapshots.agg(F.max("snapshot_timestamp")).scalar()
-    return snapshots.where(F.col("snapshot_timestamp") == newest)
+    return snapshots_since(snapshots, snapshots.agg(F.max("snapshot_timestamp")).scalar())
 
 
 def latest_listing(coins: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from coinassay.functions.turnover import log_turnover
 from coinassay.session import runs_in_tasks
 from coinassay.sources.scratch import materialize, stage
 
-# The logarithm of a double lies within 745 of zero, which bounds the bins of a day.
+# A day has some thousands of bins; the range of doubles bounds them however many rows it has.
 BINS_PER_UNIT = 1024
 # An inexact cut moves the later ones a little, so the bins this close to it are split as well.
 _MARGIN_BINS = 4
@@ -34,13 +34,11 @@ def turnover_baseline(
     Log turnovers more than `deviations` standard deviations from the day's mean are discarded,
     again and again, so that wash trading cannot widen the range that is meant to expose it.
     """
-    x = F.col("x")
+    x, volume, cap = F.col("x"), F.col("volume_24h"), F.col("market_cap")
     values = (
-        snapshots.select(
-            day_of(F.col("snapshot_timestamp")).alias("day"),
-            log_turnover(F.col("volume_24h"), F.col("market_cap")).alias("x"),
-        )
-        .where(x < float("inf"))
+        snapshots.where((volume > 0) & (cap > 0))
+        .select(day_of(F.col("snapshot_timestamp")), log_turnover(volume, cap))
+        .toDF("day", "x")
         .withColumn("cell", F.floor(x * bins_per_unit))
     )
     bins = materialize(_histogram(values))

@@ -14,6 +14,7 @@ from coinassay.functions.text import matches
 from coinassay.functions.times import instant, lookback_start, timestamp_text
 from coinassay.functions.windows import in_time_order
 from coinassay.operators.ordering import first_rows, number_rows
+from coinassay.operators.series import snapshots_since
 
 
 def market_stats(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -176,7 +177,7 @@ def browse_by_tier(
 def coin_history(snapshots: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each coin's snapshots from a week before the clock onward, numbered from the oldest."""
     start = instant(lookback_start(as_of, rules.history_days))
-    return snapshots.where(F.col("snapshot_timestamp") >= start).select(
+    return snapshots_since(snapshots, start).select(
         "coin_id",
         "snapshot_timestamp",
         F.row_number().over(in_time_order()).alias("position"),

@@ -1,12 +1,23 @@
 """Price history in other shapes: daily bars, rolling weeks, regular series and their holes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.times import HOURS_PER_DAY, add_hours, day_of, hour_number, hour_start
 from coinassay.functions.windows import history_so_far, hours_between, in_time_order
 from coinassay.operators.ordering import number_rows
+from coinassay.schemas import SNAPSHOT_DAY
+
+
+def snapshots_since(snapshots: DataFrame, start: Column) -> DataFrame:
+    """The snapshots at or after `start`.
+
+    Spark cannot skip Parquet data by a zoneless timestamp, so the day partitions are named too.
+    """
+    if SNAPSHOT_DAY in snapshots.columns:
+        snapshots = snapshots.where(F.col(SNAPSHOT_DAY) >= day_of(start))
+    return snapshots.where(F.col("snapshot_timestamp") >= start)
 
 
 def daily_price_bars(snapshots: DataFrame) -> DataFrame:

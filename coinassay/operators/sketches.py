@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
@@ -31,7 +31,7 @@ def feed_coverage(raw: DataFrame) -> DataFrame:
     time, day = F.col("fetched_at"), F.col("day")
     days = (
         raw.where(is_valid())
-        .groupBy(day_of(time).alias("sketched_day"))
+        .groupBy(day_of(time).alias("sketched_day"), _merger(raw))
         .agg(
             F.count("*").alias("n_records"),
             F.theta_sketch_agg(F.xxhash64("id"), _THETA_BITS).alias("coins"),
@@ -39,18 +39,22 @@ def feed_coverage(raw: DataFrame) -> DataFrame:
         )
     )
     sketched_day = F.col("sketched_day")
-    own = {
-        "n_records": F.col("n_records"),
-        "coins_day": F.theta_sketch_estimate("coins"),
-        "coin_hours_day": F.theta_sketch_estimate("coin_hours"),
-    }
+
+    def of_the_day(name: str) -> Column:
+        return F.when(day == sketched_day, F.col(name))
+
+    def estimate(sketch: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, _THETA_BITS))
+
     weeks_it_is_in = F.sequence(sketched_day, sketched_day + (_DAYS_PER_WEEK - 1))
     return (
         days.withColumn("day", F.explode(weeks_it_is_in))
         .groupBy(day)
         .agg(
-            *(F.max(F.when(day == sketched_day, value)).alias(name) for name, value in own.items()),
-            F.theta_sketch_estimate(F.theta_union_agg("coins", _THETA_BITS)).alias("coins_7d"),
+            F.sum(of_the_day("n_records")).alias("n_records"),
+            estimate(of_the_day("coins")).alias("coins_day"),
+            estimate(of_the_day("coin_hours")).alias("coin_hours_day"),
+            estimate(F.col("coins")).alias("coins_7d"),
         )
         .where(F.col("n_records").isNotNull())
     )
@@ -80,15 +84,13 @@ def heavy_coins(raw: DataFrame, share: float = 0.001) -> DataFrame:
     """The coins that hold at least `share` of the feed's rows with an id.
 
     An estimate is never too low and at most 0.35 * `share` of the rows too high, so no heavy coin
-    is missed and none below 0.65 * `share` is reported. Sketches are merged in two steps, so that
-    no task receives one from every input partition.
+    is missed and none below 0.65 * `share` is reported.
     """
     most_reported = math.ceil(1 / share)
     tracked = F.lit(_TRACKED_PER_REPORTED * most_reported)
-    mergers = math.isqrt(shuffle_partitions(raw.sparkSession)) + 1
     partial = (
         raw.where(has_id(F.col("id")))
-        .groupBy((F.spark_partition_id() % mergers).alias("merger"))
+        .groupBy(_merger(raw))
         .agg(
             F.count("*").alias("rows"),
             F.call_function("approx_top_k_accumulate", F.col("id"), tracked).alias("sketch"),
@@ -105,3 +107,9 @@ def heavy_coins(raw: DataFrame, share: float = 0.001) -> DataFrame:
         .where(F.col("count") >= F.col("rows") * share)
         .select(F.col("item").alias("coin_id"), F.col("count").alias("estimated_rows"))
     )
+
+
+def _merger(rows: DataFrame) -> Column:
+    """A key for merging sketches in two steps, so that no task gets one from every partition."""
+    mergers = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
+    return (F.spark_partition_id() % mergers).alias("merger")

@@ -5,8 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinassay.config import DEFAULT_RULES
-from coinassay.functions.times import lookback_start
 from coinassay.jobs.dashboard import refresh_dashboard
 from coinassay.jobs.publish import analytics_of
 from coinassay.operators import reports
@@ -93,8 +91,8 @@ def coin_history(
     spark: SparkSession, data_dir: str, coin_id: str | None = None, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """The seven-day price series of every coin, or of one."""
-    week = Tables(spark, data_dir).snapshots(lookback_start(as_of, DEFAULT_RULES.history_days))
-    return reports.coin_history(reports.coin_lookup(week, coin_id), as_of)
+    snapshots = reports.coin_lookup(Tables(spark, data_dir).snapshots(), coin_id)
+    return reports.coin_history(snapshots, as_of)
 
 
 def coin_inspector(

@@ -78,7 +78,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = working_store(tables)
     backfill.backfill(store, tables.records())
-    return store.snapshots()
+    return store.snapshot_table.read()
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

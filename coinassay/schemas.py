@@ -95,6 +95,8 @@ INPUT_TABLES = {
 SNAPSHOT_KEY = ["coin_id", "snapshot_timestamp"]
 SNAPSHOT_VALUES = [name for name in SNAPSHOTS.names if name not in SNAPSHOT_KEY]
 IDENTITY = ["symbol", "name", "image_url"]
+# The partition column of the store's snapshots. Operators use it where it is present.
+SNAPSHOT_DAY = "snapshot_date"
 
 SUCCESS = "success"
 FAILED = "failed"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from coinassay import schemas
 from coinassay.sources.filesystem import Location
-from coinassay.sources.parquet import AppendTable, SnapshotTable
+from coinassay.sources.parquet import AppendTable
 from coinassay.sources.store import Store
 
 ANALYTICS_VIEW = "v_coin_analytics"
@@ -66,10 +66,9 @@ def list_columns(tables: Mapping[str, DataFrame], listing: DataFrame) -> DataFra
 
 def _register_growing(name: str, table: AppendTable) -> None:
     spark = table.spark
-    is_seeded = table.seed is not None and table.seed.exists()
     if not table.folder.exists():
         _point_at(name, table.seed, table.schema)
-    elif not is_seeded:
+    elif table.seed is None:
         _register_appended(name, table)
     else:
         _point_at(f"{name}_exported", table.seed, table.schema)
@@ -85,11 +84,9 @@ def _register_growing(name: str, table: AppendTable) -> None:
 
 
 def _register_appended(name: str, table: AppendTable) -> None:
-    if isinstance(table, SnapshotTable):
-        _point_at(name, table.folder, table.STORED_SCHEMA, f"PARTITIONED BY ({table.DAY})")
-        table.spark.catalog.recoverPartitions(name)
-    else:
-        _point_at(name, table.folder, table.schema)
+    layout = f"PARTITIONED BY ({', '.join(table.PARTITIONS.names)})"
+    _point_at(name, table.folder, table.stored_schema, layout)
+    table.spark.catalog.recoverPartitions(name)
 
 
 def _point_at(name: str, location: Location, schema: StructType, layout: str = "") -> None:

@@ -35,6 +35,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents unless they exist."""
+        filesystem, path = self._resolve()
+        filesystem.mkdirs(path)
+
+    def rename_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is not in use."""
+        filesystem, path = self._resolve()
+        if target.exists() or not filesystem.rename(path, target._resolve()[1]):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
+
     def write_text(self, text: str = "") -> None:
         """Create a small file. Fails if it exists already."""
         filesystem, path = self._resolve()

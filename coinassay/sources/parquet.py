@@ -7,16 +7,18 @@ expects one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from coinassay import schemas
-from coinassay.functions.times import day_of, instant
+from coinassay.functions.times import day_of
+from coinassay.schemas import SNAPSHOT_DAY
 from coinassay.sources.filesystem import Location
 
 
@@ -76,12 +78,12 @@ class VersionedTable:
     def __init__(self, folder: Location, schema: StructType, seed: Location | None = None):
         self.spark = folder.spark
         self.schema = schema
-        self.seed = seed
+        self.seed = _if_present(seed)
         self.versions = Versions(folder)
 
     def location(self) -> Location | None:
         """Where the current rows lie, or None if the table does not exist."""
-        return self.versions.current() or _if_present(self.seed)
+        return self.versions.current() or self.seed
 
     def create_if_absent(self) -> None:
         """Write an empty first version unless the table exists."""
@@ -99,53 +101,96 @@ class VersionedTable:
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows, by one subfolder per load.
+
+    A load is written under a hidden name and renamed when it is complete. Appending straight into
+    a shared folder would not do: Spark would later commit what a killed job left behind there.
+    """
+
+    PARTITIONS = schemas.schema_of(load_id=schemas.TEXT)
 
     def __init__(self, folder: Location, schema: StructType, seed: Location | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
-        self.seed = seed
+        self.stored_schema = StructType([*schema, *self.PARTITIONS])
+        self.seed = _if_present(seed)
+
+    def exists(self) -> bool:
+        """Whether the table has a seed or a folder of its own."""
+        return self.seed is not None or self.folder.exists()
 
     def create_if_absent(self) -> None:
         """Create the table's folder unless the table exists."""
-        if not (self.folder.exists() or _if_present(self.seed)):
+        if not self.exists():
             self.append(empty_table(self.spark, self.schema))
 
     def seeded(self) -> DataFrame:
         """The rows that the table started with."""
-        return _read(self.spark, _if_present(self.seed), self.schema)
+        return _read(self.spark, self.seed, self.schema)
 
     def appended(self) -> DataFrame:
         """The rows that the table has gained since it started."""
-        return _read(self.spark, _if_present(self.folder), self.schema).select(self.schema.names)
+        return self._loads().select(self.schema.names)
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist."""
         return self.seeded().unionByName(self.appended())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        conform(rows, self.schema).write.mode("append").parquet(self.folder.path)
+    def stream(self) -> DataFrame:
+        """The present rows and all that are appended from now on, as a stream."""
+        self.folder.make_folder()
+        loads = self.spark.readStream.schema(self.stored_schema).parquet(self.folder.path)
+        rows = loads.select(self.schema.names)
+        if self.seed is None:
+            return rows
+        # A stream needs a folder or a pattern, and the seed may be a single file.
+        pattern = f"{self.seed.path[:-1]}[{self.seed.path[-1]}]"
+        return self.spark.readStream.schema(self.schema).parquet(pattern).unionByName(rows)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add all of `rows` or, if the write stops, none. Returns their number.
+
+        They are counted in the writing stage, where a retried task counts once.
+        """
+        load_id, written = uuid.uuid4().hex, Observation()
+        pending = self.folder / f"_pending-{load_id}"
+        laid_out = self._lay_out(conform(rows, self.schema))
+        counted = laid_out.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(self.PARTITIONS.names[1:]).parquet(pending.path)
+        pending.rename_to(self.folder / f"load_id={load_id}")
+        return written.get["rows"]
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key the table lacks, so that a replay adds nothing."""
-        self.append(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"))
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Add the rows whose key the table lacks, so that a replay adds nothing.
+
+        The first key column should rise with time. Parquet statistics then rule out older loads.
+        """
+        if not self.exists():
+            return self.append(rows)
+        low, high = (rows.agg(end(key[0])).scalar() for end in (F.min, F.max))
+        seen = self.read().where(F.col(key[0]).between(low, high)).select(*key).distinct()
+        # Spark splits a skewed join only if neither side comes straight from an aggregation.
+        return self.append(rows.join(seen.hint("rebalance"), list(key), "left_anti"))
+
+    def _loads(self) -> DataFrame:
+        return _read(self.spark, _if_present(self.folder), self.stored_schema)
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class SnapshotTable(AppendTable):
     """The hourly facts, partitioned by day so that loads and charts skip most of the history."""
 
-    DAY = "snapshot_date"
-    STORED_SCHEMA = StructType([*schemas.SNAPSHOTS, StructField(DAY, DateType())])
+    PARTITIONS = StructType([*AppendTable.PARTITIONS, StructField(SNAPSHOT_DAY, DateType())])
 
     def __init__(self, folder: Location, seed: Location | None = None):
         super().__init__(folder, schemas.SNAPSHOTS, seed)
 
-    def since(self, start: datetime) -> DataFrame:
-        """The snapshots at or after `start`."""
-        days = F.col(self.DAY) >= day_of(instant(start))
-        return self._on_days(days).where(F.col("snapshot_timestamp") >= instant(start))
+    def read_with_days(self) -> DataFrame:
+        """All rows with their `snapshot_date`, a filter on which skips whole partitions."""
+        return _with_day(self.seeded()).unionByName(self._loads().drop("load_id"))
 
     def at(self, hours: Sequence[datetime]) -> DataFrame:
         """The snapshots of the given hours."""
@@ -153,42 +198,17 @@ class SnapshotTable(AppendTable):
             return empty_table(self.spark, self.schema)
         days = ", ".join(sorted({f"DATE '{hour.date()}'" for hour in hours}))
         times = ", ".join(f"TIMESTAMP_NTZ '{hour}'" for hour in sorted(hours))
-        on_days = self._on_days(F.expr(f"{self.DAY} IN ({days})"))
-        return on_days.where(f"snapshot_timestamp IN ({times})")
+        wanted = f"{SNAPSHOT_DAY} IN ({days}) AND snapshot_timestamp IN ({times})"
+        return self.read_with_days().where(wanted).drop(SNAPSHOT_DAY)
 
-    def stream(self) -> DataFrame:
-        """The stored snapshots and all that loads append from now on, as a stream."""
-        if not self.folder.exists():
-            self.append(empty_table(self.spark, self.schema))
-        appended = self.spark.readStream.schema(self.STORED_SCHEMA).parquet(self.folder.path)
-        if not _if_present(self.seed):
-            return appended.drop(self.DAY)
-        # A stream needs a folder or a pattern, and the seed may be a single file.
-        pattern = f"{self.seed.path[:-1]}[{self.seed.path[-1]}]"
-        seeded = self.spark.readStream.schema(self.schema).parquet(pattern)
-        return seeded.unionByName(appended.drop(self.DAY))
-
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number.
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """Few files of even size per day, however large the day, sorted for finding one coin."""
+        by_day = _with_day(rows).hint("rebalance", SNAPSHOT_DAY)
+        return by_day.sortWithinPartitions(SNAPSHOT_DAY, *schemas.SNAPSHOT_KEY)
 
-        Rebalancing gives each day few files of even size, and splits a day that holds most of
-        the load. The rows are counted in the writing stage, where a retried task counts once.
-        """
-        written = Observation()
-        (
-            conform(rows, self.schema)
-            .withColumn(self.DAY, day_of(F.col("snapshot_timestamp")))
-            .hint("rebalance", self.DAY)
-            .observe(written, F.count("*").alias("rows"))
-            .write.mode("append")
-            .partitionBy(self.DAY)
-            .parquet(self.folder.path)
-        )
-        return written.get["rows"]
 
-    def _on_days(self, days: Column) -> DataFrame:
-        appended = _read(self.spark, _if_present(self.folder), self.STORED_SCHEMA)
-        return self.seeded().unionByName(appended.where(days).drop(self.DAY))
+def _with_day(snapshots: DataFrame) -> DataFrame:
+    return snapshots.withColumn(SNAPSHOT_DAY, day_of(F.col("snapshot_timestamp")))
 
 
 def _if_present(location: Location | None) -> Location | None:

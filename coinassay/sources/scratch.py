@@ -36,11 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a scratch table and read it back.
 
     Better than `materialize` for wide rows of which each later step reads only some columns.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

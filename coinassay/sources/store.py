@@ -1,6 +1,5 @@
 """The market store: four tables and two quarantines under one folder."""
 
-from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +56,9 @@ class Store:
         """One row per coin."""
         return self.coin_table.read()
 
-    def snapshots(self, since: datetime | None = None) -> DataFrame:
-        """At most one row per coin and hour, from `since` on if it is given."""
-        return self.snapshot_table.read() if since is None else self.snapshot_table.since(since)
+    def snapshots(self) -> DataFrame:
+        """At most one row per coin and hour, with the partition column `snapshot_date`."""
+        return self.snapshot_table.read_with_days()
 
     def labels(self) -> DataFrame:
         """One row per labelled coin."""

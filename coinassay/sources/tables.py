@@ -1,13 +1,10 @@
 """Read-only access to a folder that holds each table as `<name>.parquet`."""
 
-from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinassay import schemas
-from coinassay.functions.times import instant
 
 _SCHEMAS = schemas.STORE_TABLES | schemas.INPUT_TABLES
 
@@ -20,8 +17,8 @@ class MarketData(Protocol):
     def coins(self) -> DataFrame:
         """One row per coin."""
 
-    def snapshots(self, since: datetime | None = None) -> DataFrame:
-        """At most one row per coin and hour, from `since` on if it is given."""
+    def snapshots(self) -> DataFrame:
+        """At most one row per coin and hour."""
 
     def labels(self) -> DataFrame:
         """One row per labelled coin."""
@@ -49,10 +46,9 @@ class Tables:
         """One row per coin."""
         return self.read("coins")
 
-    def snapshots(self, since: datetime | None = None) -> DataFrame:
-        """At most one row per coin and hour, from `since` on if it is given."""
-        rows = self.read("price_snapshots")
-        return rows if since is None else rows.where(F.col("snapshot_timestamp") >= instant(since))
+    def snapshots(self) -> DataFrame:
+        """At most one row per coin and hour."""
+        return self.read("price_snapshots")
 
     def labels(self) -> DataFrame:
         """One row per labelled coin."""

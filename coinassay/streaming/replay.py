@@ -14,11 +14,14 @@ _CUT_ACCURACY = 100
 
 
 def in_deliveries(rows: DataFrame, arrival: Column, count: int = 3) -> list[DataFrame]:
-    """All of `rows`, unchanged, as `count` parts of similar size in order of a numeric column."""
+    """All of `rows`, unchanged, in up to `count` parts by a numeric column without nulls."""
     shares = [part / count for part in range(1, count + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, _CUT_ACCURACY)).first()[0] or []
-    part = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [rows.where(part == index) for index in range(count)]
+    deliveries, later = [], rows
+    for end in ends[:-1]:
+        deliveries.append(later.where(arrival <= end))
+        later = rows.where(arrival > end)
+    return [*deliveries, later]
 
 
 def replay(deliveries: Iterable[DataFrame], start: Callable[..., StreamingQuery]) -> None:

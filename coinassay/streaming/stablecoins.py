@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinassay.config import DEFAULT_RULES, Rules
+from coinassay.functions.numbers import total
 from coinassay.functions.peg import is_off_peg, peg_deviation_pct
 from coinassay.operators.classify import (
     judge_windows,
@@ -18,7 +19,8 @@ from coinassay.sources.parquet import VersionedTable
 from coinassay.streaming.dedup import thin_before_shuffle
 from coinassay.streaming.sinks import StreamRun, upserting_writer
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 _SALTS = 64
 
 
@@ -26,7 +28,7 @@ def depeg_alerts(
     records: DataFrame,
     labels: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    broadcast_ids: int = BROADCAST_IDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One alert per labelled stablecoin and hour in which the feed shows it off its peg.
 
@@ -40,7 +42,7 @@ def depeg_alerts(
         .select("coin_id", "alert_hour", "ingest_seq", "fetched_at", price)
     )
     return (
-        _of_coins(off_peg, stablecoin_ids(labels), broadcast_ids)
+        _of_coins(off_peg, stablecoin_ids(labels), broadcast_bytes)
         .dropDuplicates(["ingest_seq"])
         .groupBy("coin_id", "alert_hour")
         .agg(
@@ -78,13 +80,14 @@ def start_stablecoin_watch(
     return run.start(snapshots.writeStream.foreachBatch(slide))
 
 
-def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_ids: int) -> DataFrame:
+def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_bytes: int) -> DataFrame:
     """The quotes of the given coins, with floods of copies thinned before the first shuffle.
 
     A stateful stream has no adaptive skew handling, so too many ids to broadcast are joined with a
     salt, which spreads a coin that floods the feed.
     """
-    if ids.count() <= broadcast_ids:
+    (size,) = ids.agg(total(F.octet_length("coin_id") + _ROW_OVERHEAD_BYTES)).first()
+    if size <= broadcast_bytes:
         wanted = quotes.join(F.broadcast(ids), "coin_id", "left_semi")
         return thin_before_shuffle(wanted, ["ingest_seq"])
     salt = F.pmod(F.hash("ingest_seq"), F.lit(_SALTS))

@@ -26,7 +26,7 @@ def fail(*_):
 
 def assert_holds_whole_feed(store: Store, folder: str) -> None:
     assert_same_table(store.coins().toArrow(), sql_result("coins_upsert", folder))
-    assert_same_table(store.snapshots().toArrow(), sql_result("ingest_backfill", folder))
+    assert_same_table(store.snapshot_table.read().toArrow(), sql_result("ingest_backfill", folder))
     dropped = store.dropped_records.read().select("ingest_seq", "fetched_at", "id", "reason")
     assert_same_table(dropped.toArrow(), sql_result("dropped_records", folder))
 

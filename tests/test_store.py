@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from coinassay import Store, Tables, schemas
 from coinassay.jobs.backfill import backfill
 from coinassay.jobs.publish import publish_analytics, read_release, write_release
+from coinassay.operators.audit import latest_global
+from coinassay.operators.reports import coin_history
 from coinassay.sources import catalog, scratch
+from coinassay.sources.filesystem import Location
 from tests.compare import plan_lines
 from tests.rows import CLOCK, at, coin, frame, record, snapshot, tuples, write_tables
 
@@ -32,7 +35,7 @@ def digests(folder: str) -> dict:
 def test_absent_tables_read_as_empty_and_are_created_with_their_schemas(store):
     assert store.coins().count() == store.snapshots().count() == 0
     store.create_missing_tables()
-    tables = [store.coins(), store.snapshots(), store.labels(), store.runs()]
+    tables = [store.coins(), store.snapshot_table.read(), store.labels(), store.runs()]
     assert [table.schema for table in tables] == list(schemas.STORE_TABLES.values())
     assert store.root.names() == sorted(schemas.STORE_TABLES)
 
@@ -49,6 +52,20 @@ def test_a_stopped_write_leaves_the_earlier_version(store):
     assert tuples(earlier, "coin_id") == [("a",)]
 
 
+def test_what_a_killed_append_leaves_behind_never_shows(store, monkeypatch):
+    records = frame(schemas.FEED_RECORDS, [record(1, 0, "a")])
+    snapshots = frame(schemas.SNAPSHOTS, [snapshot("a", 0, 99.0)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "rename_to", lambda *_: None)
+        store.snapshot_table.append(snapshots)
+    assert store.snapshots().count() == 0
+
+    backfill(store, records)
+    assert tuples(store.snapshots(), "price_usd") == [(10.0,)]
+    catalog.register_store(store, "survivor")
+    assert store.spark.table("survivor.price_snapshots").count() == 1
+
+
 def test_a_store_continues_an_export_without_touching_it(spark, export, tmp_path):
     before, root = digests(export.folder), str(tmp_path / "store")
     records = frame(schemas.FEED_RECORDS, [record(1, 0, "a", 99.0), record(2, 1, "b", 5.0)])
@@ -71,7 +88,8 @@ def test_reading_some_hours_skips_the_other_days(store):
     assert store.snapshot_table.append(snapshots) == 5
     for rows, wanted in [
         (store.snapshot_table.at([at(1), at(80)]), [1, 80]),
-        (store.snapshots(since=at(31)), [31, 80]),
+        (coin_history(store.snapshots(), at(31 + 7 * 24)), [31, 80]),
+        (latest_global(store.snapshots()), [80]),
     ]:
         assert tuples(rows, "snapshot_timestamp") == [(at(hour),) for hour in wanted]
         assert "snapshot_date" in plan_lines(rows, "PartitionFilters")[0]

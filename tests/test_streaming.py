@@ -114,7 +114,7 @@ def test_alerts_are_the_same_when_labels_are_too_many_to_broadcast(spark, odd_di
     tables = Tables(spark, odd_dir)
 
     def start(records, run):
-        alerts = stablecoins.depeg_alerts(records, tables.labels(), broadcast_ids=0)
+        alerts = stablecoins.depeg_alerts(records, tables.labels(), broadcast_bytes=0)
         return run.start(upserting_writer(alerts, out, ["coin_id", "alert_hour"]))
 
     replay([tables.records()], start)
