@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_REGULATED_COINS, DEFAULT_RULES, Rules
 from coinassay.functions.display import stability_note
-from coinassay.functions.peg import holds_peg
+from coinassay.functions.peg import holds_peg, is_near_peg
 from coinassay.functions.tiers import REGULATED, STABLECOIN, tier_default
 from coinassay.functions.times import instant
 from coinassay.operators.merge import upsert
@@ -60,8 +60,16 @@ def price_stability(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def detect_stablecoins(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The coins whose newest prices hold the peg, with the statistics that show it."""
-    return price_stability(snapshots, rules).where("is_stable").drop("is_stable", "latest_price")
+    """The coins whose newest prices hold the peg, with the statistics that show it.
+
+    One price outside the band in the window rules a coin out, so of all such prices only a coin's
+    newest can matter. The others, most of the table, are merged away before anything is sorted.
+    """
+    time, price = F.col("snapshot_timestamp"), F.col("price_usd")
+    telling = snapshots.groupBy("coin_id", F.when(is_near_peg(price, rules), time)).agg(
+        F.max(time).alias("snapshot_timestamp"), F.max_by(price, time).alias("price_usd")
+    )
+    return price_stability(telling, rules).where("is_stable").drop("is_stable", "latest_price")
 
 
 def price_windows(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,8 +5,11 @@ array. Nothing in a body can make these operators fail: a bad body gets a verdic
 becomes null.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from coinassay import schemas
 
@@ -25,6 +28,8 @@ FIRST_ERROR_STATUS = 400
 RUN_ORDER = ("fetched_at", "payload_id", "position")
 LANDING_ORDER = ("payload_id", "position")
 
+_RECORDS = ArrayType(schemas.LISTING_RECORD)
+_TEXTS = ArrayType(schemas.TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_ARRAY = r"\A\s*\["
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -39,34 +44,39 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Add each response's `verdict`, and the `n_records` and typed `records` of an accepted one.
 
-    `body` is kept only for rejected responses, which need it in the quarantine.
+    A flawless listing is checked and typed in a single parse. Any other is split into the texts of
+    its elements, which are parsed one by one, so that an odd one cannot spoil the rest. `body` is
+    kept only for rejected responses, which need it in the quarantine.
     """
-    status, body, elements = F.col("http_status"), F.col("body"), F.col("_elements")
+    status, body = F.col("http_status"), F.col("body")
+    flawless, texts = F.col("_flawless"), F.col("_texts")
     is_listing = (status < FIRST_ERROR_STATUS) & body.rlike(_OPENS_ARRAY)
+    parsed = payloads.withColumn(
+        "_flawless", F.when(is_listing, _parse_whole(body, _RECORDS)[0])
+    ).withColumn("_texts", F.when(flawless.isNull() & is_listing, _parse_whole(body, _TEXTS)[0]))
+
+    n_elements = F.coalesce(F.array_size(flawless), F.array_size(texts))
     verdict = (
         F.when(status.isNull(), "no_response")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
-        .when(F.array_size(elements) > 0, ACCEPTED)
-        .when(elements.isNotNull(), "empty")
-        .when(_parse_whole(body, "string").isNotNull(), "not_array")
+        .when(n_elements > 0, ACCEPTED)
+        .when(n_elements == 0, "empty")
+        .when(_parse_whole(body, schemas.TEXT).isNotNull(), "not_array")
         .otherwise("malformed")
     )
-    records = F.transform(
-        _only_objects(elements, body),
-        lambda element: F.from_json(element, schemas.LISTING_RECORD, _STRICT_JSON),
+    one_by_one = F.transform(
+        _only_objects(texts, body),
+        lambda text: F.from_json(text, schemas.LISTING_RECORD, _STRICT_JSON),
     )
-    return (
-        payloads.withColumn("_elements", F.when(is_listing, _parse_whole(body, "array<string>")[0]))
-        .withColumns(
-            {
-                "verdict": verdict,
-                "n_records": F.coalesce(F.array_size(elements), F.lit(0)),
-                "records": records,
-            }
-        )
-        .withColumn("body", F.when(F.col("verdict") != ACCEPTED, body))
-        .drop("_elements")
+    judged = parsed.withColumns(
+        {
+            "verdict": verdict,
+            "n_records": F.coalesce(n_elements, F.lit(0)),
+            "records": F.transform(F.coalesce(flawless, one_by_one), _without_overflow),
+        }
     )
+    kept_body = F.when(F.col("verdict") != ACCEPTED, body)
+    return judged.withColumn("body", kept_body).drop("_flawless", "_texts")
 
 
 def rejected_payloads(validated: DataFrame) -> DataFrame:
@@ -104,20 +114,36 @@ def scan_feed(payloads: DataFrame) -> DataFrame:
     return unpack_records(validate_payloads(distinct_payloads(payloads)))
 
 
-def _parse_whole(body: Column, value_type: str) -> Column:
+def _parse_whole(body: Column, value_type: DataType) -> Column:
     """An array that starts with the body's value, or null unless it is exactly one such value.
 
     `from_json` stops after the first value and ignores what follows. So the body is parsed as the
-    first of two array elements, and the second, a hash that the body cannot contain, must arrive.
+    first of a pair, and the second, a hash that the body cannot contain, must arrive.
     """
     seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(",["), seal, F.lit("]]"))
-    parsed = F.from_json(sealed, f"array<{value_type}>", _STRICT_JSON)
+    parsed = F.from_json(
+        F.concat(F.lit('{"pair":['), body, F.lit(',[{"id":"'), seal, F.lit('"}]]}')),
+        schemas.schema_of(pair=ArrayType(value_type), flaw=schemas.TEXT),
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"},
+    )
+
+    def pair_if_intact(result: Column) -> Column:
+        pair = result["pair"]
+        is_sealed = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(seal)
+        return F.when(result["flaw"].isNull() & is_sealed, pair)
+
+    # As the argument of a lambda, the body is parsed once however often the result is used.
+    return F.transform(F.array(parsed), pair_if_intact)[0]
 
-    def is_intact(pair: Column) -> Column:
-        return (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(seal)
 
-    return F.get(F.filter(F.array(parsed), is_intact), 0)
+def _without_overflow(record: Column) -> Column:
+    """A record with null in place of any number that is too large for a double."""
+    numbers = [field.name for field in schemas.LISTING_RECORD if field.dataType == schemas.NUMBER]
+    sizes = [F.abs(record[name]) for name in numbers]
+    mended = record
+    for name, size in zip(numbers, sizes):
+        mended = mended.withField(name, F.when(size < math.inf, record[name]))
+    return F.when(F.greatest(*sizes) == math.inf, mended).otherwise(record)
 
 
 def _only_objects(elements: Column, body: Column) -> Column:

@@ -1,6 +1,7 @@
 """Judging and unpacking raw responses. The broken bodies here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -49,6 +50,26 @@ def scan(body: str | list) -> list[dict]:
     ]
 
 
+def damaged(body: str, chance: random.Random) -> str:
+    for _ in range(chance.randint(1, 2)):
+        start = chance.randrange(len(body) + 1)
+        end = start + chance.choice([0, 0, 1, 1, 4, 40, 400])
+        body = body[:start] + chance.choice(["", "null", *'[]{}",:\\ \n0-.et']) + body[end:]
+    return body
+
+
+def strictly_parsed(body: str) -> tuple[str, list | None]:
+    """A body's verdict and prices according to Python's own JSON parser."""
+    try:
+        value = json.loads(body, parse_int=float)
+    except ValueError:
+        return "malformed", None
+    if not isinstance(value, list):
+        return "not_array", None
+    fields = [item.get("current_price") if isinstance(item, dict) else None for item in value]
+    return "accepted" if value else "empty", [x if isinstance(x, float) else None for x in fields]
+
+
 def test_only_one_whole_nonempty_array_is_accepted(spark):
     cases = [(body, verdict) for verdict, bodies in VERDICTS.items() for body in bodies]
     landed = frame(FEED_PAYLOADS, [payload(n, body) for n, (body, _) in enumerate(cases)])
@@ -56,6 +77,18 @@ def test_only_one_whole_nonempty_array_is_accepted(spark):
     assert [(cases[n][0], verdict) for n, verdict in verdicts] == cases
 
 
+def test_randomly_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    chance = random.Random(11)
+    coins = [listed("a", 1.5, market_cap_rank=3, tags=["x", {"y": None}]), listed('b"\\', None)]
+    bodies = [damaged(json.dumps(coins, indent=n % 2 or None), chance) for n in range(3000)]
+    landed = frame(FEED_PAYLOADS, [payload(n, body) for n, body in enumerate(bodies)])
+    judged = payloads.validate_payloads(landed)
+    found = tuples(judged, "payload_id", "verdict", "records.current_price")
+    assert [(body, *row[1:]) for body, row in zip(bodies, found)] == [
+        (body, *strictly_parsed(body)) for body in bodies
+    ]
+
+
 def test_status_is_judged_before_the_body(spark):
     landed = [payload(n, "[1, 2]", http_status=code) for n, code in enumerate([None, 399, 400])]
     judged = payloads.validate_payloads(frame(FEED_PAYLOADS, landed))
@@ -79,7 +112,12 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark):
         {"market_cap_rank": "3"},
         {"ID": "other", "issuer": {"name": "nested"}},
     ]
-    assert scan([fields | {"id": "a"} for fields in wrong]) == [{"id": "a"}] * len(wrong)
+    elements = [fields | {"id": "a"} for fields in [*wrong, {"market_cap": 10**400}]]
+    assert scan(elements) == [{"id": "a"}] * len(elements)
+
+    alone = frame(FEED_PAYLOADS, [payload(n, [element]) for n, element in enumerate(elements)])
+    only_the_id = ("a", *[None] * 9)
+    assert tuples(payloads.scan_feed(alone), *LISTING_RECORD.names) == [only_the_id] * len(elements)
 
 
 def test_text_fields_keep_the_json_text_of_other_values(spark):

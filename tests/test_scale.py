@@ -92,7 +92,7 @@ def test_the_view_scans_each_table_once_and_shuffles_only_summaries(spark, odd_d
 @pytest.mark.parametrize(
     "name",
     [
-        "detect_stablecoins",
+        "recent_snapshots",
         "daily_price_bars",
         "rolling_week_stats",
         "return_volatility",
@@ -110,10 +110,18 @@ def test_per_coin_queries_need_one_shuffle_and_no_python(spark, odd_dir, name):
     assert not plan_lines(rows, r"\w*(?:Python|Pandas|Arrow|Cartesian|NestedLoop)")
 
 
-def test_detection_reads_three_columns_and_limits_before_its_shuffle(spark, odd_dir):
+def test_detection_reads_three_columns_and_reduces_them_before_each_shuffle(spark, odd_dir):
     rows = QUERIES["detect_stablecoins"](spark, odd_dir)
     assert plan_lines(rows, "ReadSchema")[0].count(":") == 1 + 3
-    assert len(plan_lines(rows, "WindowGroupLimit")) == 2
+    steps = plan_lines(rows, "HashAggregate|WindowGroupLimit|Exchange")
+    assert [step.split()[1] for step in steps[:5]] == [
+        "HashAggregate",
+        "Exchange",
+        "HashAggregate",
+        "WindowGroupLimit",
+        "Exchange",
+    ]
+    assert len(plan_lines(rows, "Exchange")) == len(plan_lines(rows, "WindowGroupLimit")) == 2
 
 
 def test_a_single_coin_is_filtered_in_every_scan(spark, odd_dir):
