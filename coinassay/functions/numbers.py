@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A cap further than this share from price times supply does not fit them.
+CAP_TOLERANCE = 0.05
+
 
 def total(value: Column | str) -> Column:
     """A sum that skips nulls and is 0, not null, if nothing remains."""
@@ -14,6 +17,11 @@ def share_pct(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, part / whole * 100).otherwise(0.0)
 
 
+def cap_error(price: Column, supply: Column, cap: Column) -> Column:
+    """How far price times supply is from the cap, as a share of it; null unless it is positive."""
+    return F.when(cap > 0, F.abs(price * supply - cap) / cap)
+
+
 def is_jump(price: Column, level: Column, factor: float) -> Column:
     """Whether a price is more than `factor` times above or below a positive level."""
     return (level > 0) & ((price > level * factor) | (price < level / factor))

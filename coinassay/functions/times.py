@@ -71,9 +71,14 @@ def snapshot_hour(time: Column) -> Column:
     return add_hours(day_of(time).cast("timestamp_ntz"), F.hour(time))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Fractional seconds from `start` to `end`."""
+    return (end - start).cast("decimal(18,6)").cast("double")
+
+
 def age_days(time: Column, clock: Column) -> Column:
     """Fractional days from `time` to `clock`; negative for a time after the clock."""
-    return (clock - time).cast("decimal(18,6)").cast("double") / SECONDS_PER_DAY
+    return seconds_between(time, clock) / SECONDS_PER_DAY
 
 
 def timestamp_text(time: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.functions.numbers import is_jump
+from coinassay.functions.numbers import CAP_TOLERANCE, cap_error, is_jump
 from coinassay.functions.times import HOURS_PER_DAY
 from coinassay.functions.windows import in_time_order
 from coinassay.operators.classify import stablecoin_ids
@@ -27,10 +27,10 @@ def reported_change_check(snapshots: DataFrame, tolerance_points: float = 1.0) -
     )
 
 
-def cap_supply_check(snapshots: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def cap_supply_check(snapshots: DataFrame, tolerance: float = CAP_TOLERANCE) -> DataFrame:
     """Coins whose cap ever differed from price times supply by more than a share of it."""
     cap, supply = F.col("market_cap"), F.col("circulating_supply")
-    error = F.abs(F.col("price_usd") * supply - cap) / cap
+    error = cap_error(F.col("price_usd"), supply, cap)
     is_mismatch = error > tolerance
     return (
         snapshots.where((cap > 0) & supply.isNotNull())

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions import display, peg, tiers
 from coinassay.functions.flags import FLAGS, flag_labels, flags_raised
-from coinassay.functions.numbers import share_pct, total
+from coinassay.functions.numbers import CAP_TOLERANCE, cap_error, share_pct, total
 from coinassay.functions.text import matches
 from coinassay.functions.times import instant, lookback_start, timestamp_text
+from coinassay.functions.turnover import trades_above
 from coinassay.functions.windows import in_time_order
 from coinassay.operators.ordering import first_rows, number_rows
 from coinassay.operators.series import snapshots_since
@@ -43,6 +44,29 @@ def headline(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def headline_breakdown(view: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The headline's coins, cap and volume, split by each coin's gravest `concern`.
+
+    The rows add up to the headline, and the row `none` is the part of it that raises no doubt.
+    """
+    volume, cap = F.col("volume_24h"), F.col("market_cap")
+    error = cap_error(F.col("price_usd"), F.col("circulating_supply"), cap)
+    churns = ~tiers.is_stablecoin(F.col("tier")) & trades_above(volume, cap, rules.high_turnover)
+    concern = (
+        F.when(F.col("latest_snapshot") < instant(lookback_start(as_of, days=1)), "stale")
+        .when((cap <= 0) | (error > CAP_TOLERANCE), "implausible_cap")
+        .when(F.col("flag_stablecoin_depeg") == 1, "off_peg")
+        .when(churns, "suspect_volume")
+        .when(flags_raised(["flag_recent_listing", "flag_low_history"]) > 0, "thin_history")
+        .otherwise("none")
+    )
+    return view.groupBy(concern.alias("concern")).agg(
+        F.count("*").alias("n_coins"),
+        total(cap).alias("market_cap"),
+        total(volume).alias("volume_24h"),
+    )
+
+
 def symbol_dominance(listed: DataFrame) -> DataFrame:
     """Each ticker's share of the total market cap. A ticker is no key, so its coins are summed."""
     symbols = listed.groupBy("symbol").agg(

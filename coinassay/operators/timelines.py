@@ -6,6 +6,7 @@ the busiest keys are set apart and cut into consecutive slices, and the others c
 """
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,18 @@ class Timeline:
 
     def with_running_count(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
         """Add how many of the key's rows, up to and including this one, meet `condition`."""
+        return self._with_running(rows, name, F.when(condition, 1).otherwise(0), F.sum, add)
+
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest `value` of the key's rows up to and including this one."""
+        return self._with_running(rows, name, value, F.max, F.greatest)
+
+    def _with_running(
+        self, rows: DataFrame, name: str, value: Column, aggregate: Callable, merge: Callable
+    ) -> DataFrame:
+        """A running `aggregate`, two results of which `merge` combines."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumn(name, F.count_if(condition).over(so_far))
+        return rows.withColumn(name, aggregate(value).over(so_far))
 
 
 class _SlicedTimeline(Timeline):
@@ -63,12 +74,15 @@ class _SlicedTimeline(Timeline):
             .drop("_before", "_after")
         )
 
-    def with_running_count(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
+    def _with_running(
+        self, rows: DataFrame, name: str, value: Column, aggregate: Callable, merge: Callable
+    ) -> DataFrame:
         earlier = self._slices.rowsBetween(Window.unboundedPreceding, -1)
-        before = self._per_slice(rows, F.sum(F.count_if(condition)).over(earlier).alias("_before"))
+        carried = self._per_slice(rows, aggregate(aggregate(value)).over(earlier).alias("_before"))
+        before, within = F.col("_before"), F.col(name)
         return (
-            self._attach(super().with_running_count(rows, name, condition), before)
-            .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
+            self._attach(super()._with_running(rows, name, value, aggregate, merge), carried)
+            .withColumn(name, F.coalesce(merge(before, within), within, before))
             .drop("_before")
         )
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.jobs.audit import audit_store
 from coinassay.jobs.publish import publish_analytics
-from coinassay.operators import audit, runs
+from coinassay.operators import audit, delivery, runs
+from coinassay.operators.payloads import validate_payloads
+from coinassay.operators.records import clean_records
 from coinassay.plans.context import STORE_CLOCK, working_store
 from coinassay.sources import catalog
 from coinassay.sources.scratch import materialize, scratch_path
@@ -86,6 +88,16 @@ def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.ingest_outages(Tables(spark, data_dir).runs())
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs each attempt rescues or gives up on, to size the retry budget."""
+    return delivery.retry_outcomes(validate_payloads(Tables(spark, data_dir).payloads()))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many snapshots land hours or days late, to choose a stream's watermark."""
+    return delivery.feed_lateness(clean_records(Tables(spark, data_dir).records()))
+
+
 def _latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return audit.latest_listing(tables.coins(), tables.snapshots())

@@ -30,6 +30,13 @@ def market_stats(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLO
     return reports.market_stats(analytics_of(Tables(spark, data_dir), as_of))
 
 
+def headline_breakdown(
+    spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK
+) -> DataFrame:
+    """How much of the headline cap and volume comes from stale or otherwise doubtful coins."""
+    return reports.headline_breakdown(analytics_of(Tables(spark, data_dir), as_of), as_of)
+
+
 def symbol_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's share of the total market cap, and how many coins claim it."""
     tables = Tables(spark, data_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinassay import Tables
-from coinassay.operators import feed_checks
+from coinassay.operators import delivery, feed_checks
 from coinassay.operators.ordering import number_rows
 from coinassay.operators.records import clean_records
 from coinassay.operators.skew import join_in_tiles, with_group_value
@@ -62,6 +62,8 @@ def test_feed_checks_give_the_same_rows_when_coins_are_sliced(spark, request, ta
     assert_same_table(versions.toArrow(), sql_result("identity_history", folder))
     jumps = feed_checks.price_jumps(clean, data.snapshots(), busy_rows=12)
     assert_same_table(jumps.toArrow(), sql_result("feed_price_jumps", folder))
+    lateness = delivery.feed_lateness(clean, busy_rows=12)
+    assert_same_table(lateness.toArrow(), sql_result("feed_lateness", folder))
 
 
 def test_a_group_value_reaches_a_hot_group_in_many_tasks(spark):
