@@ -1,6 +1,7 @@
 """The dashboard refresh: every dataset that the dashboard shows, from one state of the store."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from coinassay.functions.times import utc_now
 from coinassay.jobs.publish import write_release
 from coinassay.operators import reports
 from coinassay.operators.analytics import coin_analytics
+from coinassay.session import concurrently
 from coinassay.sources.scratch import stage
 from coinassay.sources.tables import MarketData
 
@@ -25,6 +27,12 @@ def refresh_dashboard(
     # Snapshots are listed before coins: a load writes them last, so all their coins are known.
     snapshots = data.snapshots()
     view = stage(coin_analytics(data.coins(), snapshots, data.labels(), as_of, rules), "analytics")
+    numbered_lists = [
+        partial(reports.peg_status, view, rules),
+        partial(reports.coin_options, view),
+        partial(reports.browse_by_tier, view),
+    ]
+    peg_status, coin_options, browse_by_tier = concurrently(data.spark, numbered_lists)
     return write_release(
         folder,
         {
@@ -32,9 +40,9 @@ def refresh_dashboard(
             "tier_counts": reports.tier_counts(view),
             "flag_counts": reports.flag_counts(view),
             "top_by_rank": reports.top_by_rank(view),
-            "peg_status": reports.peg_status(view, rules),
-            "coin_options": reports.coin_options(view),
-            "browse_by_tier": reports.browse_by_tier(view),
+            "peg_status": peg_status,
+            "coin_options": coin_options,
+            "browse_by_tier": browse_by_tier,
             "coin_history": reports.coin_history(snapshots, as_of, rules),
         },
     )

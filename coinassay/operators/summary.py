@@ -27,7 +27,7 @@ SUMMARY = schema_of(
 
 def summarize_history(snapshots: DataFrame) -> DataFrame:
     """The first summary, in which nothing counts as added."""
-    return _combine(_partial_summaries(snapshots).withColumn("n_added", F.lit(0)))
+    return _summarize(snapshots).withColumn("n_added", F.lit(0))
 
 
 def add_snapshots(summary: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -37,8 +37,13 @@ def add_snapshots(summary: DataFrame, snapshots: DataFrame) -> DataFrame:
     unseen = snapshots.join(summary.select("coin_id", "hours"), "coin_id", "left").where(
         counted.bitwiseAND(hour_bit(time)) == 0
     )
-    added = _partial_summaries(unseen).withColumn("n_added", F.col("n_snapshots"))
-    return _combine(summary.unionByName(added))
+    added = _summarize(unseen).withColumn("n_added", F.col("n_snapshots"))
+    # A coin has one or two rows here, so the first and the last are all of them.
+    hours = F.map_zip_with(
+        F.first("hours"), F.last("hours"), lambda _, a, b: F.coalesce(a.bitwiseOR(b), a, b)
+    )
+    both = summary.unionByName(added).groupBy("coin_id")
+    return both.agg(*_merged_statistics(), F.sum("n_added").alias("n_added"), hours.alias("hours"))
 
 
 def summary_statistics(summary: DataFrame) -> DataFrame:
@@ -56,8 +61,8 @@ def summary_statistics(summary: DataFrame) -> DataFrame:
     )
 
 
-def _partial_summaries(snapshots: DataFrame) -> DataFrame:
-    """A summary for each coin and word of 64 hours."""
+def _summarize(snapshots: DataFrame) -> DataFrame:
+    """Summarize each coin's words of 64 hours, and then the coin."""
     time, price = F.col("snapshot_timestamp"), F.col("price_usd")
     words = snapshots.groupBy("coin_id", hour_word(time).alias("word")).agg(
         F.count("*").alias("n_snapshots"),
@@ -69,19 +74,14 @@ def _partial_summaries(snapshots: DataFrame) -> DataFrame:
         F.max_by(price, time).alias("latest_price"),
         F.bit_or(hour_bit(time)).alias("bits"),
     )
-    return words.withColumn("hours", F.create_map("word", "bits")).drop("word", "bits")
+    hours = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    return words.groupBy("coin_id").agg(*_merged_statistics(), hours.alias("hours"))
 
 
-def _combine(summaries: DataFrame) -> DataFrame:
-    no_hours = F.create_map().cast(SUMMARY["hours"].dataType)
-    return summaries.groupBy("coin_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_snapshots", "n_added", "price_sum")),
+def _merged_statistics() -> list[Column]:
+    return [
+        *(F.sum(name).alias(name) for name in ("n_snapshots", "price_sum")),
         *(F.min(name).alias(name) for name in ("first_snapshot", "min_price")),
         *(F.max(name).alias(name) for name in ("last_snapshot", "max_price")),
         F.max_by("latest_price", "last_snapshot").alias("latest_price"),
-        F.reduce(F.collect_list("hours"), no_hours, _hours_in_either).alias("hours"),
-    )
-
-
-def _hours_in_either(some: Column, others: Column) -> Column:
-    return F.map_zip_with(some, others, lambda _, a, b: F.coalesce(a.bitwiseOR(b), a, b))
+    ]
