@@ -48,21 +48,21 @@ def _init(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> int:
     """Load raw responses. Fails if any run has no usable one."""
-    report = ingest.ingest(Store(spark, options.store), _payloads(spark, options))
+    report = ingest.ingest(_store(spark, options), _payloads(spark, options))
     _show({"runs": report.runs})
     return 0 if report.succeeded else 1
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Load the kept responses of runs that were logged as failed."""
-    store = Store(spark, options.store)
+    store = _store(spark, options)
     _show({"replays": ingest.replay_failed_runs(store, _payloads(spark, options))})
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load a backlog of unpacked records. After a stop, run it again to resume."""
     records = spark.read.schema(schemas.FEED_RECORDS).parquet(options.records)
-    backfill.backfill_in_batches(Store(spark, options.store), records, options.batches)
+    backfill.backfill_in_batches(_store(spark, options), records, options.batches)
 
 
 def _classify(spark: SparkSession, options: Namespace) -> None:
@@ -71,25 +71,25 @@ def _classify(spark: SparkSession, options: Namespace) -> None:
         regulated = spark.read.schema(schemas.REGULATED_COINS).parquet(options.regulated)
     else:
         regulated = regulated_list(spark)
-    run = classify.classify(Store(spark, options.store), regulated, options.as_of)
+    run = classify.classify(_store(spark, options), regulated, options.as_of)
     if options.report:
         _show(classify.write_classification_report(run, options.report))
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Write a release of all dashboard datasets."""
-    release = dashboard.refresh_dashboard(Store(spark, options.store), options.out, options.as_of)
+    release = dashboard.refresh_dashboard(_store(spark, options), options.out, options.as_of)
     release["headline"].show(vertical=True, truncate=False)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Write and show the store's inventory and the screens of its latest hour."""
-    _show(audit.audit_store(Store(spark, options.store), options.out))
+    _show(audit.audit_store(_store(spark, options), options.out))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the store's tables and the view v_coin_analytics."""
-    store = Store(spark, options.store)
+    store = _store(spark, options)
     catalog.register_store(store, options.database)
     publish_analytics(store, options.as_of)
     spark.catalog.setCurrentDatabase(options.database)
@@ -107,12 +107,13 @@ def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
         payloads = landing.read_response_files(spark, options.payloads, streaming=True)
     else:
         payloads = landing.read_landing_stream(spark, options.payloads, schemas.FEED_PAYLOADS)
-    start_ingest(payloads, options.store, _stream_run(options)).awaitTermination()
+    root = _store(spark, options).root.path
+    start_ingest(payloads, root, _stream_run(options)).awaitTermination()
 
 
 def _watch_store(spark: SparkSession, options: Namespace) -> None:
     """Keep the analytics or the stablecoin verdicts current as the store gains snapshots."""
-    store, run = Store(spark, options.store), _stream_run(options)
+    store, run = _store(spark, options), _stream_run(options)
     snapshots = store.snapshot_table.stream()
     if options.table == "analytics":
         analytics.start_analytics(snapshots, store, options.out, run).awaitTermination()
@@ -136,10 +137,14 @@ def _watch_feed(spark: SparkSession, options: Namespace) -> None:
 def _watch_pegs(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of alerts on the store's stablecoins current as unpacked records land."""
     records = landing.read_landing_stream(spark, options.records, schemas.FEED_RECORDS)
-    labels, run = Store(spark, options.store).labels(), _stream_run(options)
+    labels, run = _store(spark, options).labels(), _stream_run(options)
     stablecoins.start_depeg_alerts(records, labels, options.out, run).awaitTermination()
 
 
+def _store(spark: SparkSession, options: Namespace) -> Store:
+    return Store.existing(spark, options.store)
+
+
 def _payloads(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.files:
         return landing.read_response_files(spark, options.payloads)

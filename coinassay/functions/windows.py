@@ -15,6 +15,11 @@ def in_time_order() -> WindowSpec:
     return Window.partitionBy("coin_id").orderBy("snapshot_timestamp")
 
 
+def whole_history() -> WindowSpec:
+    """All of the coin's snapshots. It shares its sort with the other windows."""
+    return in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def history_so_far() -> WindowSpec:
     """A snapshot and all of the coin's earlier ones."""
     return in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,10 +6,10 @@ strictly than a wild one. Two compare its fields with each other. What is normal
 is learned from all snapshots by quantiles, which the faults themselves hardly move.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinassay.functions.windows import in_time_order
+from coinassay.functions.windows import in_time_order, whole_history
 from coinassay.schemas import SNAPSHOT_KEY
 from coinassay.sources.scratch import stage
 
@@ -68,7 +68,7 @@ def anomaly_signals(snapshots: DataFrame) -> DataFrame:
     def jump(name: str) -> Column:
         from_nearest = F.least(step[name], F.lead(step[name]).over(in_time_order()))
         # A geometric mean, which the jumps themselves hardly raise.
-        usual = F.exp(F.avg(F.ln(step[name] + _LEAST_CHANGE)).over(Window.partitionBy("coin_id")))
+        usual = F.exp(F.avg(F.ln(step[name] + _LEAST_CHANGE)).over(whole_history()))
         return F.when(F.col(name) <= 0, _IMPOSSIBLE_JUMP).otherwise(from_nearest / usual)
 
     implied_cap = level["price_usd"] + level["circulating_supply"]

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
-from coinassay.functions.peg import holds_peg, is_off_peg, peg_distance
+from coinassay.functions.peg import holds_peg, is_near_peg, is_off_peg, peg_distance
 from coinassay.functions.tiers import REGULATED, STABLECOIN, size_tier
 from coinassay.functions.turnover import trades_above, turnover_ratio
-from coinassay.functions.windows import history_so_far, in_time_order, last_snapshots
+from coinassay.functions.windows import history_so_far, in_time_order, last_snapshots, whole_history
 from coinassay.operators.classify import stablecoin_ids
 
 
@@ -111,8 +111,12 @@ def stablecoin_backtest(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     time, passes = F.col("snapshot_timestamp"), F.col("passes")
     window = last_snapshots(rules.stable_window)
     described = (stat("price_usd").over(window) for stat in (F.count, F.min, F.max, F.avg))
+    ever_near = F.bool_or(is_near_peg(F.col("price_usd"), rules)).over(whole_history())
     return (
-        snapshots.withColumn("passes", holds_peg(*described, rules))
+        # Most coins never come near the peg, and are spared the costly sliding window.
+        snapshots.withColumn("ever_near", ever_near)
+        .where("ever_near")
+        .withColumn("passes", holds_peg(*described, rules))
         .withColumn("lapses", ~passes & F.lag(passes).over(in_time_order()))
         .groupBy("coin_id")
         .agg(

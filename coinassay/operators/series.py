@@ -1,6 +1,6 @@
 """Price history in other shapes: daily bars, rolling weeks, regular series and their holes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
@@ -36,15 +36,44 @@ def daily_price_bars(snapshots: DataFrame) -> DataFrame:
 
 
 def rolling_week_stats(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """At every snapshot, the coin's high, low and mean over the week that ends with it."""
-    week = hours_between(-rules.history_days * HOURS_PER_DAY, 0)
-    return snapshots.select(
+    """At every snapshot, the coin's high, low and mean over the week that ends with it.
+
+    Spark would recompute a sliding frame from scratch for each row. Instead, time is cut into
+    blocks as long as the window. Any window is then the tail of one block and the head of the
+    next, and both are running aggregates (van Herk, 1992).
+    """
+    length = rules.history_days * HOURS_PER_DAY + 1
+    hour, is_tail = hour_number(F.col("snapshot_timestamp")), F.col("is_tail")
+    # Each snapshot serves its own block and the next. It is doubled only after the shuffle.
+    by_coin = snapshots.repartition("coin_id")
+    twice = by_coin.withColumn("is_tail", F.explode(F.lit([False, True]))).select(
         "coin_id",
-        "snapshot_timestamp",
-        F.max("price_usd").over(week).alias("high_7d"),
-        F.min("price_usd").over(week).alias("low_7d"),
-        F.avg("price_usd").over(week).alias("avg_7d"),
-        F.count("*").over(week).alias("snapshots_7d"),
+        "price_usd",
+        is_tail,
+        (F.floor(hour / length) + is_tail.cast("int")).alias("block"),
+        F.pmod(hour, F.lit(length)).alias("offset"),
+    )
+    statistics = {"high": F.max, "low": F.min, "sum": F.sum, "count": F.count}
+
+    def running(part: str, price: Column, *order: Column | str) -> dict[str, Column]:
+        in_block = Window.partitionBy("coin_id", "block").orderBy(*order)
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {f"{part}_{name}": f(price).over(so_far) for name, f in statistics.items()}
+
+    count = F.col("tail_count") + F.col("head_count")
+    price = F.col("price_usd")
+    return (
+        twice.withColumns(running("tail", F.when(is_tail, price), F.desc("offset"), is_tail))
+        .where(~is_tail)
+        .withColumns(running("head", price, "offset"))
+        .select(
+            "coin_id",
+            hour_start(F.col("block") * length + F.col("offset")).alias("snapshot_timestamp"),
+            F.greatest("tail_high", "head_high").alias("high_7d"),
+            F.least("tail_low", "head_low").alias("low_7d"),
+            ((F.zeroifnull("tail_sum") + F.col("head_sum")) / count).alias("avg_7d"),
+            count.alias("snapshots_7d"),
+        )
     )
 
 

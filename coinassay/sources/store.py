@@ -34,6 +34,13 @@ class Store:
         self.rejected_payloads = AppendTable(quarantine / "payloads", schemas.REJECTED_PAYLOADS)
         self.dropped_records = AppendTable(quarantine / "records", schemas.DROPPED_RECORDS)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """Open a store that must be there already, so that a wrong path is not an empty store."""
+        if not Location(spark, root).names():
+            raise FileNotFoundError(f"There is no store in {root}")
+        return cls(spark, root)
+
     @classmethod
     def from_export(cls, export: Tables, root: str) -> Self:
         """Start a store in `root` that continues the tables of an export.

@@ -19,6 +19,7 @@ def test_from_landed_files_to_sql_on_the_view(spark, tmp_path, capsys):
     for hour in range(3):
         (landing / f"{hour}_{hour}_1_20260401T0{hour}0500.response").write_text(f"{body}\n200")
 
+    assert cli("dashboard", store, tmp_path / "dashboard") == 1
     assert cli("init", store) == 0
     assert cli("stream-ingest", store, landing, tmp_path / "checkpoint", "--files") == 0
     (landing / "9_9_1_20260401T090500.response").write_text("busy\n503")
