@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay import schemas
-from coinassay.jobs import audit, backfill, classify, dashboard, ingest
+from coinassay.jobs import audit, backfill, classify, dashboard, ingest, refresh
 from coinassay.jobs.publish import publish_analytics
 from coinassay.operators.classify import regulated_list
 from coinassay.plans.directory import named_queries
@@ -46,6 +46,12 @@ def _init(spark: SparkSession, options: Namespace) -> None:
     Store(spark, options.store).create_missing_tables()
 
 
+def _bootstrap(spark: SparkSession, options: Namespace) -> None:
+    """Build a whole store from archived responses."""
+    inputs = _payloads(spark, options), _regulated(spark, options)
+    _show({"runs": refresh.bootstrap(Store(spark, options.store), *inputs, options.as_of).runs})
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> int:
     """Load raw responses. Fails if any run has no usable one."""
     report = ingest.ingest(_store(spark, options), _payloads(spark, options))
@@ -61,17 +67,24 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load a backlog of unpacked records. After a stop, run it again to resume."""
-    records = spark.read.schema(schemas.FEED_RECORDS).parquet(options.records)
-    backfill.backfill_in_batches(_store(spark, options), records, options.batches)
+    backfill.backfill_in_batches(_store(spark, options), _records(spark, options), options.batches)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Load unpacked records, refresh the labels and score every coin."""
+    inputs = _records(spark, options), _regulated(spark, options)
+    _deliver(refresh.load_and_score(_store(spark, options), *inputs, options.as_of), options.out)
+
+
+def _stats(spark: SparkSession, options: Namespace) -> None:
+    """Count unpacked records into the store's summary of each coin's history."""
+    summary = refresh.update_coin_stats(_store(spark, options), _records(spark, options))
+    _deliver(summary, options.out)
 
 
 def _classify(spark: SparkSession, options: Namespace) -> None:
     """Refresh the labels from the regulated list and from price stability."""
-    if options.regulated:
-        regulated = spark.read.schema(schemas.REGULATED_COINS).parquet(options.regulated)
-    else:
-        regulated = regulated_list(spark)
-    run = classify.classify(_store(spark, options), regulated, options.as_of)
+    run = classify.classify(_store(spark, options), _regulated(spark, options), options.as_of)
     if options.report:
         _show(classify.write_classification_report(run, options.report))
 
@@ -151,6 +164,16 @@ def _payloads(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(schemas.FEED_PAYLOADS).parquet(options.payloads)
 
 
+def _records(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.FEED_RECORDS).parquet(options.records)
+
+
+def _regulated(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.regulated:
+        return spark.read.schema(schemas.REGULATED_COINS).parquet(options.regulated)
+    return regulated_list(spark)
+
+
 def _stream_run(options: Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.every)
 
@@ -191,7 +214,7 @@ _ARGUMENTS = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="coinassay", description=__doc__)
     parser.add_argument("--master", help="a Spark master, such as local[8]")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(command: str, run: Callable, *arguments: str, **choices: Sequence[str]) -> None:
         subparser = commands.add_parser(command, help=run.__doc__, description=run.__doc__)
@@ -203,9 +226,12 @@ def _parser() -> ArgumentParser:
 
     streamed = ("out", "checkpoint", "--every")
     add("init", _init, "store", "--export")
+    add("bootstrap", _bootstrap, "store", "payloads", "--files", "--regulated", "--as-of")
     add("ingest", _ingest, "store", "payloads", "--files")
     add("replay", _replay, "store", "payloads", "--files")
     add("backfill", _backfill, "store", "records", "--batches")
+    add("refresh", _refresh, "store", "records", "--regulated", "--as-of", "--out")
+    add("stats", _stats, "store", "records", "--out")
     add("classify", _classify, "store", "--regulated", "--report", "--as-of")
     add("dashboard", _dashboard, "store", "out", "--as-of")
     add("audit", _audit, "store", "out")

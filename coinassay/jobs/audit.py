@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.jobs.publish import write_release
 from coinassay.operators import audit
-from coinassay.sources.catalog import list_columns
+from coinassay.schemas import SNAPSHOT_DAY
 from coinassay.sources.scratch import materialize
 from coinassay.sources.tables import MarketData
 
@@ -17,7 +17,7 @@ def audit_store(
     snapshots, coins, labels = data.snapshots(), data.coins(), data.labels()
     tables = {
         "coins": coins,
-        "price_snapshots": snapshots,
+        "price_snapshots": snapshots.drop(SNAPSHOT_DAY),
         "coin_classifications": labels,
         "run_log": data.runs(),
     }
@@ -26,7 +26,7 @@ def audit_store(
         folder,
         {
             "summary": audit.audit_summary(coins, snapshots, labels, listing, rules),
-            "inventory": list_columns(tables, audit.table_counts(tables)),
+            "inventory": audit.list_columns(tables),
             "top_by_market_cap": audit.top_by_market_cap(listing),
             **audit.screen_previews(listing, rules),
         },

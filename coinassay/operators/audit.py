@@ -37,6 +37,16 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(counts, "table_name")
 
 
+def list_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each named table, with its `position` and the table's `row_count`."""
+    columns = F.map_from_arrays(
+        F.lit(list(tables)), F.array([F.lit(table.columns) for table in tables.values()])
+    )
+    own_columns = F.posexplode(columns[F.col("table_name")]).alias("position", "column_name")
+    listed = table_counts(tables).select("table_name", own_columns, "row_count")
+    return listed.withColumn("position", F.col("position") + 1)
+
+
 def snapshot_coverage(snapshots: DataFrame) -> DataFrame:
     """One row: the number of snapshots and of different hours, and the first and last hour."""
     return (

@@ -20,6 +20,8 @@ from coinassay.sources.scratch import materialize, stage
 BINS_PER_UNIT = 1024
 # An inexact cut moves the later ones a little, so the bins this close to it are split as well.
 _MARGIN_BINS = 4
+# In a thin tail it moves them further, but there all bins, up to this many values, split cheaply.
+_THIN_BIN = 32
 
 _CLIPPED = (
     "day date, n_values long, n_kept long, mean double, spread double, doubtful array<double>"
@@ -107,6 +109,7 @@ def _clip(bins: pd.DataFrame, deviations: float) -> pd.DataFrame:
         kept &= ~outside
 
     near_cut = np.convolve(was_cut, np.ones(2 * _MARGIN_BINS + 1))[_MARGIN_BINS:-_MARGIN_BINS] > 0
-    doubtful = near_cut & (lows < highs)
+    in_thin_tail = (n <= _THIN_BIN) & (abs(means - mean) > (deviations - 1) * spread)
+    doubtful = was_cut.any() & (near_cut | in_thin_tail) & (lows < highs)
     row = (bins["day"].iloc[0], n.sum(), n[kept].sum(), mean, spread, lows[doubtful])
     return pd.DataFrame([row])

@@ -3,7 +3,7 @@
 One coin may hold a large share of the feed, so no operator here puts a coin into a single task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import is_jump
@@ -56,7 +56,7 @@ def price_jumps(
 
     def jumps(timeline: Timeline, entries: DataFrame) -> DataFrame:
         return (
-            timeline.with_neighbours(entries, ["fetched_at", "price_usd"])
+            timeline.with_neighbours(entries, F.struct("fetched_at", price), price)
             .where(F.col("ingest_seq").isNotNull() & is_jump(price, before, factor))
             .select(
                 "ingest_seq",
@@ -73,21 +73,19 @@ def price_jumps(
 
 
 def _identity_versions(timeline: Timeline, records: DataFrame) -> DataFrame:
-    def differs_from(neighbour: str) -> Column:
-        # A symbol is never null, so a missing neighbour differs too.
-        theirs = F.struct(*(f"{neighbour}.{name}" for name in IDENTITY))
-        return F.struct(*IDENTITY) != theirs
-
-    replaced_at = F.when(differs_from("following"), F.col("following.fetched_at"))
-    marked = timeline.with_neighbours(records, [*IDENTITY, "fetched_at"]).withColumns(
-        {"is_new": differs_from("previous"), "replaced_at": replaced_at}
+    identity = F.struct(*IDENTITY)
+    marked = (
+        timeline.with_neighbours(records, identity, F.col("fetched_at"))
+        .withColumn("is_new", ~identity.eqNullSafe(F.col("previous")))
+        .drop("previous")
     )
+    is_replaced = F.count("following") == F.count("*")
     return (
         timeline.with_running_count(marked, "version", F.col("is_new"))
         .groupBy("coin_id", "version", *IDENTITY)
         .agg(
             F.min("fetched_at").alias("valid_from"),
-            F.max("replaced_at").alias("valid_to"),
+            F.when(is_replaced, F.max("following")).alias("valid_to"),
             F.count("*").alias("n_records"),
         )
     )

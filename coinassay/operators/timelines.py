@@ -27,10 +27,12 @@ class Timeline:
         self.order = order
         self._window = Window.partitionBy(key).orderBy(*order)
 
-    def with_neighbours(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        """Add the structs `previous` and `following`: `values` of the key's adjacent rows."""
-        entry = F.struct(*values)
-        neighbours = {"previous": F.lag(entry), "following": F.lead(entry)}
+    def with_neighbours(self, rows: DataFrame, behind: Column, ahead: Column) -> DataFrame:
+        """Add `previous`, which is `behind` of the key's row before, and likewise `following`.
+
+        Neither value may be null, which stands for "no such row"; put a nullable one in a struct.
+        """
+        neighbours = {"previous": F.lag(behind), "following": F.lead(ahead)}
         return rows.withColumns({name: f.over(self._window) for name, f in neighbours.items()})
 
     def with_running_count(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
@@ -60,12 +62,12 @@ class _SlicedTimeline(Timeline):
         self._window = Window.partitionBy(key, _SLICE).orderBy(*order)
         self._slices = Window.partitionBy(key).orderBy(_SLICE)
 
-    def with_neighbours(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        entry, order = F.struct(*values), F.struct(*self.order)
+    def with_neighbours(self, rows: DataFrame, behind: Column, ahead: Column) -> DataFrame:
+        order = F.struct(*self.order)
         beyond = self._per_slice(
             rows,
-            F.lag(F.max_by(entry, order)).over(self._slices).alias("_before"),
-            F.lead(F.min_by(entry, order)).over(self._slices).alias("_after"),
+            F.lag(F.max_by(behind, order)).over(self._slices).alias("_before"),
+            F.lead(F.min_by(ahead, order)).over(self._slices).alias("_after"),
         )
         return (
             self._attach(super().with_neighbours(rows, values), beyond)

@@ -23,8 +23,7 @@ def store_catalog(spark: SparkSession, data_dir: str, database: str = "coinassay
     store = working_store(Tables(spark, data_dir))
     catalog.register_store(store, database)
     publish_analytics(store, STORE_CLOCK)
-    tables = catalog.list_tables(spark, database)
-    return catalog.list_columns(tables, audit.table_counts(tables))
+    return audit.list_columns(catalog.list_tables(spark, database))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Making the store visible to SQL users, and listing what they see."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,21 +49,7 @@ def list_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return {row.tableName: spark.table(f"{database}.{row.tableName}") for row in base.collect()}
 
 
-def list_columns(tables: Mapping[str, DataFrame], listing: DataFrame) -> DataFrame:
-    """`listing`, which has a row per `table_name`, with a row per column of that table instead."""
-    columns = F.map_from_arrays(
-        F.lit(list(tables)), F.array([F.lit(table.columns) for table in tables.values()])
-    )
-    per_column = listing.select(
-        "*", F.posexplode(columns[F.col("table_name")]).alias("index", "column_name")
-    )
-    others = [name for name in listing.columns if name != "table_name"]
-    position = (F.col("index") + 1).alias("position")
-    return per_column.select("table_name", position, "column_name", *others)
-
-
 def _register_growing(name: str, table: AppendTable) -> None:
-    spark = table.spark
     if not table.folder.exists():
         _point_at(name, table.seed, table.schema)
     elif table.seed is None:
@@ -73,12 +57,10 @@ def _register_growing(name: str, table: AppendTable) -> None:
     else:
         _point_at(f"{name}_exported", table.seed, table.schema)
         _register_appended(f"{name}_appended", table)
-        if _kind(spark, name) == "EXTERNAL":
-            # Dropping an external table removes its catalog entry and leaves its files.
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        _unregister(table.spark, name)
         columns = ", ".join(table.schema.names)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {name}_exported "
+        table.spark.sql(
+            f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_exported "
             f"UNION ALL SELECT {columns} FROM {name}_appended"
         )
 
@@ -90,18 +72,18 @@ def _register_appended(name: str, table: AppendTable) -> None:
 
 
 def _point_at(name: str, location: Location, schema: StructType, layout: str = "") -> None:
-    """Create an external table over `location`, or move an existing one there."""
-    spark = location.spark
-    arguments = {"name": name, "folder": location.qualified()}
-    kind = _kind(spark, name)
-    if kind is None:
-        definition = f"({schema.toDDL()}) USING parquet {layout}"
-        spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition} LOCATION :folder", arguments)
-    elif kind == "EXTERNAL":
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
-    else:
-        raise ValueError(f"{name} exists and is not a table of this store.")
+    _unregister(location.spark, name)
+    location.spark.sql(
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :folder",
+        {"folder": location.qualified()},
+    )
 
 
-def _kind(spark: SparkSession, name: str) -> str | None:
-    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Free a name in the catalog. A managed table is refused, since its files would go with it."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
+        raise ValueError(f"{name} exists and is not a table of a store.")
+    spark.sql(f"DROP {kind} {name}")

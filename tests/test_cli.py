@@ -2,6 +2,7 @@
 
 import json
 
+from coinassay import Store
 from coinassay.cli import main
 from coinassay.streaming.sinks import read_table
 from tests.compare import assert_same_table, sql_result
@@ -41,6 +42,27 @@ def test_a_named_query_is_written_and_never_over_an_existing_folder(spark, odd_d
     assert_same_table(written.toArrow(), sql_result("run_health", odd_dir))
 
 
+def test_continuing_an_export(spark, odd_dir, tmp_path):
+    store, records = tmp_path / "store", f"{odd_dir}/feed_records*"
+    labelling = ("--regulated", f"{odd_dir}/regulated_coins.parquet", "--as-of", "2026-04-25")
+    assert cli("init", store, "--export", odd_dir) == 0
+    assert cli("watch-pegs", store, records, tmp_path / "alerts", tmp_path / "progress") == 0
+    assert cli("stats", store, records, "--out", tmp_path / "coin_stats_incremental") == 0
+    assert cli("refresh", store, records, *labelling, "--out", tmp_path / "feed_to_analytics") == 0
+
+    alerts = read_table(spark, str(tmp_path / "alerts"))
+    assert_same_table(alerts.toArrow(), sql_result("stream_depeg_alerts", odd_dir))
+    for name in ("coin_stats_incremental", "feed_to_analytics"):
+        written = spark.read.parquet(str(tmp_path / name))
+        assert_same_table(written.toArrow(), sql_result(name, odd_dir))
+
+
+def test_bootstrapping_from_an_archive(spark, odd_dir, tmp_path):
+    assert cli("bootstrap", tmp_path, f"{odd_dir}/feed_payloads.parquet") == 0
+    coins = Store(spark, str(tmp_path)).coins().toArrow()
+    assert_same_table(coins, sql_result("store_bootstrap", odd_dir).select(coins.column_names))
+
+
 def test_watching_the_feed(spark, odd_dir, tmp_path):
     out = tmp_path / "quality"
     assert cli("watch-feed", "quality", f"{odd_dir}/feed_records*", out, tmp_path / "progress") == 0

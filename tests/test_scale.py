@@ -37,10 +37,9 @@ def test_numbering_spreads_a_repeated_sort_key_over_tasks(spark):
 
 def test_a_busy_timeline_is_sliced_and_stitched_exactly(spark):
     def compute(timeline, rows):
-        linked = timeline.with_neighbours(rows, ["id"])
+        linked = timeline.with_neighbours(rows, F.col("id"), F.col("id"))
         counted = timeline.with_running_count(linked, "evens", F.col("id") % 2 == 0)
-        neighbours = (F.col(f"{name}.id").alias(name) for name in ("previous", "following"))
-        return counted.select("key", "id", *neighbours, "evens", F.spark_partition_id())
+        return counted.select("key", "id", "previous", "following", "evens", F.spark_partition_id())
 
     sizes = {"busy": 3000, "calm": 5}
     busy, calm = (spark.range(n).withColumn("key", F.lit(key)) for key, n in sizes.items())

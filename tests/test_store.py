@@ -113,6 +113,16 @@ def test_catalog_follows_the_store_and_ignores_other_tables(spark, export, tmp_p
         assert sizes() == expected | {"coins": 2, "price_snapshots": 1 + loads, "run_log": loads}
 
 
+def test_a_database_shows_only_the_store_that_was_registered_last(spark, export, tmp_path):
+    stores = {name: Store(spark, str(tmp_path / name)) for name in "bc"}
+    for name, store in stores.items():
+        store.snapshot_table.append(frame(schemas.SNAPSHOTS, [snapshot(name, 0)]))
+    stores["a"] = Store.from_export(export, str(tmp_path / "a"))
+    for name in "bcab":
+        catalog.register_store(stores[name], "reused")
+        assert tuples(spark.table("reused.price_snapshots"), "coin_id") == [(name,)]
+
+
 def test_catalog_refuses_to_take_over_a_managed_table(spark, store):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.coins")
