@@ -70,7 +70,7 @@ class _SlicedTimeline(Timeline):
             F.lead(F.min_by(ahead, order)).over(self._slices).alias("_after"),
         )
         return (
-            self._attach(super().with_neighbours(rows, values), beyond)
+            self._attach(super().with_neighbours(rows, behind, ahead), beyond)
             .withColumn("previous", F.coalesce("previous", "_before"))
             .withColumn("following", F.coalesce("following", "_after"))
             .drop("_before", "_after")
