@@ -24,7 +24,7 @@ from coinassay.sources.filesystem import Location
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
-    return conform(spark.range(0).drop("id").limit(0), schema)
+    return conform(spark.range(0).drop("id").where("false"), schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

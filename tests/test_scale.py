@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coinassay import Tables
 from coinassay.operators import delivery, feed_checks
+from coinassay.operators.merge import upsert_coins
 from coinassay.operators.ordering import number_rows
 from coinassay.operators.records import clean_records
 from coinassay.operators.skew import join_in_tiles, with_group_value
@@ -125,6 +126,11 @@ def test_detection_reads_three_columns_and_reduces_them_before_each_shuffle(spar
     assert len(plan_lines(rows, "Exchange")) == len(plan_lines(rows, "WindowGroupLimit")) == 2
 
 
+def test_merging_into_an_absent_table_needs_no_join(spark, odd_dir, store):
+    merged = upsert_coins(store.coins(), clean_records(Tables(spark, odd_dir).records()))
+    assert not plan_lines(merged, r"\w*Join")
+
+
 def test_a_single_coin_is_filtered_in_every_scan(spark, odd_dir):
     pushed = plan_lines(QUERIES["coin_inspector"](spark, odd_dir, "btc"), "PushedFilters")
     assert len(pushed) == 4
