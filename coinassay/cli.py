@@ -24,6 +24,29 @@ logger = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 30
 _SHOWN_CHARACTERS = 40
+_FEED_WATCHES = {
+    "hourly-quotes": dedup.start_hourly_dedup,
+    "quality": feed.start_feed_quality,
+    "sessions": feed.start_listing_sessions,
+}
+_ARGUMENTS = {
+    "store": {"help": "the store's folder"},
+    "payloads": {"help": "a folder of raw responses"},
+    "records": {"help": "a folder of unpacked records"},
+    "tables": {"help": "a folder that holds each table as <name>.parquet"},
+    "statement": {"help": "a Spark SQL statement"},
+    "out": {"help": "the folder to write to"},
+    "checkpoint": {"help": "a shared folder for the stream's progress"},
+    "--out": {"help": "write the result to this new folder instead of showing its first rows"},
+    "--export": {"help": "a folder of existing tables to continue; it is only read"},
+    "--files": {"action": "store_true", "help": "read .response files instead of Parquet rows"},
+    "--batches": {"type": int, "default": 1, "help": "how many batches to load it in"},
+    "--regulated": {"help": "a table of regulated ids to use instead of the built-in list"},
+    "--report": {"help": "also write a verification report to this folder"},
+    "--database": {"default": "coinassay", "help": "the database to register the tables in"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in UTC; by default now"},
+    "--every": {"help": "keep running at this interval, such as '1 hour'"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -100,6 +123,12 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     _show(audit.audit_store(_store(spark, options), options.out))
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of old table versions that can be removed. It removes nothing itself."""
+    for path in _store(spark, options).superseded_versions():
+        print(path)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the store's tables and the view v_coin_analytics."""
     store = _store(spark, options)
@@ -134,13 +163,6 @@ def _watch_store(spark: SparkSession, options: Namespace) -> None:
         stablecoins.start_stablecoin_watch(snapshots, options.out, run).awaitTermination()
 
 
-_FEED_WATCHES = {
-    "hourly-quotes": dedup.start_hourly_dedup,
-    "quality": feed.start_feed_quality,
-    "sessions": feed.start_listing_sessions,
-}
-
-
 def _watch_feed(spark: SparkSession, options: Namespace) -> None:
     """Keep a table about the live feed current as unpacked records land."""
     records = landing.read_landing_stream(spark, options.records, schemas.FEED_RECORDS)
@@ -191,26 +213,6 @@ def _show(datasets: Mapping[str, DataFrame]) -> None:
         rows.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
 
 
-_ARGUMENTS = {
-    "store": {"help": "the store's folder"},
-    "payloads": {"help": "a folder of raw responses"},
-    "records": {"help": "a folder of unpacked records"},
-    "tables": {"help": "a folder that holds each table as <name>.parquet"},
-    "statement": {"help": "a Spark SQL statement"},
-    "out": {"help": "the folder to write to"},
-    "checkpoint": {"help": "a shared folder for the stream's progress"},
-    "--out": {"help": "write the result to this new folder instead of showing its first rows"},
-    "--export": {"help": "a folder of existing tables to continue; it is only read"},
-    "--files": {"action": "store_true", "help": "read .response files instead of Parquet rows"},
-    "--batches": {"type": int, "default": 1, "help": "how many batches to load it in"},
-    "--regulated": {"help": "a table of regulated ids to use instead of the built-in list"},
-    "--report": {"help": "also write a verification report to this folder"},
-    "--database": {"default": "coinassay", "help": "the database to register the tables in"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in UTC; by default now"},
-    "--every": {"help": "keep running at this interval, such as '1 hour'"},
-}
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="coinassay", description=__doc__)
     parser.add_argument("--master", help="a Spark master, such as local[8]")
@@ -235,6 +237,7 @@ def _parser() -> ArgumentParser:
     add("classify", _classify, "store", "--regulated", "--report", "--as-of")
     add("dashboard", _dashboard, "store", "out", "--as-of")
     add("audit", _audit, "store", "out")
+    add("superseded", _superseded, "store")
     add("sql", _sql, "store", "statement", "--database", "--as-of", "--out")
     add("query", _query, "tables", "--out", name=list(named_queries()))
     add("stream-ingest", _stream_ingest, "store", "payloads", "checkpoint", "--every", "--files")

@@ -4,10 +4,10 @@ The store holds at most one snapshot per coin and hour, so such a window has at
 per year of history, whatever the size of the table and however often the coin is polled.
 """
 
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import hour_number
+from coinassay.functions.times import add_hours, hour_number
 
 
 def in_time_order() -> WindowSpec:
@@ -34,3 +34,13 @@ def hours_between(first: int, last: int) -> WindowSpec:
     """The coin's snapshots from `first` to `last` hours after this one, both included."""
     hour = hour_number(F.col("snapshot_timestamp"))
     return Window.partitionBy("coin_id").orderBy(hour).rangeBetween(first, last)
+
+
+def price_hours_ago(hours: int) -> Column:
+    """The coin's price exactly `hours` before this snapshot; null if that hour is absent."""
+    if hours > 1:
+        return F.max("price_usd").over(hours_between(-hours, -hours))
+    # One hour back can only be the previous row, which shares its sort with the other windows.
+    time = F.col("snapshot_timestamp")
+    is_adjacent = F.lag(time).over(in_time_order()) == add_hours(time, -1)
+    return F.when(is_adjacent, F.lag("price_usd").over(in_time_order()))

@@ -15,6 +15,7 @@ from coinassay.functions.windows import history_so_far, hours_between, in_time_o
 from coinassay.models.logistic import TEST, TRAIN, fit_and_score
 from coinassay.operators.analytics import attach_labels
 from coinassay.operators.classify import stablecoin_ids
+from coinassay.operators.ordering import number_rows
 
 # A coin is held out if the MD5 of its id starts with one of these digits: a stable quarter.
 _HELD_OUT_DIGITS = ("0", "1", "2", "3")
@@ -68,6 +69,34 @@ def depeg_early_warning(
     Training stops one horizon before `test_from`, so that no training label sees the test period;
     the rows between have the split `gap`. Features look only backwards.
     """
+    time, train_until = F.col("snapshot_timestamp"), test_from - timedelta(hours=horizon_hours)
+    split = F.when(time < instant(train_until), TRAIN).when(time >= instant(test_from), TEST)
+    examples, features = _depeg_examples(snapshots, labels, horizon_hours, rules)
+    known = examples.where(F.col("label").isNotNull())
+    return fit_and_score(
+        known.select("coin_id", time, split.otherwise("gap").alias("split"), "label", *features),
+        features,
+    )
+
+
+def depeg_watchlist(
+    snapshots: DataFrame, labels: DataFrame, horizon_hours: int = 6, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The stablecoins whose newest snapshot holds the peg, the likeliest to lose it first.
+
+    This is the model that `depeg_early_warning` tests, fitted on every known outcome.
+    """
+    examples, features = _depeg_examples(snapshots, labels, horizon_hours, rules)
+    split = F.when(F.col("label").isNotNull(), TRAIN)
+    scored = fit_and_score(examples.withColumn("split", split), features)
+    newest = scored.where("is_newest").select("coin_id", "snapshot_timestamp", "price_usd", "score")
+    return number_rows(newest, [F.desc("score"), "coin_id"])
+
+
+def _depeg_examples(
+    snapshots: DataFrame, labels: DataFrame, horizon_hours: int, rules: Rules
+) -> tuple[DataFrame, list[str]]:
+    """The on-peg snapshots of stablecoins with their outcome, if known, and the feature names."""
     time, off_peg = F.col("snapshot_timestamp"), as_flag(is_off_peg(F.col("price_usd"), rules))
     distance, step, turnover = F.col("distance"), F.col("step"), F.col("turnover")
     lately, last_day = last_snapshots(horizon_hours), last_snapshots(HOURS_PER_DAY)
@@ -82,8 +111,10 @@ def depeg_early_warning(
         "turnover_rise": turnover - F.avg(turnover).over(history_so_far()),
         "polls_lately": F.count("*").over(hours_between(-horizon_hours, 0)),
     }
-    train_until = test_from - timedelta(hours=horizon_hours)
-    split = F.when(time < instant(train_until), TRAIN).when(time >= instant(test_from), TEST)
+    future = {
+        "label": F.max(off_peg).over(hours_between(1, horizon_hours)),
+        "is_newest": F.lead(time).over(in_time_order()).isNull(),
+    }
     examples = (
         snapshots.join(stablecoin_ids(labels), "coin_id", "left_semi")
         .withColumn("distance", _bounded_distance(rules))
@@ -93,11 +124,11 @@ def depeg_early_warning(
                 "turnover": log_turnover(F.col("volume_24h"), F.col("market_cap")),
             }
         )
-        .withColumns({**features, "label": F.max(off_peg).over(hours_between(1, horizon_hours))})
-        .where((off_peg == 0) & F.col("label").isNotNull())
-        .select("coin_id", time, split.otherwise("gap").alias("split"), "label", *features)
+        .withColumns(features | future)
+        .where(off_peg == 0)
+        .select("coin_id", time, "price_usd", *future, *features)
     )
-    return fit_and_score(examples, list(features))
+    return examples, list(features)
 
 
 def _bounded_distance(rules: Rules) -> Column:

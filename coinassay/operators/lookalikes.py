@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.functions.text import comparable_name
+from coinassay.operators.components import connected_components
 from coinassay.operators.skew import with_group_value
-from coinassay.sources.scratch import materialize
 
 
 def lookalike_groups(coins: DataFrame) -> DataFrame:
@@ -26,49 +26,3 @@ def lookalike_groups(coins: DataFrame) -> DataFrame:
     )
     sized = with_group_value(grouped, "group_size", F.sum, F.lit(1), ["group_id"], "coin_id")
     return sized.select(coin, "group_id", "group_size")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked nodes, each `node` and the least node of its component, `parent`.
-
-    The least nodes themselves get no row. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links never
-    grows, and a chain about halves in length with every pass.
-    """
-    ends = links.columns
-    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(downward.where(F.col("node") != F.col("parent")).distinct())
-    while not _is_settled(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the children of each node at its least parent."""
-    seen = _from_both_ends(edges)
-    around = with_group_value(seen, "least", F.min, F.col("other"), ["centre"], "other")
-    return around.where(F.col("other") > F.col("centre")).select(
-        F.col("other").alias("node"), F.least("centre", "least").alias("parent")
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node only its least parent, and point its other parents at that one."""
-    node, parent, least = F.col("node"), F.col("parent"), F.col("least")
-    return with_group_value(edges, "least", F.min, parent, ["node"], "parent").select(
-        F.when(parent == least, node).otherwise(parent).alias("node"), least.alias("parent")
-    )
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other link."""
-    nodes = (
-        _from_both_ends(edges)
-        .groupBy("centre")
-        .agg(F.count("*").alias("links"), F.min("other").alias("least"))
-    )
-    return nodes.where((F.col("least") < F.col("centre")) & (F.col("links") > 1)).isEmpty()
-
-
-def _from_both_ends(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("parent", "node")).toDF("centre", "other")

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.functions.times import hour_bit, hour_word
-from coinassay.operators.series import with_price_hours_ago
+from coinassay.functions.windows import price_hours_ago
+from coinassay.operators.components import connected_components
 from coinassay.operators.skew import TILE_ROWS, join_in_tiles
 from coinassay.session import shuffle_partitions
 from coinassay.sources.scratch import materialize
@@ -58,11 +59,35 @@ def mirrored_coins(
     return _coin_pairs(similar.union(shared), coins, tile_rows)
 
 
+def double_counted_cap(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per group of coins that mirrored `pairs` connect, the cap that the totals count again.
+
+    The group's largest listed coin is taken for the original, and the caps of the others for
+    copies of its value. Groups with fewer than two listed coins count nothing twice.
+    """
+    children = connected_components(pairs.select("coin_a", "coin_b"))
+    members = children.union(children.select("parent", "parent").distinct())
+    largest_first = F.struct(-F.col("market_cap"), "coin_id")
+    return (
+        members.toDF("coin_id", "group_id")
+        .join(listed, "coin_id")
+        .groupBy("group_id")
+        .agg(
+            F.min_by("coin_id", largest_first).alias("original_id"),
+            (F.count("*") - 1).alias("n_mirrors"),
+            F.max("market_cap").alias("original_cap"),
+            (F.sum("market_cap") - F.max("market_cap")).alias("double_counted_cap"),
+        )
+        .where(F.col("n_mirrors") > 0)
+        .drop("group_id")
+    )
+
+
 def move_patterns(snapshots: DataFrame) -> DataFrame:
     """Per coin, its hourly `moves` as words of bits, their number and a digest, `pattern`."""
     time, price, earlier = F.col("snapshot_timestamp"), F.col("price_usd"), F.col("earlier_price")
     words = (
-        with_price_hours_ago(snapshots, 1)
+        snapshots.withColumn("earlier_price", price_hours_ago(1))
         .where(price != earlier)
         .groupBy("coin_id", hour_word(time).alias("word"))
         .agg(

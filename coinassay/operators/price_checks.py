@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import CAP_TOLERANCE, cap_error, is_jump
 from coinassay.functions.times import HOURS_PER_DAY
-from coinassay.functions.windows import in_time_order
+from coinassay.functions.windows import in_time_order, price_hours_ago
 from coinassay.operators.classify import stablecoin_ids
 from coinassay.operators.episodes import with_streaks
-from coinassay.operators.series import with_price_hours_ago
 
 
 def reported_change_check(snapshots: DataFrame, tolerance_points: float = 1.0) -> DataFrame:
@@ -16,7 +15,7 @@ def reported_change_check(snapshots: DataFrame, tolerance_points: float = 1.0) -
     earlier = F.col("earlier_price")
     implied = F.when(earlier > 0, (F.col("price_usd") / earlier - 1) * 100)
     return (
-        with_price_hours_ago(snapshots, HOURS_PER_DAY)
+        snapshots.withColumn("earlier_price", price_hours_ago(HOURS_PER_DAY))
         .select(
             "coin_id",
             "snapshot_timestamp",

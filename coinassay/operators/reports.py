@@ -92,12 +92,12 @@ def tier_counts(view: DataFrame) -> DataFrame:
 def flag_counts(view: DataFrame) -> DataFrame:
     """One row per flag with the coins that raise it. `total_flags` counts flags, not coins."""
     totals = view.agg(*(total(flag).alias(flag) for flag in FLAGS))
-    per_flag = [
-        F.struct(F.lit(flag).alias("flag"), F.lit(place).alias("position"), totals[flag].alias("n"))
-        for place, flag in enumerate(FLAGS, start=1)
-    ]
-    rows = totals.select(F.inline(F.array(per_flag)), flags_raised().alias("total_flags"))
-    return rows.withColumnRenamed("n", "n_coins")
+    position = F.array_position(F.lit(list(FLAGS)), F.col("flag")).cast("int")
+    return (
+        totals.withColumn("total_flags", flags_raised())
+        .unpivot("total_flags", FLAGS, "flag", "n_coins")
+        .select("flag", position.alias("position"), "n_coins", "total_flags")
+    )
 
 
 def top_by_rank(view: DataFrame, k: int = 10) -> DataFrame:

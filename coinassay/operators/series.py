@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.times import HOURS_PER_DAY, add_hours, day_of, hour_number, hour_start
-from coinassay.functions.windows import history_so_far, hours_between, in_time_order
+from coinassay.functions.windows import history_so_far, in_time_order, price_hours_ago
 from coinassay.operators.ordering import number_rows
 from coinassay.schemas import SNAPSHOT_DAY
 
@@ -77,18 +77,12 @@ def rolling_week_stats(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
-def with_price_hours_ago(snapshots: DataFrame, hours: int) -> DataFrame:
-    """Add `earlier_price`, the coin's price exactly `hours` before; null if that hour is absent."""
-    that_hour = hours_between(-hours, -hours)
-    return snapshots.withColumn("earlier_price", F.max("price_usd").over(that_hour))
-
-
 def return_volatility(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per coin, the deviation of its hourly log returns and its deepest fall from a peak."""
     price = F.col("price_usd")
-    steps = with_price_hours_ago(snapshots.where(price > 0), 1).select(
+    steps = snapshots.where(price > 0).select(
         "coin_id",
-        F.ln(price / F.col("earlier_price")).alias("log_return"),
+        F.ln(price / price_hours_ago(1)).alias("log_return"),
         (1 - price / F.max(price).over(history_so_far())).alias("drawdown"),
     )
     return steps.groupBy("coin_id").agg(

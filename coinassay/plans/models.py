@@ -27,6 +27,12 @@ def depeg_early_warning(
     return stablecoins.depeg_early_warning(tables.snapshots(), tables.labels(), test_from)
 
 
+def depeg_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stablecoins that hold their peg now, ranked by their chance of losing it soon."""
+    tables = Tables(spark, data_dir)
+    return stablecoins.depeg_watchlist(tables.snapshots(), tables.labels())
+
+
 def dropout_risk(
     spark: SparkSession,
     data_dir: str,

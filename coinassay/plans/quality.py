@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.operators import baseline, feed_checks, lookalikes, mirrors, price_checks, sketches
+from coinassay.operators.analytics import listed_coins
 from coinassay.operators.records import clean_records
 from coinassay.sources.tables import Tables
 
@@ -54,6 +55,13 @@ def mirrored_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirrors.mirrored_coins(Tables(spark, data_dir).snapshots())
 
 
+def double_counted_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market cap that each group of mirrored coins adds to the totals more than once."""
+    tables = Tables(spark, data_dir)
+    listed = listed_coins(tables.coins(), tables.snapshots())
+    return mirrors.double_counted_cap(mirrors.mirrored_coins(tables.snapshots()), listed)
+
+
 def turnover_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's normal range of turnover, as a check on the fixed flag thresholds."""
     return baseline.turnover_baseline(Tables(spark, data_dir).snapshots())

@@ -1,4 +1,5 @@
 -- The analytics view at the time in the one-row table `clock`, which the including statement names.
+-- The sixth character of tier_display is the tier's code: 1, S, 2, 3 or 4.
 SELECT
     coin_id,
     symbol,

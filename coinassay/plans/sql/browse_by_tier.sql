@@ -1,3 +1,4 @@
+-- The sixth character of tier_display is the tier's code: 1, S, 2, 3 or 4.
 SELECT
     coin_id,
     tier_display,

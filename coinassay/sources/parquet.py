@@ -60,6 +60,12 @@ class Versions:
             return version
         raise FileNotFoundError(f"Nothing complete has been written to {self.folder.path}")
 
+    def superseded(self, keep: int) -> list[Location]:
+        """The versions, complete or not, that are older than the `keep` newest complete ones."""
+        names = self._names()
+        kept = [name for name in names if (self.folder / name / self._COMPLETE).exists()][-keep:]
+        return [self.folder / name for name in names if kept and name < kept[0]]
+
     @contextmanager
     def new(self) -> Iterator[Location]:
         """An unused folder that becomes the current version if the block ends without error."""
@@ -157,7 +163,8 @@ class AppendTable:
         pending = self.folder / f"_pending-{load_id}"
         laid_out = self._lay_out(conform(rows, self.schema))
         counted = laid_out.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(self.PARTITIONS.names[1:]).parquet(pending.path)
+        within_load = [name for name in self.PARTITIONS.names if name != "load_id"]
+        counted.write.partitionBy(within_load).parquet(pending.path)
         pending.rename_to(self.folder / f"load_id={load_id}")
         return written.get["rows"]
 

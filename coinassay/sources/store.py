@@ -59,6 +59,14 @@ class Store:
         for table in (self.coin_table, self.snapshot_table, self.label_table, self.log_table):
             table.create_if_absent()
 
+    def superseded_versions(self, keep: int = 2) -> list[str]:
+        """Folders of old coin and label versions, which the store's owner may remove.
+
+        The `keep` newest versions are left out, since a running report may still read one.
+        """
+        tables = (self.coin_table, self.label_table)
+        return [old.path for table in tables for old in table.versions.superseded(keep)]
+
     def coins(self) -> DataFrame:
         """One row per coin."""
         return self.coin_table.read()

@@ -13,7 +13,7 @@ from coinassay.models import anomalies, clusters, stablecoins, volume
 from coinassay.plans import models
 from coinassay.schemas import LABELS, SNAPSHOTS
 from tests.compare import sql_result
-from tests.rows import at, by_coin, frame, series, snapshot, tuples
+from tests.rows import at, by_coin, frame, label, series, snapshot, tuples
 
 HOUR = timedelta(hours=1)
 
@@ -91,6 +91,19 @@ def test_early_warning_examples(spark, request, tables):
     assert tuples(models.depeg_early_warning(spark, folder).drop("score")) == expected
 
 
+def test_the_watchlist_puts_a_slipping_stablecoin_before_a_firm_one(spark):
+    slip = [0.995, 0.99, 0.985, 0.975]
+    cycles = ([1.0] * 20 + slip + [0.9]) * 4
+    endings = {"firm": [1.0] * 10, "slipping": [1.0] * 20 + slip, "off already": []}
+    rows = [row for name, ending in endings.items() for row in series(name, cycles + ending)]
+    snapshots = frame(SNAPSHOTS, rows + series("unlabelled", slip))
+    watchlist = stablecoins.depeg_watchlist(snapshots, frame(LABELS, map(label, endings)))
+    assert tuples(watchlist, "position", "coin_id", "price_usd") == [
+        (1, "slipping", 0.975),
+        (2, "firm", 1.0),
+    ]
+
+
 def test_dropout_examples(spark, odd_dir):
     splits = {day: "train" for day in range(3, 9)} | {day: "test" for day in range(10, 14)}
     expected = []

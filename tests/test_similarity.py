@@ -7,8 +7,9 @@ import pytest
 from coinassay import Tables
 from coinassay.operators.lookalikes import lookalike_groups
 from coinassay.operators.mirrors import mirrored_coins, plan_bands
+from coinassay.plans.quality import double_counted_cap
 from coinassay.schemas import COINS, SNAPSHOTS
-from tests.rows import by_coin, coin, frame, series, tuples
+from tests.rows import by_coin, coin, frame, series, tuples, write_tables
 
 
 def all_similar_pairs(snapshots: pd.DataFrame) -> dict:
@@ -70,6 +71,29 @@ def test_a_crowd_of_copies_is_reported_whole(spark):
     assert len(found) == 40 * 39 // 2
 
 
+def test_mirrors_of_mirrors_count_towards_the_largest_listed_coin(spark, tmp_path):
+    chance = np.random.default_rng(8)
+    moves, unrelated = chance.choice([-1, 1], (2, 200))
+    copy, copy_of_copy = (moves * np.repeat([-1, 1], [count, 200 - count]) for count in (12, 24))
+    histories = {
+        "a copy": (copy, 30.0),
+        "a copy of it": (copy_of_copy, 5.0),
+        "original": (moves, 900.0),
+        "single": (unrelated, 70.0),
+        "unlisted twin": (unrelated, 80.0),
+    }
+    folder = write_tables(
+        tmp_path,
+        coins=[coin(name) for name in histories if name != "unlisted twin"],
+        price_snapshots=[
+            row | {"market_cap": cap}
+            for name, (pattern, cap) in histories.items()
+            for row in walk(name, pattern)
+        ],
+    )
+    assert tuples(double_counted_cap(spark, folder)) == [("original", 2, 900.0, 35.0)]
+
+
 def test_bands_widen_with_the_number_of_coins():
     few, many = (plan_bands(count, 0.8, 0.98) for count in (1_000, 100_000_000))
     assert len(few[0]) < len(many[0])

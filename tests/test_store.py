@@ -50,6 +50,9 @@ def test_a_stopped_write_leaves_the_earlier_version(store):
     store.coin_table.replace(earlier.union(frame(schemas.COINS, [coin("b")])))
     assert tuples(store.coins(), "coin_id") == [("a",), ("b",)]
     assert tuples(earlier, "coin_id") == [("a",)]
+    assert store.superseded_versions() == []
+    superseded = [Path(path).name for path in store.superseded_versions(keep=1)]
+    assert superseded == ["v0000000001", "v0000000002"]
 
 
 def test_what_a_killed_append_leaves_behind_never_shows(store, monkeypatch):
