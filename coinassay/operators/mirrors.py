@@ -27,7 +27,8 @@ _PART_BITS = 63
 _PARTS = ("part_0", "part_1", "part_2", "part_3")
 _SIGNATURE_BITS = _PART_BITS * len(_PARTS)
 # Bands get wider with the number of patterns, so that a bucket holds about this many by chance.
-_BUCKET_PATTERNS = 32
+# Comparing two signatures costs far less than shuffling one, so smaller buckets do not pay.
+BUCKET_PATTERNS = 128
 _MIN_BAND_BITS = 8
 _MIN_BANDS = 48
 _BAND_SEED = 1
@@ -105,7 +106,7 @@ def move_patterns(snapshots: DataFrame) -> DataFrame:
 
 def plan_bands(n_patterns: int, min_similarity: float, recall: float) -> list[list[int]]:
     """The signature bits of each band, with enough bands to reach `recall` at the threshold."""
-    width = max(_MIN_BAND_BITS, (n_patterns // _BUCKET_PATTERNS).bit_length())
+    width = max(_MIN_BAND_BITS, (n_patterns // BUCKET_PATTERNS).bit_length())
     agree, size = 1 - _bit_disagreement(min_similarity), _SIGNATURE_BITS
     # For each number of agreeing bits: how likely it is, and how likely one band then matches.
     cases = [

@@ -6,7 +6,7 @@ import pytest
 
 from coinassay import Tables
 from coinassay.operators.lookalikes import lookalike_groups
-from coinassay.operators.mirrors import mirrored_coins, plan_bands
+from coinassay.operators.mirrors import BUCKET_PATTERNS, mirrored_coins, plan_bands
 from coinassay.plans.quality import double_counted_cap
 from coinassay.schemas import COINS, SNAPSHOTS
 from tests.rows import by_coin, coin, frame, series, tuples, write_tables
@@ -97,7 +97,7 @@ def test_mirrors_of_mirrors_count_towards_the_largest_listed_coin(spark, tmp_pat
 def test_bands_widen_with_the_number_of_coins():
     few, many = (plan_bands(count, 0.8, 0.98) for count in (1_000, 100_000_000))
     assert len(few[0]) < len(many[0])
-    assert 100_000_000 / 2 ** len(many[0]) <= 32
+    assert 100_000_000 / 2 ** len(many[0]) <= BUCKET_PATTERNS
 
 
 def test_a_long_chain_and_a_crowded_ticker_each_form_one_group(spark):
