@@ -51,9 +51,9 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     status, body = F.col("http_status"), F.col("body")
     flawless, texts = F.col("_flawless"), F.col("_texts")
     is_listing = (status < FIRST_ERROR_STATUS) & body.rlike(_OPENS_ARRAY)
-    parsed = payloads.withColumn(
-        "_flawless", F.when(is_listing, _parse_whole(body, _RECORDS)[0])
-    ).withColumn("_texts", F.when(flawless.isNull() & is_listing, _parse_whole(body, _TEXTS)[0]))
+    at_once = F.when(is_listing, _parse_whole(body, _RECORDS)[0])
+    in_pieces = F.when(flawless.isNull() & is_listing, _parse_whole(body, _TEXTS)[0])
+    parsed = payloads.withColumn("_flawless", at_once).withColumn("_texts", in_pieces)
 
     n_elements = F.coalesce(F.array_size(flawless), F.array_size(texts))
     verdict = (

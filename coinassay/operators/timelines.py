@@ -20,7 +20,7 @@ _SLICE = "_slice"
 
 
 class Timeline:
-    """Ordered operations on rows of which each key's fit a task. `order` has no ties in a key."""
+    """Windows over keys that each fit into a task. `order` must have no ties within a key."""
 
     def __init__(self, key: str, order: Sequence[str]):
         self.key = key
@@ -28,7 +28,7 @@ class Timeline:
         self._window = Window.partitionBy(key).orderBy(*order)
 
     def with_neighbours(self, rows: DataFrame, behind: Column, ahead: Column) -> DataFrame:
-        """Add `previous`, which is `behind` of the key's row before, and likewise `following`.
+        """Add `behind` of the row before as `previous`, and `ahead` of the next as `following`.
 
         Neither value may be null, which stands for "no such row"; put a nullable one in a struct.
         """

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +34,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

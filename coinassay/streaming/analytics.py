@@ -28,9 +28,8 @@ def start_analytics(
     snapshot.
     """
 
-    def refresh(summaries: DataFrame, _batch_id: int) -> None:
+    def refresh(summaries: DataFrame) -> None:
         view = score_coins(data.coins(), summaries, data.labels(), as_of or utc_now(), rules)
         replace_table(view, folder)
 
-    writer = summarize_coins(snapshots).writeStream.outputMode("complete")
-    return run.start(writer.foreachBatch(refresh))
+    return run.for_each_batch(summarize_coins(snapshots), refresh, "complete")

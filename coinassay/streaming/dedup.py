@@ -46,8 +46,7 @@ def start_hourly_dedup(
     records: DataFrame, folder: str, run: StreamRun, lateness: str | None = None
 ) -> StreamingQuery:
     """Append `hourly_quotes` to Parquet files in `folder`, each exactly once."""
-    writer = hourly_quotes(records, lateness).writeStream.format("parquet")
-    return run.start(writer.option("path", folder))
+    return run.append_to(hourly_quotes(records, lateness), folder)
 
 
 @runs_in_tasks

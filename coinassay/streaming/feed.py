@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinassay.operators.records import clean_records, is_valid
 from coinassay.session import session_settings
-from coinassay.streaming.sinks import StreamRun, replacing_writer
+from coinassay.streaming.sinks import StreamRun
 
 # Without this, all records of a coin that floods the feed would be shuffled into one task.
 _MERGE_SPELLS_BEFORE_SHUFFLE = {
@@ -40,7 +40,7 @@ def feed_quality(records: DataFrame, length: str = "24 hours", step: str = "6 ho
 
 def start_feed_quality(records: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Keep the table of `feed_quality` in `folder` current."""
-    return run.start(replacing_writer(feed_quality(records), folder))
+    return run.rewrite(feed_quality(records), folder)
 
 
 def listing_sessions(records: DataFrame, pause: str = "25 hours") -> DataFrame:
@@ -62,6 +62,5 @@ def start_listing_sessions(records: DataFrame, folder: str, run: StreamRun) -> S
 
     It is rewritten whole, since a late record may join two spells that were already written.
     """
-    # A stream copies the session's settings when it starts.
     with session_settings(records.sparkSession, _MERGE_SPELLS_BEFORE_SHUFFLE):
-        return run.start(replacing_writer(listing_sessions(records), folder))
+        return run.rewrite(listing_sessions(records), folder)

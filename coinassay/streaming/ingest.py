@@ -18,10 +18,10 @@ def start_ingest(payloads: DataFrame, store_root: str, run: StreamRun) -> Stream
     however late it is, and one that is redelivered or replayed after a restart adds nothing.
     """
 
-    def load(landed: DataFrame, _batch_id: int) -> None:
+    def load(landed: DataFrame) -> None:
         store = Store(landed.sparkSession, store_root)
         with logged_load(store) as log:
             records = unpack_records(screen_payloads(store, landed))
             log.success(Batch(store, records, LANDING_ORDER).load().rows_inserted)
 
-    return run.start(payloads.writeStream.foreachBatch(load))
+    return run.for_each_batch(payloads, load)

@@ -1,16 +1,18 @@
 """Replaying an archived table through a streaming job."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coinassay.session import shuffle_partitions
 from coinassay.sources.landing import read_landing_stream
 from coinassay.sources.scratch import scratch_path
 from coinassay.streaming.sinks import StreamRun
 
 _CUT_ACCURACY = 100
+_ROWS_PER_STATE_PARTITION = 500_000
 
 
 def in_deliveries(rows: DataFrame, arrival: Column, count: int = 3) -> list[DataFrame]:
@@ -24,16 +26,23 @@ def in_deliveries(rows: DataFrame, arrival: Column, count: int = 3) -> list[Data
     return [*deliveries, later]
 
 
-def replay(deliveries: Iterable[DataFrame], start: Callable[..., StreamingQuery]) -> None:
+def replay(deliveries: Sequence[DataFrame], start: Callable[..., StreamingQuery]) -> None:
     """Land each delivery in turn and have `start(stream, run=...)` work it off.
 
     The job stops after every delivery and resumes from its checkpoint for the next, as it does
     under an hourly scheduler.
     """
-    folder = None
+    spark = deliveries[0].sparkSession
+    folder = scratch_path(spark, "replay")
+    partitions = _state_partitions(spark, deliveries[0].count() * len(deliveries))
+    run = StreamRun(f"{folder}/checkpoint", state_partitions=partitions)
     for delivery in deliveries:
-        spark = delivery.sparkSession
-        folder = folder or scratch_path(spark, "replay")
         delivery.write.mode("append").parquet(f"{folder}/landing")
         stream = read_landing_stream(spark, f"{folder}/landing", delivery.schema)
-        start(stream, run=StreamRun(f"{folder}/checkpoint")).awaitTermination()
+        start(stream, run=run).awaitTermination()
+
+
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Each part of the state costs files in every micro-batch, so a small replay gets few."""
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    return min(needed, shuffle_partitions(spark))

@@ -1,59 +1,75 @@
 """Starting streams, and keeping a written table current from one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinassay.operators.merge import upsert
+from coinassay.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from coinassay.sources.filesystem import Location
 from coinassay.sources.parquet import VersionedTable, Versions
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """How a stream runs.
+    """How a stream runs. Each method starts one, with its own kind of output.
 
     Attributes:
         checkpoint: A shared folder for its progress and state. Reuse it to resume.
         every: A trigger interval such as `1 hour`. Without one, the stream works off what has
             landed and stops.
+        state_partitions: Into how many parts its state is split, if not one per shuffle partition.
+            The first start fixes this for the life of the checkpoint.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream with this checkpoint and trigger."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Hand each micro-batch of `rows` to `handle`, which may get one again after a crash."""
+        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
+        return self._start(rows.sparkSession, writer)
 
+    def append_to(self, rows: DataFrame, folder: str) -> StreamingQuery:
+        """Append each row exactly once to Parquet files in `folder`."""
+        writer = rows.writeStream.format("parquet").option("path", folder)
+        return self._start(rows.sparkSession, writer)
 
-def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of a table that a stream keeps in `folder`."""
-    return spark.read.parquet(Versions(Location(spark, folder)).require_current().path)
+    def upsert_into(self, updates: DataFrame, folder: str, key: Sequence[str]) -> StreamingQuery:
+        """Merge the changed rows of an aggregation into the table in `folder`.
 
+        A row carries its key's whole state, so merging a micro-batch again changes nothing.
+        """
 
-def replace_table(rows: DataFrame, folder: str) -> None:
-    """Make `rows` the current version of the table in `folder`."""
-    VersionedTable(Location(rows.sparkSession, folder), rows.schema).replace(rows)
+        def merge(changes: DataFrame) -> None:
+            table = VersionedTable(Location(changes.sparkSession, folder), changes.schema)
+            table.replace(upsert(table.read(), changes, key))
 
+        return self.for_each_batch(updates, merge, "update")
 
-def upserting_writer(updates: DataFrame, folder: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer that merges each micro-batch's changed rows into the table in `folder`.
+    def rewrite(self, totals: DataFrame, folder: str) -> StreamingQuery:
+        """Replace the table in `folder` by the whole of an aggregation after each micro-batch."""
+        return self.for_each_batch(totals, partial(replace_table, folder=folder), "complete")
 
-    A row carries its key's whole state, so merging a micro-batch again changes nothing.
-    """
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        partitions = self.state_partitions or shuffle_partitions(spark)
+        # A stream copies the session's settings when it starts.
+        with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def merge(changes: DataFrame, _batch_id: int) -> None:
-        table = VersionedTable(Location(changes.sparkSession, folder), changes.schema)
-        table.replace(upsert(table.read(), changes, key))
 
-    return updates.writeStream.outputMode("update").foreachBatch(merge)
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of a table that a stream keeps in `folder`."""
+    return spark.read.parquet(Versions(Location(spark, folder)).require_current().path)
 
 
-def replacing_writer(totals: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that replaces the table in `folder` by the whole result after each micro-batch."""
-    writer = totals.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda rows, _batch_id: replace_table(rows, folder))
+def replace_table(rows: DataFrame, folder: str) -> None:
+    """Make `rows` the current version of the table in `folder`."""
+    VersionedTable(Location(rows.sparkSession, folder), rows.schema).replace(rows)

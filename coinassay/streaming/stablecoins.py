@@ -17,7 +17,7 @@ from coinassay.operators.records import clean_records
 from coinassay.sources.filesystem import Location
 from coinassay.sources.parquet import VersionedTable
 from coinassay.streaming.dedup import thin_before_shuffle
-from coinassay.streaming.sinks import StreamRun, upserting_writer
+from coinassay.streaming.sinks import StreamRun
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
@@ -57,8 +57,7 @@ def start_depeg_alerts(
     records: DataFrame, labels: DataFrame, folder: str, run: StreamRun, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep the table of `depeg_alerts` in `folder` current. Restart it to pick up new labels."""
-    alerts = depeg_alerts(records, labels, rules)
-    return run.start(upserting_writer(alerts, folder, ["coin_id", "alert_hour"]))
+    return run.upsert_into(depeg_alerts(records, labels, rules), folder, ["coin_id", "alert_hour"])
 
 
 def start_stablecoin_watch(
@@ -70,14 +69,14 @@ def start_stablecoin_watch(
     order, and one that comes again, as after a restart, counts once.
     """
 
-    def slide(landed: DataFrame, _batch_id: int) -> None:
+    def slide(landed: DataFrame) -> None:
         incoming = price_windows(landed, rules)
         schema = judge_windows(incoming, rules).schema
         table = VersionedTable(Location(landed.sparkSession, folder), schema)
         windows = merge_price_windows(table.read().select(incoming.columns), incoming, rules)
         table.replace(judge_windows(windows, rules))
 
-    return run.start(snapshots.writeStream.foreachBatch(slide))
+    return run.for_each_batch(snapshots, slide)
 
 
 def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_bytes: int) -> DataFrame:

@@ -83,6 +83,17 @@ def test_a_crowded_key_is_joined_in_tiles_without_losing_or_doubling_a_match(spa
     assert largest_share([row[2] for row in found]) < 0.35
 
 
+@pytest.mark.parametrize("name", ["browse_by_tier", "lookalike_groups", "ingest_run"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_dir, name):
+    rows = QUERIES[name](spark, odd_dir)
+    rows.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert tuples(rows) == tuples(spark.createDataFrame(sql_result(name, odd_dir), rows.schema))
+
+
 def test_the_view_scans_each_table_once_and_shuffles_only_summaries(spark, odd_dir):
     view = QUERIES["coin_analytics"](spark, odd_dir)
     assert len(plan_lines(view, "Scan parquet")) == 3

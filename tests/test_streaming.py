@@ -17,7 +17,7 @@ from coinassay.sources.landing import read_landing_stream
 from coinassay.sources.parquet import VersionedTable
 from coinassay.streaming import analytics, dedup, feed, ingest, stablecoins
 from coinassay.streaming.replay import in_deliveries, replay
-from coinassay.streaming.sinks import StreamRun, read_table, upserting_writer
+from coinassay.streaming.sinks import StreamRun, read_table
 from tests.compare import assert_same_table, sql_result
 from tests.rows import CLOCK, at, frame, listed, payload, record, tuples
 
@@ -115,7 +115,7 @@ def test_alerts_are_the_same_when_labels_are_too_many_to_broadcast(spark, odd_di
 
     def start(records, run):
         alerts = stablecoins.depeg_alerts(records, tables.labels(), broadcast_bytes=0)
-        return run.start(upserting_writer(alerts, out, ["coin_id", "alert_hour"]))
+        return run.upsert_into(alerts, out, ["coin_id", "alert_hour"])
 
     replay([tables.records()], start)
     assert_same_table(read_table(spark, out).toArrow(), sql_result("stream_depeg_alerts", odd_dir))
@@ -138,6 +138,22 @@ def test_a_crash_after_writing_alerts_doubles_none(spark, odd_dir, tmp_path, out
     assert_same_table(read_table(spark, out).toArrow(), sql_result("stream_depeg_alerts", odd_dir))
 
 
+def test_a_running_stream_picks_up_new_deliveries_with_its_own_partitions(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds", state_partitions=2)
+    records = read_landing_stream(spark, str(landing), FEED_RECORDS)
+    query = feed.start_feed_quality(records, out, run)
+    try:
+        for delivery in record_deliveries([record(1, 0, "a")], [record(2, 0, None)]):
+            delivery.write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(read_table(spark, out), "fetched", "dropped_share") == [(2, 0.5)] * 4
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+
+
 def test_a_late_record_joins_two_spells(spark, out):
     just_over = 25 + 1 / 3600
     deliveries = record_deliveries(
