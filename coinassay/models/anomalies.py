@@ -2,10 +2,15 @@
 
 A snapshot gives seven signals. Five say how far its price, cap, volume, supply and rank stand out
 from both neighbouring snapshots, in units of the coin's usual step, so a calm coin is judged more
-strictly than a wild one. Two compare its fields with each other. What is normal for each signal
-is learned from all snapshots by quantiles, which the faults themselves hardly move.
+strictly than a wild one. Two compare its fields with each other. Each signal's distribution is
+learned from all snapshots as a histogram. A value scores high if it is both far from normal and
+rare, so a one-off fault outranks one that the provider makes all the time.
 """
 
+from collections import defaultdict
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,31 +31,50 @@ SIGNALS = (*_JUMPS, "cap_mismatch", "turnover")
 # Changes under about 1% are never remarkable, however still a coin or the market usually is.
 _LEAST_CHANGE = 0.01
 # The jump, in usual steps, given to a value that cannot be right: a zero price, a negative cap.
-_IMPOSSIBLE_JUMP = 1000.0
+_IMPOSSIBLE_JUMP = 30.0
 # The middle 90% of a normal distribution spans 3.29 standard deviations.
 _QUANTILES = [0.05, 0.5, 0.95]
 _DEVIATIONS_BETWEEN = 3.29
-_QUANTILE_ACCURACY = 1000
+# Up to about this many deviations a value is noise, and weighs little however rare it is.
+_NOISE_DEVIATIONS = 3.0
+# Bins widen logarithmically, so a signal has under 600 of them whatever the data.
+_BINS_PER_UNIT = 16
+
+
+class _Learned(NamedTuple):
+    """What a signal's bin means: its robust standard deviations from normal, and its score."""
+
+    deviations: Column
+    score: Column
 
 
 def snapshot_anomaly_scores(snapshots: DataFrame, threshold: float = 8.0) -> DataFrame:
-    """Per snapshot: an `anomaly_score`, its strongest signal and whether it exceeds `threshold`.
+    """Per snapshot: an `anomaly_score` summed over the signals, and the likeliest cause.
 
-    The score is the snapshot's distance from normal over all signals, in robust standard
-    deviations. A signal that a null field leaves unknown adds nothing.
+    `is_anomaly` marks those with a signal more than `threshold` robust standard deviations from
+    normal. A signal that a null field leaves unknown adds nothing.
     """
-    signals = stage(anomaly_signals(snapshots), "anomaly-signals")
-    learned = signals.agg(
-        *(F.percentile_approx(name, _QUANTILES, _QUANTILE_ACCURACY) for name in SIGNALS)
-    ).first()
-    sizes = {name: _deviations(name, quantiles) for name, quantiles in zip(SIGNALS, learned)}
-    score = F.sqrt(sum(F.col(name) * F.col(name) for name in SIGNALS))
-    strongest = F.array_position(F.array(*SIGNALS), F.greatest(*SIGNALS)).cast("int")
-    return signals.withColumns(sizes).select(
+    bins = {
+        name: F.round(F.asinh(F.col(name) / _LEAST_CHANGE) * _BINS_PER_UNIT).cast("int")
+        for name in SIGNALS
+    }
+    binned = stage(anomaly_signals(snapshots).withColumns(bins), "anomaly-signals")
+    histograms = defaultdict(dict)
+    known = binned.unpivot([], SIGNALS, "signal", "bin").dropna()
+    for signal, number, count in known.groupBy("signal", "bin").count().collect():
+        histograms[signal][number] = count
+    learned = [_learn(name, histograms[name] or {0: 1}) for name in SIGNALS]
+
+    scores = F.col("scores")
+    # A field that jumps also upsets the comparisons between fields, but it is the one to name.
+    has_jump = F.greatest(*(signal.deviations for signal in learned[: len(_JUMPS)])) > threshold
+    suspects = F.when(has_jump, F.slice(scores, 1, len(_JUMPS))).otherwise(scores)
+    strongest = F.array_position(suspects, F.array_max(suspects)).cast("int")
+    return binned.withColumn("scores", F.array([signal.score for signal in learned])).select(
         *SNAPSHOT_KEY,
-        score.alias("anomaly_score"),
+        sum(scores[index] for index in range(len(SIGNALS))).alias("anomaly_score"),
         F.element_at(F.lit(list(SIGNALS)), strongest).alias("main_signal"),
-        (score > threshold).alias("is_anomaly"),
+        (F.greatest(*(signal.deviations for signal in learned)) > threshold).alias("is_anomaly"),
     )
 
 
@@ -80,9 +104,18 @@ def anomaly_signals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(signal: str, quantiles: list[float] | None) -> Column:
-    """How many robust standard deviations a signal lies from its median."""
-    low, median, high = quantiles or (0.0, 0.0, 0.0)
+def _learn(signal: str, histogram: dict[int, int]) -> _Learned:
+    """Lookups by bin. Normal is told by quantiles, which the faults themselves hardly move."""
+    first = min(histogram)
+    numbers = np.arange(first, max(histogram) + 1)
+    shares = np.array([histogram.get(number, 0) for number in numbers]) / sum(histogram.values())
+    values = np.sinh(numbers / _BINS_PER_UNIT) * _LEAST_CHANGE
+
+    low, median, high = values[np.searchsorted(np.cumsum(shares), _QUANTILES)]
     least_spread = 1.0 if signal in _JUMPS else _LEAST_CHANGE
-    spread = max((high - low) / _DEVIATIONS_BETWEEN, least_spread)
-    return F.coalesce(F.abs(F.col(signal) - median) / spread, F.lit(0.0))
+    deviations = abs(values - median) / max((high - low) / _DEVIATIONS_BETWEEN, least_spread)
+    share_as_far_out = np.array([shares[deviations >= own].sum() for own in deviations])
+    scores = abs(np.log(share_as_far_out)) * np.log1p((deviations / _NOISE_DEVIATIONS) ** 2)
+
+    place = F.col(signal) - first
+    return _Learned(*(F.zeroifnull(F.lit(table)[place]) for table in (deviations, scores)))

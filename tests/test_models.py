@@ -203,4 +203,20 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     flagged = tuples(scored.where("is_anomaly"), "coin_id", "snapshot_timestamp", "main_signal")
     assert scored.where("anomaly_score >= 0").count() == len(rows) + 1
     assert [row[:2] for row in flagged] == [(f"coin {n}", at(hour)) for n, hour in faults]
-    assert [flagged[n][2] for n in (1, 3, 5)] == ["price_jump", "volume_jump", "rank_jump"]
+    causes = ["price", "price", "cap", "volume", "supply", "rank"]
+    assert [row[2] for row in flagged] == [f"{cause}_jump" for cause in causes]
+    highest = scored.orderBy(F.desc("anomaly_score")).take(len(faults))
+    assert all(row.is_anomaly for row in highest)
+
+
+def test_one_off_faults_outrank_the_common_ones_of_the_sample(spark, sample_dir):
+    fields = ["price_usd", "market_cap", "volume_24h", "circulating_supply", "market_cap_rank"]
+    draw = F.pmod(F.hash("coin_id", "snapshot_timestamp"), F.lit(2000))
+    faults = {
+        name: F.col(name) * F.when(draw == number, 500).otherwise(1)
+        for number, name in enumerate(fields)
+    }
+    snapshots = Tables(spark, sample_dir).snapshots().withColumns(faults)
+    scored = anomalies.snapshot_anomaly_scores(snapshots)
+    rows = as_pandas(scored.withColumn("planted", draw < len(fields)))
+    assert rows.anomaly_score.rank(pct=True)[rows.planted].median() > 0.99
