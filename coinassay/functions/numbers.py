@@ -1,4 +1,7 @@
-"""Small numeric rules shared by reports and checks."""
+"""Small numeric rules and helpers shared by reports and checks."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +10,11 @@ from pyspark.sql import functions as F
 CAP_TOLERANCE = 0.05
 
 
+def constant_array(values: Sequence[float], element_type: str) -> Column:
+    """A long array literal. `F.lit` would hand its elements to the JVM one call at a time."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def total(value: Column | str) -> Column:
     """A sum that skips nulls and is 0, not null, if nothing remains."""
     return F.coalesce(F.sum(value), F.lit(0))

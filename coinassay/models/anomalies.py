@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinassay.functions.numbers import constant_array
 from coinassay.functions.windows import in_time_order, whole_history
 from coinassay.schemas import SNAPSHOT_KEY
 from coinassay.sources.scratch import stage
@@ -117,5 +118,7 @@ def _learn(signal: str, histogram: dict[int, int]) -> _Learned:
     share_as_far_out = np.array([shares[deviations >= own].sum() for own in deviations])
     scores = abs(np.log(share_as_far_out)) * np.log1p((deviations / _NOISE_DEVIATIONS) ** 2)
 
-    place = F.col(signal) - first
-    return _Learned(*(F.zeroifnull(F.lit(table)[place]) for table in (deviations, scores)))
+    def by_bin(table: np.ndarray) -> Column:
+        return F.zeroifnull(constant_array(table, "double")[F.col(signal) - first])
+
+    return _Learned(by_bin(deviations), by_bin(scores))

@@ -15,6 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinassay.functions.numbers import constant_array
 from coinassay.functions.times import hour_bit, hour_word
 from coinassay.functions.windows import price_hours_ago
 from coinassay.operators.components import connected_components
@@ -163,7 +164,7 @@ def _candidates(
             sum(1 << bit % _PART_BITS for bit in bits if bit // _PART_BITS == index)
             for bits in bands
         ]
-        return F.col(_PARTS[index]).bitwiseAND(F.lit(masks)[band])
+        return F.col(_PARTS[index]).bitwiseAND(constant_array(masks, "long")[band])
 
     bucketed = patterns.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(bands) - 1))))
     bucket = F.xxhash64(band, *map(masked, range(len(_PARTS)))).alias("bucket")

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinassay.functions.numbers import constant_array
 from coinassay.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -29,7 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     shifts = [0] * (slices[-1][_SLICE] + 1 if slices else 1)
     for (index, first_serial, _), first_position in zip(slices, first_positions):
         shifts[index] = first_position - first_serial
-    position = F.col(_SERIAL) + F.lit(shifts)[F.col(_SLICE)]
+    position = F.col(_SERIAL) + constant_array(shifts, "long")[F.col(_SLICE)]
     return placed.withColumn("position", position).drop(_SLICE, _SERIAL)
 
 

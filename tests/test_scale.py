@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinassay import Tables
+from coinassay.functions.numbers import constant_array
 from coinassay.operators import delivery, feed_checks
 from coinassay.operators.merge import upsert_coins
 from coinassay.operators.ordering import number_rows
@@ -142,6 +143,13 @@ def test_merging_into_an_absent_table_needs_no_join(spark, odd_dir, store):
     assert not plan_lines(merged, r"\w*Join")
 
 
+def test_a_constant_array_is_exact_and_parsed_before_the_query_runs(spark):
+    table = constant_array([2**63 - 1, -5], "long")
+    looked_up = spark.range(2).select(table[F.col("id")].alias("value"))
+    assert tuples(looked_up) == [(-5,), (2**63 - 1,)]
+    assert not any("from_json" in line for line in plan_lines(looked_up, "Output"))
+
+
 def test_a_single_coin_is_filtered_in_every_scan(spark, odd_dir):
     pushed = plan_lines(QUERIES["coin_inspector"](spark, odd_dir, "btc"), "PushedFilters")
     assert len(pushed) == 4
