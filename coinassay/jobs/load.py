@@ -32,7 +32,8 @@ class Batch:
     """Raw records on their way into a store.
 
     `order` names the columns by which records apply. Those of them other than `fetched_at` must
-    identify a record.
+    identify a record. Each step reads its own columns of `raw`, which for Parquet is cheaper than
+    caching all of them; records that are costly to compute should be staged first.
     """
 
     def __init__(self, store: Store, raw: DataFrame, order: Sequence[str] = FEED_ORDER):

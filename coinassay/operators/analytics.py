@@ -54,8 +54,8 @@ _VIEW_NAMES = {
 }
 
 
-def summarize_coins(snapshots: DataFrame) -> DataFrame:
-    """Per coin, the values of its newest snapshot and statistics over all its history.
+def summarize_coins(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """Per coin, its newest values, statistics over all its history and any `more` aggregates.
 
     Works on a stream of snapshots too. Aggregates that a caller does not select are not computed.
     """
@@ -69,6 +69,7 @@ def summarize_coins(snapshots: DataFrame) -> DataFrame:
         F.min("price_usd").alias("min_price"),
         F.max("price_usd").alias("max_price"),
         F.avg("price_usd").alias("avg_price"),
+        *more,
     )
 
 

@@ -14,6 +14,7 @@ from coinassay.functions.text import matches
 from coinassay.functions.times import instant, lookback_start, timestamp_text
 from coinassay.functions.turnover import trades_above
 from coinassay.functions.windows import in_time_order
+from coinassay.operators.analytics import attach_identity, attach_labels, summarize_coins
 from coinassay.operators.ordering import first_rows, number_rows
 from coinassay.operators.series import snapshots_since
 
@@ -211,22 +212,36 @@ def coin_history(snapshots: DataFrame, as_of: datetime, rules: Rules = DEFAULT_R
     )
 
 
-def history_stats(history: DataFrame) -> DataFrame:
-    """High, low, mean and length of each coin's part of `coin_history`."""
-    return history.groupBy("coin_id").agg(
-        F.max("price_usd").alias("high_7d"),
-        F.min("price_usd").alias("low_7d"),
-        F.avg("price_usd").alias("avg_7d"),
-        F.count("*").alias("snapshots_7d"),
-    )
+def history_stats(as_of: datetime, rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates for the high, low, mean and length of a coin's `coin_history`."""
+    start = instant(lookback_start(as_of, rules.history_days))
+    price = F.when(F.col("snapshot_timestamp") >= start, F.col("price_usd"))
+    return [
+        F.max(price).alias("high_7d"),
+        F.min(price).alias("low_7d"),
+        F.avg(price).alias("avg_7d"),
+        F.count(price).alias("snapshots_7d"),
+    ]
 
 
-def coin_inspector(view: DataFrame, history: DataFrame) -> DataFrame:
-    """Each coin's inspection card: price, change and tier now, and the figures of its week."""
-    return (
-        view.select("coin_id", "price_usd", "price_change_pct_24h", "tier_display")
-        .join(history_stats(history), "coin_id", "left")
-        .fillna({"snapshots_7d": 0})
+def coin_inspector(
+    coins: DataFrame,
+    snapshots: DataFrame,
+    labels: DataFrame,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each coin's price, change and tier now and the figures of its week, from a single scan."""
+    summaries = summarize_coins(snapshots, *history_stats(as_of, rules))
+    return attach_labels(attach_identity(summaries, coins), labels).select(
+        "coin_id",
+        "price_usd",
+        "price_change_pct_24h",
+        tiers.tier_display(F.col("tier"), F.col("market_cap_rank"), rules).alias("tier_display"),
+        "high_7d",
+        "low_7d",
+        "avg_7d",
+        "snapshots_7d",
     )
 
 

@@ -106,8 +106,9 @@ def coin_inspector(
     spark: SparkSession, data_dir: str, coin_id: str | None = None, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """The inspection card of every coin, or of one: price, change, tier and seven-day range."""
-    view = reports.coin_lookup(analytics_of(Tables(spark, data_dir), as_of), coin_id)
-    return reports.coin_inspector(view, coin_history(spark, data_dir, coin_id, as_of))
+    tables = Tables(spark, data_dir)
+    cards = reports.coin_inspector(tables.coins(), tables.snapshots(), tables.labels(), as_of)
+    return reports.coin_lookup(cards, coin_id)
 
 
 def format_amounts(

@@ -152,7 +152,7 @@ def test_a_constant_array_is_exact_and_parsed_before_the_query_runs(spark):
 
 def test_a_single_coin_is_filtered_in_every_scan(spark, odd_dir):
     pushed = plan_lines(QUERIES["coin_inspector"](spark, odd_dir, "btc"), "PushedFilters")
-    assert len(pushed) == 4
+    assert len(pushed) == 3
     assert all("EqualTo(coin_id,btc)" in filters for filters in pushed)
 
 
