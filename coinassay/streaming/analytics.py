@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.times import utc_now
 from coinassay.operators.analytics import score_coins, summarize_coins
+from coinassay.sources.scratch import materialize
 from coinassay.sources.tables import MarketData
 from coinassay.streaming.sinks import StreamRun, replace_table
 
@@ -28,7 +29,9 @@ def start_analytics(
     snapshot.
     """
 
-    def refresh(summaries: DataFrame) -> None:
+    def refresh(state: DataFrame) -> None:
+        # State is saved only if it is read whole, and a join with no coins would skip reading it.
+        summaries = materialize(state)
         view = score_coins(data.coins(), summaries, data.labels(), as_of or utc_now(), rules)
         replace_table(view, folder)
 

@@ -12,14 +12,14 @@ from coinassay.jobs.backfill import backfill
 from coinassay.jobs.publish import analytics_of
 from coinassay.plans import streams
 from coinassay.plans.context import working_store
-from coinassay.schemas import FEED_PAYLOADS, FEED_RECORDS, SNAPSHOT_KEY
+from coinassay.schemas import COINS, FEED_PAYLOADS, FEED_RECORDS, SNAPSHOT_KEY, SNAPSHOTS
 from coinassay.sources.landing import read_landing_stream
 from coinassay.sources.parquet import VersionedTable
 from coinassay.streaming import analytics, dedup, feed, ingest, stablecoins
 from coinassay.streaming.replay import in_deliveries, replay
 from coinassay.streaming.sinks import StreamRun, read_table
 from tests.compare import assert_same_table, sql_result
-from tests.rows import CLOCK, at, frame, listed, payload, record, tuples
+from tests.rows import CLOCK, at, coin, frame, listed, payload, record, snapshot, tuples
 
 
 @pytest.fixture
@@ -102,6 +102,18 @@ def test_analytics_follow_a_store_as_it_is_loaded(spark, odd_dir, tmp_path, out)
     assert_catches_up()
 
 
+def test_snapshots_that_land_before_any_coin_is_known_count_later(spark, store, tmp_path, out):
+    def land(hour: int) -> list:
+        store.snapshot_table.append(frame(SNAPSHOTS, [snapshot("a", hour)]))
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        analytics.start_analytics(store.snapshot_table.stream(), store, out, run).awaitTermination()
+        return tuples(read_table(spark, out), "coin_id", "n_snapshots")
+
+    assert land(0) == []
+    store.coin_table.replace(frame(COINS, [coin("a")]))
+    assert land(1) == [("a", 2)]
+
+
 def test_the_watch_puts_late_and_repeated_snapshots_in_their_place(spark, odd_dir, out):
     some, others = in_deliveries(Tables(spark, odd_dir).snapshots(), F.hash(*SNAPSHOT_KEY), count=2)
     deliveries = [some, others.union(others).union(some)]
