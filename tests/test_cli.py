@@ -1,9 +1,11 @@
 """The command line, from an empty folder to reports."""
 
 import json
+from pathlib import Path
 
 from coinassay import Store
 from coinassay.cli import main
+from coinassay.plans.directory import named_queries
 from coinassay.streaming.sinks import read_table
 from tests.compare import assert_same_table, sql_result
 from tests.rows import listed, tuples
@@ -34,6 +36,11 @@ def test_from_landed_files_to_sql_on_the_view(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(result))) == [("TIER_1_CFTC", 3), ("TIER_S_STABLECOIN", 3)]
 
 
+def test_the_readme_lists_every_named_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_named_query_is_written_and_never_over_an_existing_folder(spark, odd_dir, tmp_path):
     arguments = ("query", "run_health", odd_dir, "--out", tmp_path / "health")
     assert cli(*arguments) == 0
