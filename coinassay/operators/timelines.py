@@ -114,7 +114,9 @@ def along_timelines(
         return result
     ranges = rows.where(is_busy).distinct().repartitionByRange(key, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return result.unionByName(compute(_SlicedTimeline(key, order), sliced))
+    # One key's sorted rows compress so well that adaptive execution would merge the slices again.
+    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    return result.unionByName(compute(_SlicedTimeline(key, order), apart))
 
 
 def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> list:
