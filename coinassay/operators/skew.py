@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinassay.session import shuffle_partitions
-from coinassay.sources.scratch import materialize
+from coinassay.sources.scratch import materialize, stage
 
 TILE_ROWS = 1_000
 
@@ -28,13 +28,49 @@ def with_group_value(
     salted by `member`, a column that differs within them, and only one partial result per salt
     meets in a task. Rows with a null in `group` get null.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
+    salted = _salted(rows, F.col(member))
     partial = salted.groupBy(*group, _SALT).agg(combine(value).alias(name))
     whole = partial.withColumn(name, combine(F.col(name)).over(Window.partitionBy(*group)))
     return salted.join(whole, [*group, _SALT], "left").drop(_SALT)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, member: Column) -> DataFrame:
+    """An inner join to a `table` with few rows per `key`, however many of `rows` share a key.
+
+    `rows` are salted by `member`, which differs among those of one key, and are read twice. A row
+    of the table is copied only to the salts that its key really has.
+    """
+    salted = _salted(rows, member)
+    copies = salted.select(key, _SALT).distinct().join(table, key)
+    return salted.join(copies, [key, _SALT]).drop(_SALT)
+
+
+def in_half_tiles(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Copy rows into tiles, so that any two rows of a `key` share a `tile` of bounded size.
+
+    A crowded key is cut, by `member`, into strips of about `tile_rows` rows, and every pair of
+    strips is a tile, as is every strip alone. `side` is 0 in such a tile of one strip, and else -1
+    for the earlier strip and 1 for the later. `rows` are read twice.
+    """
+    strips = F.ceil(F.count("*") / tile_rows).alias("_strips")
+    crowded = stage(rows.groupBy(key).agg(strips).where(F.col("_strips") > 1), "crowded-keys")
+    strips = F.coalesce("_strips", F.lit(1))
+    spread = rows.join(crowded, key, "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(member), strips).alias("_own"),
+        F.explode(F.sequence(F.lit(0), strips - 1)).alias("_other"),
+    )
+    own, other = F.col("_own"), F.col("_other")
+    tile = F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)
+    side = F.signum(own - other).cast("int")
+    return spread.select(*rows.columns, tile.alias("tile"), side.alias("side"))
+
+
+def _salted(rows: DataFrame, member: Column) -> DataFrame:
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
