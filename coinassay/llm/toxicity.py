@@ -49,16 +49,18 @@ class Training:
     sample_bytes: the most text in the sample. Its documents are whole.
     max_cues: the most cues, by their evidence.
     min_evidence: the log-likelihood ratio by which a cue must favour toxic documents.
-    penalty: the cost of a unit of weight, divided by the square of the cue's evidence.
+    doubt: the evidence at which a unit of weight costs one of likelihood; weaker cues pay far more.
+    ridge: the cost of squared weights, which spreads weight over cues that occur together.
     steps: the number of gradient steps.
     """
 
     documents_per_label: int = 5_000
     sample_bytes: int = 24 << 20
     max_cues: int = 5_000
-    min_evidence: float = 6.0
-    penalty: float = 30.0
-    steps: int = 300
+    min_evidence: float = 4.0
+    doubt: float = 8.0
+    ridge: float = 0.02
+    steps: int = 400
 
 
 class _Instances(NamedTuple):
@@ -161,9 +163,9 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     text_of = owners(words.bounds, np.int32)
     hashes, texts = [words.hashes], [text_of]
     for size in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.sizes >= size)
-        hashes.append(mix(words.heads[long_enough] | ~BYTE_MASKS[size]))
-        texts.append(text_of[long_enough])
+        longer = np.flatnonzero(words.sizes > size)
+        hashes.append(mix(words.heads[longer] | ~BYTE_MASKS[size]))
+        texts.append(text_of[longer])
     return np.concatenate(hashes), np.concatenate(texts)
 
 
@@ -214,7 +216,7 @@ def _choose_cues(sample: pa.Table, training: Training) -> tuple[np.ndarray, np.n
     observed = (in_toxic / (in_toxic + in_clean)).clip(max=1 - 1e-9)
     evidence = in_toxic * np.log(observed / expected)
     evidence += in_clean * np.log((1 - observed) / (1 - expected))
-    evidence[observed < (1 + expected) / 2] = 0
+    evidence[observed < expected] = 0
     best = np.sort(np.argsort(-evidence, kind="stable")[: training.max_cues])
     best = best[evidence[best] >= training.min_evidence]
     return features[best], evidence[best]
@@ -241,10 +243,12 @@ def _fit(
         by_sentence = by_doc[found.docs] * -np.expm1(-hazards)
         by_cue = np.bincount(found.pair_cues, by_sentence[found.pair_sentences], len(evidence))
         others = by_sentence.sum(), by_doc.sum() * -np.expm1(-leak)
-        slope = np.concatenate([by_cue + training.penalty / evidence**2, others])
+        penalty = (training.doubt / evidence) ** 3 + training.ridge * values[:-2]
+        slope = np.concatenate([by_cue + penalty, others])
         momentum += 0.1 * (slope - momentum)
         spread += 0.05 * (slope**2 - spread)
-        pace = np.sqrt(spread / (1 - 0.95**step)) + 1e-8
+        # Slight slopes give slight steps, so a strong cue keeps its weight where others suffice.
+        pace = np.sqrt(spread / (1 - 0.95**step)) + 1.0
         values -= 0.1 * momentum / (1 - 0.9**step) / pace
         values[:-2] = values[:-2].clip(min=0)
         values[-2:] = values[-2:].clip(-12, -2)
