@@ -147,7 +147,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return LanguageModel(training.order, {})
 
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    turn = F.pmod(F.xxhash64("doc_id"), constant_array(list(sizes.values()), "long")[language])
+    turn = F.pmod(F.xxhash64("doc_id"), F.get(constant_array(sizes.values(), "long"), language))
     sample = labelled.where(turn < training.documents_per_language).select(
         language.alias("language"), readable("text").alias("text")
     )
