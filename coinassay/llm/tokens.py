@@ -5,28 +5,28 @@ import json
 import os
 from array import array
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from coinassay.llm.arrays import flat_bytes
+from coinassay.llm.word_cache import CLOSING_MARKS, WordCache
 
 # How operators hand out ids: as binaries of little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 690_000
+_TEXTS_PER_CALL = 256
 
-# Normalizers and first splitting steps under which no token depends on anything beyond white space.
+# Normalizers and first splitting steps under which a word's ids never depend on its neighbours.
 _WORDWISE_STEPS = (
     {"type": "NFC"},
     {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -45,13 +45,12 @@ class Encoder:
     """Encodes whole texts without the tokenizer's special tokens and appends `end_id` to each.
 
     The file is read where the job is submitted; executors need no copy. If the tokenizer drops
-    white space, a text's ids are those of its words, and each different word is encoded only once.
+    white space, a text's ids are those of its words, and those of common words are remembered.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _works_word_by_word(json.loads(self._definition))
-        self._known: dict[str, bytes] = {}
         self.end_id = end_id
         self.id_count = 1 + max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
@@ -59,15 +58,20 @@ class Encoder:
 
     def __getstate__(self) -> dict:
         """What is sent to executors: no words that were cached here, and no loaded tokenizer."""
-        state = {**vars(self), "_known": {}}
-        state.pop("_tokenizer", None)
-        return state
+        return {k: value for k, value in vars(self).items() if k not in ("_cache", "_tokenizer")}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary of `dtype` numbers."""
-        bodies = self._encode_words(texts) if self._by_word else self._encode(texts.to_pylist())
-        end = np.array(self.end_id, self.dtype).tobytes()
-        return pc.binary_join_element_wise(pa.array(bodies, pa.binary()), end, b"")
+        if self._by_word:
+            ids, bounds = self._cache.encode(texts, self._tokenize)
+        else:
+            ids, bounds = self._tokenize(texts)
+        ended = np.insert(ids, bounds[1:], self.end_id)
+        return id_binaries(ended, bounds + np.arange(len(bounds)), self.dtype)
+
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self.dtype)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,30 +81,13 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        code = "H" if self.dtype.itemsize == 2 else "I"
-        return [
-            array(code, encoding.ids).tobytes()
-            for start in range(0, len(texts), 256)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + 256], add_special_tokens=False
-            )
-        ]
-
-    def _encode_words(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, different))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, self._encode([different[place] for place in new])):
-            ids[place] = self._known[different[place]] = encoded
-        if len(self._known) > _CACHED_WORDS:
-            # Common words turn up early, so the latest ones make room.
-            for _ in range(len(self._known) - _CACHED_WORDS * 3 // 4):
-                self._known.popitem()
-        in_order = pa.array(ids, pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                ids.extend(encoding.ids)
+                bounds.append(len(ids))
+        return np.array(ids, self.dtype), np.array(bounds)
 
 
 def flat_ids(encoded: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -109,10 +96,10 @@ def flat_ids(encoded: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray
     return data.view(dtype), bounds // dtype.itemsize
 
 
-def id_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each segment of ids as one binary of `ID_TYPE` numbers."""
-    offsets = pa.array(bounds * ID_TYPE.itemsize, pa.int32()).buffers()[1]
-    buffers = [None, offsets, pa.py_buffer(ids.astype(ID_TYPE))]
+def id_binaries(ids: np.ndarray, bounds: np.ndarray, dtype: np.dtype = ID_TYPE) -> pa.Array:
+    """Each segment of ids as one binary of `dtype` numbers."""
+    offsets = pa.array(bounds * dtype.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(ids.astype(dtype, copy=False))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
@@ -122,9 +109,9 @@ def _works_word_by_word(definition: dict) -> bool:
         return False
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers", [splitter])
-    added = [token["content"] for token in definition["added_tokens"]]
+    added = "".join(token["content"] for token in definition["added_tokens"])
     return (
         all(step in _WORDWISE_STEPS for step in [*normalizers, first])
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(token.split() == [token] for token in added)
+        and not any(character.isspace() or character in CLOSING_MARKS for character in added)
     )

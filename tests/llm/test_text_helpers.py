@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coinassay.llm import tokens
+from coinassay.llm import word_cache
 from coinassay.llm.arrays import HashIndex, mix, portions
+from coinassay.llm.queries import VOCABULARY
 from coinassay.llm.sampling import draw, fetch_texts
 from coinassay.llm.tasks import readable
 from coinassay.llm.tokens import Encoder, tokenizer_file
@@ -53,8 +54,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, t
     assert unpacked(encoder, texts) == [plain_ids(text) for text in texts]
 
 
-def test_a_full_cache_changes_no_id(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 20)
+def test_a_full_cache_changes_no_id(plain_ids, monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLOT_BITS", 4)
+    encoder = Encoder(tokenizer_file(VOCABULARY), end_id=2)
     for seed in range(5):
         assert unpacked(encoder, [prose(seed, 200)]) == [plain_ids(prose(seed, 200))]
 
