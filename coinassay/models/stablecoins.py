@@ -9,7 +9,7 @@ from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.flags import as_flag
 from coinassay.functions.peg import is_near_peg, is_off_peg, peg_distance
 from coinassay.functions.tiers import is_stablecoin
-from coinassay.functions.times import HOURS_PER_DAY, instant
+from coinassay.functions.times import HOURS_PER_DAY, hour_number, instant
 from coinassay.functions.turnover import log_turnover
 from coinassay.functions.windows import history_so_far, hours_between, in_time_order, last_snapshots
 from coinassay.models.logistic import TEST, TRAIN, fit_and_score
@@ -82,21 +82,34 @@ def depeg_early_warning(
 def depeg_watchlist(
     snapshots: DataFrame, labels: DataFrame, horizon_hours: int = 6, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The stablecoins whose newest snapshot holds the peg, the likeliest to lose it first.
+    """Every stablecoin with a snapshot: its newest one, that one's `age_hours`, and its `status`.
 
-    This is the model that `depeg_early_warning` tests, fitted on every known outcome.
+    `live` coins come first, the likeliest to lose the peg at the top. Then come those that are
+    `off_peg` already, and last the `stale` ones, whose horizon ended by the newest stored hour.
+    Only live coins have a `score`, from the model that `depeg_early_warning` tests, fitted on every
+    known outcome.
     """
+    time, price = F.col("snapshot_timestamp"), F.col("price_usd")
     examples, features = _depeg_examples(snapshots, labels, horizon_hours, rules)
     split = F.when(F.col("label").isNotNull(), TRAIN)
     scored = fit_and_score(examples.withColumn("split", split), features)
-    newest = scored.where("is_newest").select("coin_id", "snapshot_timestamp", "price_usd", "score")
-    return number_rows(newest, [F.desc("score"), "coin_id"])
+    age = snapshots.agg(hour_number(F.max(time))).scalar() - hour_number(time)
+    standing = F.when(age >= horizon_hours, 2).otherwise(as_flag(is_off_peg(price, rules)))
+    newest = scored.where("is_newest").select(
+        "coin_id",
+        time,
+        price,
+        age.alias("age_hours"),
+        F.lit(["live", "off_peg", "stale"])[standing].alias("status"),
+        F.when(standing == 0, F.col("score")).alias("score"),
+    )
+    return number_rows(newest, ["status", F.desc("score"), "age_hours", "coin_id"])
 
 
 def _depeg_examples(
     snapshots: DataFrame, labels: DataFrame, horizon_hours: int, rules: Rules
 ) -> tuple[DataFrame, list[str]]:
-    """The on-peg snapshots of stablecoins with their outcome, if known, and the feature names."""
+    """The snapshots of stablecoins, those on the peg with any known outcome, and the features."""
     time, off_peg = F.col("snapshot_timestamp"), as_flag(is_off_peg(F.col("price_usd"), rules))
     distance, step, turnover = F.col("distance"), F.col("step"), F.col("turnover")
     lately, last_day = last_snapshots(horizon_hours), last_snapshots(HOURS_PER_DAY)
@@ -112,7 +125,7 @@ def _depeg_examples(
         "polls_lately": F.count("*").over(hours_between(-horizon_hours, 0)),
     }
     future = {
-        "label": F.max(off_peg).over(hours_between(1, horizon_hours)),
+        "label": F.when(off_peg == 0, F.max(off_peg).over(hours_between(1, horizon_hours))),
         "is_newest": F.lead(time).over(in_time_order()).isNull(),
     }
     examples = (
@@ -125,7 +138,6 @@ def _depeg_examples(
             }
         )
         .withColumns(features | future)
-        .where(off_peg == 0)
         .select("coin_id", time, "price_usd", *future, *features)
     )
     return examples, list(features)

@@ -1,11 +1,10 @@
 """Reports on the log of ingest runs. Any status but `success` counts as a failure."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import total
 from coinassay.functions.times import day_of, hour_number, hour_start, snapshot_hour
-from coinassay.operators.ordering import number_rows
 from coinassay.schemas import SUCCESS
 
 
@@ -54,28 +53,30 @@ def run_reconciliation(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
 def ingest_outages(runs: DataFrame) -> DataFrame:
     """Stretches of hours, between the first and the last logged run, without a success.
 
-    After the first aggregation there is one row per hour of the calendar, whatever the log's size.
+    After the first aggregation there is one row per logged hour. Outages are the gaps between
+    those hours, so one wild timestamp costs no more than any other.
     """
-    hour = F.col("hour")
+    hour, is_up = F.col("hour"), F.col("is_up")
     logged = runs.groupBy(hour_number(F.col("run_at")).alias("hour")).agg(
         F.count("*").alias("n_runs"), F.bool_or(_succeeded()).alias("is_up")
     )
-    span = logged.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("hour"))
-    down = calendar.join(logged, "hour", "left").where(~F.col("is_up").eqNullSafe(True))
-    # Hour and position rise in step within a stretch, so their difference names it.
-    return (
-        number_rows(down, [hour])
-        .groupBy((hour - F.col("position")).alias("stretch"))
-        .agg(
-            hour_start(F.min(hour)).alias("first_hour"),
-            hour_start(F.max(hour)).alias("last_hour"),
-            F.count("*").alias("n_hours"),
-            total("n_runs").alias("failed_runs"),
-            F.count_if(F.col("n_runs").isNull()).alias("silent_hours"),
-        )
-        .drop("stretch")
+    in_order = Window.orderBy(hour)
+    # A stretch is a good hour and all the hours from there to the next good one.
+    stretches = logged.select(
+        F.count_if(is_up).over(in_order).alias("stretch"),
+        F.when(is_up, hour + 1).otherwise(hour).alias("first"),
+        F.coalesce(F.lead(hour).over(in_order) - 1, hour).alias("last"),
+        F.when(~is_up, F.col("n_runs")).alias("n_failed"),
+    )
+    n_hours = F.max("last") - F.min("first") + 1
+    outages = stretches.groupBy("stretch").agg(
+        hour_start(F.min("first")).alias("first_hour"),
+        hour_start(F.max("last")).alias("last_hour"),
+        n_hours.alias("n_hours"),
+        total("n_failed").alias("failed_runs"),
+        (n_hours - F.count("n_failed")).alias("silent_hours"),
     )
+    return outages.where(F.col("n_hours") > 0).drop("stretch")
 
 
 def _succeeded() -> Column:

@@ -1,4 +1,4 @@
-"""One-pass estimates from mergeable sketches. Only sketches are shuffled, never rows."""
+"""One-pass estimates from sketches, which are merged in two steps instead of shuffling rows."""
 
 import math
 
@@ -17,8 +17,8 @@ from coinassay.session import shuffle_partitions
 # beyond. Unlike a HyperLogLog sketch, its estimate does not depend on the order of the rows.
 _THETA_BITS = 14
 _DAYS_PER_WEEK = 7
-# The place of an estimated quantile is off by at most this fraction of the rows.
-_QUANTILE_ERROR = 1e-4
+# A KLL sketch of this size is exact up to as many values, and then off by about 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 16_384
 # A frequent-items sketch is off by at most 3.5 / (items tracked) of all rows.
 _TRACKED_PER_REPORTED = 10
 
@@ -63,20 +63,27 @@ def feed_coverage(raw: DataFrame) -> DataFrame:
 def turnover_quantiles(
     snapshots: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per tier, the estimated median, 90th and 99th percentile of turnover over all history."""
+    """Per tier, the estimated median, 90th and 99th percentile of turnover over all history.
+
+    Should the labels outgrow a broadcast, their join shuffles each fact's coin, rank and turnover.
+    """
     volume, cap = F.col("volume_24h"), F.col("market_cap")
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx(
-        turnover_ratio(volume, cap), list(levels.values()), int(1 / _QUANTILE_ERROR)
+    traded = snapshots.where((cap > 0) & volume.isNotNull()).select(
+        "coin_id", "market_cap_rank", turnover_ratio(volume, cap).alias("turnover")
     )
     tier = tier_display(F.col("tier"), F.col("market_cap_rank"), rules)
-    return (
-        attach_labels(snapshots.where((cap > 0) & volume.isNotNull()), labels)
-        .groupBy(tier.alias("tier_display"))
-        .agg(
-            F.count("*").alias("n_snapshots"),
-            *(quantiles[index].alias(name) for index, name in enumerate(levels)),
-        )
+    sketches = (
+        attach_labels(traded, labels)
+        .groupBy(tier.alias("tier_display"), _merger(snapshots))
+        .agg(F.kll_sketch_agg_double("turnover", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("tier_display")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return sketches.select(
+        "tier_display",
+        F.kll_sketch_get_n_double("sketch").alias("n_snapshots"),
+        *(F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(n) for n, q in levels.items()),
     )
 
 

@@ -94,14 +94,22 @@ def test_early_warning_examples(spark, request, tables):
 def test_the_watchlist_puts_a_slipping_stablecoin_before_a_firm_one(spark):
     slip = [0.995, 0.99, 0.985, 0.975]
     cycles = ([1.0] * 20 + slip + [0.9]) * 4
-    endings = {"firm": [1.0] * 10, "slipping": [1.0] * 20 + slip, "off already": []}
+    endings = {
+        "firm": [1.0] * 19,
+        "slipping": [1.0] * 20 + slip,
+        "off already": [1.0] * 19 + slip + [0.9],
+        "gone": [1.0] * 14 + slip,
+    }
     rows = [row for name, ending in endings.items() for row in series(name, cycles + ending)]
     snapshots = frame(SNAPSHOTS, rows + series("unlabelled", slip))
     watchlist = stablecoins.depeg_watchlist(snapshots, frame(LABELS, map(label, endings)))
-    assert tuples(watchlist, "position", "coin_id", "price_usd") == [
-        (1, "slipping", 0.975),
-        (2, "firm", 1.0),
+    assert tuples(watchlist, "position", "coin_id", "price_usd", "age_hours", "status") == [
+        (1, "slipping", 0.975, 0, "live"),
+        (2, "firm", 1.0, 5, "live"),
+        (3, "off already", 0.9, 0, "off_peg"),
+        (4, "gone", 0.975, 6, "stale"),
     ]
+    assert tuples(watchlist.where("score IS NULL"), "position") == [(3,), (4,)]
 
 
 def test_dropout_examples(spark, odd_dir):
