@@ -26,3 +26,8 @@ def matches(text: Column, pattern: str, literal: bool = False) -> Column:
         pattern = r"\Q" + pattern.replace(r"\E", r"\E\\E\Q") + r"\E"
     # Flags: ignore case, only a line feed ends a line, Unicode case and character classes.
     return text.isNotNull() & text.rlike("(?idU)" + pattern)
+
+
+def sql_text(text: str) -> str:
+    """A text as a Spark SQL literal, for the places in a statement that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -30,6 +30,13 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def clock_sql(as_of: datetime | None) -> str:
+    """SQL for a given moment, or else for the UTC time at which a query runs."""
+    if as_of:
+        return f"TIMESTAMP_NTZ '{as_utc(as_of)}'"
+    return f"timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '{EPOCH}')"
+
+
 def lookback_start(as_of: datetime, days: int) -> datetime:
     """The moment `days` days before the clock."""
     return as_of - timedelta(days=days)

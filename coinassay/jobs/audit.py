@@ -21,7 +21,7 @@ def audit_store(
         "coin_classifications": labels,
         "run_log": data.runs(),
     }
-    listing = materialize(audit.latest_listing(coins, snapshots))
+    listing = materialize(audit.latest_listing(coins, data.newest_snapshots()))
     return write_release(
         folder,
         {

@@ -3,33 +3,75 @@
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.config import DEFAULT_RULES, Rules
-from coinassay.functions.times import utc_now
 from coinassay.operators.analytics import coin_analytics
+from coinassay.operators.analytics_sql import analytics_sql
 from coinassay.session import concurrently
-from coinassay.sources.catalog import publish_view
+from coinassay.sources.catalog import ANALYTICS_VIEW, publish_view, register_store, shows_store
 from coinassay.sources.filesystem import Location
 from coinassay.sources.parquet import Versions
+from coinassay.sources.store import Store
 from coinassay.sources.tables import MarketData
 
 
+class _SessionView(NamedTuple):
+    """What a session's own view shows: a store by its folder, or None for an export."""
+
+    root: str | None
+    as_of: datetime | None
+    rules: Rules
+
+
+_SESSION_VIEWS: WeakKeyDictionary[SparkSession, _SessionView] = WeakKeyDictionary()
+
+
 def analytics_of(
     data: MarketData, as_of: datetime | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The analytics view over a store or an export. The clock defaults to now."""
-    return coin_analytics(data.coins(), data.snapshots(), data.labels(), as_of or utc_now(), rules)
+    """The analytics view over a store or an export. The clock defaults to the time of reading."""
+    return coin_analytics(data.coins(), data.snapshots(), data.labels(), as_of, rules)
 
 
 def publish_analytics(
     data: MarketData, as_of: datetime | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish the analytics view for SQL users and return it."""
+    """Publish the analytics view in this session and return it. The session's loads refresh it."""
+    root = data.root.qualified() if isinstance(data, Store) else None
+    _SESSION_VIEWS[data.spark] = _SessionView(root, as_of, rules)
     return publish_view(analytics_of(data, as_of, rules))
 
 
+def publish_database(
+    store: Store, database: str, as_of: datetime | None = None, rules: Rules = DEFAULT_RULES
+) -> str:
+    """Put the four tables and the analytics view into a database, and return the view's full name.
+
+    The store remembers the database, and every job that changes the store keeps it current. Without
+    `as_of`, the view's clock is the time of reading.
+    """
+    register_store(store, database)
+    view = f"{database}.{ANALYTICS_VIEW}"
+    store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {analytics_sql(database, as_of, rules)}")
+    if not (note := _databases(store) / database).exists():
+        note.write_text()
+    return view
+
+
+def refresh_readers(store: Store) -> None:
+    """Show the store's present rows in its databases, and in the session's view if it has one."""
+    for database in _databases(store).names():
+        if database.isidentifier() and shows_store(store, database):
+            register_store(store, database)
+    view = _SESSION_VIEWS.get(store.spark)
+    if view and view.root == store.root.qualified():
+        publish_analytics(store, view.as_of, view.rules)
+
+
 def write_release(folder: str, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write datasets side by side as the next release in `folder`, and return them as written.
 
@@ -53,3 +95,7 @@ def read_release(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     release = Versions(Location(spark, folder)).require_current()
     names = [name for name in release.names() if not name.startswith(("_", "."))]
     return {name: spark.read.parquet((release / name).path) for name in names}
+
+
+def _databases(store: Store) -> Location:
+    return store.root / "_databases"

@@ -1,11 +1,13 @@
-"""A recovery drill: stop a backfill at its most delicate moment and finish it from disk."""
+"""Recovery drills: stop a job at its most delicate moment and finish it from disk."""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from coinassay.jobs.backfill import backfill_in_batches
-from coinassay.sources.parquet import SnapshotTable
+from coinassay.jobs.compact import compact
+from coinassay.sources.parted import PartedTable
+from coinassay.sources.snapshots import SnapshotTable
 from coinassay.sources.store import Store
 
 
@@ -27,6 +29,24 @@ class _StoppingSnapshots(SnapshotTable):
         return super().append(rows)
 
 
+class _StoppingCompaction(PartedTable):
+    """Compacted days that take one write and then stop the job."""
+
+    def write(self, rows: DataFrame, name: str) -> None:
+        super().write(rows, name)
+        raise DrillStop("stopped after the first days were written")
+
+
+def rehearse_compaction(store: Store) -> None:
+    """Compact the store with one stop after its first step, then restart from its folder alone."""
+    doomed = Store(store.spark, store.root.path)
+    days = doomed.snapshot_table.compacted
+    doomed.snapshot_table.compacted = _StoppingCompaction(days.folder, days.column)
+    with suppress(DrillStop):
+        compact(doomed)
+    compact(Store(store.spark, store.root.path))
+
+
 def rehearse_restart(
     store: Store, records: DataFrame, n_batches: int = 2, stop_in_batch: int = 2
 ) -> None:

@@ -50,7 +50,7 @@ def update_coin_stats(store: Store, records: DataFrame) -> DataFrame:
     Only the first call reads the stored history. Call it with every batch, before or after the
     batch is loaded; a batch that was applied already changes nothing.
     """
-    table = VersionedTable(store.root / "coin_stats", summary.SUMMARY)
+    table = VersionedTable(store.summary_folder, summary.SUMMARY)
     if table.location() is None:
         table.replace(summary.summarize_history(store.snapshots()))
     table.replace(summary.add_snapshots(table.read(), first_snapshots(clean_records(records))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions import tiers
 from coinassay.functions.flags import FLAGS, as_flag, flags_raised, quality_flags
-from coinassay.functions.times import instant
+from coinassay.functions.times import clock_sql
 from coinassay.functions.turnover import trades_above, turnover_ratio
 from coinassay.functions.windows import history_so_far
 from coinassay.schemas import SNAPSHOT_VALUES
@@ -110,12 +110,12 @@ def score_coins(
     coins: DataFrame,
     summaries: DataFrame,
     labels: DataFrame,
-    as_of: datetime,
+    as_of: datetime | None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The analytics view from the output of `summarize_coins`."""
     known = attach_labels(attach_identity(summaries, coins), labels)
-    scored = _with_tier_and_flags(known, instant(as_of), rules)
+    scored = _with_tier_and_flags(known, F.expr(clock_sql(as_of)), rules)
     return scored.withColumnsRenamed(_VIEW_NAMES).select(*ANALYTICS_COLUMNS)
 
 
@@ -123,10 +123,13 @@ def coin_analytics(
     coins: DataFrame,
     snapshots: DataFrame,
     labels: DataFrame,
-    as_of: datetime,
+    as_of: datetime | None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One row per known coin that has a snapshot. `as_of` is the clock; it hides no later row."""
+    """One row per known coin that has a snapshot.
+
+    `as_of` is the clock, which hides no later row. None stands for the time of each reading.
+    """
     return score_coins(coins, summarize_coins(snapshots), labels, as_of, rules)
 
 

@@ -74,6 +74,7 @@ RUN_LOG = schema_of(
     error_message=TEXT,
 )
 
+LOADED_PAYLOADS = schema_of(payload_id=LONG)
 REJECTED_PAYLOADS = schema_of(**_RESPONSE_FIELDS, verdict=TEXT)
 # A dropped record is traced by ingest_seq if it came unpacked, else by its place in a payload.
 DROPPED_RECORDS = schema_of(

@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A reader then finds a table where the last job has pointed it, without a REFRESH TABLE.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,22 +1,28 @@
-"""Making the store visible to SQL users, and listing what they see."""
+"""Making the store visible to SQL users, and listing what they see.
+
+Tables are external: they only point at the store's files, and dropping one removes nothing.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinassay import schemas
+from coinassay.functions.text import sql_text
 from coinassay.sources.filesystem import Location
 from coinassay.sources.parquet import AppendTable
+from coinassay.sources.snapshots import SnapshotTable
 from coinassay.sources.store import Store
 
 ANALYTICS_VIEW = "v_coin_analytics"
 
+# The comment by which a table of a store is known in the catalog.
+_OWN_TABLE = "A table of a coinassay store"
 
-def publish_view(view: DataFrame) -> DataFrame:
-    """Publish `view` in the session as `v_coin_analytics`, replacing an earlier one.
 
-    The view shows the store as it was when `view` was built, so jobs publish it again after a load.
-    """
+def publish_view(view: DataFrame) -> DataFrame:
+    """Publish `view` in the session alone as `v_coin_analytics`, replacing an earlier one."""
     view.createOrReplaceTempView(ANALYTICS_VIEW)
     return view.sparkSession.table(ANALYTICS_VIEW)
 
@@ -25,65 +31,105 @@ def register_store(store: Store, database: str) -> None:
     """Register the store's four tables in a database of their own, without copying a row.
 
     Calling it again points the tables at the current data. A table that has both exported and
-    appended rows lies in two places; it is registered as the union of `<name>_exported` and
-    `<name>_appended`.
+    appended rows lies in two places; it is a view over `<name>_exported` and `<name>_appended`.
     """
     if not database.isidentifier():
         raise ValueError(f"Not a plain database name: {database!r}")
-    spark = store.spark
+    spark, root = store.spark, store.root.qualified()
     store.create_missing_tables()
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-        {"name": database, "folder": (store.root / "catalog").qualified()},
-    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(f'{root}/catalog')}")
     _point_at(f"{database}.coins", store.coin_table.location(), schemas.COINS)
     _point_at(f"{database}.coin_classifications", store.label_table.location(), schemas.LABELS)
     _register_growing(f"{database}.price_snapshots", store.snapshot_table)
     _register_growing(f"{database}.run_log", store.log_table)
+    spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES (store = {sql_text(root)})")
+
+
+def shows_store(store: Store, database: str) -> bool:
+    """Whether this session's catalog has the database, and the store was the last put into it."""
+    if not store.spark.catalog.databaseExists(database):
+        return False
+    details = dict(store.spark.sql(f"DESCRIBE DATABASE EXTENDED {database}").collect())
+    return f"(store,{store.root.qualified()})" in details["Properties"]
 
 
 def list_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """The store's base tables as the catalog has them, without views and unrelated tables."""
-    listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database})
-    base = listed.where(~F.col("isTemporary") & F.col("tableName").isin(*schemas.STORE_TABLES))
-    return {row.tableName: spark.table(f"{database}.{row.tableName}") for row in base.collect()}
+    listed = spark.catalog.listTables(database)
+    base = [t.name for t in listed if t.tableType == "EXTERNAL" and t.description == _OWN_TABLE]
+    folders = SnapshotTable.PARTITIONS.names
+    return {name: spark.table(f"{database}.{name}").drop(*folders) for name in base}
 
 
 def _register_growing(name: str, table: AppendTable) -> None:
-    if not table.folder.exists():
-        _point_at(name, table.seed, table.schema)
-    elif table.seed is None:
-        _register_appended(name, table)
+    seed, partitions = table.live_seed(), table.partitions()
+    halves = f"{name}_exported", f"{name}_appended"
+    if seed and partitions:
+        _point_at(halves[0], seed, table.schema)
+        _register_partitions(halves[1], table, partitions)
+        if _kind(table.spark, name) != "VIEW":
+            _unregister(table.spark, name)
+            both = (f"SELECT {', '.join(table.schema.names)} FROM {half}" for half in halves)
+            table.spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(both)}")
+        return
+    if seed:
+        _point_at(name, seed, table.schema)
     else:
-        _point_at(f"{name}_exported", table.seed, table.schema)
-        _register_appended(f"{name}_appended", table)
-        _unregister(table.spark, name)
-        columns = ", ".join(table.schema.names)
-        table.spark.sql(
-            f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_exported "
-            f"UNION ALL SELECT {columns} FROM {name}_appended"
-        )
+        _register_partitions(name, table, partitions)
+    for half in halves:
+        _unregister(table.spark, half)
+
+
+def _register_partitions(
+    name: str, table: AppendTable, partitions: dict[tuple[str, ...], Location]
+) -> None:
+    """Add the new folders. If some have gone, as after a compaction, the table is made anew."""
+    spark, columns = table.spark, table.PARTITIONS.names
+    _point_at(name, table.folder, table.stored_schema, columns)
+    shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    known = {tuple(level.partition("=")[2] for level in path.split("/")) for (path,) in shown}
+    if known - partitions.keys():
+        _register_partitions(f"{name}_next", table, partitions)
+        _unregister(spark, name)
+        spark.sql(f"ALTER TABLE {name}_next RENAME TO {name}")
+        return
 
+    def clause(values: tuple[str, ...]) -> str:
+        key = ", ".join(f"{column} = {sql_text(value)}" for column, value in zip(columns, values))
+        return f"PARTITION ({key}) LOCATION {sql_text(partitions[values].qualified())}"
 
-def _register_appended(name: str, table: AppendTable) -> None:
-    layout = f"PARTITIONED BY ({', '.join(table.PARTITIONS.names)})"
-    _point_at(name, table.folder, table.stored_schema, layout)
-    table.spark.catalog.recoverPartitions(name)
+    if new := sorted(partitions.keys() - known):
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(clause, new))}")
 
 
-def _point_at(name: str, location: Location, schema: StructType, layout: str = "") -> None:
-    _unregister(location.spark, name)
-    location.spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :folder",
-        {"folder": location.qualified()},
-    )
+def _point_at(
+    name: str, location: Location, schema: StructType, partitioned_by: Iterable[str] = ()
+) -> None:
+    """Move a table of this schema to `location`, so that readers never miss it, or create it."""
+    spark, place = location.spark, f"LOCATION {sql_text(location.qualified())}"
+    if _kind(spark, name) == "TABLE" and _columns(spark, name) == schema.names:
+        spark.sql(f"ALTER TABLE {name} SET {place}")
+        return
+    _unregister(spark, name)
+    layout = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    about = f"COMMENT {sql_text(_OWN_TABLE)}"
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} {place} {about}")
 
 
-def _unregister(spark: SparkSession, name: str) -> None:
-    """Free a name in the catalog. A managed table is refused, since its files would go with it."""
+def _columns(spark: SparkSession, name: str) -> list[str]:
+    return [column for (column,) in spark.sql(f"SHOW COLUMNS IN {name}").collect()]
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """`TABLE`, `VIEW` or None. A managed table is refused, since its files would go with it."""
     if not spark.catalog.tableExists(name):
-        return
+        return None
     kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
     if kind is None:
         raise ValueError(f"{name} exists and is not a table of a store.")
-    spark.sql(f"DROP {kind} {name}")
+    return kind
+
+
+def _unregister(spark: SparkSession, name: str) -> None:
+    if kind := _kind(spark, name):
+        spark.sql(f"DROP {kind} {name}")

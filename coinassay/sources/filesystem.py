@@ -35,6 +35,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
+    def partitions(self, column: str) -> dict[str, "Location"]:
+        """The subfolders that are named `<column>=<value>`, by their value."""
+        prefix = f"{column}="
+        return {n.removeprefix(prefix): self / n for n in self.names() if n.startswith(prefix)}
+
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
         filesystem, path = self._resolve()

@@ -10,17 +10,17 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from coinassay import schemas
-from coinassay.functions.times import day_of
-from coinassay.schemas import SNAPSHOT_DAY
 from coinassay.sources.filesystem import Location
 
+LOAD_ID = "load_id"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
@@ -47,12 +47,14 @@ class Versions:
     def __init__(self, folder: Location):
         self.folder = folder
 
+    def newest(self, count: int) -> list[Location]:
+        """Up to `count` versions that were written to their end, the newest first."""
+        versions = (self.folder / name for name in reversed(self._names()))
+        return list(islice((v for v in versions if (v / self._COMPLETE).exists()), count))
+
     def current(self) -> Location | None:
         """The newest version that was written to its end."""
-        for name in reversed(self._names()):
-            if (self.folder / name / self._COMPLETE).exists():
-                return self.folder / name
-        return None
+        return next(iter(self.newest(1)), None)
 
     def require_current(self) -> Location:
         """Like `current`, but there must be one."""
@@ -62,9 +64,8 @@ class Versions:
 
     def superseded(self, keep: int) -> list[Location]:
         """The versions, complete or not, that are older than the `keep` newest complete ones."""
-        names = self._names()
-        kept = [name for name in names if (self.folder / name / self._COMPLETE).exists()][-keep:]
-        return [self.folder / name for name in names if kept and name < kept[0]]
+        kept, versions = self.newest(keep), [self.folder / name for name in self._names()]
+        return [version for version in versions if kept and version.path < kept[-1].path]
 
     @contextmanager
     def new(self) -> Iterator[Location]:
@@ -113,7 +114,7 @@ class AppendTable:
     a shared folder would not do: Spark would later commit what a killed job left behind there.
     """
 
-    PARTITIONS = schemas.schema_of(load_id=schemas.TEXT)
+    PARTITIONS = schemas.schema_of(**{LOAD_ID: schemas.TEXT})
 
     def __init__(self, folder: Location, schema: StructType, seed: Location | None = None):
         self.spark = folder.spark
@@ -131,13 +132,21 @@ class AppendTable:
         if not self.exists():
             self.append(empty_table(self.spark, self.schema))
 
+    def live_seed(self) -> Location | None:
+        """The seed, if readers need it."""
+        return self.seed
+
+    def partitions(self) -> dict[tuple[str, ...], Location]:
+        """The folders that readers need beside the seed, by their values of `PARTITIONS`."""
+        return {(name,): load for name, load in self.folder.partitions(LOAD_ID).items()}
+
     def seeded(self) -> DataFrame:
         """The rows that the table started with."""
         return _read(self.spark, self.seed, self.schema)
 
     def appended(self) -> DataFrame:
-        """The rows that the table has gained since it started."""
-        return self._loads().select(self.schema.names)
+        """The rows in the folders of its loads."""
+        return self._loads([self.folder] if self.folder.exists() else []).select(self.schema.names)
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist."""
@@ -145,9 +154,7 @@ class AppendTable:
 
     def stream(self) -> DataFrame:
         """The present rows and all that are appended from now on, as a stream."""
-        self.folder.make_folder()
-        loads = self.spark.readStream.schema(self.stored_schema).parquet(self.folder.path)
-        rows = loads.select(self.schema.names)
+        rows = self._stream_of_loads().select(self.schema.names)
         if self.seed is None:
             return rows
         # A stream needs a folder or a pattern, and the seed may be a single file.
@@ -163,59 +170,44 @@ class AppendTable:
         pending = self.folder / f"_pending-{load_id}"
         laid_out = self._lay_out(conform(rows, self.schema))
         counted = laid_out.observe(written, F.count("*").alias("rows"))
-        within_load = [name for name in self.PARTITIONS.names if name != "load_id"]
+        within_load = [name for name in self.PARTITIONS.names if name != LOAD_ID]
         counted.write.partitionBy(within_load).parquet(pending.path)
-        pending.rename_to(self.folder / f"load_id={load_id}")
+        pending.rename_to(self.folder / f"{LOAD_ID}={load_id}")
         return written.get["rows"]
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose key the table lacks, so that a replay adds nothing.
+    def unseen(
+        self, rows: DataFrame, key: Sequence[str], span: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """The rows whose key the table lacks.
 
         The first key column should rise with time. Parquet statistics then rule out older loads.
+        `span` is its least and greatest value in `rows`; without it, `rows` are read once more.
         """
         if not self.exists():
-            return self.append(rows)
-        low, high = (rows.agg(end(key[0])).scalar() for end in (F.min, F.max))
+            return rows
+        low, high = span or (rows.agg(end(key[0])).scalar() for end in (F.min, F.max))
         seen = self.read().where(F.col(key[0]).between(low, high)).select(*key).distinct()
         # Spark splits a skewed join only if neither side comes straight from an aggregation.
-        return self.append(rows.join(seen.hint("rebalance"), list(key), "left_anti"))
-
-    def _loads(self) -> DataFrame:
-        return _read(self.spark, _if_present(self.folder), self.stored_schema)
+        return rows.join(seen.hint("rebalance"), list(key), "left_anti")
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def append_unseen(
+        self, rows: DataFrame, key: Sequence[str], span: tuple[int, int] | None = None
+    ) -> int:
+        """Add the `unseen` rows, so that a replay adds nothing."""
+        return self.append(self.unseen(rows, key, span))
 
+    def _loads(self, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.stored_schema)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
-class SnapshotTable(AppendTable):
-    """The hourly facts, partitioned by day so that loads and charts skip most of the history."""
-
-    PARTITIONS = StructType([*AppendTable.PARTITIONS, StructField(SNAPSHOT_DAY, DateType())])
-
-    def __init__(self, folder: Location, seed: Location | None = None):
-        super().__init__(folder, schemas.SNAPSHOTS, seed)
-
-    def read_with_days(self) -> DataFrame:
-        """All rows with their `snapshot_date`, a filter on which skips whole partitions."""
-        return _with_day(self.seeded()).unionByName(self._loads().drop("load_id"))
-
-    def at(self, hours: Sequence[datetime]) -> DataFrame:
-        """The snapshots of the given hours."""
-        if not hours:
-            return empty_table(self.spark, self.schema)
-        days = ", ".join(sorted({f"DATE '{hour.date()}'" for hour in hours}))
-        times = ", ".join(f"TIMESTAMP_NTZ '{hour}'" for hour in sorted(hours))
-        wanted = f"{SNAPSHOT_DAY} IN ({days}) AND snapshot_timestamp IN ({times})"
-        return self.read_with_days().where(wanted).drop(SNAPSHOT_DAY)
+    def _stream_of_loads(self) -> DataFrame:
+        self.folder.make_folder()
+        return self.spark.readStream.schema(self.stored_schema).parquet(self.folder.path)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Few files of even size per day, however large the day, sorted for finding one coin."""
-        by_day = _with_day(rows).hint("rebalance", SNAPSHOT_DAY)
-        return by_day.sortWithinPartitions(SNAPSHOT_DAY, *schemas.SNAPSHOT_KEY)
-
-
-def _with_day(snapshots: DataFrame) -> DataFrame:
-    return snapshots.withColumn(SNAPSHOT_DAY, day_of(F.col("snapshot_timestamp")))
+        return rows
 
 
 def _if_present(location: Location | None) -> Location | None:

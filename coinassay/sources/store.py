@@ -1,12 +1,14 @@
-"""The market store: four tables and two quarantines under one folder."""
+"""The market store: four tables, two quarantines and a record of loaded responses."""
 
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay import schemas
+from coinassay.config import DEFAULT_REGULATED_COINS
 from coinassay.sources.filesystem import Location
-from coinassay.sources.parquet import AppendTable, SnapshotTable, VersionedTable
+from coinassay.sources.parquet import AppendTable, VersionedTable, Versions
+from coinassay.sources.snapshots import SnapshotTable
 from coinassay.sources.tables import Tables
 
 _SEED_FILE = "_SEED"
@@ -33,6 +35,13 @@ class Store:
         quarantine = self.root / "quarantine"
         self.rejected_payloads = AppendTable(quarantine / "payloads", schemas.REJECTED_PAYLOADS)
         self.dropped_records = AppendTable(quarantine / "records", schemas.DROPPED_RECORDS)
+        self.loaded_payloads = AppendTable(self.root / "loaded_payloads", schemas.LOADED_PAYLOADS)
+        self.summary_folder = self.root / "coin_stats"
+
+    @staticmethod
+    def lies_in(folder: Location) -> bool:
+        """Whether a folder holds a store, and not an export or nothing."""
+        return (folder / "coins").exists() or (folder / _SEED_FILE).exists()
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
@@ -60,12 +69,14 @@ class Store:
             table.create_if_absent()
 
     def superseded_versions(self, keep: int = 2) -> list[str]:
-        """Folders of old coin and label versions, which the store's owner may remove.
+        """Folders of old table versions and merged loads, which the store's owner may remove.
 
-        The `keep` newest versions are left out, since a running report may still read one.
+        What the `keep` newest versions of a table need is left out, since a running report may
+        still read it. A stream that follows the store must have read a load before it goes.
         """
-        tables = (self.coin_table, self.label_table)
-        return [old.path for table in tables for old in table.versions.superseded(keep)]
+        copies = self.coin_table.versions, self.label_table.versions, Versions(self.summary_folder)
+        tables = (*copies, self.snapshot_table)
+        return [old.path for table in tables for old in table.superseded(max(1, keep))]
 
     def coins(self) -> DataFrame:
         """One row per coin."""
@@ -75,6 +86,10 @@ class Store:
         """At most one row per coin and hour, with the partition column `snapshot_date`."""
         return self.snapshot_table.read_with_days()
 
+    def newest_snapshots(self) -> DataFrame:
+        """Snapshots that include all of the newest hour: those of the last day, as a rule."""
+        return self.snapshot_table.newest()
+
     def labels(self) -> DataFrame:
         """One row per labelled coin."""
         return self.label_table.read()
@@ -87,9 +102,33 @@ class Store:
         return Location(self.spark, self._export.path(name)) if self._export else None
 
 
+class StoreTables(Tables):
+    """A live store in the place of an export, for the queries that only read its four tables."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root.path)
+        self.store = store
+
+    def read(self, name: str) -> DataFrame:
+        """One of the four tables, or the built-in list of regulated coins."""
+        if name == "regulated_coins":
+            ids = [(coin_id,) for coin_id in DEFAULT_REGULATED_COINS]
+            return self.spark.createDataFrame(ids, schemas.REGULATED_COINS)
+        if name not in schemas.STORE_TABLES:
+            raise ValueError(f"A store does not keep {name}; run this query on an export.")
+        readers = (self.store.coins, self.store.snapshots, self.store.labels, self.store.runs)
+        return dict(zip(schemas.STORE_TABLES, readers))[name]()
+
+    def newest_snapshots(self) -> DataFrame:
+        """Snapshots that include all of the newest hour."""
+        return self.store.newest_snapshots()
+
+
 def _existing_export(spark: SparkSession, folder: str) -> Tables:
     """A missing export must not pass for an empty one, or loads would store its rows again."""
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(f"The store's export is missing: {folder}")
+    if Store.lies_in(location):
+        raise ValueError(f"{folder} is a store itself, not an export.")
     return Tables(spark, location.qualified())

@@ -20,6 +20,9 @@ class MarketData(Protocol):
     def snapshots(self) -> DataFrame:
         """At most one row per coin and hour."""
 
+    def newest_snapshots(self) -> DataFrame:
+        """Snapshots that include all of the newest hour, and as few others as the layout allows."""
+
     def labels(self) -> DataFrame:
         """One row per labelled coin."""
 
@@ -50,6 +53,10 @@ class Tables:
         """At most one row per coin and hour."""
         return self.read("price_snapshots")
 
+    def newest_snapshots(self) -> DataFrame:
+        """All snapshots, since an export does not say where its newest hour lies."""
+        return self.snapshots()
+
     def labels(self) -> DataFrame:
         """One row per labelled coin."""
         return self.read("coin_classifications")
