@@ -76,6 +76,17 @@ def quality_flags(clock: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Colu
     }
 
 
+def flag_captions(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """What the dashboard's flag table calls each of `FLAGS`, with its threshold."""
+    return [
+        f"Stablecoin off-peg (>{rules.depeg_distance / rules.peg_price * 100:g}%)",
+        f"Extreme turnover (>{rules.extreme_turnover:g}x mcap)",
+        f"High turnover (>{rules.high_turnover:g}x mcap)",
+        f"Recently listed (<{rules.recent_listing_days}d)",
+        f"Low history (<{rules.low_history_snapshots} snapshots)",
+    ]
+
+
 def flags_raised(flags: Iterable[str] = FLAGS) -> Column:
     """How many of the named flag columns are set in a row."""
     return reduce(operator.add, map(F.col, flags))

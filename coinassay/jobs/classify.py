@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.times import utc_now
-from coinassay.jobs.publish import publish_analytics, write_release
+from coinassay.jobs.publish import publish_analytics, refresh_readers, write_release
 from coinassay.operators import reports
 from coinassay.operators.audit import stack, table_counts
 from coinassay.operators.classify import detect_stablecoins, merge_stablecoins, seed_regulated
@@ -36,11 +36,12 @@ def classify(
 
     The labels change in a single write, so a stop leaves the earlier ones intact.
     """
-    as_of = as_of or utc_now()
+    labelled_at = as_of or utc_now()
     store.label_table.create_if_absent()
     detected = materialize(detect_stablecoins(store.snapshots(), rules))
-    seeded = seed_regulated(store.labels(), regulated, as_of)
-    store.label_table.replace(merge_stablecoins(seeded, detected, as_of))
+    seeded = seed_regulated(store.labels(), regulated, labelled_at)
+    store.label_table.replace(merge_stablecoins(seeded, detected, labelled_at))
+    refresh_readers(store)
     view = publish_analytics(store, as_of, rules)
     return Classification(regulated, detected, store.labels(), view, rules)
 

@@ -38,7 +38,7 @@ def refresh_dashboard(
         {
             "headline": reports.headline(view, rules),
             "tier_counts": reports.tier_counts(view),
-            "flag_counts": reports.flag_counts(view),
+            "flag_counts": reports.flag_table(view, rules),
             "top_by_rank": reports.top_by_rank(view),
             "peg_status": peg_status,
             "coin_options": coin_options,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinassay.functions.times import instant, utc_now
+from coinassay.jobs.publish import refresh_readers
 from coinassay.schemas import FAILED, SUCCESS
 from coinassay.sources.store import Store
 
@@ -61,10 +62,14 @@ class RunLog:
 
 @contextmanager
 def logged_load(store: Store, run_ids: DataFrame | None = None) -> Iterator[RunLog]:
-    """A block that logs its own success. If it raises, the failure is logged and raised on."""
+    """A block that logs its own success, after which SQL readers see what it has loaded.
+
+    If it raises, the failure is logged and raised on.
+    """
     log = RunLog(store)
     try:
         yield log
     except Exception as error:
         log.failure(error, run_ids)
         raise
+    refresh_readers(store)

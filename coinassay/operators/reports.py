@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions import display, peg, tiers
-from coinassay.functions.flags import FLAGS, flag_labels, flags_raised
+from coinassay.functions.flags import FLAGS, flag_captions, flag_labels, flags_raised
 from coinassay.functions.numbers import CAP_TOLERANCE, cap_error, share_pct, total
 from coinassay.functions.text import matches
 from coinassay.functions.times import instant, lookback_start, timestamp_text
@@ -101,6 +101,12 @@ def flag_counts(view: DataFrame) -> DataFrame:
     )
 
 
+def flag_table(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `flag_counts` with a readable `caption` for each flag."""
+    caption = F.lit(flag_captions(rules))[F.col("position") - 1]
+    return flag_counts(view).withColumn("caption", caption)
+
+
 def top_by_rank(view: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best-ranked coins, with their cap in billions."""
     return first_rows(view, _rank_order(), k).select(

@@ -98,6 +98,21 @@ def test_reading_some_hours_skips_the_other_days(store):
         assert "snapshot_date" in plan_lines(rows, "PartitionFilters")[0]
 
 
+def test_work_on_later_hours_reads_neither_the_export_nor_other_days(export, tmp_path):
+    store = Store.from_export(export, str(tmp_path / "store"))
+    store.snapshot_table.note_seed_end()
+    assert tuples(latest_global(store.newest_snapshots()), "snapshot_timestamp") == [(at(0),)]
+    assert backfill(store, frame(schemas.FEED_RECORDS, [record(1, 0, "a")])).rows_inserted == 0
+
+    # Files are deliberately corrupted for the test, so that any read of them fails.
+    Path(export.path("price_snapshots")).write_bytes(b"unreadable")
+    later = frame(schemas.FEED_RECORDS, [record(n, n, "a") for n in (1, 30, 60, 61)])
+    assert backfill(store, later).rows_inserted == 4
+    for file in Path(store.root.path).glob("*/*/snapshot_date=2026-04-0[12]/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert tuples(latest_global(store.newest_snapshots()), "snapshot_timestamp") == [(at(61),)]
+
+
 def test_catalog_follows_the_store_and_ignores_other_tables(spark, export, tmp_path):
     store = Store.from_export(export, str(tmp_path / "store"))
 
@@ -111,9 +126,14 @@ def test_catalog_follows_the_store_and_ignores_other_tables(spark, export, tmp_p
     spark.range(1).write.saveAsTable("following.unrelated")
     assert sizes() == expected
 
+    # The snapshots and the log now lie in two places each, so their plain names are views.
+    exported = {"price_snapshots_exported": 1, "run_log_exported": 0, "coin_classifications": 0}
     for loads, hour in enumerate([1, 50], start=1):
         backfill(store, frame(schemas.FEED_RECORDS, [record(hour, hour, "b")]))
-        assert sizes() == expected | {"coins": 2, "price_snapshots": 1 + loads, "run_log": loads}
+        appended = {"price_snapshots_appended": loads, "run_log_appended": loads}
+        assert sizes() == exported | appended | {"coins": 2}
+        assert spark.table("following.price_snapshots").count() == 1 + loads
+        assert spark.table("following.run_log").count() == loads
 
 
 def test_a_database_shows_only_the_store_that_was_registered_last(spark, export, tmp_path):
