@@ -1,6 +1,7 @@
 """The hourly ingest of raw provider responses, and the replay of runs that failed."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from coinassay.jobs.run_log import logged_load
 from coinassay.operators import payloads as responses
 from coinassay.operators.records import is_valid
 from coinassay.schemas import FAILED, SUCCESS
+from coinassay.session import concurrently
 from coinassay.sources.scratch import materialize, stage
 from coinassay.sources.store import Store
 
@@ -33,7 +35,7 @@ def ingest(store: Store, payloads: DataFrame) -> IngestReport:
     A run without a usable response is reported and logged as failed and does not hold up the
     others. Rejected responses and dropped records go to the store's quarantines. If the load
     itself breaks, all its runs are logged as failed, where `replay_failed_runs` finds them, and
-    the error is raised.
+    the error is raised. A response that the store has loaded before changes nothing.
     """
     with logged_load(store, payloads.select("run_id")) as log:
         runs = _load_runs(store, payloads).drop("payload_id")
@@ -41,11 +43,19 @@ def ingest(store: Store, payloads: DataFrame) -> IngestReport:
     return IngestReport(runs)
 
 
+def ingest_new_runs(store: Store, payloads: DataFrame) -> IngestReport:
+    """Like `ingest`, for the runs that the log lacks, so a landing folder may keep old ones."""
+    # Written out, the ids have a known size, so a few of them filter the bodies without a shuffle.
+    new = store.log_table.unseen(payloads.select("run_id").distinct(), ["run_id"])
+    return ingest(store, payloads.join(stage(new, "new-runs"), "run_id", "left_semi"))
+
+
 def replay_failed_runs(store: Store, payloads: DataFrame) -> DataFrame:
     """Load the kept responses of the runs that the log shows as failed, and log each replay.
 
     Returns each such run's `outcome`: `replayed`, `rejected` if none of its responses is usable,
-    or `no_payload`. Stored snapshots and earlier log rows never change.
+    or `no_payload`. Stored snapshots and earlier log rows never change, and a second replay of a
+    response changes no coin.
     """
     status = F.col("status")
     # Written out, the ids have a known size, so a few of them filter the bodies without a shuffle.
@@ -67,20 +77,31 @@ def screen_payloads(store: Store, payloads: DataFrame, parse_records: bool = Tru
     """Validate each response once, quarantine the rejected ones and return all with a verdict."""
     validated = responses.validate_payloads(responses.distinct_payloads(payloads))
     staged = stage(validated if parse_records else validated.drop("records"), "payloads")
-    store.rejected_payloads.append_unseen(responses.rejected_payloads(staged), ["payload_id"])
+    _reject(store, staged)
     return staged
 
 
 def _load_runs(store: Store, payloads: DataFrame) -> DataFrame:
     """Load one response per run, and credit each new snapshot to the run that supplied it first."""
-    runs = materialize(responses.choose_run_payloads(screen_payloads(store, payloads)))
-    batch = Batch(store, responses.unpack_records(runs, "run_id"), responses.RUN_ORDER)
-    added = materialize(batch.prepare(keep=["run_id"]))
-    store.snapshot_table.append(added)
-
-    fetched = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-    valid = F.coalesce(F.array_size(F.filter("records", is_valid)), F.lit(0)).cast("long")
-    return runs.join(added.groupBy("run_id").count(), "run_id", "left").select(
+    settled = responses.settle_payloads(responses.validate_payloads(payloads))
+    n_valid = F.array_size(F.filter("records", is_valid))
+    staged = stage(settled.withColumn("n_valid", n_valid), "payloads")
+    accepted = staged.where(F.col("verdict") == responses.ACCEPTED)
+    fresh = store.loaded_payloads.unseen(accepted, ["payload_id"])
+
+    def append_and_credit(absent: DataFrame) -> DataFrame:
+        added = materialize(absent)
+        store.snapshot_table.append(added)
+        return added.groupBy("run_id").count()
+
+    batch = Batch(store, responses.unpack_records(fresh, "run_id"), responses.RUN_ORDER)
+    load = partial(batch.load_with, append_and_credit, ["run_id"])
+    credits, _ = concurrently(store.spark, [load, partial(_reject, store, staged)])
+    store.loaded_payloads.append(fresh)
+
+    runs = responses.choose_run_payloads(staged, "n_records", "n_valid")
+    fetched, valid = (F.coalesce(name, F.lit(0)).cast("long") for name in ("n_records", "n_valid"))
+    return runs.join(credits, "run_id", "left").select(
         "run_id",
         F.when(F.col("error_message").isNull(), SUCCESS).otherwise(FAILED).alias("status"),
         snapshot_hour(F.col("fetched_at")).alias("snapshot_timestamp"),
@@ -91,3 +112,7 @@ def _load_runs(store: Store, payloads: DataFrame) -> DataFrame:
         "error_message",
         "payload_id",
     )
+
+
+def _reject(store: Store, validated: DataFrame) -> None:
+    store.rejected_payloads.append_unseen(responses.rejected_payloads(validated), ["payload_id"])

@@ -6,15 +6,17 @@ which the analytics view does not show, and the repeat adds exactly the missing
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
+from coinassay.functions.times import snapshot_hour
 from coinassay.operators.merge import new_snapshots, upsert_coins
-from coinassay.operators.records import FEED_ORDER, clean_records, dropped_records
+from coinassay.operators.records import FEED_ORDER, clean_records, dropped_records, is_valid
 from coinassay.session import concurrently
 from coinassay.sources.store import Store
 
@@ -28,47 +30,68 @@ class LoadCounts(NamedTuple):
     rows_inserted: int
 
 
+class Extent(NamedTuple):
+    """What a batch covers: its valid records, their hours, and the span of its first key column."""
+
+    n_valid: int
+    hours: list[datetime]
+    first_key: int | None
+    last_key: int | None
+
+
 class Batch:
     """Raw records on their way into a store.
 
     `order` names the columns by which records apply. Those of them other than `fetched_at` must
-    identify a record. Each step reads its own columns of `raw`, which for Parquet is cheaper than
-    caching all of them; records that are costly to compute should be staged first.
+    identify a record. A load reads `raw` three times, each time only the columns of one step, which
+    for Parquet is cheaper than caching all; records that are costly to compute should be staged.
     """
 
     def __init__(self, store: Store, raw: DataFrame, order: Sequence[str] = FEED_ORDER):
         self.store = store
         self.raw = raw
         self.order = order
-        self.clean = clean_records(raw)
+        self.key = [name for name in order if name != "fetched_at"]
 
     def load(self) -> LoadCounts:
-        """Set invalid records aside, upsert the coins and then append the absent snapshots."""
-        inserted = self.store.snapshot_table.append(self.prepare())
-        counts = LoadCounts(sum(self.records_per_hour.values()), inserted)
+        """Upsert the coins, then append the absent snapshots and set invalid records aside."""
+        inserted = self.load_with(self.store.snapshot_table.append)
+        counts = LoadCounts(self.extent.n_valid, inserted)
         logger.info("Loaded %d valid records, which added %d snapshots.", *counts)
         return counts
 
-    def prepare(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Do all that comes before the snapshots are written, and return the absent ones."""
-        steps = [self.quarantine_dropped, self.write_coins, partial(self.absent_snapshots, keep)]
-        return concurrently(self.store.spark, steps)[-1]
-
-    def quarantine_dropped(self) -> None:
-        """Write the invalid records, whole and with their reason, unless an earlier load did."""
-        key = [name for name in self.order if name != "fetched_at"]
-        self.store.dropped_records.append_unseen(dropped_records(self.raw), key)
+    def load_with[T](self, append: Callable[[DataFrame], T], keep: Sequence[str] = ()) -> T:
+        """Like `load`, but `append` writes the absent snapshots, with the columns in `keep`."""
+        self.write_coins()
+        steps = [lambda: append(self.absent_snapshots(keep)), self.quarantine_dropped]
+        return concurrently(self.store.spark, steps)[0]
 
     def write_coins(self) -> None:
-        """Replace the coin table by its merge with this batch."""
-        self.store.coin_table.replace(upsert_coins(self.store.coins(), self.clean, self.order))
+        """Replace the coin table by its merge with this batch, and learn the extent on the way."""
+        passing = Observation()
+        clean = clean_records(self.raw.observe(passing, *self._measures()))
+        self.store.coin_table.replace(upsert_coins(self.store.coins(), clean, self.order))
+        # Spark reports nothing from a branch that it has found empty and removed.
+        if passing.get.get("n_valid"):
+            self.extent = Extent(**passing.get)
 
     def absent_snapshots(self, keep: Sequence[str] = ()) -> DataFrame:
         """The snapshots that the store lacks. Only the batch's own hours are compared."""
-        stored = self.store.snapshot_table.at(list(self.records_per_hour))
-        return new_snapshots(stored, self.clean, self.order, keep)
+        stored = self.store.snapshot_table.at(self.extent.hours)
+        return new_snapshots(stored, clean_records(self.raw), self.order, keep)
+
+    def quarantine_dropped(self) -> None:
+        """Write the invalid records, whole and with their reason, unless an earlier load did."""
+        quarantine = self.store.dropped_records
+        span = (self.extent.first_key, self.extent.last_key) if quarantine.exists() else None
+        quarantine.append_unseen(dropped_records(self.raw), self.key, span)
 
     @cached_property
-    def records_per_hour(self) -> dict[datetime, int]:
-        """How many valid records each hour has: one entry per hour that the batch touches."""
-        return dict(self.clean.groupBy("snapshot_timestamp").count().collect())
+    def extent(self) -> Extent:
+        """What the batch covers. It takes a pass of its own only if no coins were written first."""
+        return Extent(*self.raw.agg(*self._measures()).first())
+
+    def _measures(self) -> list[Column]:
+        hours = F.collect_set(F.when(is_valid(), snapshot_hour(F.col("fetched_at"))))
+        measures = F.count_if(is_valid()), hours, F.min(self.key[0]), F.max(self.key[0])
+        return [measure.alias(name) for measure, name in zip(measures, Extent._fields)]

@@ -43,14 +43,16 @@ def upsert_coins(
 ) -> DataFrame:
     """The coin table after a batch: each coin's last record sets its symbol, name and image.
 
-    A known coin keeps `first_seen_at`, `last_updated_at` never goes back, and none is removed.
+    A new coin is first seen with its first record in `order`, so it does not matter where a feed is
+    cut into batches. A known coin keeps that time, `last_updated_at` never goes back, and no coin
+    is removed.
     """
     seen = (
         coin_records(clean.withColumn("arrival", F.struct(*order)), "arrival", "fetched_at")
         .groupBy("coin_id")
         .agg(
             F.max_by(F.struct(*IDENTITY), "arrival").alias("identity"),
-            F.min("fetched_at").alias("first_seen_at"),
+            F.min_by("fetched_at", "arrival").alias("first_seen_at"),
             F.max("fetched_at").alias("last_updated_at"),
         )
         .select("coin_id", "identity.*", "first_seen_at", "last_updated_at")

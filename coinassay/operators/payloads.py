@@ -2,7 +2,8 @@
 
 A response is usable if its status is below 400 and its body is one well-formed, non-empty JSON
 array. Nothing in a body can make these operators fail: a bad body gets a verdict, and a bad value
-becomes null.
+becomes null. Neither length nor depth loses a record; only a text field that itself nests almost a
+thousand levels deep is given without its deepest levels.
 """
 
 import math
@@ -28,11 +29,23 @@ FIRST_ERROR_STATUS = 400
 RUN_ORDER = ("fetched_at", "payload_id", "position")
 LANDING_ORDER = ("payload_id", "position")
 
+# Standard JSON only, without the parser's own limits on depth and length.
+STRICT_JSON = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+_NOTING_FLAWS = {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
 _RECORDS = ArrayType(schemas.LISTING_RECORD)
 _TEXTS = ArrayType(schemas.TEXT)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_FIELDS = [field.name for field in schemas.LISTING_RECORD if field.dataType == schemas.TEXT]
 _OPENS_ARRAY = r"\A\s*\["
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A text field that holds a number or nests some, or a key that hides its name behind escapes.
+_NUMBER_AS_TEXT = rf'"(?:{"|".join(_TEXT_FIELDS)})"\s*:\s*[-\d\[{{]|\\u00[67]'
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{JSON_STRING})++'
+_DEEPEST_LEVEL = 990
 _QUOTE_THEN_BRACE = r'"(?:\{|\\u007[bB])'
 
 
@@ -51,9 +64,17 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     status, body = F.col("http_status"), F.col("body")
     flawless, texts = F.col("_flawless"), F.col("_texts")
     is_listing = (status < FIRST_ERROR_STATUS) & body.rlike(_OPENS_ARRAY)
-    at_once = F.when(is_listing, _parse_whole(body, _RECORDS)[0])
+    at_once = F.when(is_listing & ~body.rlike(_NUMBER_AS_TEXT), _parse_whole(body, _RECORDS)[0])
     in_pieces = F.when(flawless.isNull() & is_listing, _parse_whole(body, _TEXTS)[0])
-    parsed = payloads.withColumn("_flawless", at_once).withColumn("_texts", in_pieces)
+    is_other_json = F.when(flawless.isNull() & texts.isNull(), _is_json(body))
+    is_deep = is_listing & F.col("_other_json")
+    parsed = (
+        payloads.withColumn("_flawless", at_once)
+        .withColumn("_texts", in_pieces)
+        .withColumn("_other_json", is_other_json)
+        .withColumn("body", F.when(is_deep, without_deepest_levels(body)).otherwise(body))
+        .withColumn("_texts", F.when(is_deep, split_listing(body)).otherwise(texts))
+    )
 
     n_elements = F.coalesce(F.array_size(flawless), F.array_size(texts))
     verdict = (
@@ -61,13 +82,10 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .when(n_elements > 0, ACCEPTED)
         .when(n_elements == 0, "empty")
-        .when(_parse_whole(body, schemas.TEXT).isNotNull(), "not_array")
+        .when(F.col("_other_json"), "not_array")
         .otherwise("malformed")
     )
-    one_by_one = F.transform(
-        _only_objects(texts, body),
-        lambda text: F.from_json(text, schemas.LISTING_RECORD, _STRICT_JSON),
-    )
+    one_by_one = _parse_each(_only_objects(texts, body), body)
     judged = parsed.withColumns(
         {
             "verdict": verdict,
@@ -76,7 +94,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         }
     )
     kept_body = F.when(F.col("verdict") != ACCEPTED, body)
-    return judged.withColumn("body", kept_body).drop("_flawless", "_texts")
+    return judged.withColumn("body", kept_body).drop("_flawless", "_texts", "_other_json")
 
 
 def rejected_payloads(validated: DataFrame) -> DataFrame:
@@ -84,12 +102,19 @@ def rejected_payloads(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("verdict") != ACCEPTED).select(schemas.REJECTED_PAYLOADS.names)
 
 
-def choose_run_payloads(validated: DataFrame) -> DataFrame:
+def settle_payloads(validated: DataFrame) -> DataFrame:
+    """Each run's first accepted response and every rejected one, without copies, in one shuffle."""
+    rejected_id = F.when(F.col("verdict") != ACCEPTED, F.col("payload_id"))
+    first = F.min_by(F.struct(*validated.columns), F.struct("attempt", "payload_id"))
+    return validated.groupBy("run_id", rejected_id).agg(first.alias("first")).select("first.*")
+
+
+def choose_run_payloads(validated: DataFrame, *keep: str) -> DataFrame:
     """One row per run with its first accepted response, or with the error of its last attempt."""
     attempt = F.struct("attempt", "payload_id")
     runs = validated.groupBy("run_id").agg(
         F.min_by(
-            F.struct("payload_id", "fetched_at", "records"),
+            F.struct("payload_id", "fetched_at", *keep),
             F.when(F.col("verdict") == ACCEPTED, attempt),
         ).alias("chosen"),
         F.max_by(_rejection_message(), attempt).alias("last_error"),
@@ -114,6 +139,40 @@ def scan_feed(payloads: DataFrame) -> DataFrame:
     return unpack_records(validate_payloads(distinct_payloads(payloads)))
 
 
+def split_listing(body: Column) -> Column:
+    """The texts of the elements of a well-formed array; null if they nest a thousand deep."""
+    return F.from_json(body, _TEXTS, STRICT_JSON)
+
+
+def without_deepest_levels(body: Column) -> Column:
+    """Well-formed JSON with the arrays and objects of level 990 emptied.
+
+    Spark reads JSON of any depth, but writes a value back as text only up to a thousand levels.
+    """
+
+    def take(so_far: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        before, text = so_far["depth"], so_far["text"]
+        kept = F.when(F.least(before, before + step) < _DEEPEST_LEVEL, F.concat(text, token))
+        return F.struct((before + step).alias("depth"), kept.otherwise(text).alias("text"))
+
+    tokens = F.regexp_extract_all(body, F.lit(_BRACKET_OR_BETWEEN), 0)
+    return F.reduce(tokens, F.expr("struct(0 AS depth, '' AS text)"), take)["text"]
+
+
+def _is_json(body: Column) -> Column:
+    """Whether a body is exactly one value: nothing else can be both a member and an element."""
+    seal = F.xxhash64(body)
+
+    def seal_arrives(frame: str) -> Column:
+        framed = F.printf(F.lit(frame), body, seal)
+        parsed = F.from_json(framed, "seal long, flaw string", _NOTING_FLAWS)
+        return parsed.eqNullSafe(F.struct(seal.alias("seal"), F.expr("string(NULL) AS flaw")))
+
+    frames = '{"body":%s,"seal":%s}', '{"body":[%s],"seal":%s}'
+    return body.isNotNull() & seal_arrives(frames[0]) & seal_arrives(frames[1])
+
+
 def _parse_whole(body: Column, value_type: DataType) -> Column:
     """An array that starts with the body's value, or null unless it is exactly one such value.
 
@@ -124,7 +183,7 @@ def _parse_whole(body: Column, value_type: DataType) -> Column:
     parsed = F.from_json(
         F.concat(F.lit('{"pair":['), body, F.lit(',[{"id":"'), seal, F.lit('"}]]}')),
         schemas.schema_of(pair=ArrayType(value_type), flaw=schemas.TEXT),
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"},
+        _NOTING_FLAWS,
     )
 
     def pair_if_intact(result: Column) -> Column:
@@ -136,6 +195,31 @@ def _parse_whole(body: Column, value_type: DataType) -> Column:
     return F.transform(F.array(parsed), pair_if_intact)[0]
 
 
+def _parse_each(objects: Column, body: Column) -> Column:
+    """Typed records from the texts of a listing's objects.
+
+    The parser respells a number that it reads as text: 1.50 comes out as 1.5. So the text fields of
+    the rare body with such a number are read from a copy in which each number is a marked string.
+    """
+    mark = F.hex(F.xxhash64(body))
+    quoted = F.regexp_replace(body, F.lit(_UP_TO_NUMBER), F.printf(F.lit('$1"<%1$s<$2>"'), mark))
+    marked_number = F.printf(F.lit('"?<%s<([^>]*)>"?'), mark)
+    text_fields = schemas.schema_of(**dict.fromkeys(_TEXT_FIELDS, schemas.TEXT))
+
+    def parse_all(texts: Column, schema: DataType) -> Column:
+        return F.transform(texts, lambda text: F.from_json(text, schema, STRICT_JSON))
+
+    def as_written(record: Column, marked: Column) -> Column:
+        for name in _TEXT_FIELDS:
+            record = record.withField(name, F.regexp_replace(marked[name], marked_number, "$1"))
+        return record
+
+    records = parse_all(objects, schemas.LISTING_RECORD)
+    written = parse_all(split_listing(quoted), text_fields)
+    mended = F.zip_with(records, written, as_written)
+    return F.when(body.rlike(_NUMBER_AS_TEXT), mended).otherwise(records)
+
+
 def _without_overflow(record: Column) -> Column:
     """A record with null in place of any number that is too large for a double."""
     numbers = [field.name for field in schemas.LISTING_RECORD if field.dataType == schemas.NUMBER]
@@ -152,7 +236,7 @@ def _only_objects(elements: Column, body: Column) -> Column:
     String elements have lost their quotes by now, so one that spells out an object would pass for
     it. The rare body that may hold such a string is split once more with all strings blanked.
     """
-    blanked = F.from_json(F.regexp_replace(body, _JSON_STRING, '""'), "array<string>")
+    blanked = split_listing(F.regexp_replace(body, JSON_STRING, '""'))
     shapes = F.when(body.rlike(_QUOTE_THEN_BRACE), blanked).otherwise(elements)
     return F.zip_with(elements, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
 

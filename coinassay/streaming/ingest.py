@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinassay.jobs.ingest import screen_payloads
 from coinassay.jobs.load import Batch
+from coinassay.jobs.publish import refresh_readers
 from coinassay.jobs.run_log import logged_load
-from coinassay.operators.payloads import LANDING_ORDER, unpack_records
+from coinassay.operators.payloads import ACCEPTED, LANDING_ORDER, unpack_records
 from coinassay.sources.store import Store
 from coinassay.streaming.sinks import StreamRun
 
@@ -14,14 +15,20 @@ from coinassay.streaming.sinks import StreamRun
 def start_ingest(payloads: DataFrame, store_root: str, run: StreamRun) -> StreamingQuery:
     """Load every usable response into the store as it lands, and log each micro-batch.
 
-    The stream keeps no state of its own. The snapshot table is its memory, so a response counts
-    however late it is, and one that is redelivered or replayed after a restart adds nothing.
+    The stream keeps no state of its own. The store records the responses that it has loaded, so one
+    counts however late it is, and one that is redelivered or replayed changes nothing.
     """
 
     def load(landed: DataFrame) -> None:
         store = Store(landed.sparkSession, store_root)
         with logged_load(store) as log:
-            records = unpack_records(screen_payloads(store, landed))
-            log.success(Batch(store, records, LANDING_ORDER).load().rows_inserted)
+            screened = screen_payloads(store, landed)
+            accepted = screened.where(screened["verdict"] == ACCEPTED)
+            fresh = store.loaded_payloads.unseen(accepted, ["payload_id"])
+            counts = Batch(store, unpack_records(fresh), LANDING_ORDER).load()
+            store.loaded_payloads.append(fresh)
+            log.success(counts.rows_inserted)
+        # A micro-batch runs in a copy of the session, but readers use the one that started it.
+        refresh_readers(Store(payloads.sparkSession, store_root))
 
     return run.for_each_batch(payloads, load)

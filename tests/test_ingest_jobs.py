@@ -77,6 +77,31 @@ def test_runs_of_a_broken_load_are_logged_as_failed_and_can_be_replayed(store, r
     assert tuples(store.runs(), *shown) == sorted([*failures, (3, "success", 2, None)])
 
 
+def test_a_second_replay_and_a_repeated_ingest_undo_no_rename(store):
+    kept = frame(FEED_PAYLOADS, [payload(2, [listed("a", name="Old")], run_id=1)])
+    ingest.ingest(store, frame(FEED_PAYLOADS, [payload(1, "[]")]))
+    assert tuples(ingest.replay_failed_runs(store, kept)) == [(1, "replayed", 2, 1)]
+    ingest.ingest(store, frame(FEED_PAYLOADS, [payload(3, [listed("a", name="New")], hours=1)]))
+
+    assert tuples(ingest.replay_failed_runs(store, kept)) == [(1, "replayed", 2, 0)]
+    assert tuples(ingest.ingest(store, kept).runs, "coins_affected", "rows_inserted") == [(1, 0)]
+    assert tuples(store.coins()) == [("a", "SYM", "New", None, at(0), at(1))]
+
+
+def test_a_backfill_reads_its_feed_three_times(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    records = frame(FEED_RECORDS, [record(1, 0, "a"), record(2, 0, None)])
+    for loads in (1, 2):
+        backfill.backfill(store, records.mapInArrow(counted, FEED_RECORDS))
+        assert rows_read.value == loads * 3 * 2
+
+
 def test_a_known_coin_takes_even_nulls_from_an_older_record(store):
     backfill.backfill(store, frame(FEED_RECORDS, [record(1, 10, "a", image="a.png")]))
     backfill.backfill(store, frame(FEED_RECORDS, [record(2, 3, "a", name=None, symbol=None)]))

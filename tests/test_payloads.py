@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coinassay.operators import payloads
+from coinassay.operators.drift import schema_drift
 from coinassay.schemas import FEED_PAYLOADS, LISTING_RECORD
 from coinassay.sources.landing import read_response_files
 from tests.rows import at, frame, listed, payload, tuples
@@ -125,6 +126,46 @@ def test_text_fields_keep_the_json_text_of_other_values(spark):
     assert scan(body) == [{"id": "7", "symbol": "true", "name": " é\n😀", "image": '{"s":["x",1]}'}]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e3", "-0", "1E400", "0.12345678901234567890123", '{"a":[1.0,"2.50"]}']
+    elements = [f'{{"name": {text}, "id": "1.0 \\" 2", "market_cap": 1.50}}' for text in numbers]
+    expected = [{"id": '1.0 " 2', "name": number, "market_cap": 1.5} for number in numbers]
+    assert scan(f"[{', '.join(elements)}, 7, null]") == [*expected, {}, {}]
+    assert scan(r'[{"\u0069d": 2.0e0}]') == [{"id": "2.0e0"}]
+
+
+@pytest.mark.parametrize("odd_element", ["", ", 7", ', {"market_cap": "x"}', ', "{}"'])
+def test_deep_and_long_values_lose_no_record(spark, odd_element):
+    values = ["9" * 1_100, "[" * 1_100 + "]" * 1_100, '{"a":' * 1_100 + "1" + "}" * 1_100]
+    bodies = [f'[{{"extra": {value}, "id": "a"}}{odd_element}]' for value in values]
+    landed = frame(FEED_PAYLOADS, [payload(n, body) for n, body in enumerate(bodies)])
+    ids = ["a", None] if odd_element else ["a"]
+    assert tuples(payloads.validate_payloads(landed), "records.id") == [(ids,)] * 3
+
+
+def test_a_string_of_any_length_is_read(spark):
+    assert len(scan([{"name": "x" * 21_000_000}])[0]["name"]) == 21_000_000
+
+
+def test_schema_drift_tells_types_and_keys_apart(spark):
+    body = r"""[
+        {"id": "1", "ID": [], "name": "t", "name": null, "image": "{", " x": {"id": 1}},
+        {"id": 1E400, "name": false, "": "null"}, {}, null, "{\"id\": 2}", [{"id": 3}]
+    ]"""
+    landed = [payload(1, body), payload(2, "[{}", 24), payload(3, "[{}]", 24, http_status=500)]
+    drift = schema_drift(frame(FEED_PAYLOADS, landed))
+    absent = dict.fromkeys(LISTING_RECORD.names, (True, 3, 3, 0, 0, 0, 0, 0))
+    assert tuples(drift.select("day").distinct()) == [(at(0).date(),)]
+    assert {row.field: row[2:] for row in drift.collect()} == absent | {
+        "id": (True, 3, 1, 0, 1, 1, 0, 0),
+        "name": (True, 3, 1, 1, 0, 0, 1, 0),
+        "image": (True, 3, 2, 0, 0, 1, 0, 0),
+        "ID": (False, 3, 2, 0, 0, 0, 0, 1),
+        " x": (False, 3, 2, 0, 0, 0, 0, 1),
+        "": (False, 3, 2, 0, 0, 1, 0, 0),
+    }
+
+
 def test_elements_that_are_no_objects_keep_their_place_as_nulls(spark):
     coin = {"id": "a", "name": '{"x'}
     body = [None, 3, [coin], json.dumps(coin), coin]
