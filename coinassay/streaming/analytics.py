@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coinassay.config import DEFAULT_RULES, Rules
-from coinassay.functions.times import utc_now
 from coinassay.operators.analytics import score_coins, summarize_coins
-from coinassay.sources.scratch import materialize
 from coinassay.sources.tables import MarketData
 from coinassay.streaming.sinks import StreamRun, replace_table
 
@@ -24,15 +22,18 @@ def start_analytics(
     """Rewrite the analytics table in `folder` after every micro-batch of snapshots.
 
     The state is one row per coin, and snapshots may come in any order. They must be those of the
-    snapshot table, one per coin and hour. All coins are scored each time, against the coins and
-    labels that `data` has then, because a new label or the clock can change a coin that got no
-    snapshot.
+    snapshot table, one per coin and hour. Only coins that got a snapshot leave the state, for a
+    table of summaries in `summary_folder`. All coins are scored from that table each time, against
+    the coins and labels that `data` has then, because a new label or the clock can change any coin.
     """
 
-    def refresh(state: DataFrame) -> None:
-        # State is saved only if it is read whole, and a join with no coins would skip reading it.
-        summaries = materialize(state)
-        view = score_coins(data.coins(), summaries, data.labels(), as_of or utc_now(), rules)
-        replace_table(view, folder)
+    def score(summaries: DataFrame) -> None:
+        replace_table(score_coins(data.coins(), summaries, data.labels(), as_of, rules), folder)
 
-    return run.for_each_batch(summarize_coins(snapshots), refresh, "complete")
+    summaries = summarize_coins(snapshots)
+    return run.upsert_into(summaries, summary_folder(folder), ["coin_id"], then=score)
+
+
+def summary_folder(folder: str) -> str:
+    """Where the stream that keeps the analytics table in `folder` keeps its summaries."""
+    return f"{folder}/summaries"

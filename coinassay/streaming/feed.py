@@ -4,18 +4,17 @@ Neither stream has a watermark, so a record counts however late it is. Their sta
 without one: four windows per day, and one row per spell of a coin.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coinassay.functions.times import hour_number
 from coinassay.operators.records import clean_records, is_valid
-from coinassay.session import session_settings
 from coinassay.streaming.sinks import StreamRun
 
-# Without this, all records of a coin that floods the feed would be shuffled into one task.
-_MERGE_SPELLS_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+PAUSE_HOURS = 25
 
 
 def feed_quality(records: DataFrame, length: str = "24 hours", step: str = "6 hours") -> DataFrame:
@@ -43,24 +42,43 @@ def start_feed_quality(records: DataFrame, folder: str, run: StreamRun) -> Strea
     return run.rewrite(feed_quality(records), folder)
 
 
-def listing_sessions(records: DataFrame, pause: str = "25 hours") -> DataFrame:
-    """Each coin's spells in the feed. A longer silence than `pause` starts a new one."""
+def sightings(records: DataFrame, pause_hours: int = PAUSE_HOURS) -> DataFrame:
+    """Valid records as spells too short to hold a pause, so a flood shrinks before the shuffle."""
+    stretch = F.floor(hour_number(F.col("fetched_at")) / pause_hours).alias("stretch")
     return (
         clean_records(records)
-        .groupBy("coin_id", F.session_window("fetched_at", pause))
+        .groupBy("coin_id", stretch)
         .agg(
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
             F.count("*").alias("n_records"),
         )
-        .drop("session_window")
+        .drop("stretch")
+    )
+
+
+def join_spells(known: DataFrame, new: DataFrame, pause_hours: int = PAUSE_HOURS) -> DataFrame:
+    """Each coin's spells of both tables, joined wherever no longer pause lies between them."""
+    in_order = Window.partitionBy("coin_id").orderBy("first_fetched_at")
+    reached = F.max("last_fetched_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("first_fetched_at") > reached + timedelta(hours=pause_hours)
+    return (
+        known.unionByName(new)
+        .withColumn("after_pause", after_pause)
+        .withColumn("spell", F.count_if("after_pause").over(in_order))
+        .groupBy("coin_id", "spell")
+        .agg(
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+            F.sum("n_records").alias("n_records"),
+        )
+        .drop("spell")
     )
 
 
 def start_listing_sessions(records: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Keep the table of `listing_sessions` in `folder` current.
+    """Keep a table in `folder` with each coin's unbroken spells in the feed.
 
-    It is rewritten whole, since a late record may join two spells that were already written.
+    The table is also the stream's state. A late record may join two spells that were written.
     """
-    with session_settings(records.sparkSession, _MERGE_SPELLS_BEFORE_SHUFFLE):
-        return run.rewrite(listing_sessions(records), folder)
+    return run.merge_into(records, folder, join_spells, reduce=sightings)

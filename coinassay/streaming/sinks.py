@@ -4,25 +4,39 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinassay.operators.merge import upsert
 from coinassay.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from coinassay.sources.filesystem import Location
-from coinassay.sources.parquet import VersionedTable, Versions
+from coinassay.sources.parquet import VersionedTable, Versions, empty_table
+from coinassay.sources.parted import PartedTable
+from coinassay.sources.scratch import materialize
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State without a watermark outgrows any heap. This store keeps it on disk and uploads only changes.
+_STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PART = "part"
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs. Each method starts one, with its own kind of output.
 
+    State is kept in RocksDB unless the session names another state store.
+
     Attributes:
         checkpoint: A shared folder for its progress and state. Reuse it to resume.
         every: A trigger interval such as `1 hour`. Without one, the stream works off what has
             landed and stops.
-        state_partitions: Into how many parts its state is split, if not one per shuffle partition.
-            The first start fixes this for the life of the checkpoint.
+        state_partitions: Into how many parts its state, and a table of coins that it keeps, are
+            split, if not one per shuffle partition. The first start fixes this.
     """
 
     checkpoint: str
@@ -41,35 +55,82 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").option("path", folder)
         return self._start(rows.sparkSession, writer)
 
-    def upsert_into(self, updates: DataFrame, folder: str, key: Sequence[str]) -> StreamingQuery:
-        """Merge the changed rows of an aggregation into the table in `folder`.
+    def merge_into(
+        self,
+        rows: DataFrame,
+        folder: str,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        part: Column | None = None,
+        then: Callable[[DataFrame], None] | None = None,
+    ) -> StreamingQuery:
+        """Merge each micro-batch, exactly once, into the parts of a table that it touches.
 
-        A row carries its key's whole state, so merging a micro-batch again changes nothing.
+        `reduce` turns a micro-batch into changes; of an aggregation, it holds only changed rows.
+        `merge` gets the stored rows of their parts and the changes, and returns those parts anew.
+        `part` is a date or a number, by default a bucket of `coin_id`. `then` gets the whole table
+        after each micro-batch.
         """
+        default_buckets = self._partitions(rows.sparkSession)
+
+        def apply(batch: DataFrame, number: int) -> None:
+            spark = batch.sparkSession
+            table = PartedTable(Location(spark, folder), _PART)
+            state = table.state()
+            this_batch = [Location(spark, self.checkpoint).qualified(), number]
+            buckets = state.notes["buckets"] if state else default_buckets
+            part_of = F.pmod(F.xxhash64("coin_id"), F.lit(buckets)) if part is None else part
+            # Spark saves a stream's state only if the batch is read whole, even a repeated one.
+            changes = materialize(reduce(batch))
+            if not state or state.notes["last_batch"] != this_batch:
+                touched = {str(value) for (value,) in changes.select(part_of).distinct().collect()}
+                stored = table.read(state, touched) if state else empty_table(spark, changes.schema)
+                merged = merge(stored.select(changes.columns), changes).withColumn(_PART, part_of)
+                notes = {"buckets": buckets, "last_batch": this_batch}
+                table.replace(merged.hint("rebalance", _PART), notes)
+            if then:
+                then(read_table(spark, folder))
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+        return self._start(rows.sparkSession, writer)
 
-        def merge(changes: DataFrame) -> None:
-            table = VersionedTable(Location(changes.sparkSession, folder), changes.schema)
-            table.replace(upsert(table.read(), changes, key))
-
-        return self.for_each_batch(updates, merge, "update")
+    def upsert_into(
+        self, updates: DataFrame, folder: str, key: Sequence[str], **options
+    ) -> StreamingQuery:
+        """Like `merge_into`, for an aggregation whose changed rows replace the stored ones."""
+        return self.merge_into(updates, folder, partial(upsert, key=key), **options)
 
     def rewrite(self, totals: DataFrame, folder: str) -> StreamingQuery:
-        """Replace the table in `folder` by the whole of an aggregation after each micro-batch."""
+        """Replace the table in `folder` by the whole of a small aggregation after each batch."""
         return self.for_each_batch(totals, partial(replace_table, folder=folder), "complete")
 
+    def _partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or shuffle_partitions(spark)
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        partitions = self.state_partitions or shuffle_partitions(spark)
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        settings[SHUFFLE_PARTITIONS] = str(self._partitions(spark))
         # A stream copies the session's settings when it starts.
-        with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of a table that a stream keeps in `folder`."""
-    return spark.read.parquet(Versions(Location(spark, folder)).require_current().path)
+    """The current rows of a table that a stream keeps in `folder`."""
+    table = PartedTable(Location(spark, folder), _PART)
+    if state := table.state():
+        return table.read(state).drop(_PART)
+    return spark.read.parquet(Versions(table.folder).require_current().path)
 
 
 def replace_table(rows: DataFrame, folder: str) -> None:
     """Make `rows` the current version of the table in `folder`."""
     VersionedTable(Location(rows.sparkSession, folder), rows.schema).replace(rows)
+
+
+def superseded_output(spark: SparkSession, folder: str, keep: int = 2) -> list[str]:
+    """What the `keep` newest versions of a stream's table, or of a job's releases, do without."""
+    table = PartedTable(Location(spark, folder), _PART)
+    holders = (Versions(table.folder), table)
+    return [old.path for holder in holders for old in holder.superseded(max(1, keep))]

@@ -1,5 +1,7 @@
 """Watching stablecoins live: alerts on lost pegs, and continuous detection."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coinassay.config import DEFAULT_RULES, Rules
 from coinassay.functions.numbers import total
 from coinassay.functions.peg import is_off_peg, peg_deviation_pct
+from coinassay.functions.times import day_of
 from coinassay.operators.classify import (
     judge_windows,
     merge_price_windows,
@@ -14,14 +17,14 @@ from coinassay.operators.classify import (
     stablecoin_ids,
 )
 from coinassay.operators.records import clean_records
-from coinassay.sources.filesystem import Location
-from coinassay.sources.parquet import VersionedTable
+from coinassay.session import shuffle_partitions
 from coinassay.streaming.dedup import thin_before_shuffle
 from coinassay.streaming.sinks import StreamRun
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
-_SALTS = 64
+# A coin with a third of the feed then gives each of its salts about one task's usual share.
+_PARTITIONS_PER_SALT = 3
 
 
 def depeg_alerts(
@@ -57,7 +60,8 @@ def start_depeg_alerts(
     records: DataFrame, labels: DataFrame, folder: str, run: StreamRun, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep the table of `depeg_alerts` in `folder` current. Restart it to pick up new labels."""
-    return run.upsert_into(depeg_alerts(records, labels, rules), folder, ["coin_id", "alert_hour"])
+    alerts, day = depeg_alerts(records, labels, rules), day_of(F.col("alert_hour"))
+    return run.upsert_into(alerts, folder, ["coin_id", "alert_hour"], part=day)
 
 
 def start_stablecoin_watch(
@@ -69,14 +73,10 @@ def start_stablecoin_watch(
     order, and one that comes again, as after a restart, counts once.
     """
 
-    def slide(landed: DataFrame) -> None:
-        incoming = price_windows(landed, rules)
-        schema = judge_windows(incoming, rules).schema
-        table = VersionedTable(Location(landed.sparkSession, folder), schema)
-        windows = merge_price_windows(table.read().select(incoming.columns), incoming, rules)
-        table.replace(judge_windows(windows, rules))
+    def slide(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return judge_windows(merge_price_windows(stored, incoming, rules), rules)
 
-    return run.for_each_batch(snapshots, slide)
+    return run.merge_into(snapshots, folder, slide, reduce=partial(price_windows, rules=rules))
 
 
 def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_bytes: int) -> DataFrame:
@@ -89,7 +89,8 @@ def _of_coins(quotes: DataFrame, ids: DataFrame, broadcast_bytes: int) -> DataFr
     if size <= broadcast_bytes:
         wanted = quotes.join(F.broadcast(ids), "coin_id", "left_semi")
         return thin_before_shuffle(wanted, ["ingest_seq"])
-    salt = F.pmod(F.hash("ingest_seq"), F.lit(_SALTS))
-    every_salt = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = max(2, shuffle_partitions(ids.sparkSession) // _PARTITIONS_PER_SALT)
+    salt = F.pmod(F.hash("ingest_seq"), F.lit(salts))
+    every_salt = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = thin_before_shuffle(quotes, ["ingest_seq"]).withColumn("salt", salt)
     return salted.join(every_salt.hint("merge"), ["coin_id", "salt"], "left_semi").drop("salt")

@@ -12,14 +12,15 @@ from coinassay.jobs.backfill import backfill
 from coinassay.jobs.publish import analytics_of
 from coinassay.plans import streams
 from coinassay.plans.context import working_store
-from coinassay.schemas import COINS, FEED_PAYLOADS, FEED_RECORDS, SNAPSHOT_KEY, SNAPSHOTS
+from coinassay.schemas import COINS, FEED_PAYLOADS, FEED_RECORDS, LABELS, SNAPSHOT_KEY, SNAPSHOTS
+from coinassay.session import session_settings
 from coinassay.sources.landing import read_landing_stream
-from coinassay.sources.parquet import VersionedTable
+from coinassay.sources.parted import PartedTable
 from coinassay.streaming import analytics, dedup, feed, ingest, stablecoins
 from coinassay.streaming.replay import in_deliveries, replay
-from coinassay.streaming.sinks import StreamRun, read_table
+from coinassay.streaming.sinks import STATE_STORE, StreamRun, read_table, superseded_output
 from tests.compare import assert_same_table, sql_result
-from tests.rows import CLOCK, at, coin, frame, listed, payload, record, snapshot, tuples
+from tests.rows import CLOCK, at, coin, frame, label, listed, payload, record, snapshot, tuples
 
 
 @pytest.fixture
@@ -56,6 +57,14 @@ def test_ingest_keeps_what_landed_first_and_ignores_redeliveries(store):
     assert tuples(store.runs(), "status", "rows_inserted") == [("success", 1)] * 2
 
 
+@pytest.mark.parametrize("cuts", [[[0, 1]], [[0], [1], [0]]])
+def test_neither_cuts_nor_a_lone_redelivery_change_the_coin_table(store, cuts):
+    landed = [payload(1, [listed("a", name="Old")]), payload(2, [listed("a", name="New")], -300)]
+    deliveries = [frame(FEED_PAYLOADS, [landed[n] for n in numbers]) for numbers in cuts]
+    replay(deliveries, partial(ingest.start_ingest, store_root=store.root.path))
+    assert tuples(store.coins()) == [("a", "SYM", "New", None, at(0), at(0))]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_dedup_emits_one_real_record_per_coin_and_hour(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -133,21 +142,64 @@ def test_alerts_are_the_same_when_labels_are_too_many_to_broadcast(spark, odd_di
     assert_same_table(read_table(spark, out).toArrow(), sql_result("stream_depeg_alerts", odd_dir))
 
 
-def test_a_crash_after_writing_alerts_doubles_none(spark, odd_dir, tmp_path, out, monkeypatch):
+@pytest.mark.parametrize("name", ["stream_depeg_alerts", "stream_listing_sessions"])
+def test_a_crash_after_writing_doubles_nothing(spark, odd_dir, tmp_path, out, monkeypatch, name):
     tables, run = Tables(spark, odd_dir), StreamRun(str(tmp_path / "checkpoint"))
     landed = read_landing_stream(spark, str(Path(odd_dir) / "feed_records*"), FEED_RECORDS)
-    start = partial(stablecoins.start_depeg_alerts, landed, tables.labels(), out, run)
-    write = VersionedTable.replace
-
-    def write_and_crash(table, rows):
-        write(table, rows)
+    start = {
+        "stream_depeg_alerts": partial(stablecoins.start_depeg_alerts, labels=tables.labels()),
+        "stream_listing_sessions": feed.start_listing_sessions,
+    }[name]
+    start = partial(start, landed, folder=out, run=run)
+    write = PartedTable.replace
+
+    def write_and_crash(table, rows, notes):
+        write(table, rows, notes)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(VersionedTable, "replace", write_and_crash)
+        patch.setattr(PartedTable, "replace", write_and_crash)
         start().awaitTermination()
     start().awaitTermination()
-    assert_same_table(read_table(spark, out).toArrow(), sql_result("stream_depeg_alerts", odd_dir))
+    assert_same_table(read_table(spark, out).toArrow(), sql_result(name, odd_dir))
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_in_rocksdb_unless_another_store_is_chosen(
+    spark, odd_dir, tmp_path, out, chosen
+):
+    landed = read_landing_stream(spark, str(Path(odd_dir) / "feed_records*"), FEED_RECORDS)
+    provider = {STATE_STORE: f"org.apache.spark.sql.execution.streaming.state.{chosen}"}
+    with session_settings(spark, provider if chosen else {}):
+        run = StreamRun(str(tmp_path / "checkpoint"), state_partitions=1)
+        query = dedup.start_hourly_dedup(landed, out, run)
+    query.awaitTermination()
+    measured = query.lastProgress.stateOperators[0].customMetrics
+    assert any("rocksdb" in name for name in measured) == (chosen is None)
+    assert any(tmp_path.rglob("*.changelog")) == (chosen is None)
+
+
+@pytest.mark.parametrize("table", ["summaries", "spells", "alerts"])
+def test_a_delivery_of_one_coin_rewrites_only_its_part(spark, store, out, table):
+    names = [f"coin-{n}" for n in range(12)]
+    quotes = [record(n, 24 * n, name, 0.5) for n, name in enumerate(names)]
+    deliveries, folder = record_deliveries(quotes, [record(99, 1, names[0], 0.5)]), out
+    if table == "summaries":
+        landed = [snapshot(name, 0) for name in names], [snapshot(names[0], 1)]
+        deliveries = [frame(SNAPSHOTS, rows) for rows in landed]
+        folder = analytics.summary_folder(out)
+    start = {
+        "summaries": partial(analytics.start_analytics, data=store),
+        "spells": feed.start_listing_sessions,
+        "alerts": partial(stablecoins.start_depeg_alerts, labels=frame(LABELS, map(label, names))),
+    }[table]
+    replay(deliveries, partial(start, folder=out))
+
+    last, first = sorted(len(list(write.glob("part=*"))) for write in Path(folder).glob("write=*"))
+    assert last == 1 < first
+    assert read_table(spark, folder).select("coin_id").distinct().count() == len(names)
+    assert sum("/part=" in path for path in superseded_output(spark, folder, keep=1)) == 1
+    assert superseded_output(spark, folder, keep=2) == []
 
 
 def test_a_running_stream_picks_up_new_deliveries_with_its_own_partitions(spark, tmp_path, out):
