@@ -19,10 +19,14 @@ from coinassay.functions.numbers import constant_array
 from coinassay.functions.times import hour_bit, hour_word
 from coinassay.functions.windows import price_hours_ago
 from coinassay.operators.components import connected_components
-from coinassay.operators.skew import TILE_ROWS, join_in_tiles
+from coinassay.operators.skew import TILE_ROWS, join_in_tiles, join_salted, pairs_within
 from coinassay.session import shuffle_partitions
 from coinassay.sources.scratch import materialize
 
+MIN_SIMILARITY = 0.8
+MIN_MOVES = 100
+RECALL = 0.98
+
 # A signature is kept in non-negative longs of 63 bits each.
 _PART_BITS = 63
 _PARTS = ("part_0", "part_1", "part_2", "part_3")
@@ -37,9 +41,9 @@ _BAND_SEED = 1
 
 def mirrored_coins(
     snapshots: DataFrame,
-    min_similarity: float = 0.8,
-    min_moves: int = 100,
-    recall: float = 0.98,
+    min_similarity: float = MIN_SIMILARITY,
+    min_moves: int = MIN_MOVES,
+    recall: float = RECALL,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pairs of coins with at least `min_moves` moves each and at least `min_similarity`.
@@ -47,38 +51,49 @@ def mirrored_coins(
     `recall` is the chance to find a pair right at the threshold; closer pairs are found more
     surely. Coins with the very same pattern are searched as one and always reported.
     """
-    coins = materialize(move_patterns(snapshots).where(F.col("n_moves") >= min_moves))
-    patterns = materialize(
-        coins.groupBy("pattern")
-        .agg(F.count("*").alias("n_coins"), *(F.first(n).alias(n) for n in ("moves", "n_moves")))
-        # Patterns are few bytes but much work, so adaptive execution must not merge their tasks.
-        .repartition(shuffle_partitions(snapshots.sparkSession), "pattern")
-        .withColumns(_signature(F.col("moves")))
-    )
-    candidates = _candidates(patterns, min_similarity, recall, tile_rows)
-    similar = _with_similarity(candidates, patterns).where(F.col("similarity") >= min_similarity)
+    coins, patterns = _coins_and_patterns(snapshots, min_moves)
+    similar = _similar_patterns(patterns, min_similarity, recall, tile_rows)
     shared = patterns.where(F.col("n_coins") > 1).select("pattern", "pattern", F.lit(1.0))
     return _coin_pairs(similar.union(shared), coins, tile_rows)
 
 
-def double_counted_cap(pairs: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per group of coins that mirrored `pairs` connect, the cap that the totals count again.
+def mirror_groups(
+    snapshots: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    min_moves: int = MIN_MOVES,
+    recall: float = RECALL,
+) -> DataFrame:
+    """Each coin with enough moves, and the `group_id` that chains of mirrored pairs give it.
+
+    Only different patterns are linked, so any number of exact copies costs no link at all.
+    """
+    coins, patterns = _coins_and_patterns(snapshots, min_moves)
+    links = _similar_patterns(patterns, min_similarity, recall, TILE_ROWS).drop("similarity")
+    parents = connected_components(links).toDF("pattern", "parent")
+    groups = patterns.join(parents, "pattern", "left").select(
+        "pattern", F.coalesce("parent", "pattern").alias("group_id")
+    )
+    members = join_salted(coins.select("coin_id", "pattern"), groups, "pattern", F.col("coin_id"))
+    return members.drop("pattern")
+
+
+def double_counted_cap(groups: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per group of `mirror_groups`, the cap that the totals count again.
 
-    The group's largest listed coin is taken for the original, and the caps of the others for
-    copies of its value. Groups with fewer than two listed coins count nothing twice.
+    The group's largest listed coin is taken for the original, and the positive caps of the others
+    for copies of its value. Groups with fewer than two listed coins count nothing twice. This is an
+    estimate: a pair that the search misses may split a group.
     """
-    children = connected_components(pairs.select("coin_a", "coin_b"))
-    members = children.union(children.select("parent", "parent").distinct())
-    largest_first = F.struct(-F.col("market_cap"), "coin_id")
+    cap = F.col("market_cap")
+    positive_cap = F.greatest(cap, F.lit(0.0))
     return (
-        members.toDF("coin_id", "group_id")
-        .join(listed, "coin_id")
+        groups.join(listed, "coin_id")
         .groupBy("group_id")
         .agg(
-            F.min_by("coin_id", largest_first).alias("original_id"),
+            F.min_by("coin_id", F.struct(-cap, "coin_id")).alias("original_id"),
             (F.count("*") - 1).alias("n_mirrors"),
-            F.max("market_cap").alias("original_cap"),
-            (F.sum("market_cap") - F.max("market_cap")).alias("double_counted_cap"),
+            F.max(cap).alias("original_cap"),
+            (F.sum(positive_cap) - F.max(positive_cap)).alias("double_counted_cap"),
         )
         .where(F.col("n_mirrors") > 0)
         .drop("group_id")
@@ -124,6 +139,25 @@ def plan_bands(n_patterns: int, min_similarity: float, recall: float) -> list[li
     return [chooser.sample(range(size), width) for _ in range(n_bands)]
 
 
+def _coins_and_patterns(snapshots: DataFrame, min_moves: int) -> tuple[DataFrame, DataFrame]:
+    """The coins with enough moves, and their different patterns with a signature each."""
+    coins = materialize(move_patterns(snapshots).where(F.col("n_moves") >= min_moves))
+    return coins, materialize(
+        coins.groupBy("pattern")
+        .agg(F.count("*").alias("n_coins"), *(F.first(n).alias(n) for n in ("moves", "n_moves")))
+        # Patterns are few bytes but much work, so adaptive execution must not merge their tasks.
+        .repartition(shuffle_partitions(snapshots.sparkSession), "pattern")
+        .withColumns(_signature(F.col("moves")))
+    )
+
+
+def _similar_patterns(
+    patterns: DataFrame, min_similarity: float, recall: float, tile_rows: int
+) -> DataFrame:
+    candidates = _candidates(patterns, min_similarity, recall, tile_rows)
+    return _with_similarity(candidates, patterns).where(F.col("similarity") >= min_similarity)
+
+
 def _bit_disagreement(similarity: float) -> float:
     """The chance that a random hyperplane separates two patterns of this similarity."""
     return math.acos(similarity) / math.pi
@@ -168,21 +202,18 @@ def _candidates(
 
     bucketed = patterns.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(bands) - 1))))
     bucket = F.xxhash64(band, *map(masked, range(len(_PARTS)))).alias("bucket")
-
-    def side(suffix: str) -> DataFrame:
-        names = ("pattern", *_PARTS)
-        return bucketed.select(bucket, *(F.col(name).alias(name + suffix) for name in names))
-
+    members = bucketed.select(bucket, "pattern", *_PARTS)
+    pairs = pairs_within(members, "bucket", "pattern", tile_rows)
     differing_bits = reduce(
-        add, (F.bit_count(F.col(f"{part}_a").bitwiseXOR(F.col(f"{part}_b"))) for part in _PARTS)
+        add, (F.bit_count(F.col("a")[part].bitwiseXOR(F.col("b")[part])) for part in _PARTS)
     )
     # Five standard deviations above what a pair at the threshold is expected to show.
     chance = _bit_disagreement(min_similarity)
     most_bits = _SIGNATURE_BITS * chance + 5 * math.sqrt(_SIGNATURE_BITS * chance * (1 - chance))
+    both = "a.pattern", "b.pattern"
     return (
-        join_in_tiles(side("_a"), side("_b"), "bucket", tile_rows)
-        .where((differing_bits <= most_bits) & (F.col("pattern_a") < F.col("pattern_b")))
-        .select("pattern_a", "pattern_b")
+        pairs.where(differing_bits <= most_bits)
+        .select(F.least(*both).alias("pattern_a"), F.greatest(*both).alias("pattern_b"))
         .distinct()
     )
 

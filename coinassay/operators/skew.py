@@ -66,9 +66,26 @@ def in_half_tiles(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_
     return spread.select(*rows.columns, tile.alias("tile"), side.alias("side"))
 
 
-def _salted(rows: DataFrame, member: Column) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
+def pairs_within(rows: DataFrame, key: str, member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Every two rows of a `key`, once, as the structs `a` and `b`, from a single shuffle.
+
+    The pairs are made as they are read, so a filter on them keeps them from ever being stored.
+    """
+    row, side = F.struct(*rows.drop(key).columns), F.col("side")
+    tiles = (
+        in_half_tiles(rows, key, member, tile_rows)
+        .repartition(shuffle_partitions(rows.sparkSession), key, "tile")
+        .groupBy(key, "tile")
+        .agg(
+            F.collect_list(F.when(side <= 0, row)).alias("earlier"),
+            F.collect_list(F.when(side > 0, row)).alias("later"),
+            F.bool_and(side == 0).alias("alone"),
+        )
+    )
+    rest = F.slice("earlier", F.col("place") + 2, F.size("earlier"))
+    partners = F.when(F.col("alone"), rest).otherwise(F.col("later"))
+    each = tiles.select("*", F.posexplode("earlier").alias("place", "a"))
+    return each.select("a", F.explode(partners).alias("b"))
 
 
 def join_in_tiles(
@@ -99,6 +116,11 @@ def join_in_tiles(
     return _join_on_all_partitions(*sides, [key, "_row", "_column"]).drop("_row", "_column")
 
 
+def _salted(rows: DataFrame, member: Column) -> DataFrame:
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
+
+
 def _join_on_all_partitions(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Adaptive execution sizes tasks by their input, which says little when a join multiplies."""
     count = shuffle_partitions(left.sparkSession)

@@ -4,8 +4,11 @@ from datetime import datetime
 from importlib.resources import files
 from string import Template
 
+from pyspark.sql import SparkSession
+
+from coinassay.sources.filesystem import Location
 from coinassay.sources.scratch import scratch_path
-from coinassay.sources.store import Store
+from coinassay.sources.store import Store, StoreTables
 from coinassay.sources.tables import Tables
 
 # The default clocks are fixed, so that a query gives the same rows whenever it is run: the
@@ -14,6 +17,13 @@ STORE_CLOCK = datetime(2026, 4, 15)
 FEED_CLOCK = datetime(2026, 4, 25)
 
 
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder, which holds either an export or a live store."""
+    if Store.lies_in(Location(spark, folder)):
+        return StoreTables(Store(spark, folder))
+    return Tables(spark, folder)
+
+
 def working_store(tables: Tables) -> Store:
     """A new store in the scratch folder that starts with the given tables."""
     return Store.from_export(tables, scratch_path(tables.spark, "store"))

@@ -5,79 +5,79 @@ from pyspark.sql import DataFrame, SparkSession
 from coinassay.operators import baseline, feed_checks, lookalikes, mirrors, price_checks, sketches
 from coinassay.operators.analytics import listed_coins
 from coinassay.operators.records import clean_records
-from coinassay.sources.tables import Tables
+from coinassay.plans.context import open_tables
 
 
 def identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renames and ticker or logo changes that the overwriting coin table forgets."""
-    return feed_checks.identity_history(clean_records(Tables(spark, data_dir).records()))
+    return feed_checks.identity_history(clean_records(open_tables(spark, data_dir).records()))
 
 
 def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin hours for which the feed gave different prices."""
-    return feed_checks.conflicting_quotes(clean_records(Tables(spark, data_dir).records()))
+    return feed_checks.conflicting_quotes(clean_records(open_tables(spark, data_dir).records()))
 
 
 def feed_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming prices that more than double or halve the last price known at their time."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return feed_checks.price_jumps(clean_records(tables.records()), tables.snapshots())
 
 
 def reported_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported 24-hour changes that the stored prices contradict."""
-    return price_checks.reported_change_check(Tables(spark, data_dir).snapshots())
+    return price_checks.reported_change_check(open_tables(spark, data_dir).snapshots())
 
 
 def cap_supply_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins whose reported cap is not their price times their supply."""
-    return price_checks.cap_supply_check(Tables(spark, data_dir).snapshots())
+    return price_checks.cap_supply_check(open_tables(spark, data_dir).snapshots())
 
 
 def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a coin's price stopped updating."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return price_checks.frozen_prices(tables.snapshots(), tables.labels())
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices far from the coin's recent median, which distort its highs and lows."""
-    return price_checks.price_spikes(Tables(spark, data_dir).snapshots())
+    return price_checks.price_spikes(open_tables(spark, data_dir).snapshots())
 
 
 def lookalike_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of coins that shared tickers, names or logos make easy to confuse."""
-    return lookalikes.lookalike_groups(Tables(spark, data_dir).coins())
+    return lookalikes.lookalike_groups(open_tables(spark, data_dir).coins())
 
 
 def mirrored_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of coins that move in lockstep, such as wrapped copies counted twice in the totals."""
-    return mirrors.mirrored_coins(Tables(spark, data_dir).snapshots())
+    return mirrors.mirrored_coins(open_tables(spark, data_dir).snapshots())
 
 
 def double_counted_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market cap that each group of mirrored coins adds to the totals more than once."""
-    tables = Tables(spark, data_dir)
+    """An estimate of the cap that each group of mirrored coins adds to the totals again."""
+    tables = open_tables(spark, data_dir)
     listed = listed_coins(tables.coins(), tables.snapshots())
-    return mirrors.double_counted_cap(mirrors.mirrored_coins(tables.snapshots()), listed)
+    return mirrors.double_counted_cap(mirrors.mirror_groups(tables.snapshots()), listed)
 
 
 def turnover_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's normal range of turnover, as a check on the fixed flag thresholds."""
-    return baseline.turnover_baseline(Tables(spark, data_dir).snapshots())
+    return baseline.turnover_baseline(open_tables(spark, data_dir).snapshots())
 
 
 def approx_turnover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of turnover in each risk tier."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return sketches.turnover_quantiles(tables.snapshots(), tables.labels())
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and weekly numbers of different coins in the feed."""
-    return sketches.feed_coverage(Tables(spark, data_dir).records())
+    return sketches.feed_coverage(open_tables(spark, data_dir).records())
 
 
 def approx_heavy_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that hold a thousandth of the feed or more, with estimated row counts."""
-    return sketches.heavy_coins(Tables(spark, data_dir).records())
+    return sketches.heavy_coins(open_tables(spark, data_dir).records())

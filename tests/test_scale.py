@@ -2,17 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from coinassay import Tables
 from coinassay.functions.numbers import constant_array
-from coinassay.operators import delivery, feed_checks
+from coinassay.operators import delivery, feed_checks, sketches
 from coinassay.operators.merge import upsert_coins
 from coinassay.operators.ordering import number_rows
 from coinassay.operators.records import clean_records
-from coinassay.operators.skew import join_in_tiles, with_group_value
+from coinassay.operators.skew import join_in_tiles, join_salted, pairs_within, with_group_value
 from coinassay.operators.timelines import along_timelines
 from coinassay.plans.directory import named_queries
 from tests.compare import assert_same_table, plan_lines, sql_result
@@ -84,6 +85,34 @@ def test_a_crowded_key_is_joined_in_tiles_without_losing_or_doubling_a_match(spa
     assert largest_share([row[2] for row in found]) < 0.35
 
 
+def test_the_pairs_of_a_crowded_key_come_once_each_from_many_tasks(spark):
+    rows = spark.range(120).select(F.least("id", F.lit(4)).alias("key"), "id")
+    pairs = pairs_within(rows, "key", "id", tile_rows=10)
+    ends = F.least("a.id", "b.id"), F.greatest("a.id", "b.id")
+    found = tuples(pairs.select(*ends, F.spark_partition_id()))
+    assert [row[:2] for row in found] == list(combinations(range(4, 120), 2))
+    assert largest_share([row[2] for row in found]) < 0.35
+
+
+def test_a_salted_join_spreads_a_hot_key(spark):
+    rows = spark.range(1000).withColumn("key", F.least("id", F.lit(2)))
+    table = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (3, "w")], "key long, name string")
+    joined = join_salted(rows, table, "key", F.col("id"))
+    found = tuples(joined.select("id", "name", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(1, "x"), *((n, c) for n in range(2, 1000) for c in "yz")]
+    assert largest_share([row[2] for row in found]) < 0.35
+
+
+def test_quantile_sketches_are_merged_in_two_steps_within_their_rank_error(spark, store):
+    count = 2_000_000
+    snapshots = spark.range(1, count + 1, numPartitions=16).selectExpr(
+        "'a' AS coin_id", "1D AS market_cap", "double(id) AS volume_24h", "900 AS market_cap_rank"
+    )
+    quantiles = sketches.turnover_quantiles(snapshots, store.labels())
+    assert len(plan_lines(quantiles, "Exchange")) == 2
+    assert quantiles.first()[1:] == pytest.approx((count, 1e6, 1.8e6, 1.98e6), abs=count / 1000)
+
+
 @pytest.mark.parametrize("name", ["browse_by_tier", "lookalike_groups", "ingest_run"])
 def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_dir, name):
     rows = QUERIES[name](spark, odd_dir)

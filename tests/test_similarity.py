@@ -3,8 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coinassay import Tables
+from coinassay.operators import mirrors
+from coinassay.operators.components import connected_components
 from coinassay.operators.lookalikes import lookalike_groups
 from coinassay.operators.mirrors import BUCKET_PATTERNS, mirrored_coins, plan_bands
 from coinassay.plans.quality import double_counted_cap
@@ -79,6 +82,7 @@ def test_mirrors_of_mirrors_count_towards_the_largest_listed_coin(spark, tmp_pat
         "a copy": (copy, 30.0),
         "a copy of it": (copy_of_copy, 5.0),
         "original": (moves, 900.0),
+        "twin in debt": (moves, -30.0),
         "single": (unrelated, 70.0),
         "unlisted twin": (unrelated, 80.0),
     }
@@ -91,7 +95,23 @@ def test_mirrors_of_mirrors_count_towards_the_largest_listed_coin(spark, tmp_pat
             for row in walk(name, pattern)
         ],
     )
-    assert tuples(double_counted_cap(spark, folder)) == [("original", 2, 900.0, 35.0)]
+    assert tuples(double_counted_cap(spark, folder)) == [("original", 3, 900.0, 35.0)]
+
+
+def test_thousands_of_identical_coins_cost_no_links(spark, monkeypatch):
+    chance, links = np.random.default_rng(9), []
+    moves = chance.choice([-1, 1], 100)
+    names = F.explode(F.sequence(F.lit(1), F.lit(5_000)).cast("array<string>"))
+    copies = frame(SNAPSHOTS, walk("any", moves)).withColumn("coin_id", names)
+
+    def counting(pairs):
+        links.append(pairs.count())
+        return connected_components(pairs)
+
+    monkeypatch.setattr(mirrors, "connected_components", counting)
+    near = frame(SNAPSHOTS, walk("near", flipped(chance, moves, 1)))
+    groups = mirrors.mirror_groups(copies.union(near)).groupBy("group_id").count()
+    assert (tuples(groups, "count"), links) == ([(5_001,)], [1])
 
 
 def test_bands_widen_with_the_number_of_coins():
