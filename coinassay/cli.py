@@ -1,5 +1,6 @@
 """The command line: one subcommand per job. The exit code is 0 on success and 1 on failure."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -8,8 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay import schemas
-from coinassay.jobs import audit, backfill, classify, dashboard, ingest, refresh
-from coinassay.jobs.publish import publish_analytics
+from coinassay.functions.tiers import TIERS
+from coinassay.functions.times import utc_now
+from coinassay.jobs import audit, backfill, classify, compact, dashboard, ingest, refresh
+from coinassay.jobs.drilldown import Request, drill_down
+from coinassay.jobs.publish import publish_database
 from coinassay.operators.classify import regulated_list
 from coinassay.plans.directory import named_queries
 from coinassay.session import build_session
@@ -18,7 +22,7 @@ from coinassay.sources.store import Store
 from coinassay.sources.tables import Tables
 from coinassay.streaming import analytics, dedup, feed, stablecoins
 from coinassay.streaming.ingest import start_ingest
-from coinassay.streaming.sinks import StreamRun
+from coinassay.streaming.sinks import StreamRun, superseded_output
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +33,12 @@ _FEED_WATCHES = {
     "quality": feed.start_feed_quality,
     "sessions": feed.start_listing_sessions,
 }
+_TIER_NAMES = dict(zip("1S234", (tier.display for tier in TIERS)))
 _ARGUMENTS = {
     "store": {"help": "the store's folder"},
     "payloads": {"help": "a folder of raw responses"},
     "records": {"help": "a folder of unpacked records"},
-    "tables": {"help": "a folder that holds each table as <name>.parquet"},
+    "tables": {"help": "a store, or a folder that holds each table as <name>.parquet"},
     "statement": {"help": "a Spark SQL statement"},
     "out": {"help": "the folder to write to"},
     "checkpoint": {"help": "a shared folder for the stream's progress"},
@@ -45,6 +50,12 @@ _ARGUMENTS = {
     "--report": {"help": "also write a verification report to this folder"},
     "--database": {"default": "coinassay", "help": "the database to register the tables in"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in UTC; by default now"},
+    "--pattern": {"help": "only coins whose name or symbol matches this regular expression"},
+    "--tier": {"choices": list(_TIER_NAMES), "help": "only the coins of this tier"},
+    "--coin": {"help": "only the coin with this id"},
+    "--again": {"action": "store_true", "help": "also take, and log again, runs that are logged"},
+    "--outputs": {"nargs": "+", "default": [], "help": "folders of stream tables and releases"},
+    "--keep": {"type": int, "default": 2, "help": "how many versions of each table to keep"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
 }
 
@@ -66,7 +77,9 @@ def _init(spark: SparkSession, options: Namespace) -> None:
     """Create a store, empty or as the continuation of exported tables."""
     if options.export:
         Store.from_export(Tables(spark, options.export), options.store)
-    Store(spark, options.store).create_missing_tables()
+    store = Store(spark, options.store)
+    store.create_missing_tables()
+    store.snapshot_table.note_seed_end()
 
 
 def _bootstrap(spark: SparkSession, options: Namespace) -> None:
@@ -76,8 +89,9 @@ def _bootstrap(spark: SparkSession, options: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> int:
-    """Load raw responses. Fails if any run has no usable one."""
-    report = ingest.ingest(_store(spark, options), _payloads(spark, options))
+    """Load the raw responses of runs that are not logged yet. Fails if one has none to use."""
+    load = ingest.ingest if options.again else ingest.ingest_new_runs
+    report = load(_store(spark, options), _payloads(spark, options))
     _show({"runs": report.runs})
     return 0 if report.succeeded else 1
 
@@ -123,24 +137,46 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     _show(audit.audit_store(_store(spark, options), options.out))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the snapshot files of the days that gained rows. The first time, import the export."""
+    logger.info("Rewrote %d days.", len(compact.compact(_store(spark, options))))
+
+
 def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of old table versions that can be removed. It removes nothing itself."""
-    for path in _store(spark, options).superseded_versions():
+    """Print the folders of old versions and merged loads that can go. It removes nothing itself."""
+    paths = _store(spark, options).superseded_versions(options.keep)
+    for folder in (*options.outputs, *map(analytics.summary_folder, options.outputs)):
+        paths += superseded_output(spark, folder, options.keep)
+    for path in paths:
         print(path)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the store's tables and the view v_coin_analytics."""
-    store = _store(spark, options)
-    catalog.register_store(store, options.database)
-    publish_analytics(store, options.as_of)
+    publish_database(_store(spark, options), options.database, options.as_of)
+    spark.catalog.dropTempView(catalog.ANALYTICS_VIEW)
     spark.catalog.setCurrentDatabase(options.database)
     _deliver(spark.sql(options.statement), options.out)
 
 
+def _find(spark: SparkSession, options: Namespace) -> None:
+    """Find coins by pattern, tier or id, and show each one's flags and last week."""
+    request = Request(**_selection(options), as_of=options.as_of)
+    answer = drill_down(_store(spark, options), request)
+    _deliver(answer.orderBy("coin_id", "position"), options.out)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a folder of tables."""
-    _deliver(named_queries()[options.name](spark, options.tables), options.out)
+    """Run a named query on a store or on a folder of exported tables."""
+    query, arguments = named_queries()[options.name], _selection(options)
+    parameters = inspect.signature(query).parameters
+    if "pattern" in arguments and "patterns" in parameters:
+        arguments["patterns"] = [arguments.pop("pattern")]
+    if unknown := arguments.keys() - parameters.keys():
+        raise ValueError(f"{options.name} cannot select by {', '.join(sorted(unknown))}.")
+    if "as_of" in parameters:
+        arguments["as_of"] = options.as_of or utc_now()
+    _deliver(query(spark, options.tables, **arguments), options.out)
 
 
 def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
@@ -156,7 +192,7 @@ def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
 def _watch_store(spark: SparkSession, options: Namespace) -> None:
     """Keep the analytics or the stablecoin verdicts current as the store gains snapshots."""
     store, run = _store(spark, options), _stream_run(options)
-    snapshots = store.snapshot_table.stream()
+    snapshots = store.snapshot_table.stream(run.checkpoint)
     if options.table == "analytics":
         analytics.start_analytics(snapshots, store, options.out, run).awaitTermination()
     else:
@@ -196,6 +232,12 @@ def _regulated(spark: SparkSession, options: Namespace) -> DataFrame:
     return regulated_list(spark)
 
 
+def _selection(options: Namespace) -> dict[str, str]:
+    tier = _TIER_NAMES.get(options.tier)
+    conditions = {"pattern": options.pattern, "tier_display": tier, "coin_id": options.coin}
+    return {name: value for name, value in conditions.items() if value is not None}
+
+
 def _stream_run(options: Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.every)
 
@@ -227,9 +269,10 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(name, **_ARGUMENTS[name])
 
     streamed = ("out", "checkpoint", "--every")
+    selecting = ("--pattern", "--tier", "--coin", "--as-of", "--out")
     add("init", _init, "store", "--export")
     add("bootstrap", _bootstrap, "store", "payloads", "--files", "--regulated", "--as-of")
-    add("ingest", _ingest, "store", "payloads", "--files")
+    add("ingest", _ingest, "store", "payloads", "--files", "--again")
     add("replay", _replay, "store", "payloads", "--files")
     add("backfill", _backfill, "store", "records", "--batches")
     add("refresh", _refresh, "store", "records", "--regulated", "--as-of", "--out")
@@ -237,9 +280,11 @@ def _parser() -> ArgumentParser:
     add("classify", _classify, "store", "--regulated", "--report", "--as-of")
     add("dashboard", _dashboard, "store", "out", "--as-of")
     add("audit", _audit, "store", "out")
-    add("superseded", _superseded, "store")
+    add("compact", _compact, "store")
+    add("superseded", _superseded, "store", "--outputs", "--keep")
     add("sql", _sql, "store", "statement", "--database", "--as-of", "--out")
-    add("query", _query, "tables", "--out", name=list(named_queries()))
+    add("find", _find, "store", *selecting)
+    add("query", _query, "tables", *selecting, name=list(named_queries()))
     add("stream-ingest", _stream_ingest, "store", "payloads", "checkpoint", "--every", "--files")
     add("watch-store", _watch_store, "store", *streamed, table=["analytics", "stablecoins"])
     add("watch-feed", _watch_feed, "records", *streamed, table=list(_FEED_WATCHES))

@@ -25,7 +25,7 @@ PEG_PREVIEW_ROWS = 30
 VOLUME_PREVIEW_ROWS = 20
 
 
-def stack(parts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+def stack(parts: Mapping[str | int, DataFrame], name_column: str) -> DataFrame:
     """Named tables of one shape as a single table, whose first column holds the names."""
     named = (rows.select(F.lit(name).alias(name_column), "*") for name, rows in parts.items())
     return reduce(DataFrame.unionByName, named)

@@ -1,6 +1,6 @@
 """Named queries. Each takes a session and a folder of tables and returns a DataFrame.
 
-The folder is only read. A query that runs a job does so on a working store in the shared scratch
-folder, which continues the folder's tables without copying them. Where plain SQL can state a
-query's result, `sql/<name>.sql` does, and the tests hold the query to it.
+The folder, an export or a live store, is only read. A query that runs a job needs an export and
+works on a store in the shared scratch folder, which continues its tables without copying them.
+Where plain SQL can state a query's result, `sql/<name>.sql` does, and the tests hold it to that.
 """

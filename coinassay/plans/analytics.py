@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 from coinassay.functions.times import instant, lookback_start
 from coinassay.jobs.publish import analytics_of, publish_analytics
 from coinassay.operators import analytics
-from coinassay.plans.context import STORE_CLOCK
-from coinassay.sources.tables import Tables
+from coinassay.plans.context import STORE_CLOCK, open_tables
 
 
 def coin_analytics(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK) -> DataFrame:
     """Each coin's latest values, history, risk tier and flags, also as `v_coin_analytics`."""
-    return publish_analytics(Tables(spark, data_dir), as_of)
+    return publish_analytics(open_tables(spark, data_dir), as_of)
 
 
 def latest_per_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot of every coin, also of those that the coin table lacks."""
-    return analytics.latest_per_coin(Tables(spark, data_dir).snapshots())
+    return analytics.latest_per_coin(open_tables(spark, data_dir).snapshots())
 
 
 def coin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, span and price statistics of every coin's whole history."""
-    return analytics.coin_stats(Tables(spark, data_dir).snapshots())
+    return analytics.coin_stats(open_tables(spark, data_dir).snapshots())
 
 
 def custom_flags(
@@ -41,16 +40,17 @@ def custom_flags(
             "flag_big_move": F.abs("price_change_pct_24h") > 10,
             "flag_illiquid": F.col("turnover_ratio") < 0.01,
         }
-    view = analytics.with_custom_flags(analytics_of(Tables(spark, data_dir), as_of), conditions)
-    return view.select("coin_id", *conditions, "total_flags")
+    view = analytics_of(open_tables(spark, data_dir), as_of)
+    flagged = analytics.with_custom_flags(view, conditions)
+    return flagged.select("coin_id", *conditions, "total_flags")
 
 
 def turnover_flags_all_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """High and extreme turnover of every non-stablecoin, marking those that the view misses."""
-    return analytics.turnover_outliers(analytics_of(Tables(spark, data_dir)))
+    return analytics.turnover_outliers(analytics_of(open_tables(spark, data_dir)))
 
 
 def snapshot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier and five flags of every snapshot, as they stood in its hour."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return analytics.snapshot_flags(tables.coins(), tables.snapshots(), tables.labels())

@@ -3,37 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.jobs.audit import audit_store
-from coinassay.jobs.publish import publish_analytics
+from coinassay.jobs.publish import publish_database
 from coinassay.operators import audit, delivery, runs
 from coinassay.operators.payloads import validate_payloads
 from coinassay.operators.records import clean_records
-from coinassay.plans.context import STORE_CLOCK, working_store
+from coinassay.plans.context import STORE_CLOCK, open_tables, working_store
 from coinassay.sources import catalog
 from coinassay.sources.scratch import materialize, scratch_path
-from coinassay.sources.tables import Tables
 
 
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit's inventory and screens, and return its one-row summary."""
-    return audit_store(Tables(spark, data_dir), scratch_path(spark, "audit"))["summary"]
+    return audit_store(open_tables(spark, data_dir), scratch_path(spark, "audit"))["summary"]
 
 
 def store_catalog(spark: SparkSession, data_dir: str, database: str = "coinassay") -> DataFrame:
     """Register the store and its view for SQL users; list its tables' columns and sizes."""
-    store = working_store(Tables(spark, data_dir))
-    catalog.register_store(store, database)
-    publish_analytics(store, STORE_CLOCK)
+    store = working_store(open_tables(spark, data_dir))
+    publish_database(store, database, STORE_CLOCK)
     return audit.list_columns(catalog.list_tables(spark, database))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many snapshots and different hours are stored, and from when to when."""
-    return audit.snapshot_coverage(Tables(spark, data_dir).snapshots())
+    return audit.snapshot_coverage(open_tables(spark, data_dir).snapshots())
 
 
 def latest_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots of the newest stored hour."""
-    return audit.latest_global(Tables(spark, data_dir).snapshots())
+    return audit.latest_global(open_tables(spark, data_dir).newest_snapshots())
 
 
 def top_by_market_cap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -61,42 +59,42 @@ def screen_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots, labels and regulated ids without a coin, and coins without a snapshot."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return audit.orphans(tables.coins(), tables.snapshots(), tables.labels(), tables.regulated())
 
 
 def stale_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that still count in the totals although the latest hour does not list them."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return audit.stale_coins(tables.coins(), tables.snapshots())
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reliability and speed of the ingest."""
-    return runs.run_health(Tables(spark, data_dir).runs())
+    return runs.run_health(open_tables(spark, data_dir).runs())
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the log claims for each hour against those that are stored."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return runs.run_reconciliation(tables.runs(), tables.snapshots())
 
 
 def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which no ingest run succeeded."""
-    return runs.ingest_outages(Tables(spark, data_dir).runs())
+    return runs.ingest_outages(open_tables(spark, data_dir).runs())
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs each attempt rescues or gives up on, to size the retry budget."""
-    return delivery.retry_outcomes(validate_payloads(Tables(spark, data_dir).payloads()))
+    return delivery.retry_outcomes(validate_payloads(open_tables(spark, data_dir).payloads()))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many snapshots land hours or days late, to choose a stream's watermark."""
-    return delivery.feed_lateness(clean_records(Tables(spark, data_dir).records()))
+    return delivery.feed_lateness(clean_records(open_tables(spark, data_dir).records()))
 
 
 def _latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return audit.latest_listing(tables.coins(), tables.snapshots())
+    tables = open_tables(spark, data_dir)
+    return audit.latest_listing(tables.coins(), tables.newest_snapshots())

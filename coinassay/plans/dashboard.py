@@ -9,9 +9,8 @@ from coinassay.jobs.dashboard import refresh_dashboard
 from coinassay.jobs.publish import analytics_of
 from coinassay.operators import reports
 from coinassay.operators.analytics import listed_coins
-from coinassay.plans.context import STORE_CLOCK
+from coinassay.plans.context import STORE_CLOCK, open_tables
 from coinassay.sources.scratch import scratch_path
-from coinassay.sources.tables import Tables
 
 # A wildcard, an anchor with an alternative, an accented word, and the search that shows all coins.
 EXAMPLE_SEARCHES = ("b.c", "^wrapped|dollar", "ÉCLA", "")
@@ -22,55 +21,55 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write every dashboard dataset and return the headline figures with their display texts."""
     folder = scratch_path(spark, "dashboard")
-    return refresh_dashboard(Tables(spark, data_dir), folder, as_of)["headline"]
+    return refresh_dashboard(open_tables(spark, data_dir), folder, as_of)["headline"]
 
 
 def market_stats(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK) -> DataFrame:
     """The market's total cap and volume, its freshness and dominance, without writing anything."""
-    return reports.market_stats(analytics_of(Tables(spark, data_dir), as_of))
+    return reports.market_stats(analytics_of(open_tables(spark, data_dir), as_of))
 
 
 def headline_breakdown(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """How much of the headline cap and volume comes from stale or otherwise doubtful coins."""
-    return reports.headline_breakdown(analytics_of(Tables(spark, data_dir), as_of), as_of)
+    return reports.headline_breakdown(analytics_of(open_tables(spark, data_dir), as_of), as_of)
 
 
 def symbol_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's share of the total market cap, and how many coins claim it."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return reports.symbol_dominance(listed_coins(tables.coins(), tables.snapshots()))
 
 
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins per risk tier, with each tier's colour and badge."""
-    return reports.tier_counts(analytics_of(Tables(spark, data_dir)))
+    return reports.tier_counts(analytics_of(open_tables(spark, data_dir)))
 
 
 def flag_counts(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK) -> DataFrame:
     """How many coins raise each quality flag."""
-    return reports.flag_counts(analytics_of(Tables(spark, data_dir), as_of))
+    return reports.flag_counts(analytics_of(open_tables(spark, data_dir), as_of))
 
 
 def top_by_rank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best-ranked coins, for the bar chart."""
-    return reports.top_by_rank(analytics_of(Tables(spark, data_dir)), k)
+    return reports.top_by_rank(analytics_of(open_tables(spark, data_dir)), k)
 
 
 def peg_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peg monitor: how far each labelled stablecoin is from one dollar."""
-    return reports.peg_status(analytics_of(Tables(spark, data_dir)))
+    return reports.peg_status(analytics_of(open_tables(spark, data_dir)))
 
 
 def depeg_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stablecoins that are off their peg now, worst first."""
-    return reports.depeg_report(analytics_of(Tables(spark, data_dir)))
+    return reports.depeg_report(analytics_of(open_tables(spark, data_dir)))
 
 
 def coin_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin picker: all coins in rank order with their labels."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return reports.coin_options(listed_coins(tables.coins(), tables.snapshots()))
 
 
@@ -78,7 +77,7 @@ def search_coins(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = EXAMPLE_SEARCHES
 ) -> DataFrame:
     """The coins whose name or symbol matches each regular expression, ignoring case."""
-    found = reports.search_many(analytics_of(Tables(spark, data_dir)), patterns)
+    found = reports.search_many(analytics_of(open_tables(spark, data_dir)), patterns)
     return found.select("pattern", "coin_id", "symbol", "name", "market_cap_rank", "tier_display")
 
 
@@ -90,7 +89,7 @@ def browse_by_tier(
     as_of: datetime = STORE_CLOCK,
 ) -> DataFrame:
     """All coins by tier and rank with their flags, or those of one search or tier."""
-    view = analytics_of(Tables(spark, data_dir), as_of)
+    view = analytics_of(open_tables(spark, data_dir), as_of)
     return reports.browse_by_tier(view, pattern, tier_display)
 
 
@@ -98,7 +97,7 @@ def coin_history(
     spark: SparkSession, data_dir: str, coin_id: str | None = None, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """The seven-day price series of every coin, or of one."""
-    snapshots = reports.coin_lookup(Tables(spark, data_dir).snapshots(), coin_id)
+    snapshots = reports.coin_lookup(open_tables(spark, data_dir).snapshots(), coin_id)
     return reports.coin_history(snapshots, as_of)
 
 
@@ -106,7 +105,7 @@ def coin_inspector(
     spark: SparkSession, data_dir: str, coin_id: str | None = None, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """The inspection card of every coin, or of one: price, change, tier and seven-day range."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     cards = reports.coin_inspector(tables.coins(), tables.snapshots(), tables.labels(), as_of)
     return reports.coin_lookup(cards, coin_id)
 

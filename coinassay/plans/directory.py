@@ -14,10 +14,11 @@ from coinassay.plans import (
     labels,
     models,
     quality,
+    store,
     streams,
 )
 
-_MODULES = (analytics, dashboard, audit, labels, ingest, history, quality, streams, models)
+_MODULES = (analytics, dashboard, audit, labels, ingest, store, history, quality, streams, models)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

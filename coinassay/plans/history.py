@@ -3,69 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.operators import episodes, market, series
-from coinassay.sources.tables import Tables
+from coinassay.plans.context import open_tables
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low and close of every coin, for long-range charts."""
-    return series.daily_price_bars(Tables(spark, data_dir).snapshots())
+    return series.daily_price_bars(open_tables(spark, data_dir).snapshots())
 
 
 def rolling_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day high, low and mean of every coin at every snapshot."""
-    return series.rolling_week_stats(Tables(spark, data_dir).snapshots())
+    return series.rolling_week_stats(open_tables(spark, data_dir).snapshots())
 
 
 def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's volatility and worst fall, and whether its history is long enough for them."""
-    return series.return_volatility(Tables(spark, data_dir).snapshots())
+    return series.return_volatility(open_tables(spark, data_dir).snapshots())
 
 
 def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular hourly series, with the last snapshot carried over holes for less than a day."""
-    return series.hourly_series_filled(Tables(spark, data_dir).snapshots())
+    return series.hourly_series_filled(open_tables(spark, data_dir).snapshots())
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each coin's history, telling outages of the feed from its own absence."""
-    return series.snapshot_gaps(Tables(spark, data_dir).snapshots())
+    return series.snapshot_gaps(open_tables(spark, data_dir).snapshots())
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of an unclassified coin between the large-, mid- and small-cap tiers."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return episodes.tier_transitions(tables.snapshots(), tables.labels())
 
 
 def depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell that a stablecoin spent off its peg."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return episodes.depeg_episodes(tables.snapshots(), tables.labels())
 
 
 def wash_trading_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lasting each coin's suspicious turnover is, to tell habits from one-off bursts."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return episodes.wash_trading_persistence(tables.snapshots(), tables.labels())
 
 
 def stablecoin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each coin would have been detected as a stablecoin, and whether that lasted."""
-    return episodes.stablecoin_backtest(Tables(spark, data_dir).snapshots())
+    return episodes.stablecoin_backtest(open_tables(spark, data_dir).snapshots())
 
 
 def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals and dominance as they stood at every stored hour."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return market.market_history(tables.coins(), tables.snapshots())
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many coins join, leave and return to the listing each day."""
-    return market.listing_churn(Tables(spark, data_dir).snapshots())
+    return market.listing_churn(open_tables(spark, data_dir).snapshots())
 
 
 def suspect_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and tier, the share of volume from coins that trade more than their cap."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return market.suspect_volume_share(tables.snapshots(), tables.labels())

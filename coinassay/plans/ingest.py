@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 from coinassay.functions.tiers import tier_default
 from coinassay.jobs import backfill, ingest, recovery, refresh
 from coinassay.jobs.load import Batch
-from coinassay.operators import analytics, payloads, records
-from coinassay.plans.context import FEED_CLOCK, STORE_CLOCK, working_store
+from coinassay.operators import analytics, drift, payloads, records
+from coinassay.plans.context import FEED_CLOCK, STORE_CLOCK, open_tables, working_store
 from coinassay.schemas import COINS, IDENTITY, SNAPSHOT_VALUES
 from coinassay.sources.scratch import scratch_path
 from coinassay.sources.store import Store
-from coinassay.sources.tables import Tables
 
 
 def payload_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's verdict and number of records. Rejected ones are quarantined."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     screened = ingest.screen_payloads(working_store(tables), tables.payloads(), parse_records=False)
     return screened.select("payload_id", "run_id", "attempt", "verdict", "n_records")
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every usable response as a typed record with its place in the listing."""
-    return payloads.scan_feed(Tables(spark, data_dir).payloads())
+    return payloads.scan_feed(open_tables(spark, data_dir).payloads())
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the keys that the provider adds, omits or sends in another type."""
+    return drift.schema_drift(payloads.distinct_payloads(open_tables(spark, data_dir).payloads()))
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid feed records in the store's shape, stamped with their hour."""
-    return records.clean_records(Tables(spark, data_dir).records()).select(
+    return records.clean_records(open_tables(spark, data_dir).records()).select(
         "ingest_seq", "coin_id", *IDENTITY, "snapshot_timestamp", *SNAPSHOT_VALUES
     )
 
@@ -44,7 +48,7 @@ def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour of the feed, how many records were fetched, cleaned and dropped."""
-    return records.batch_counts(Tables(spark, data_dir).records())
+    return records.batch_counts(open_tables(spark, data_dir).records())
 
 
 def coins_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +67,19 @@ def snapshots_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly ingest on all raw responses and return each run's status and counts."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return ingest.ingest(working_store(tables), tables.payloads()).runs
 
 
 def replay_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the kept responses of failed runs and return what each run recovered."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return ingest.replay_failed_runs(working_store(tables), tables.payloads())
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed in one call and return the snapshot table as read back."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     store = working_store(tables)
     backfill.backfill(store, tables.records())
     return store.snapshot_table.read()
@@ -83,7 +87,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed with a stop and a restart, and return each coin with its stored history."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     store = working_store(tables)
     recovery.rehearse_restart(store, tables.records())
     return (
@@ -96,7 +100,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_bootstrap(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK) -> DataFrame:
     """Build a store from the raw responses alone and return each coin with its price and tier."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     store = Store(spark, scratch_path(spark, "store"))
     refresh.bootstrap(store, tables.payloads(), tables.regulated(), as_of)
     coins = analytics.attach_identity(analytics.summarize_coins(store.snapshots()), store.coins())
@@ -109,17 +113,17 @@ def feed_to_analytics(
     spark: SparkSession, data_dir: str, as_of: datetime = FEED_CLOCK
 ) -> DataFrame:
     """End to end: load the feed, refresh the labels and return the analytics view."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     store = working_store(tables)
     return refresh.load_and_score(store, tables.records(), tables.regulated(), as_of)
 
 
 def coin_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the stored history per coin, then update that summary from the feed alone."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return refresh.update_coin_stats(working_store(tables), tables.records())
 
 
 def _feed_batch(spark: SparkSession, data_dir: str) -> Batch:
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return Batch(working_store(tables), tables.records())

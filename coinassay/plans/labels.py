@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinassay.jobs import classify as job
 from coinassay.operators import classify
-from coinassay.plans.context import STORE_CLOCK, working_store
+from coinassay.plans.context import STORE_CLOCK, open_tables, working_store
 from coinassay.sources.scratch import scratch_path
-from coinassay.sources.tables import Tables
 
 
 def recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's 24 newest prices: the window that stablecoin detection reads."""
-    return classify.recent_snapshots(Tables(spark, data_dir).snapshots())
+    return classify.recent_snapshots(open_tables(spark, data_dir).snapshots())
 
 
 def detect_stablecoins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins whose newest prices stay at one dollar, whatever their name or label."""
-    return classify.detect_stablecoins(Tables(spark, data_dir).snapshots())
+    return classify.detect_stablecoins(open_tables(spark, data_dir).snapshots())
 
 
 def classify_coins(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK) -> DataFrame:
     """Tag regulated coins and detected stablecoins, and return the written label table."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return job.classify(working_store(tables), tables.regulated(), as_of).labels
 
 
@@ -31,12 +30,12 @@ def classification_report(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """Refresh the labels, then count them, the coins per tier and the active flags."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     run = job.classify(working_store(tables), tables.regulated(), as_of)
     return job.write_classification_report(run, scratch_path(spark, "classification"))["counts"]
 
 
 def label_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored labels that today's regulated list and prices no longer support, or lack."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return classify.label_disagreements(tables.snapshots(), tables.labels(), tables.regulated())

@@ -1,58 +1,58 @@
 """Queries that fit a model to the stored history and return its scores."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinassay.functions.times import lookback_start
 from coinassay.models import anomalies, clusters, dropout, stablecoins, volume
-from coinassay.sources.tables import Tables
+from coinassay.plans.context import STORE_CLOCK, open_tables
 
-# The predictors learn from the early days of the stored history and are tested on the late ones.
-DEPEG_TEST_FROM = datetime(2026, 4, 11)
-DROPOUT_TRAIN_CUTOFFS = (date(2026, 4, 3), date(2026, 4, 8))
-DROPOUT_TEST_CUTOFFS = (date(2026, 4, 10), date(2026, 4, 13))
+# The predictors learn from earlier days and are tested on later ones, counted back from the clock.
+DEPEG_TEST_DAYS = 4
+DROPOUT_TRAIN_DAYS = (12, 7)
+DROPOUT_TEST_DAYS = (5, 2)
 
 
 def stablecoin_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's learned chance of being a stablecoin, to suggest those that the rule misses."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return stablecoins.stablecoin_classifier(tables.snapshots(), tables.labels())
 
 
 def depeg_early_warning(
-    spark: SparkSession, data_dir: str, test_from: datetime = DEPEG_TEST_FROM
+    spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """At each snapshot of a stablecoin, the chance that it loses its peg within six hours."""
-    tables = Tables(spark, data_dir)
+    tables, test_from = open_tables(spark, data_dir), lookback_start(as_of, DEPEG_TEST_DAYS)
     return stablecoins.depeg_early_warning(tables.snapshots(), tables.labels(), test_from)
 
 
 def depeg_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stablecoins that hold their peg now, ranked by their chance of losing it soon."""
-    tables = Tables(spark, data_dir)
+    """Every stablecoin with its status; first the live ones, by their chance of losing the peg."""
+    tables = open_tables(spark, data_dir)
     return stablecoins.depeg_watchlist(tables.snapshots(), tables.labels())
 
 
-def dropout_risk(
-    spark: SparkSession,
-    data_dir: str,
-    train_cutoffs: tuple[date, date] = DROPOUT_TRAIN_CUTOFFS,
-    test_cutoffs: tuple[date, date] = DROPOUT_TEST_CUTOFFS,
-) -> DataFrame:
+def dropout_risk(spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK) -> DataFrame:
     """At each midnight, the chance that a listed coin is absent for the next two days."""
-    return dropout.dropout_risk(Tables(spark, data_dir).snapshots(), train_cutoffs, test_cutoffs)
+    train, test = (
+        tuple(lookback_start(as_of, days).date() for days in span)
+        for span in (DROPOUT_TRAIN_DAYS, DROPOUT_TEST_DAYS)
+    )
+    return dropout.dropout_risk(open_tables(spark, data_dir).snapshots(), train, test)
 
 
 def expected_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each coin trades above the volume that is normal for its cap."""
-    return volume.expected_volume_model(Tables(spark, data_dir).snapshots())
+    return volume.expected_volume_model(open_tables(spark, data_dir).snapshots())
 
 
 def coin_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learned groups of coins by size, turnover and price range."""
-    return clusters.behaviour_clusters(Tables(spark, data_dir).snapshots())
+    return clusters.behaviour_clusters(open_tables(spark, data_dir).snapshots())
 
 
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each snapshot is across price, cap, volume, supply and rank, and why."""
-    return anomalies.snapshot_anomaly_scores(Tables(spark, data_dir).snapshots())
+    return anomalies.snapshot_anomaly_scores(open_tables(spark, data_dir).snapshots())

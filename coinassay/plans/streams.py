@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinassay.functions.times import hour_number
-from coinassay.plans.context import STORE_CLOCK, working_store
+from coinassay.plans.context import STORE_CLOCK, open_tables, working_store
 from coinassay.sources.scratch import scratch_path
 from coinassay.sources.tables import Tables
 from coinassay.streaming import analytics, dedup, feed, ingest, stablecoins
@@ -22,7 +22,7 @@ from coinassay.streaming.sinks import read_table
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw responses as they land and return the snapshots that the store gained."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     store = working_store(tables)
     deliveries = in_deliveries(tables.payloads(), F.col("payload_id"))
     replay(deliveries, partial(ingest.start_ingest, store_root=store.root.path))
@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed thinned to one record per coin and hour."""
     folder = scratch_path(spark, "hourly-quotes")
-    replay(_records(Tables(spark, data_dir)), partial(dedup.start_hourly_dedup, folder=folder))
+    replay(_records(open_tables(spark, data_dir)), partial(dedup.start_hourly_dedup, folder=folder))
     return spark.read.parquet(folder)
 
 
@@ -40,32 +40,32 @@ def stream_analytics(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_CLOCK
 ) -> DataFrame:
     """The analytics table, refreshed after every delivery of snapshots."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     start = partial(analytics.start_analytics, data=tables, as_of=as_of)
     return _final_table(spark, _snapshots(tables), start)
 
 
 def stream_depeg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per stablecoin and hour in which the live feed shows it off its peg."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     start = partial(stablecoins.start_depeg_alerts, labels=tables.labels())
     return _final_table(spark, _records(tables), start)
 
 
 def stream_stablecoin_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's stablecoin verdict on its 24 newest snapshots, updated as they land."""
-    deliveries = _snapshots(Tables(spark, data_dir))
+    deliveries = _snapshots(open_tables(spark, data_dir))
     return _final_table(spark, deliveries, stablecoins.start_stablecoin_watch).drop("prices")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unusable feed records over a day that slides by six hours."""
-    return _final_table(spark, _records(Tables(spark, data_dir)), feed.start_feed_quality)
+    return _final_table(spark, _records(open_tables(spark, data_dir)), feed.start_feed_quality)
 
 
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's unbroken spells in the live feed."""
-    return _final_table(spark, _records(Tables(spark, data_dir)), feed.start_listing_sessions)
+    return _final_table(spark, _records(open_tables(spark, data_dir)), feed.start_listing_sessions)
 
 
 def _records(tables: Tables) -> list[DataFrame]:

@@ -1,10 +1,12 @@
 """The command line, from an empty folder to reports."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 from coinassay import Store
 from coinassay.cli import main
+from coinassay.functions.times import utc_now
 from coinassay.plans.directory import named_queries
 from coinassay.streaming.sinks import read_table
 from tests.compare import assert_same_table, sql_result
@@ -36,6 +38,43 @@ def test_from_landed_files_to_sql_on_the_view(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(result))) == [("TIER_1_CFTC", 3), ("TIER_S_STABLECOIN", 3)]
 
 
+def test_repeating_the_hourly_command_and_querying_the_live_store(spark, tmp_path, capsys):
+    store, landing = tmp_path / "store", tmp_path / "landing"
+    landing.mkdir()
+
+    def land(run: int, days_ago: int, status: int = 200) -> None:
+        fetched = utc_now() - timedelta(days=days_ago)
+        coins = [listed("wrap", run, name="Wrapped Thing"), listed("mid", market_cap_rank=99)]
+        name = f"{run}_{run}_1_{fetched:%Y%m%dT%H%M%S}.response"
+        (landing / name).write_text(f"{json.dumps(coins)}\n{status}")
+
+    def answer(*arguments, columns: str) -> list[tuple]:
+        out = tmp_path / f"answer-{len(list(tmp_path.iterdir()))}"
+        assert cli(*arguments, "--out", out) == 0
+        return tuples(spark.read.parquet(str(out)), *columns.split())
+
+    assert cli("init", store) == 0
+    land(1, days_ago=9)
+    land(2, days_ago=8, status=503)
+    assert cli("ingest", store, landing, "--files") == 1
+    land(3, days_ago=1)
+    assert cli("ingest", store, landing, "--files") == 0
+    assert tuples(Store(spark, str(store)).runs(), "run_id") == [(1,), (2,), (3,)]
+    assert cli("compact", store) == 0
+    assert cli("superseded", store, "--keep", 1) == 0
+    superseded = capsys.readouterr().out.splitlines()
+    assert set() < set(map(str, store.glob("price_snapshots/load_id=*"))) < set(superseded)
+
+    found = answer("query", "search_coins", store, "--pattern", "^wrapped", columns="coin_id")
+    week = answer("query", "coin_history", store, "--coin", "wrap", columns="price_usd")
+    assert (found, week) == ([("wrap",)], [(3.0,)])
+    assert cli("query", "run_health", store, "--coin", "wrap") == 1
+    shown = "coin_id position flags"
+    assert answer("find", store, "--tier", 3, columns=shown) == [("mid", 1, "Low history")]
+    far_ahead = ("--pattern", "thing", "--as-of", "2999-01-01")
+    assert answer("find", store, *far_ahead, columns=shown) == [("wrap", 0, "Low history")]
+
+
 def test_the_readme_lists_every_named_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []
