@@ -12,11 +12,16 @@ from tests.compare import assert_same_table, sql_result
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if (files("coinassay.plans") / "sql" / f"{name}.sql").is_file()]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+NOTHING_TO_FIND = {
+    "sample_dir": (),
+    "odd_dir": ("mirrored_coins", "double_counted_cap"),
+    "empty_dir": UNSTATED,
+}
 
 
 class Trial(NamedTuple):
+    tables: str
     folder: str
-    has_rows: bool
     results: dict[str, Future]
 
 
@@ -31,17 +36,17 @@ def trial(spark, request):
         return QUERIES[name](spark.newSession(), folder).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
-        yield Trial(folder, request.param != "empty_dir", {n: pool.submit(run, n) for n in names})
+        yield Trial(request.param, folder, {n: pool.submit(run, n) for n in names})
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_sql_states(trial, name):
     expected = sql_result(name, trial.folder)
-    assert expected.num_rows > 0 or not trial.has_rows
+    assert expected.num_rows > 0 or trial.tables == "empty_dir"
     assert_same_table(trial.results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_query_without_sql_runs_and_invents_no_rows(trial, name):
-    assert trial.results[name].result().num_rows == 0 or trial.has_rows
+def test_query_without_sql_has_rows_exactly_where_there_is_something_to_find(trial, name):
+    assert (trial.results[name].result().num_rows == 0) == (name in NOTHING_TO_FIND[trial.tables])
