@@ -22,8 +22,13 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def draw(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
-    """The `count` rows that come first in a pseudo-random order of `doc_id`."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(count)
+    """Up to `count` rows, those that come first in a pseudo-random order of `doc_id`.
+
+    The rows are counted first, so that only a few times `count` of them meet in the final sort.
+    """
+    turn = F.xxhash64("doc_id", F.lit(seed))
+    share = (4 * count + 100) / max(1, rows.count())
+    return rows.where(turn / 2.0**64 + 0.5 <= share).orderBy(turn, "doc_id").limit(count)
 
 
 def fetch_texts(docs: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
