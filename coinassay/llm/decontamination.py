@@ -165,7 +165,7 @@ def _maximal_matches(item: np.ndarray, doc: np.ndarray, search: int) -> list[Til
 
 
 def _running_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """The Karp-Rabin hash of every `width` words in a row, at a cost that `width` does not raise."""
+    """The Karp-Rabin hash of every `width` words in a row, at the same cost for any width."""
     windows = max(0, len(words) - width + 1)
     weighted = words * np.cumprod(np.full(len(words), MULTIPLIER))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted)])

@@ -102,7 +102,7 @@ def pack(docs: DataFrame, encoder: Encoder, packing: Packing = Packing()) -> Dat
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = Packing.window) -> DataFrame:
-    """Join pieces into one row per `sequence_id`: `ids` padded to `window`, `n_tokens`, `doc_ids`."""
+    """One row per `sequence_id` with its `ids`, padded to `window`, `n_tokens` and `doc_ids`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

@@ -1,4 +1,4 @@
-"""The cross-polytope hash family: which signed axis a pseudo-randomly turned vector is nearest to."""
+"""Cross-polytope hashes: the signed axis that a pseudo-randomly turned vector is nearest to."""
 
 import numpy as np
 

@@ -113,7 +113,7 @@ def _longest_straw(parents: list[tuple], level: dict[tuple, float]) -> Column:
         child = constant_array(nth_children, "int")[F.col("node")]
         drawn = F.xxhash64(F.col("row.doc_id").cast("long"), names[child])
         uniform = (F.shiftrightunsigned(drawn, 11) + 1) / float(1 << 53)
-        straws.append(F.struct((F.ln(uniform) / weights[child]).alias("straw"), child.alias("child")))
+        straws.append(F.struct(F.ln(uniform) / weights[child], child.alias("child")))
     return (F.greatest(*straws) if len(straws) > 1 else straws[0])["child"]
 
 

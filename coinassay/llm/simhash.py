@@ -93,7 +93,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each component of `near_duplicates`: the smallest id.
 
-    If that id is repeated, the row with the first text in byte order stays. Rows without an id stay.
+    If that id is repeated, the row whose text sorts first stays. Rows without an id stay.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     first = F.col("doc_id") == F.col("component_id")

@@ -1,6 +1,6 @@
 """A short vector that describes the content of a whole text: its characters, words and repeats."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from coinassay.llm.arrays import as_lists, flat_bytes, owners, segment_sums, tal
 from coinassay.llm.words import ngram_hashes, split_words
 
 # Kinds of ASCII characters. Other ASCII bytes and the bytes of other characters are two more kinds.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n", ".", ",", "!?")
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".", ",", "!?")
 _KIND_COUNT = len(_KINDS) + 2
 _KIND_OF = np.array(
     [

@@ -16,7 +16,8 @@ BROADCAST_BYTES = 32 << 20
 # What an entry does to its pattern. Of entries with the same pattern and date, the last one counts.
 ACTIONS = ("remove", "allow", "block")
 
-_URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME_AND_USER = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = _SCHEME_AND_USER + r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 _ROW_BYTES = 64
 
 
@@ -68,8 +69,8 @@ def judge_captures(
 
     Of several active patterns, the one with the longest host and then the longest path decides.
     `verdict` is its action, or `unlisted`, or `invalid` if the URL has no host or the time is null;
-    `blocked` says whether it is `block`. `pattern`, `category`, `valid_from` and `valid_to` describe
-    the entry. Repeated captures give one row. `fetched_at` is read in the zone of the list's dates.
+    `blocked` says whether it is `block`. `pattern`, `category`, `valid_from` and `valid_to` are
+    the entry's. Repeated captures give one row. `fetched_at` is in the zone of the list's dates.
 
     A list that measures at most `broadcast_bytes` is broadcast. A larger one is joined under salts,
     so that a host with most of the captures is spread over all tasks.
@@ -81,14 +82,15 @@ def judge_captures(
     capture = ["page_id", "url", "fetched_at"]
     labels, segments = _parts(F.col("url"))
     parsed = captures.select(*capture, labels.alias("host"), segments.alias("path"))
-    covering = _covering_patterns(F.col("host"), F.col("path"), most_labels or 1, most_segments or 0)
+    depths = most_labels or 1, most_segments or 0
+    covering = _covering_patterns(F.col("host"), F.col("path"), *depths)
     probes = parsed.select(*capture, F.explode_outer(covering).alias("pattern"))
     if (size or 0) <= broadcast_bytes:
         listed = probes.join(F.broadcast(spells), "pattern")
     else:
         listed = join_salted(probes, spells, "pattern", F.struct(*capture))
 
-    entry = F.struct("labels", "segments", "action", "pattern", "category", "valid_from", "valid_to")
+    entry = F.struct("labels", "segments", *spells.drop("labels", "segments").columns)
     active = listed.where(_active_on(F.col("fetched_at").cast("date")))
     decided = (
         active.select(*capture, entry.alias("entry"))

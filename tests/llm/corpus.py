@@ -64,7 +64,7 @@ ODD_ROWS = [
     (6, prose(6, 50, "bb"), "bb", "s", 300),
     (6, prose(6, 50, "bb"), "bb", "s", 300),
     (7, prose(6, 50, "bb"), None, "t", 300),
-    (-8, "İstanbul ǅ J̌ ẞ 漢字。🙂\x00   <|endoftext|> " + "x" * 3_000, "aa", "t", 9),
+    (-8, "İstanbul ǅ J\u030c ẞ 漢字。🙂\x00\u00a0\u2028 <|endoftext|> " + "x" * 3_000, "aa", "t", 9),
     (None, prose(9, 40), "aa", "t", 200),
 ]
 

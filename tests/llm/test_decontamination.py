@@ -68,7 +68,8 @@ def test_reordered_and_restyled_passages_are_caught_but_a_quotation_is_not(spark
     item = prose(1, 40)
     sentences = item.split(". ")
     scattered = " ".join(f"{part} {prose(n, 7, 'bb')}" for n, part in enumerate(sentences[::-1]))
-    texts = [f"{prose(2, 5, 'bb')} {item}", scattered, item.upper().replace(" ", " — "), sentences[0]]
+    restyled = item.upper().replace(" ", " — ")
+    texts = [f"{prose(2, 5, 'bb')} {item}", scattered, restyled, sentences[0]]
     docs = documents(spark, list(enumerate([*texts, prose(3, 500)])))
     found = by_id(contamination(docs, benchmark(spark, [(8, item), (7, item), (7, item)])))
     assert [found[n].contaminated for n in range(5)] == [True, True, True, False, False]

@@ -1,4 +1,4 @@
-"""The corpus pipeline on planted cases, odd rows and no rows. The insult is made up for the test."""
+"""The corpus pipeline on planted cases, odd rows and no rows. The insult is made up."""
 
 import pytest
 

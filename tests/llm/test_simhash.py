@@ -64,7 +64,7 @@ def test_every_way_to_differ_in_three_bits_leaves_a_shared_key():
 
 @pytest.mark.parametrize("words", [1, 3, 5])
 def test_fingerprints_follow_their_definition(spark, words):
-    texts = [None, "", " \x0b", "One", "a  B", "É é x\x1cy\rZ", "a b a b a b", prose(1, 300)]
+    texts = [None, "", " \x0b", "One", "a  B", "É é\u00a0x\x1cy\rZ", "a b a b a b", prose(1, 300)]
     docs = documents(spark, list(enumerate(texts)))
     found = dict(docs.select("doc_id", fingerprint("text", words)).collect())
     assert [found[n] % 2**64 for n in range(8)] == [plain_fingerprint(t, words) for t in texts]

@@ -18,7 +18,8 @@ from coinassay.llm.tokens import Encoder, tokenizer_file
 from coinassay.llm.words import split_sentences, split_words
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [*"aBé ß.,!'\n\t\x0b\x1c\x85 ́̌JΣ漢7—", "'s", "<|endoftext|>", "longword" * 3]
+CHARACTERS = "aBé ß.,!-_*<'\n\t\x0b\x1c\x85\u00a0\u0301\u030cJΣ漢7—"
+FRAGMENTS = [*CHARACTERS, "'s", "<|endoftext|>", "longword" * 3]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 QUICKLY = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -93,4 +94,4 @@ def test_a_sample_keeps_its_byte_bound_and_whole_texts(spark):
 def test_broken_bytes_become_readable(spark):
     # Deliberately corrupted for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert broken.select(readable("text")).first()[0] == "a�b"
+    assert broken.select(readable("text")).first()[0] == "a\ufffdb"

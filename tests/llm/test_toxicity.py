@@ -54,7 +54,9 @@ def test_odd_rows_and_empty_tables(spark, odd, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-@pytest.mark.parametrize("marks", [[], [(6, 1)], [(1, 1), (2, 0)], [(6, 1), (7, 0), (5, 0), (3, 1)]])
+@pytest.mark.parametrize(
+    "marks", [[], [(6, 1)], [(1, 1), (2, 0)], [(6, 1), (7, 0), (5, 0), (3, 1)]]
+)
 def test_labels_that_teach_nothing_reject_nothing(spark, odd, marks):
     ignorant = train_toxicity_model(odd, labels(spark, marks, "toxic"))
     assert drop_toxic(odd, ignorant).count() == len(ODD_ROWS)

@@ -45,7 +45,8 @@ def test_entries_become_spells(spark):
         ("d.test", "ban", "spam", day(1)),
         ("d.test", "block", "spam", None),
     ]
-    assert sorted(row[:5] for row in validity_intervals(table(spark, history, ENTRIES)).collect()) == [
+    spells = validity_intervals(table(spark, history, ENTRIES))
+    assert sorted(row[:5] for row in spells.collect()) == [
         ("a.test", "allow", None, day(8), day(9)),
         ("a.test", "block", "fraud", day(5), day(8)),
         ("a.test", "block", "spam", day(1), day(3)),
