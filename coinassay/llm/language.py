@@ -180,15 +180,17 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns, that are in a `wanted` language with at least `min_score`.
 
-    By default every learned language is wanted, so texts without a letter and doubtful ones go. A
-    model that has learned no language has no ground to reject anything.
+    By default every learned language is wanted. Then a text goes only if it has no letter, is
+    doubtful, or is so foreign that no tree compresses it at all. A model that has learned no
+    language has no ground to reject anything.
     """
     if not model.trees:
         return docs
     verdict = model.verdict(docs.sparkSession)
     judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
     accepted = F.col("verdict.lang_pred").isin(list(model.trees) if wanted is None else wanted)
-    return judged.where(accepted & (F.col("verdict.score") >= min_score)).select("row.*")
+    sure = (F.col("verdict.score") >= min_score) & (F.col("verdict.bits_per_byte") < 8)
+    return judged.where(accepted & sure).select("row.*")
 
 
 def _look_up(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -79,6 +79,11 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert keep_languages(documents(spark, [(3, "some")]), model).count() == 0
 
 
+def test_a_language_that_was_never_learned_is_rejected(spark, model):
+    docs = documents(spark, [(1, "これは誰も教えなかった言葉です"), (2, prose(77, 8))])
+    assert [row.doc_id for row in keep_languages(docs, model).collect()] == [2]
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = prose(1, 2_000, "aa") + prose(2, 20_000, "bb")
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "bb"
