@@ -10,15 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from coinassay.llm.arrays import flat_bytes
+from coinassay.llm.arrays import as_lists, bounds_of, flat_bytes, ranges
 from coinassay.llm.word_cache import CLOSING_MARKS, WordCache
 
 # How operators hand out ids: as binaries of little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
 _TEXTS_PER_CALL = 256
+_WORDS_PER_LINE = 64
 
 # Normalizers and first splitting steps under which a word's ids never depend on its neighbours.
 _WORDWISE_STEPS = (
@@ -50,9 +52,11 @@ class Encoder:
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = _works_word_by_word(json.loads(self._definition))
+        definition = json.loads(self._definition)
         self.end_id = end_id
         self.id_count = 1 + max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        self._by_word = _works_word_by_word(definition)
+        self._ends_word = np.isin(np.arange(self.id_count), _word_ends(definition))
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
         self.sha256 = hashlib.sha256(self._definition.encode()).hexdigest()
 
@@ -63,7 +67,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary of `dtype` numbers."""
         if self._by_word:
-            ids, bounds = self._cache.encode(texts, self._tokenize)
+            ids, bounds = self._cache.encode(texts, self._tokenize_words)
         else:
             ids, bounds = self._tokenize(texts)
         ended = np.insert(ids, bounds[1:], self.end_id)
@@ -89,6 +93,25 @@ class Encoder:
                 bounds.append(len(ids))
         return np.array(ids, self.dtype), np.array(bounds)
 
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_tokenize`, at half the cost if the vocabulary marks the ends of words.
+
+        Words of letters alone are then encoded as lines. Each has at least one end, so if there are
+        as many ends as words, they tell the words apart.
+        """
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        plain = words.filter(is_plain).cast(pa.string())
+        lines = as_lists(plain, np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain)))
+        ids, _ = self._tokenize(pc.binary_join(lines, " "))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            return self._tokenize(words)
+        other_ids, other_bounds = self._tokenize(words.filter(~is_plain))
+        bounds = np.concatenate([[0], ends, len(ids) + other_bounds[1:]])
+        place = np.argsort(np.argsort(~is_plain, kind="stable"))
+        sizes = np.diff(bounds)[place]
+        return np.concatenate([ids, other_ids])[ranges(bounds[place], sizes)], bounds_of(sizes)
+
 
 def flat_ids(encoded: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids in binaries of `dtype` numbers, end to end, and their bounds."""
@@ -115,3 +138,12 @@ def _works_word_by_word(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in later)
         and not any(character.isspace() or character in CLOSING_MARKS for character in added)
     )
+
+
+def _word_ends(definition: dict) -> list[int]:
+    """The ids that end a word, if every word is sure to have one; otherwise none."""
+    suffix = definition["model"].get("end_of_word_suffix")
+    if not suffix or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
+        return []
+    marked = [n for token, n in definition["model"]["vocab"].items() if token.endswith(suffix)]
+    return marked + [token["id"] for token in definition["added_tokens"]]

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from coinassay.llm.arrays import BYTE_MASKS, bounds_of, eight_bytes, flat_bytes, mix, ranges
 
 # After an ASCII letter or digit, each of these begins a word of its own.
-CLOSING_MARKS = ".,;:!?)"
+CLOSING_MARKS = '!"#$%&()*+,-./:;=?@[]{}'
 
 _SLOT_BITS = 21
 _MOST_BYTES = 16
