@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import constant_array
 from coinassay.llm.arrays import BYTE_MASKS, eight_bytes, flat_bytes, segment_sums, tally
-from coinassay.llm.tasks import Shared, in_portions, readable, text_function
+from coinassay.llm.tasks import PORTION_BYTES, Shared, readable, text_function
 from coinassay.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -105,13 +105,13 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes in each language (column)."""
-        grams, bounds = _grams(texts, self.order)
-        places, different = pd.factorize(grams)
-        ascending, bits = np.argsort(different), np.empty(len(different))
-        lengths = np.empty((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[ascending] = tree.bits(different[ascending])
-            lengths[:, column] = segment_sums(bits.take(places), bounds)
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for grams, bounds in _grams(texts, self.order):
+            places, different = pd.factorize(grams)
+            ascending, bits = np.argsort(different), np.empty(len(different))
+            for column, tree in enumerate(self.trees.values()):
+                bits[ascending] = tree.bits(different[ascending])
+                lengths[:, column] += segment_sums(bits.take(places), bounds)
         return lengths
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -198,21 +198,27 @@ def _look_up(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     return places, ascending[places] == wanted
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the `order` bytes before it, and the bounds of the texts."""
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the `order` bytes before it, in portions, with the bounds of the texts."""
     started = pc.binary_join_element_wise(_START * order, texts.cast(pa.binary()), b"")
     data, bounds = flat_bytes(started)
-    grams = eight_bytes(data)[: len(data) - order] & BYTE_MASKS[order + 1]
-    return grams[data[order:] != _START[0]], bounds - order * np.arange(len(bounds))
+    bounds = bounds - order * np.arange(len(bounds))
+    for start in range(0, len(data) - order, PORTION_BYTES):
+        portion = data[start : start + order + PORTION_BYTES]
+        grams = eight_bytes(portion)[: len(portion) - order] & BYTE_MASKS[order + 1]
+        grams = grams[portion[order:] != _START[0]]
+        yield grams, bounds.clip(0, len(grams))
+        bounds = bounds - len(grams)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
-            for own in in_portions([batch.filter(pc.equal(batch["language"], language))], "text"):
-                grams, counts = tally(_grams(own["text"], order)[0])
-                columns = pa.repeat(language, len(grams)), grams.view(np.int64), counts
-                yield pa.record_batch(list(columns), ["language", "gram", "n"])
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
+            for portion, _ in _grams(texts, order):
+                grams, counts = tally(portion)
+                columns = [pa.repeat(language, len(grams)), grams.view(np.int64), counts]
+                yield pa.record_batch(columns, ["language", "gram", "n"])
 
 
 def _commonest(counts: DataFrame, languages: int, quota: int) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from coinassay.llm import language
 from coinassay.llm.language import (
     Training,
     identify_languages,
@@ -50,7 +51,8 @@ def model(spark):
 
 
 @pytest.mark.parametrize("order", [0, 2, 7])
-def test_code_lengths_equal_those_of_a_textbook_coder(spark, order):
+def test_code_lengths_equal_those_of_a_textbook_coder(spark, order, monkeypatch):
+    monkeypatch.setattr(language, "PORTION_BYTES", 50)
     model = train_language_model(documents(spark, ROWS), Training(order=order))
     texts = ["", "k", prose(90, 30, "bb"), "Unseen: 漢字 🙂 " + prose(91, 9, "cc"), ""]
     expected = [
