@@ -29,6 +29,7 @@ from coinassay.llm.tokens import ID_TYPE, Encoder, flat_ids, id_binaries
 from coinassay.session import shuffle_partitions
 from coinassay.sources.scratch import stage
 
+_TOPICS = 4_096
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "relevance double, ids binary"
@@ -81,11 +82,11 @@ def pack(docs: DataFrame, encoder: Encoder, packing: Packing = Packing()) -> Dat
     topics = encoded.groupBy("topic").agg(
         F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")
     )
-    tokens, documents = _by_term(topics, encoder.id_count)
+    tokens, documents = _as_arrays(topics, _TOPICS)
     holders = encoded.select("ids").mapInArrow(
         partial(_count_holders, dtype=encoder.dtype, terms=encoder.id_count), "term long, docs long"
     )
-    (holders,) = _by_term(holders.groupBy("term").sum("docs"), encoder.id_count)
+    (holders,) = _as_arrays(holders.groupBy("term").sum("docs"), encoder.id_count)
     idf = np.log1p((documents.sum() - holders + 0.5) / (holders + 0.5)).astype(np.float32)
     corpus = _Corpus(idf, float(tokens.sum() / max(1, documents.sum())), encoder.dtype)
 
@@ -117,8 +118,8 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = Packing.window) -> D
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Shared) -> Iterator[pa.RecordBatch]:
     """Add the `topic`, a MinHash of the ids, which is likelier equal the more ids two share."""
     shuffled = np.argsort(mix(np.arange(1, encoder.value.id_count + 1, dtype=np.uint64)))
-    shuffled = shuffled.astype(np.int32)
-    shuffled[encoder.value.end_id] = len(shuffled) - 1
+    shuffled = shuffled.clip(max=_TOPICS - 1).astype(np.int32)
+    shuffled[encoder.value.end_id] = _TOPICS - 1
     for batch in in_portions(batches, "text"):
         encoded = encoder.value.encode(batch["text"])
         ids, bounds = flat_ids(encoded, encoder.value.dtype)
@@ -144,11 +145,11 @@ def _count_holders(
     yield pa.record_batch({"term": np.flatnonzero(holders), "docs": holders[holders > 0]})
 
 
-def _by_term(totals: DataFrame, terms: int) -> np.ndarray:
-    """The later columns of a table with at most one row per token id, as arrays over all ids."""
-    term, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-    spread = np.zeros((len(columns), terms), np.int64)
-    spread[:, term] = columns
+def _as_arrays(totals: DataFrame, size: int) -> np.ndarray:
+    """The later columns of a table as arrays over its first, a key that is less than `size`."""
+    key, *columns = (column.to_numpy() for column in totals.toArrow().columns)
+    spread = np.zeros((len(columns), size), np.int64)
+    spread[:, key] = columns
     return spread
 
 
