@@ -11,7 +11,7 @@ from coinassay.sources.scratch import materialize, stage
 TILE_ROWS = 1_000
 
 _SALT = "_salt"
-_SALTS_PER_PARTITION = 8
+_FEWEST_SALTS = 64
 
 
 def with_group_value(
@@ -117,7 +117,8 @@ def join_in_tiles(
 
 
 def _salted(rows: DataFrame, member: Column) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    """A salt per partition spreads a hot key; more would only add partial results to merge."""
+    salts = max(_FEWEST_SALTS, shuffle_partitions(rows.sparkSession))
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
 
 
