@@ -1,4 +1,8 @@
-"""The hourly ingest of raw provider responses, and the replay of runs that failed."""
+"""The hourly ingest of raw provider responses, and the replay of runs that failed.
+
+Ids that select responses are staged first. Written out, they have a known size, so a few of them
+filter the wide bodies without a shuffle.
+"""
 
 from dataclasses import dataclass
 from functools import partial
@@ -45,7 +49,6 @@ def ingest(store: Store, payloads: DataFrame) -> IngestReport:
 
 def ingest_new_runs(store: Store, payloads: DataFrame) -> IngestReport:
     """Like `ingest`, for the runs that the log lacks, so a landing folder may keep old ones."""
-    # Written out, the ids have a known size, so a few of them filter the bodies without a shuffle.
     new = store.log_table.unseen(payloads.select("run_id").distinct(), ["run_id"])
     return ingest(store, payloads.join(stage(new, "new-runs"), "run_id", "left_semi"))
 
@@ -58,7 +61,6 @@ def replay_failed_runs(store: Store, payloads: DataFrame) -> DataFrame:
     response changes no coin.
     """
     status = F.col("status")
-    # Written out, the ids have a known size, so a few of them filter the bodies without a shuffle.
     failed = stage(store.runs().where(status == FAILED).select("run_id").distinct(), "failed-runs")
     kept = payloads.join(failed, "run_id", "left_semi")
     with logged_load(store, kept.select("run_id")) as log:
@@ -81,13 +83,21 @@ def screen_payloads(store: Store, payloads: DataFrame, parse_records: bool = Tru
     return staged
 
 
+def not_yet_loaded(store: Store, validated: DataFrame) -> DataFrame:
+    """The accepted responses that the store has no record of. Record them after their snapshots."""
+    accepted = validated.where(F.col("verdict") == responses.ACCEPTED)
+    if not store.loaded_payloads.exists():
+        return accepted
+    new = store.loaded_payloads.unseen(accepted.select("payload_id"), ["payload_id"])
+    return accepted.join(stage(new, "new-payloads"), "payload_id", "left_semi")
+
+
 def _load_runs(store: Store, payloads: DataFrame) -> DataFrame:
     """Load one response per run, and credit each new snapshot to the run that supplied it first."""
     settled = responses.settle_payloads(responses.validate_payloads(payloads))
     n_valid = F.array_size(F.filter("records", is_valid))
     staged = stage(settled.withColumn("n_valid", n_valid), "payloads")
-    accepted = staged.where(F.col("verdict") == responses.ACCEPTED)
-    fresh = store.loaded_payloads.unseen(accepted, ["payload_id"])
+    fresh = not_yet_loaded(store, staged)
 
     def append_and_credit(absent: DataFrame) -> DataFrame:
         added = materialize(absent)

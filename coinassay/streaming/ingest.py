@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from coinassay.jobs.ingest import screen_payloads
+from coinassay.jobs.ingest import not_yet_loaded, screen_payloads
 from coinassay.jobs.load import Batch
 from coinassay.jobs.publish import refresh_readers
 from coinassay.jobs.run_log import logged_load
-from coinassay.operators.payloads import ACCEPTED, LANDING_ORDER, unpack_records
+from coinassay.operators.payloads import LANDING_ORDER, unpack_records
 from coinassay.sources.store import Store
 from coinassay.streaming.sinks import StreamRun
 
@@ -22,9 +22,7 @@ def start_ingest(payloads: DataFrame, store_root: str, run: StreamRun) -> Stream
     def load(landed: DataFrame) -> None:
         store = Store(landed.sparkSession, store_root)
         with logged_load(store) as log:
-            screened = screen_payloads(store, landed)
-            accepted = screened.where(screened["verdict"] == ACCEPTED)
-            fresh = store.loaded_payloads.unseen(accepted, ["payload_id"])
+            fresh = not_yet_loaded(store, screen_payloads(store, landed))
             counts = Batch(store, unpack_records(fresh), LANDING_ORDER).load()
             store.loaded_payloads.append(fresh)
             log.success(counts.rows_inserted)
