@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 import pytest
 
+from coinassay import Tables
+from coinassay.jobs.compact import compact
+from coinassay.plans.context import working_store
 from coinassay.plans.directory import named_queries
 from tests.compare import assert_same_table, sql_result
 
@@ -29,7 +32,7 @@ class Trial(NamedTuple):
 def trial(spark, request):
     """The selected queries on one folder. Each is too small to fill a machine, so they overlap."""
     folder = request.getfixturevalue(request.param)
-    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    cases = [item.callspec for item in request.session.items if "trial" in item.fixturenames]
     names = [case.params["name"] for case in cases if case.params["trial"] == request.param]
 
     def run(name: str):
@@ -50,3 +53,23 @@ def test_query_returns_what_its_sql_states(trial, name):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_query_without_sql_has_rows_exactly_where_there_is_something_to_find(trial, name):
     assert (trial.results[name].result().num_rows == 0) == (name in NOTHING_TO_FIND[trial.tables])
+
+
+def test_queries_that_only_read_give_the_same_rows_on_a_live_store(spark, odd_dir):
+    store = working_store(Tables(spark, odd_dir))
+    compact(store)
+
+    def runs_alike(name: str) -> bool:
+        try:
+            rows = QUERIES[name](spark.newSession(), store.root.path)
+        except ValueError as error:
+            assert "export" in str(error)
+            return False
+        assert_same_table(rows.toArrow(), sql_result(name, odd_dir))
+        return True
+
+    # A store has no list of regulated coins, so two queries use the built-in one there.
+    others = ("stream_", "orphan_audit", "label_review")
+    names = [name for name in STATED if not name.startswith(others)]
+    with ThreadPoolExecutor(6) as pool:
+        assert sum(pool.map(runs_alike, names)) >= 50
