@@ -45,7 +45,8 @@ class Tiling:
 
     min_match: the fewest words in a tile. A shorter item matches nothing.
     threshold: the share of an item's words that the tiles of one document must cover.
-    block_bytes: about how much benchmark text is indexed for one pass over the corpus.
+    block_bytes: about how much benchmark text is indexed for one pass over the corpus. The index
+        takes some eight times that in each Python worker; raise it as far as their memory allows.
     """
 
     min_match: int = 4
