@@ -1,7 +1,7 @@
 """Small numeric rules and helpers shared by reports and checks."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 CAP_TOLERANCE = 0.05
 
 
-def constant_array(values: Sequence[float | str], element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """A long array literal. `F.lit` would hand its elements to the JVM one call at a time."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -38,6 +38,8 @@ def test_every_dashboard_dataset_matches_its_own_query(spark, odd_dir, tmp_path)
     datasets = read_release(spark, str(tmp_path))
     datasets["dashboard_refresh"] = datasets.pop("headline")
     assert len(datasets) == 8
+    assert ("Stablecoin off-peg (>3%)",) in tuples(datasets["flag_counts"], "caption")
+    datasets["flag_counts"] = datasets["flag_counts"].drop("caption")
     for name, rows in datasets.items():
         assert_same_table(rows.toArrow(), sql_result(name, odd_dir))
 
