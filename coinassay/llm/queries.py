@@ -13,7 +13,7 @@ from coinassay.llm.neighbours import nearest_neighbours
 from coinassay.llm.packing import pack
 from coinassay.llm.quality import co_train, quality_features, score_quality
 from coinassay.llm.sampling import in_fold
-from coinassay.llm.sharding import assign_shards, regular_tree, with_shard
+from coinassay.llm.sharding import assign_shards, regular_tree, shard_of
 from coinassay.llm.simhash import near_duplicates
 from coinassay.llm.token_store import write_token_store
 from coinassay.llm.tokens import Encoder, tokenizer_file
@@ -108,4 +108,4 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     placed = assign_shards(digests, regular_tree(SHARDS))
-    return with_shard(placed, regular_tree(SHARDS + 1), "grown_shard")
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), regular_tree(SHARDS + 1)))

@@ -45,23 +45,20 @@ def regular_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int =
     ]
 
 
-def with_shard(rows: DataFrame, tree: Sequence[Shard], name: str = "shard") -> DataFrame:
-    """Add, or replace, the column `name`: the number of the shard to which `doc_id` descends."""
+def shard_of(doc_id: Column, tree: Sequence[Shard]) -> Column:
+    """The number of the shard to which an id descends. Null is an id like any other."""
     numbers = [shard.number for shard in tree]
     weights = [shard.weight for shard in tree]
     if len(set(numbers)) < len(numbers) or not 0 < sum(weights) < math.inf or min(weights) < 0:
         raise ValueError("Shards need different numbers and finite weights, some of them positive")
-    descending = rows.select(F.struct("*").alias("row"), F.lit(0).alias("node"))
-    parents = [()]
+    node, paths = F.lit(0), [()]
     for depth in (1, 2, 3):
         weight_of = defaultdict(float)
         for shard in tree:
             weight_of[shard[:depth]] += shard.weight
         level = {path: weight for path, weight in sorted(weight_of.items()) if weight > 0}
-        descending = descending.withColumn("node", _longest_straw(parents, level))
-        parents = list(level)
-    number = constant_array([path[-1] for path in parents], "int")[F.col("node")]
-    return _unpacked(descending, rows.columns, {name: number})
+        node, paths = _longest_straw(doc_id.cast("long"), node, paths, level), list(level)
+    return constant_array([path[-1] for path in paths], "int")[node]
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
@@ -75,23 +72,24 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     """
     tasks = _STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     stretch_bits = max(1, math.ceil(math.log2(tasks / max(1, len(tree)))))
-    placed = with_shard(docs, tree)
     turn = F.xxhash64(F.col("doc_id").cast("long"))
-    ordered = placed.select(
-        F.struct("*").alias("row"),
-        "shard",
-        turn.alias("turn"),
+    place = [
+        shard_of(F.col("doc_id"), tree).alias("shard"),
         F.shiftright(turn, 64 - stretch_bits).alias("stretch"),
-    )
+    ]
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    firsts = (ordered.groupBy("shard", "stretch").count()).select(
-        "shard", "stretch", (so_far - F.col("count")).alias("first")
+    firsts = docs.groupBy(*place).count().withColumn("first", so_far - F.col("count")).drop("count")
+
+    row = F.col("row")
+    values = F.xxhash64(*(row[name] for name, kind in docs.dtypes if "map<" not in kind))
+    serial = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("turn", values))
+    placed = docs.select(F.struct("*").alias("row"), turn.alias("turn"), *place)
+    # In an inner join, Spark would descend the tree once more to test the keys for null.
+    numbered = placed.withColumn("serial", serial).join(
+        F.broadcast(firsts), ["shard", "stretch"], "left"
     )
-    hashable = [F.col("row")[name] for name, kind in placed.dtypes if "map<" not in kind]
-    within = Window.partitionBy("shard", "stretch").orderBy("turn", F.xxhash64(*hashable))
-    numbered = ordered.withColumn("serial", F.row_number().over(within))
-    numbered = numbered.join(F.broadcast(firsts), ["shard", "stretch"])
-    return _unpacked(numbered, placed.columns, {"slot": F.col("first") + F.col("serial") - 1})
+    kept = [row[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return numbered.select(*kept, "shard", (F.col("first") + F.col("serial") - 1).alias("slot"))
 
 
 def write_shards(docs: DataFrame, tree: Sequence[Shard], folder: str) -> None:
@@ -99,31 +97,24 @@ def write_shards(docs: DataFrame, tree: Sequence[Shard], folder: str) -> None:
     assign_shards(docs, tree).write.parquet(folder, partitionBy="shard")
 
 
-def _longest_straw(parents: list[tuple], level: dict[tuple, float]) -> Column:
-    """The position in `level` of the winning child of the parent at position `node`."""
+def _longest_straw(
+    doc_id: Column, parent: Column, parents: list[tuple], level: dict[tuple, float]
+) -> Column:
+    """From a node's position among the `parents` to that of its winning child in `level`."""
     children = defaultdict(list)
     for position, path in enumerate(level):
         children[path[:-1]].append(position)
     names = constant_array([_name_hash(path) for path in level], "long")
     weights = constant_array(list(level.values()), "double")
-    straws = []
-    for nth in range(max(map(len, children.values()))):
-        # A parent with fewer children lets some of them draw the same straw twice.
-        nth_children = [children[parent][nth % len(children[parent])] for parent in parents]
-        child = constant_array(nth_children, "int")[F.col("node")]
-        drawn = F.xxhash64(F.col("row.doc_id").cast("long"), names[child])
-        uniform = (F.shiftrightunsigned(drawn, 11) + 1) / float(1 << 53)
-        straws.append(F.struct(F.ln(uniform) / weights[child], child.alias("child")))
-    return (F.greatest(*straws) if len(straws) > 1 else straws[0])["child"]
+
+    def straw(child: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, names[child]), 11) + 1) / float(1 << 53)
+        return F.struct(F.ln(uniform) / weights[child], child.alias("child"))
+
+    rivals = constant_array([children[path] for path in parents], "array<int>")[parent]
+    return F.array_max(F.transform(rivals, straw))["child"]
 
 
 def _name_hash(path: tuple) -> int:
     digest = blake2b("/".join(map(str, path)).encode(), digest_size=8).digest()
     return int.from_bytes(digest, signed=True)
-
-
-def _unpacked(rows: DataFrame, columns: list[str], added: dict[str, Column]) -> DataFrame:
-    """The fields of the struct `row` as columns again, but for those that `added` replaces."""
-    replaced = {name.lower() for name in added}
-    kept = [F.col("row")[name].alias(name) for name in columns if name.lower() not in replaced]
-    return rows.select(*kept, *(value.alias(name) for name, value in added.items()))

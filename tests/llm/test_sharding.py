@@ -7,10 +7,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from coinassay.llm.queries import read_table, shard_assignments
-from coinassay.llm.sharding import Shard, assign_shards, regular_tree, with_shard, write_shards
+from coinassay.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
+from tests.compare import plan_lines
 from tests.llm.corpus import ODD_ROWS, documents
 
 TREE = [
@@ -26,8 +28,8 @@ ROWS = 40_000
 
 
 def placement(spark, tree: list[Shard]) -> np.ndarray:
-    placed = with_shard(spark.range(ROWS).toDF("doc_id"), tree).toArrow().sort_by("doc_id")
-    return placed["shard"].to_numpy()
+    placed = spark.range(ROWS).withColumn("shard", shard_of(F.col("id"), tree))
+    return placed.toArrow().sort_by("id")["shard"].to_numpy()
 
 
 def plain_shard(doc_id: int, tree: list[Shard]) -> int:
@@ -79,6 +81,12 @@ def test_a_ninth_shard_takes_a_ninth_of_the_rows_and_nothing_else_moves(spark):
     assert np.bincount(after) / ROWS == pytest.approx([1 / 9] * 9, abs=0.01)
 
 
+def test_a_thousand_shards_are_filled_evenly(spark):
+    sizes = np.bincount(placement(spark, regular_tree(1_000, 10, 10)))
+    assert len(sizes) == 1_000
+    assert sizes.std() == pytest.approx(math.sqrt(ROWS / 1_000), rel=0.1)
+
+
 def test_odd_rows_and_empty_tables(spark, odd, tmp_path):
     crowded = odd.withColumnsRenamed({"score": "Shard", "label": "slot"})
     write_shards(crowded, regular_tree(2), str(tmp_path / "shards"))
@@ -100,6 +108,7 @@ def test_the_query_matches_a_plain_version_without_python_in_its_plan(
     spark, sample_dir, many_partitions
 ):
     assigned = shard_assignments(spark, sample_dir)
+    assert sorted("text" in line for line in plan_lines(assigned, "ReadSchema")) == [False, True]
     rows, texts = assigned.collect(), read_table(spark, sample_dir, "documents").collect()
     assert sorted(row[:5] + row[6:] for row in rows) == [
         (n, len(text.encode()) + 1, zlib.crc32(text.encode()), "key")
