@@ -63,6 +63,11 @@ def hour_bit(time: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
+def day_bit(day: Column) -> Column:
+    """The bit that stands for a date, and for every 64th day from it, in a rough set of days."""
+    return F.call_function("shiftleft", F.expr("1L"), F.unix_date(day))
+
+
 def add_hours(time: Column, hours: Column | int) -> Column:
     """A timestamp moved by a number of hours."""
     return F.timestamp_add("HOUR", F.lit(hours), time)

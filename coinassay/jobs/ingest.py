@@ -5,7 +5,6 @@ filter the wide bodies without a shuffle.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,20 +97,15 @@ def _load_runs(store: Store, payloads: DataFrame) -> DataFrame:
     n_valid = F.array_size(F.filter("records", is_valid))
     staged = stage(settled.withColumn("n_valid", n_valid), "payloads")
     fresh = not_yet_loaded(store, staged)
-
-    def append_and_credit(absent: DataFrame) -> DataFrame:
-        added = materialize(absent)
-        store.snapshot_table.append(added)
-        return added.groupBy("run_id").count()
-
     batch = Batch(store, responses.unpack_records(fresh, "run_id"), responses.RUN_ORDER)
-    load = partial(batch.load_with, append_and_credit, ["run_id"])
-    credits, _ = concurrently(store.spark, [load, partial(_reject, store, staged)])
+    steps = [lambda: materialize(batch.prepare(keep=["run_id"])), lambda: _reject(store, staged)]
+    added, _ = concurrently(store.spark, steps)
+    store.snapshot_table.append(added)
     store.loaded_payloads.append(fresh)
 
     runs = responses.choose_run_payloads(staged, "n_records", "n_valid")
     fetched, valid = (F.coalesce(name, F.lit(0)).cast("long") for name in ("n_records", "n_valid"))
-    return runs.join(credits, "run_id", "left").select(
+    return runs.join(added.groupBy("run_id").count(), "run_id", "left").select(
         "run_id",
         F.when(F.col("error_message").isNull(), SUCCESS).otherwise(FAILED).alias("status"),
         snapshot_hour(F.col("fetched_at")).alias("snapshot_timestamp"),

@@ -14,10 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from coinassay.functions.times import snapshot_hour
-from coinassay.operators.merge import new_snapshots, upsert_coins
-from coinassay.operators.records import FEED_ORDER, clean_records, dropped_records, is_valid
+from coinassay.functions.times import day_bit, day_of
+from coinassay.operators.merge import coins_seen, merge_coins, new_snapshots
+from coinassay.operators.records import FEED_ORDER, clean_records, dropped_records
+from coinassay.schemas import SNAPSHOTS
 from coinassay.session import concurrently
+from coinassay.sources.parquet import empty_table
+from coinassay.sources.scratch import stage
 from coinassay.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -31,12 +34,12 @@ class LoadCounts(NamedTuple):
 
 
 class Extent(NamedTuple):
-    """What a batch covers: its valid records, their hours, and the span of its first key column."""
+    """The number of a batch's valid records, their first and last fetch, and their days as bits."""
 
     n_valid: int
-    hours: list[datetime]
-    first_key: int | None
-    last_key: int | None
+    first: datetime | None
+    last: datetime | None
+    day_bits: int | None
 
 
 class Batch:
@@ -51,47 +54,62 @@ class Batch:
         self.store = store
         self.raw = raw
         self.order = order
-        self.key = [name for name in order if name != "fetched_at"]
+        self.clean = clean_records(raw)
 
     def load(self) -> LoadCounts:
-        """Upsert the coins, then append the absent snapshots and set invalid records aside."""
-        inserted = self.load_with(self.store.snapshot_table.append)
+        """Set invalid records aside, upsert the coins and then append the absent snapshots."""
+        inserted = self.store.snapshot_table.append(self.prepare())
         counts = LoadCounts(self.extent.n_valid, inserted)
         logger.info("Loaded %d valid records, which added %d snapshots.", *counts)
         return counts
 
-    def load_with[T](self, append: Callable[[DataFrame], T], keep: Sequence[str] = ()) -> T:
-        """Like `load`, but `append` writes the absent snapshots, with the columns in `keep`."""
-        self.write_coins()
-        steps = [lambda: append(self.absent_snapshots(keep)), self.quarantine_dropped]
-        return concurrently(self.store.spark, steps)[0]
+    def prepare(self, keep: Sequence[str] = ()) -> DataFrame:
+        """Do all that comes before the snapshots are written, and return the absent ones."""
+        concurrently(self.store.spark, [self.write_coins, self.quarantine_dropped])
+        return self.absent_snapshots(keep)
+
+    def quarantine_dropped(self) -> None:
+        """Write the invalid records, whole and with their reason, unless an earlier load did."""
+        quarantine, dropped = self.store.dropped_records, dropped_records(self.raw)
+        key = [name for name in self.order if name != "fetched_at"]
+        # Comparing them with an existing quarantine reads them twice.
+        quarantine.append_unseen(stage(dropped, "dropped") if quarantine.exists() else dropped, key)
 
     def write_coins(self) -> None:
-        """Replace the coin table by its merge with this batch, and learn the extent on the way."""
+        """Replace the coin table by its merge with this batch, and learn the extent on the way.
+
+        Observing is slow, so it sees one row per coin and not every record.
+        """
         passing = Observation()
-        clean = clean_records(self.raw.observe(passing, *self._measures()))
-        self.store.coin_table.replace(upsert_coins(self.store.coins(), clean, self.order))
+        seen = coins_seen(self.clean, self.order, *_record_measures())
+        observed = seen.observe(passing, *_measures(*Extent._fields))
+        self.store.coin_table.replace(merge_coins(self.store.coins(), observed))
         # Spark reports nothing from a branch that it has found empty and removed.
-        if passing.get.get("n_valid"):
-            self.extent = Extent(**passing.get)
+        if (measured := passing.get).get("n_valid"):
+            self.extent = Extent(**measured)
 
     def absent_snapshots(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The snapshots that the store lacks. Only the batch's own hours are compared."""
-        stored = self.store.snapshot_table.at(self.extent.hours)
-        return new_snapshots(stored, clean_records(self.raw), self.order, keep)
-
-    def quarantine_dropped(self) -> None:
-        """Write the invalid records, whole and with their reason, unless an earlier load did."""
-        quarantine = self.store.dropped_records
-        span = (self.extent.first_key, self.extent.last_key) if quarantine.exists() else None
-        quarantine.append_unseen(dropped_records(self.raw), self.key, span)
+        """The snapshots that the store lacks. Only the batch's own days are compared."""
+        n_valid, first, last, day_bits = self.extent
+        if n_valid:
+            first_hour = first.replace(minute=0, second=0, microsecond=0)
+            stored = self.store.snapshot_table.between(first_hour, last, day_bits)
+        else:
+            stored = empty_table(self.store.spark, SNAPSHOTS)
+        return new_snapshots(stored, self.clean, self.order, keep)
 
     @cached_property
     def extent(self) -> Extent:
         """What the batch covers. It takes a pass of its own only if no coins were written first."""
-        return Extent(*self.raw.agg(*self._measures()).first())
+        return Extent(*self.clean.agg(*_record_measures()).collect()[0])
+
+
+def _measures(*values: Column | str) -> list[Column]:
+    """The aggregates of an `Extent`, which also merge their own results."""
+    merges = F.sum, F.min, F.max, F.bit_or
+    return [merge(value).alias(name) for merge, value, name in zip(merges, values, Extent._fields)]
+
 
-    def _measures(self) -> list[Column]:
-        hours = F.collect_set(F.when(is_valid(), snapshot_hour(F.col("fetched_at"))))
-        measures = F.count_if(is_valid()), hours, F.min(self.key[0]), F.max(self.key[0])
-        return [measure.alias(name) for measure, name in zip(measures, Extent._fields)]
+def _record_measures() -> list[Column]:
+    time = F.col("fetched_at")
+    return _measures(F.lit(1), time, time, day_bit(day_of(time)))

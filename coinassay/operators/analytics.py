@@ -7,6 +7,7 @@ unique key and reuse that partitioning.
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,13 +177,17 @@ def turnover_outliers(view: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def _with_tier_and_flags(rows: DataFrame, clock: Column, rules: Rules) -> DataFrame:
+    return rows.withColumn("clock", clock).withColumns(_ratings(rules))
+
+
+@lru_cache(maxsize=8)
+def _ratings(rules: Rules) -> dict[str, Column]:
+    """These take hundreds of calls to the JVM, and every report and micro-batch needs them."""
     tier, rank = F.col("tier"), F.col("market_cap_rank")
-    rated = rows.withColumns(
-        {
-            "tier_display": tiers.tier_display(tier, rank, rules),
-            "risk_color": tiers.risk_color(tier, rank, rules),
-            "turnover_ratio": turnover_ratio(F.col("volume_24h"), F.col("market_cap")),
-            **quality_flags(clock, rules),
-        }
-    )
-    return rated.withColumn("tier", tiers.tier_default(tier))
+    return {
+        "tier": tiers.tier_default(tier),
+        "tier_display": tiers.tier_display(tier, rank, rules),
+        "risk_color": tiers.risk_color(tier, rank, rules),
+        "turnover_ratio": turnover_ratio(F.col("volume_24h"), F.col("market_cap")),
+        **quality_flags(F.col("clock"), rules),
+    }

@@ -9,9 +9,8 @@ from coinassay.operators.payloads import (
     ACCEPTED,
     JSON_STRING,
     STRICT_JSON,
-    split_listing,
+    element_texts,
     validate_payloads,
-    without_deepest_levels,
 )
 from coinassay.schemas import LISTING_RECORD
 from coinassay.sources.scratch import materialize
@@ -28,8 +27,7 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
     # Parsed as text, "1" and 1 look alike. So every string, keys too, gets a leading `s` first.
     marked = F.regexp_replace("body", JSON_STRING, '"s$1"')
     accepted = validate_payloads(payloads.withColumn("marked", marked))
-    listing = F.when(F.col("verdict") == ACCEPTED, F.col("marked"))
-    texts = F.coalesce(split_listing(listing), split_listing(without_deepest_levels(listing)))
+    texts = F.when(F.col("verdict") == ACCEPTED, element_texts("marked"))
     elements = accepted.select(
         day_of(F.col("fetched_at")).alias("day"), F.explode_outer(texts).alias("element")
     )

@@ -47,16 +47,23 @@ def upsert_coins(
     cut into batches. A known coin keeps that time, `last_updated_at` never goes back, and no coin
     is removed.
     """
-    seen = (
-        coin_records(clean.withColumn("arrival", F.struct(*order)), "arrival", "fetched_at")
-        .groupBy("coin_id")
-        .agg(
-            F.max_by(F.struct(*IDENTITY), "arrival").alias("identity"),
-            F.min_by("fetched_at", "arrival").alias("first_seen_at"),
-            F.max("fetched_at").alias("last_updated_at"),
-        )
-        .select("coin_id", "identity.*", "first_seen_at", "last_updated_at")
+    return merge_coins(coins, coins_seen(clean, order))
+
+
+def coins_seen(clean: DataFrame, order: Sequence[str], *more: Column) -> DataFrame:
+    """A batch as one row of the coin table per coin, with any `more` aggregates of `fetched_at`."""
+    seen = coin_records(clean.withColumn("arrival", F.struct(*order)), "arrival", "fetched_at")
+    per_coin = seen.groupBy("coin_id").agg(
+        F.max_by(F.struct(*IDENTITY), "arrival").alias("identity"),
+        F.min_by("fetched_at", "arrival").alias("first_seen_at"),
+        F.max("fetched_at").alias("last_updated_at"),
+        *more,
     )
+    return per_coin.selectExpr("* EXCEPT (identity)", "identity.*")
+
+
+def merge_coins(coins: DataFrame, seen: DataFrame) -> DataFrame:
+    """The coin table after the rows of `coins_seen`."""
 
     def keep_stored_times(stored: Column, incoming: Column) -> Column:
         updated = F.greatest(stored["last_updated_at"], incoming["last_updated_at"])

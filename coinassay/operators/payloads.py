@@ -6,13 +6,14 @@ becomes null. Neither length nor depth loses a record; only a text field that it
 thousand levels deep is given without its deepest levels.
 """
 
-import math
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from coinassay import schemas
+from coinassay.functions.text import sql_text
 
 ACCEPTED = "accepted"
 # The error that a run reports when its last attempt got this verdict; %s is the HTTP status.
@@ -40,9 +41,10 @@ _NOTING_FLAWS = {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
 _RECORDS = ArrayType(schemas.LISTING_RECORD)
 _TEXTS = ArrayType(schemas.TEXT)
 _TEXT_FIELDS = [field.name for field in schemas.LISTING_RECORD if field.dataType == schemas.TEXT]
+_NUMBER_FIELDS = [f.name for f in schemas.LISTING_RECORD if f.dataType == schemas.NUMBER]
 _OPENS_ARRAY = r"\A\s*\["
-# A text field that holds a number or nests some, or a key that hides its name behind escapes.
-_NUMBER_AS_TEXT = rf'"(?:{"|".join(_TEXT_FIELDS)})"\s*:\s*[-\d\[{{]|\\u00[67]'
+# What the parser may make of a number, or of a value that nests some, when it reads them as text.
+_RESPELLED = r'(?s)\A(?:0|-?\d+\.\d[-\dE]*|"-?Infinity"|\[.*\]|\{.*\})\z'
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
 _BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{JSON_STRING})++'
 _DEEPEST_LEVEL = 990
@@ -64,16 +66,16 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     status, body = F.col("http_status"), F.col("body")
     flawless, texts = F.col("_flawless"), F.col("_texts")
     is_listing = (status < FIRST_ERROR_STATUS) & body.rlike(_OPENS_ARRAY)
-    at_once = F.when(is_listing & ~body.rlike(_NUMBER_AS_TEXT), _parse_whole(body, _RECORDS)[0])
+    at_once = F.when(is_listing, _parse_whole(body, _RECORDS)[0])
     in_pieces = F.when(flawless.isNull() & is_listing, _parse_whole(body, _TEXTS)[0])
-    is_other_json = F.when(flawless.isNull() & texts.isNull(), _is_json(body))
-    is_deep = is_listing & F.col("_other_json")
+    is_undecided = (status < FIRST_ERROR_STATUS) & flawless.isNull() & texts.isNull()
+    is_deep, shallow = F.col("_other_json") & is_listing, F.expr(_without_deepest_levels("body"))
     parsed = (
         payloads.withColumn("_flawless", at_once)
         .withColumn("_texts", in_pieces)
-        .withColumn("_other_json", is_other_json)
-        .withColumn("body", F.when(is_deep, without_deepest_levels(body)).otherwise(body))
-        .withColumn("_texts", F.when(is_deep, split_listing(body)).otherwise(texts))
+        .withColumn("_other_json", F.when(is_undecided, _is_json("body")))
+        .withColumn("body", F.when(is_deep, shallow).otherwise(body))
+        .withColumn("_texts", F.when(is_deep, element_texts("body")).otherwise(texts))
     )
 
     n_elements = F.coalesce(F.array_size(flawless), F.array_size(texts))
@@ -85,16 +87,22 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.col("_other_json"), "not_array")
         .otherwise("malformed")
     )
-    one_by_one = _parse_each(_only_objects(texts, body), body)
+    one_by_one = F.transform(
+        _only_objects(texts, body),
+        lambda text: F.from_json(text, schemas.LISTING_RECORD, STRICT_JSON),
+    )
     judged = parsed.withColumns(
         {
             "verdict": verdict,
             "n_records": F.coalesce(n_elements, F.lit(0)),
-            "records": F.transform(F.coalesce(flawless, one_by_one), _without_overflow),
+            "records": F.coalesce(flawless, one_by_one),
         }
     )
     kept_body = F.when(F.col("verdict") != ACCEPTED, body)
-    return judged.withColumn("body", kept_body).drop("_flawless", "_texts", "_other_json")
+    finished = _with_numbers_as_written(judged).withColumns(
+        {"body": kept_body, "records": _without_overflow("records")}
+    )
+    return finished.drop("_flawless", "_texts", "_other_json")
 
 
 def rejected_payloads(validated: DataFrame) -> DataFrame:
@@ -139,38 +147,40 @@ def scan_feed(payloads: DataFrame) -> DataFrame:
     return unpack_records(validate_payloads(distinct_payloads(payloads)))
 
 
-def split_listing(body: Column) -> Column:
-    """The texts of the elements of a well-formed array; null if they nest a thousand deep."""
-    return F.from_json(body, _TEXTS, STRICT_JSON)
+def element_texts(column: str) -> Column:
+    """The texts of the elements of a well-formed array."""
+    attempts = (column, _without_deepest_levels(column))
+    return F.expr(f"coalesce({', '.join(_from_json(text, 'array<string>') for text in attempts)})")
 
 
-def without_deepest_levels(body: Column) -> Column:
-    """Well-formed JSON with the arrays and objects of level 990 emptied.
+def _without_deepest_levels(column: str) -> str:
+    """SQL for well-formed JSON with the arrays and objects of level 990 emptied.
 
     Spark reads JSON of any depth, but writes a value back as text only up to a thousand levels.
     """
-
-    def take(so_far: Column, token: Column) -> Column:
-        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        before, text = so_far["depth"], so_far["text"]
-        kept = F.when(F.least(before, before + step) < _DEEPEST_LEVEL, F.concat(text, token))
-        return F.struct((before + step).alias("depth"), kept.otherwise(text).alias("text"))
-
-    tokens = F.regexp_extract_all(body, F.lit(_BRACKET_OR_BETWEEN), 0)
-    return F.reduce(tokens, F.expr("struct(0 AS depth, '' AS text)"), take)["text"]
+    step = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    is_kept = f"so_far.depth + least({step}, 0) < {_DEEPEST_LEVEL}"
+    return f"""
+        reduce(
+            regexp_extract_all({column}, {sql_text(_BRACKET_OR_BETWEEN)}, 0),
+            struct(0 AS depth, '' AS text),
+            (so_far, token) -> struct(
+                so_far.depth + {step} AS depth,
+                if({is_kept}, so_far.text || token, so_far.text) AS text
+            )
+        ).text
+    """
 
 
-def _is_json(body: Column) -> Column:
+def _is_json(column: str) -> Column:
     """Whether a body is exactly one value: nothing else can be both a member and an element."""
-    seal = F.xxhash64(body)
+    seal = f"xxhash64({column})"
 
-    def seal_arrives(frame: str) -> Column:
-        framed = F.printf(F.lit(frame), body, seal)
-        parsed = F.from_json(framed, "seal long, flaw string", _NOTING_FLAWS)
-        return parsed.eqNullSafe(F.struct(seal.alias("seal"), F.expr("string(NULL) AS flaw")))
+    def seal_arrives(value: str) -> str:
+        framed = f"""concat('{{"body":', {value}, ',"seal":', {seal}, '}}')"""
+        return f"{_from_json(framed, 'seal long, flaw string')} <=> ({seal}, string(NULL))"
 
-    frames = '{"body":%s,"seal":%s}', '{"body":[%s],"seal":%s}'
-    return body.isNotNull() & seal_arrives(frames[0]) & seal_arrives(frames[1])
+    return F.expr(" AND ".join(map(seal_arrives, [column, f"'[' || {column} || ']'"])))
 
 
 def _parse_whole(body: Column, value_type: DataType) -> Column:
@@ -195,39 +205,52 @@ def _parse_whole(body: Column, value_type: DataType) -> Column:
     return F.transform(F.array(parsed), pair_if_intact)[0]
 
 
-def _parse_each(objects: Column, body: Column) -> Column:
-    """Typed records from the texts of a listing's objects.
+def _with_numbers_as_written(listings: DataFrame) -> DataFrame:
+    """Undo the parser's respelling of numbers in text fields, which turns 1.50 into 1.5.
 
-    The parser respells a number that it reads as text: 1.50 comes out as 1.5. So the text fields of
-    the rare body with such a number are read from a copy in which each number is a marked string.
+    The text fields of the rare listing that may have one are read again, from a copy of its body in
+    which each number is a marked string.
     """
-    mark = F.hex(F.xxhash64(body))
-    quoted = F.regexp_replace(body, F.lit(_UP_TO_NUMBER), F.printf(F.lit('$1"<%1$s<$2>"'), mark))
-    marked_number = F.printf(F.lit('"?<%s<([^>]*)>"?'), mark)
-    text_fields = schemas.schema_of(**dict.fromkeys(_TEXT_FIELDS, schemas.TEXT))
-
-    def parse_all(texts: Column, schema: DataType) -> Column:
-        return F.transform(texts, lambda text: F.from_json(text, schema, STRICT_JSON))
+    is_doubtful = " OR ".join(f"r.{name} RLIKE {sql_text(_RESPELLED)}" for name in _TEXT_FIELDS)
+    mark = "hex(xxhash64(body))"
+    quoted = f"""regexp_replace(body, {sql_text(_UP_TO_NUMBER)}, '$1"<' || {mark} || '<$2>"')"""
+    fields = (
+        f"""regexp_replace(w.{name}, '"?<' || {mark} || '<([^>]*)>"?', '$1') AS {name}"""
+        if name in _TEXT_FIELDS
+        else f"r.{name}"
+        for name in schemas.LISTING_RECORD.names
+    )
+    written = _from_json("text", ", ".join(f"{name} string" for name in _TEXT_FIELDS))
+    mended = f"""zip_with(
+        records, transform(_marked, text -> {written}), (r, w) -> struct({", ".join(fields)})
+    )"""
+    copy = F.expr(f"if(exists(records, r -> {is_doubtful}), {quoted}, NULL)")
+    return (
+        listings.withColumn("_marked", copy)
+        .withColumn("_marked", element_texts("_marked"))
+        .withColumn("records", F.expr(f"if(_marked IS NULL, records, {mended})"))
+        .drop("_marked")
+    )
 
-    def as_written(record: Column, marked: Column) -> Column:
-        for name in _TEXT_FIELDS:
-            record = record.withField(name, F.regexp_replace(marked[name], marked_number, "$1"))
-        return record
 
-    records = parse_all(objects, schemas.LISTING_RECORD)
-    written = parse_all(split_listing(quoted), text_fields)
-    mended = F.zip_with(records, written, as_written)
-    return F.when(body.rlike(_NUMBER_AS_TEXT), mended).otherwise(records)
+def _from_json(text: str, schema: str) -> str:
+    """SQL for a strict parse. The rare paths are SQL, which costs a query far less to build."""
+    options = ", ".join(sql_text(part) for option in _NOTING_FLAWS.items() for part in option)
+    return f"from_json({text}, '{schema}', map({options}))"
 
 
-def _without_overflow(record: Column) -> Column:
-    """A record with null in place of any number that is too large for a double."""
-    numbers = [field.name for field in schemas.LISTING_RECORD if field.dataType == schemas.NUMBER]
-    sizes = [F.abs(record[name]) for name in numbers]
-    mended = record
-    for name, size in zip(numbers, sizes):
-        mended = mended.withField(name, F.when(size < math.inf, record[name]))
-    return F.when(F.greatest(*sizes) == math.inf, mended).otherwise(record)
+def _without_overflow(column: str) -> Column:
+    """Records with null in place of any number that is too large for a double."""
+    largest = f"{sys.float_info.max}D"
+    sizes = {name: f"abs(r.{name})" for name in _NUMBER_FIELDS}
+    fields = (
+        f"if({sizes[name]} > {largest}, NULL, r.{name}) AS {name}"
+        if name in sizes
+        else f"r.{name}"
+        for name in schemas.LISTING_RECORD.names
+    )
+    overflows = f"greatest({', '.join(sizes.values())}) > {largest}"
+    return F.expr(f"transform({column}, r -> if({overflows}, struct({', '.join(fields)}), r))")
 
 
 def _only_objects(elements: Column, body: Column) -> Column:
@@ -236,7 +259,7 @@ def _only_objects(elements: Column, body: Column) -> Column:
     String elements have lost their quotes by now, so one that spells out an object would pass for
     it. The rare body that may hold such a string is split once more with all strings blanked.
     """
-    blanked = split_listing(F.regexp_replace(body, JSON_STRING, '""'))
+    blanked = F.from_json(F.regexp_replace(body, JSON_STRING, '""'), _TEXTS, STRICT_JSON)
     shapes = F.when(body.rlike(_QUOTE_THEN_BRACE), blanked).otherwise(elements)
     return F.zip_with(elements, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
 

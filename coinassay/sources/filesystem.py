@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer. Nothing here deletes."""
 
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -64,5 +66,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, settings = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(settings), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

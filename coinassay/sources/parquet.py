@@ -175,26 +175,21 @@ class AppendTable:
         pending.rename_to(self.folder / f"{LOAD_ID}={load_id}")
         return written.get["rows"]
 
-    def unseen(
-        self, rows: DataFrame, key: Sequence[str], span: tuple[int, int] | None = None
-    ) -> DataFrame:
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table lacks.
 
         The first key column should rise with time. Parquet statistics then rule out older loads.
-        `span` is its least and greatest value in `rows`; without it, `rows` are read once more.
         """
         if not self.exists():
             return rows
-        low, high = span or (rows.agg(end(key[0])).scalar() for end in (F.min, F.max))
+        low, high = (rows.agg(end(key[0])).scalar() for end in (F.min, F.max))
         seen = self.read().where(F.col(key[0]).between(low, high)).select(*key).distinct()
         # Spark splits a skewed join only if neither side comes straight from an aggregation.
         return rows.join(seen.hint("rebalance"), list(key), "left_anti")
 
-    def append_unseen(
-        self, rows: DataFrame, key: Sequence[str], span: tuple[int, int] | None = None
-    ) -> int:
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the `unseen` rows, so that a replay adds nothing."""
-        return self.append(self.unseen(rows, key, span))
+        return self.append(self.unseen(rows, key))
 
     def _loads(self, folders: Sequence[Location]) -> DataFrame:
         if not folders:

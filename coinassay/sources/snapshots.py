@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from coinassay import schemas
-from coinassay.functions.times import day_of
+from coinassay.functions.times import day_bit, day_of, instant
 from coinassay.schemas import SNAPSHOT_DAY
 from coinassay.sources.filesystem import Location
 from coinassay.sources.parquet import LOAD_ID, AppendTable, empty_table
@@ -73,14 +73,18 @@ class SnapshotTable(AppendTable):
         rows = self._rows(layout, with_seed, days)
         return rows.where(f"{SNAPSHOT_DAY} IN ({wanted})" if days else "false")
 
-    def at(self, hours: Sequence[datetime]) -> DataFrame:
-        """The snapshots of the given hours. A seed that is known to end earlier is not read."""
-        if not hours:
-            return empty_table(self.spark, self.schema)
-        days = {str(hour.date()) for hour in hours}
-        rows = self.on_days(self.layout(), days, with_seed=min(hours) <= self._seed_end())
-        times = ", ".join(f"TIMESTAMP_NTZ '{hour}'" for hour in sorted(hours))
-        return rows.where(f"snapshot_timestamp IN ({times})").drop(SNAPSHOT_DAY)
+    def between(self, first: datetime, last: datetime, day_bits: int = -1) -> DataFrame:
+        """The snapshots from `first` to `last` on the days whose `day_bit` is in `day_bits`.
+
+        Other days are skipped, and so is a seed that is known to end earlier.
+        """
+        layout, day = self.layout(), F.col(SNAPSHOT_DAY)
+        merged = layout.compacted.parts if layout.compacted else ()
+        days = [name for name in merged if first.date() <= date.fromisoformat(name) <= last.date()]
+        start, end = instant(first), instant(last)
+        wanted = day.between(day_of(start), day_of(end)) & (day_bit(day).bitwiseAND(day_bits) != 0)
+        rows = self._rows(layout, first <= self._seed_end(), days)
+        return rows.where(wanted & rows["snapshot_timestamp"].between(start, end)).drop(day)
 
     def newest(self) -> DataFrame:
         """Rows that include the newest hour: the last day's, and the seed's if it may be later."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coinassay import Store, Tables, schemas
 from coinassay.jobs.backfill import backfill
+from coinassay.jobs.load import Batch
 from coinassay.jobs.publish import publish_analytics, read_release, write_release
 from coinassay.operators.audit import latest_global
 from coinassay.operators.reports import coin_history
@@ -89,8 +90,9 @@ def test_a_store_does_not_open_without_its_export(spark, tmp_path):
 def test_reading_some_hours_skips_the_other_days(store):
     snapshots = frame(schemas.SNAPSHOTS, [snapshot("a", hour) for hour in (0, 1, 30, 31, 80)])
     assert store.snapshot_table.append(snapshots) == 5
+    batch = Batch(store, frame(schemas.FEED_RECORDS, [record(1, 1, "b"), record(2, 80, "b")]))
     for rows, wanted in [
-        (store.snapshot_table.at([at(1), at(80)]), [1, 80]),
+        (store.snapshot_table.between(at(1), at(80), batch.extent.day_bits), [1, 80]),
         (coin_history(store.snapshots(), at(31 + 7 * 24)), [31, 80]),
         (latest_global(store.snapshots()), [80]),
     ]:
