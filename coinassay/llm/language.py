@@ -62,9 +62,11 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """The frozen statistics of one language, from the ascending grams of `order` + 1 bytes."""
+    """The frozen statistics of one language, from the counts of its grams of `order` + 1 bytes."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        ascending = np.argsort(grams)
+        grams, counts = grams[ascending], counts[ascending]
         self.levels: dict[int, _Level] = {}
         for length in range(order, -1, -1):
             contexts, context_of = np.unique(grams & BYTE_MASKS[length], return_inverse=True)
@@ -155,12 +157,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         partial(_count_grams, order=training.order), "language int, gram long, n long"
     )
     counts = stage(counted.groupBy("language", "gram").agg(F.sum("n").alias("n")), "contexts")
-    kept = _commonest(counts, len(sizes), training.max_nodes // len(sizes)).toArrow().to_pandas()
-    kept = kept.astype({"gram": np.uint64}).sort_values("gram")
-    trees = {
-        list(sizes)[number]: ContextTree(own["gram"].values, own["n"].values, training.order)
-        for number, own in kept.groupby("language")
-    }
+    kept = _commonest(counts, len(sizes), training.max_nodes // len(sizes)).toArrow()
+    trees = {}
+    for number, name in enumerate(sizes):
+        if own := kept.filter(pc.equal(kept["language"], number)):
+            grams = own["gram"].to_numpy().view(np.uint64)
+            trees[name] = ContextTree(grams, own["n"].to_numpy(), training.order)
     return LanguageModel(training.order, trees)
 
 

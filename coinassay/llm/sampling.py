@@ -1,7 +1,6 @@
 """Folds and bounded samples for fitting models. Both depend on ids alone, not on partitioning."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +30,11 @@ def draw(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
     return rows.where(turn / 2.0**64 + 0.5 <= share).orderBy(turn, "doc_id").limit(count)
 
 
-def fetch_texts(docs: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
-    """Bring the rows that `draw` chose here with their whole `text`, up to `max_bytes` of it.
+def sample_texts(docs: DataFrame, drawn: DataFrame, max_bytes: int) -> DataFrame:
+    """Store the rows that `draw` chose with their whole `text`, up to `max_bytes` of it.
 
-    Copies of a text come once. Documents are taken in a pseudo-random order until the next would
-    exceed the bound; one that would take over a tenth of it is passed over.
+    Copies of a text come once. Documents are taken in the pseudo-random order of `turn` until the
+    next would exceed the bound; one that would take over a tenth of it is passed over.
     """
     others = [column for column in drawn.columns if column != "doc_id"]
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -46,5 +45,4 @@ def fetch_texts(docs: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
     sample = stage(sized.where(F.col("size") <= max_bytes // 10), "sample")
     sizes = sample.select("turn", "size").toArrow().sort_by("turn")
     taken = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
-    within = F.col("turn") <= int(taken[-1]) if len(taken) else F.lit(False)
-    return sample.where(within).toArrow().sort_by("turn").select(["text", *others])
+    return sample.where(F.col("turn") <= int(taken[-1]) if len(taken) else F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coinassay.llm.arrays import portions
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 class Shared:
@@ -48,6 +48,8 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy(), PORTION_BYTES):
             yield batch[rows]
+        # Arrow would keep what it has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
@@ -55,8 +57,8 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([compute(texts[rows]) for rows in portions(sizes, PORTION_BYTES)])
+        parts = in_portions([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([compute(part["text"]) for part in parts])
 
     # This keeps the optimizer from running the function once for a filter and again for its value.
     return over_texts.asNondeterministic()

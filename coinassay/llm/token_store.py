@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import constant_array
 from coinassay.llm.arrays import bounds_of, portions, run_bounds
-from coinassay.llm.sampling import draw, fetch_texts
+from coinassay.llm.sampling import draw, sample_texts
 from coinassay.llm.tasks import PORTION_BYTES, Shared, in_portions, readable
 from coinassay.llm.tokens import Encoder, flat_ids, id_binaries
 from coinassay.session import shuffle_partitions
@@ -213,7 +213,7 @@ def write_token_store(
 
 def _train_dictionary(texts: DataFrame, encoder: Encoder, compression: Compression) -> bytes:
     drawn = draw(texts.select("doc_id"), compression.sample_documents).distinct()
-    sample = fetch_texts(texts, drawn, compression.sample_bytes)
+    sample = sample_texts(texts, drawn, compression.sample_bytes).toArrow().sort_by("turn")
     arrays = encoder.encode(sample["text"].combine_chunks()).to_pylist()
     size = min(compression.dictionary_bytes, sum(map(len, arrays)) // 8)
     if len(arrays) < 8 or size < 1024:

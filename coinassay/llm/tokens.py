@@ -54,7 +54,7 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         definition = json.loads(self._definition)
         self.end_id = end_id
-        self.id_count = 1 + max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        self.id_count = 1 + max(end_id, *_all_ids(definition))
         self._by_word = _works_word_by_word(definition)
         self._ends_word = np.isin(np.arange(self.id_count), _word_ends(definition))
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
@@ -126,6 +126,12 @@ def id_binaries(ids: np.ndarray, bounds: np.ndarray, dtype: np.dtype = ID_TYPE)
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _all_ids(definition: dict) -> list[int]:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return [*ids, *(token["id"] for token in definition["added_tokens"])]
+
+
 def _works_word_by_word(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"]
     if not splitter or definition["model"].get("dropout"):

@@ -6,18 +6,23 @@ that outcome is compared with the labels, so training itself finds the sentences
 
 A sentence without a cue scores 0, so length alone never makes a document toxic. Labels that no
 sentence explains go to a leak, a small probability that every document has.
+
+Texts stay on the cluster. The fit sees only which cues each sampled sentence holds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinassay.functions.numbers import total
 from coinassay.llm.arrays import (
     BYTE_MASKS,
     HashIndex,
@@ -28,7 +33,7 @@ from coinassay.llm.arrays import (
     run_bounds,
     tally,
 )
-from coinassay.llm.sampling import binary_labels, draw, fetch_texts
+from coinassay.llm.sampling import binary_labels, draw, sample_texts
 from coinassay.llm.tasks import Shared, in_portions, readable, text_function
 from coinassay.llm.words import Words, split_sentences, split_words
 from coinassay.sources.scratch import stage
@@ -67,8 +72,6 @@ class _Instances(NamedTuple):
     """The sentences that hold a cue, and the pairs of such a sentence and one of its cues."""
 
     docs: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
     pair_sentences: np.ndarray
     pair_cues: np.ndarray
 
@@ -92,7 +95,7 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The `score` and the offending `sentences` of each text."""
-        found = _instances(texts, self._index)
+        found, starts, lengths = _instances(texts, self._index)
         hazards = np.logaddexp(0, found.logits(self.weights, self.bias))
         scores = 1 - (1 - self.leak) * np.exp(-np.bincount(found.docs, hazards, len(texts)))
         chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
@@ -100,8 +103,7 @@ class ToxicityModel:
         bar = np.where(scores >= THRESHOLD, np.minimum(worst, THRESHOLD), THRESHOLD)
         shown = chances >= bar[found.docs]
         spans = pa.StructArray.from_arrays(
-            [found.starts[shown], found.lengths[shown], chances[shown]],
-            ["start", "length", "score"],
+            [starts[shown], lengths[shown], chances[shown]], ["start", "length", "score"]
         )
         by_doc = as_lists(spans, np.searchsorted(found.docs[shown], np.arange(len(texts) + 1)))
         return pa.StructArray.from_arrays([pa.array(scores), by_doc], ["score", "sentences"])
@@ -126,17 +128,16 @@ def train_toxicity_model(
     clean, toxic = (
         draw(known.where(F.col("label") == label), training.documents_per_label) for label in (0, 1)
     )
-    sample = fetch_texts(docs, clean.union(toxic), training.sample_bytes)
-    targets = sample["label"].to_numpy()
+    sample = sample_texts(docs, clean.union(toxic), training.sample_bytes)
+    cues, evidence = _choose_cues(sample, training)
+    found, targets = _sample_instances(sample, cues)
     sampled = np.bincount(targets, minlength=2)
     if not sampled.all():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias=0.0, leak=0.0)
 
-    cues, evidence = _choose_cues(sample, training)
     # The sample may favour the rare label; these weights give both their true shares back.
     shares = np.array([counts[0], counts[1]]) / sum(counts.values())
     importance = (shares * len(targets) / sampled)[targets]
-    found = _sample_instances(sample, HashIndex(cues))
     weights, bias, leak = _fit(found, targets, importance, evidence, training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
 
@@ -169,7 +170,8 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(texts)
 
 
-def _instances(texts: pa.Array, cues: HashIndex) -> _Instances:
+def _instances(texts: pa.Array, cues: HashIndex) -> tuple[_Instances, np.ndarray, np.ndarray]:
+    """The sentences with a cue, and the start and length of each within its text."""
     sentences, bounds = split_sentences(texts)
     hashes, sentence_of = _features(split_words(sentences))
     places, cue_of = cues.find(hashes)
@@ -179,47 +181,53 @@ def _instances(texts: pa.Array, cues: HashIndex) -> _Instances:
     docs = np.searchsorted(bounds, chosen, "right") - 1
     characters = bounds_of(pc.utf8_length(sentences).to_numpy())
     starts, lengths = characters[chosen] - characters[bounds[docs]], np.diff(characters)[chosen]
-    return _Instances(docs, starts, lengths, owners(by_sentence), pairs & 0xFFFFFFFF)
-
-
-def _sample_instances(sample: pa.Table, cues: HashIndex) -> _Instances:
-    parts, docs, sentences = [], 0, 0
-    for batch in in_portions(sample.to_batches(), "text"):
-        part = _instances(batch["text"], cues)
-        parts.append(
-            part._replace(docs=part.docs + docs, pair_sentences=part.pair_sentences + sentences)
-        )
-        docs, sentences = docs + len(batch), sentences + len(part.docs)
-    return _Instances(*map(np.concatenate, zip(*parts)))
+    return _Instances(docs, owners(by_sentence), pairs & 0xFFFFFFFF), starts, lengths
 
 
-def _document_frequencies(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending features of a sample, and in how many of its documents each occurs."""
-    once_each = []
-    for batch in in_portions(sample.to_batches(), "text"):
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean documents each feature occurs."""
+    for batch in in_portions(batches, "text"):
         hashes, docs = _features(split_words(batch["text"]))
-        pairs = pa.table({"hash": hashes, "doc": docs})
-        once_each.append(pairs.group_by(["hash", "doc"], False).aggregate([])["hash"].to_numpy())
-    return tally(np.concatenate(once_each))
-
-
-def _choose_cues(sample: pa.Table, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending features whose documents are mostly toxic beyond chance, and that evidence."""
-    toxic = pc.field("label") == 1
-    features, in_toxic = _document_frequencies(sample.filter(toxic))
-    clean_features, clean_counts = _document_frequencies(sample.filter(~toxic))
-    in_clean = np.zeros(len(features))
-    shared, places = HashIndex(clean_features).find(features)
-    in_clean[shared] = clean_counts[places]
-
-    expected = (in_toxic.sum() + 1) / (in_toxic.sum() + clean_counts.sum() + 2)
-    observed = (in_toxic / (in_toxic + in_clean)).clip(max=1 - 1e-9)
-    evidence = in_toxic * np.log(observed / expected)
-    evidence += in_clean * np.log((1 - observed) / (1 - expected))
-    evidence[observed < expected] = 0
-    best = np.sort(np.argsort(-evidence, kind="stable")[: training.max_cues])
-    best = best[evidence[best] >= training.min_evidence]
-    return features[best], evidence[best]
+        places, features = pd.factorize(hashes.view(np.int64))
+        pairs, _ = tally(places << 32 | docs)
+        is_toxic = batch["label"].to_numpy()[pairs & 0xFFFFFFFF] == 1
+        counts = (np.bincount(pairs[of] >> 32, None, len(features)) for of in (is_toxic, ~is_toxic))
+        yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
+
+
+def _choose_cues(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending features that toxic documents hold more often than chance, and the evidence."""
+    counted = sample.mapInArrow(_count_features, "feature long, toxic long, clean long")
+    sums = total("toxic").alias("toxic"), total("clean").alias("clean")
+    counts = stage(counted.groupBy("feature").agg(*sums), "features")
+    all_toxic, all_clean = counts.agg(*sums).first()
+    expected = (all_toxic + 1) / (all_toxic + all_clean + 2)
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    observed = toxic / (toxic + clean)
+    against = F.when(clean > 0, clean * F.ln((1 - observed) / (1 - expected))).otherwise(0)
+    evidence = toxic * F.ln(observed / expected) + against
+    telling = counts.where((observed > expected) & (evidence >= training.min_evidence))
+    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_cues)
+    features, evidence = map(np.asarray, best.select("feature", evidence).toArrow().columns)
+    ascending = np.argsort(features.view(np.uint64))
+    return features.view(np.uint64)[ascending], evidence[ascending]
+
+
+def _cues_by_sentence(texts: pa.Array, cues: HashIndex) -> pa.ListArray:
+    found, _, _ = _instances(texts, cues)
+    sentences = as_lists(found.pair_cues.astype(np.int32), run_bounds(found.pair_sentences))
+    return as_lists(sentences, np.searchsorted(found.docs, np.arange(len(texts) + 1)))
+
+
+def _sample_instances(sample: DataFrame, cues: np.ndarray) -> tuple[_Instances, np.ndarray]:
+    """The sample's sentences that hold a cue, and the label of each of its documents."""
+    cues_of = text_function(partial(_cues_by_sentence, cues=HashIndex(cues)), "array<array<int>>")
+    bags = sample.select("turn", "label", cues_of("text").alias("bag")).toArrow().sort_by("turn")
+    sentences = pc.list_flatten(bags["bag"])
+    docs, pair_sentences = pc.list_parent_indices(bags["bag"]), pc.list_parent_indices(sentences)
+    columns = docs, pair_sentences, pc.list_flatten(sentences)
+    return _Instances(*map(np.asarray, columns)), bags["label"].to_numpy()
 
 
 def _fit(
@@ -238,8 +246,8 @@ def _fit(
     for step in range(1, training.steps + 1):
         hazards = np.logaddexp(0, found.logits(values[:-2], values[-2]))
         leak = np.logaddexp(0, values[-1])
-        total = leak + np.bincount(found.docs, hazards, len(targets))
-        by_doc = importance * (1 + targets / np.expm1(-total))
+        summed = leak + np.bincount(found.docs, hazards, len(targets))
+        by_doc = importance * (1 + targets / np.expm1(-summed))
         by_sentence = by_doc[found.docs] * -np.expm1(-hazards)
         by_cue = np.bincount(found.pair_cues, by_sentence[found.pair_sentences], len(evidence))
         others = by_sentence.sum(), by_doc.sum() * -np.expm1(-leak)

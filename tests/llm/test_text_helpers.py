@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from coinassay.llm import word_cache
 from coinassay.llm.arrays import HashIndex, mix, portions
 from coinassay.llm.queries import VOCABULARY
-from coinassay.llm.sampling import draw, fetch_texts
+from coinassay.llm.sampling import draw, sample_texts
 from coinassay.llm.tasks import readable
 from coinassay.llm.tokens import Encoder, tokenizer_file
 from coinassay.llm.words import split_sentences, split_words
@@ -86,7 +86,8 @@ def test_portions_cover_all_items_and_isolate_large_ones():
 def test_a_sample_keeps_its_byte_bound_and_whole_texts(spark):
     texts = [prose(seed, 100) for seed in range(200)]
     docs = documents(spark, list(enumerate(texts)))
-    sample = fetch_texts(docs, draw(docs.select("doc_id"), 150), 20_000)["text"].to_pylist()
+    drawn = draw(docs.select("doc_id"), 150)
+    sample = [row.text for row in sample_texts(docs, drawn, 20_000).collect()]
     assert 19_000 < sum(map(len, sample)) <= 20_000
     assert set(sample) <= set(texts)
 
