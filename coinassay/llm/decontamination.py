@@ -31,7 +31,7 @@ from coinassay.llm.arrays import (
     segment_sums,
     tally,
 )
-from coinassay.llm.tasks import Shared, in_portions, readable
+from coinassay.llm.tasks import Shared, in_portions, readable, use_small_batches
 from coinassay.llm.words import Words, ngram_hashes, split_words
 from coinassay.sources.scratch import stage
 
@@ -84,6 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     document is reported again. Of equally long matches, the earliest in the item and then in the
     document becomes a tile.
     """
+    use_small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1

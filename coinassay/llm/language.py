@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import constant_array
 from coinassay.llm.arrays import BYTE_MASKS, eight_bytes, flat_bytes, segment_sums, tally
-from coinassay.llm.tasks import PORTION_BYTES, Shared, readable, text_function
+from coinassay.llm.tasks import PORTION_BYTES, Shared, readable, text_function, use_small_batches
 from coinassay.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -132,6 +132,7 @@ class LanguageModel:
 
     def verdict(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """`predict` as a struct column."""
+        use_small_batches(spark)
         model = Shared(spark, self)
         fields = "lang_pred string, score double, bits_per_byte double"
         return text_function(lambda texts: model.value.predict(texts), fields)(readable(text))

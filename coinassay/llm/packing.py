@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import constant_array
 from coinassay.llm.arrays import bounds_of, mix, owners, ranges, tally
-from coinassay.llm.tasks import Shared, in_portions, readable
+from coinassay.llm.tasks import Shared, in_portions, readable, use_small_batches
 from coinassay.llm.tokens import ID_TYPE, Encoder, flat_ids, id_binaries
 from coinassay.session import shuffle_partitions
 from coinassay.sources.scratch import stage
@@ -73,6 +73,7 @@ def pack(docs: DataFrame, encoder: Encoder, packing: Packing = Packing()) -> Dat
     without an id.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     encoded = texts.mapInArrow(
         partial(_encode, encoder=Shared(spark, encoder)),

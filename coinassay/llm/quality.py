@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coinassay.llm.arrays import as_matrix
 from coinassay.llm.sampling import binary_labels, draw
-from coinassay.llm.tasks import readable, text_function
+from coinassay.llm.tasks import readable, text_function, use_small_batches
 from coinassay.llm.text_profile import PROFILE_WIDTH, STATISTICS, text_profiles
 from coinassay.sources.scratch import stage
 
@@ -74,6 +74,7 @@ def quality_features(docs: DataFrame, training: CoTraining = CoTraining()) -> Da
     Texts are read whole, and a null text is an empty one. In the metadata, null is a value like
     any other.
     """
+    use_small_batches(docs.sparkSession)
     values = {name: F.col(name) for name in training.categories}
     values |= {name: F.floor(F.log2(F.col(name).cast("double") + 1)) for name in training.sizes}
     slots = [

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from coinassay.llm.arrays import owners, run_bounds
 from coinassay.llm.golay import INDEX_BITS, SEGMENT_BITS, nearby_indices
-from coinassay.llm.tasks import text_function
+from coinassay.llm.tasks import text_function, use_small_batches
 from coinassay.operators.components import connected_components
 from coinassay.operators.skew import in_half_tiles, join_salted
 from coinassay.session import shuffle_partitions
@@ -57,6 +57,7 @@ def near_duplicates(
     smallest id that links reach. Null and blank texts are copies of one another. Rows that share an
     id are one document with the smallest of their fingerprints. Rows without an id take no part.
     """
+    use_small_batches(docs.sparkSession)
     named = docs.where(F.col("doc_id").isNotNull())
     prints = (
         named.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))

@@ -15,6 +15,8 @@ from coinassay.llm.arrays import portions
 # Working memory is a small multiple of this, or of the longest text if that is longer.
 PORTION_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shared:
     """A model of bounded size, sent once to each executor and unpacked once per Python worker.
@@ -38,6 +40,15 @@ class Shared:
         self._sent.destroy()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time from now on, unless the session has a limit of its own.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(4 * PORTION_BYTES))
+
+
 def readable(text: Column | str) -> Column:
     """A text that Python can decode: null is empty, and a broken byte sequence is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

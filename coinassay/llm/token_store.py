@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from coinassay.functions.numbers import constant_array
 from coinassay.llm.arrays import bounds_of, portions, run_bounds
 from coinassay.llm.sampling import draw, sample_texts
-from coinassay.llm.tasks import PORTION_BYTES, Shared, in_portions, readable
+from coinassay.llm.tasks import PORTION_BYTES, Shared, in_portions, readable, use_small_batches
 from coinassay.llm.tokens import Encoder, flat_ids, id_binaries
 from coinassay.session import shuffle_partitions
 from coinassay.sources.filesystem import Location
@@ -171,6 +171,7 @@ def write_token_store(
     the end id alone. The folder must be on a file system that both Spark and PyArrow can reach.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     root = Location(spark, folder)
     if root.names():
         raise FileExistsError(f"{folder} is not empty")

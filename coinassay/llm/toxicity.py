@@ -34,7 +34,7 @@ from coinassay.llm.arrays import (
     tally,
 )
 from coinassay.llm.sampling import binary_labels, draw, sample_texts
-from coinassay.llm.tasks import Shared, in_portions, readable, text_function
+from coinassay.llm.tasks import Shared, in_portions, readable, text_function, use_small_batches
 from coinassay.llm.words import Words, split_sentences, split_words
 from coinassay.sources.scratch import stage
 
@@ -110,6 +110,7 @@ class ToxicityModel:
 
     def verdict(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """`predict` as a struct column."""
+        use_small_batches(spark)
         model = Shared(spark, self)
         return text_function(lambda texts: model.value.predict(texts), _VERDICT)(readable(text))
 

@@ -13,7 +13,7 @@ from coinassay.llm import word_cache
 from coinassay.llm.arrays import HashIndex, mix, portions
 from coinassay.llm.queries import VOCABULARY
 from coinassay.llm.sampling import draw, sample_texts
-from coinassay.llm.tasks import readable
+from coinassay.llm.tasks import BATCH_SETTING, readable, use_small_batches
 from coinassay.llm.tokens import Encoder, tokenizer_file
 from coinassay.llm.words import split_sentences, split_words
 from tests.llm.corpus import documents, prose
@@ -92,6 +92,14 @@ def test_a_sample_keeps_its_byte_bound_and_whole_texts(spark):
     assert set(sample) <= set(texts)
 
 
+def test_batches_are_made_small_unless_the_session_has_its_own_limit(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_SETTING, "32m")
+    for session in (plain, tuned):
+        use_small_batches(session)
+    assert (plain.conf.get(BATCH_SETTING), tuned.conf.get(BATCH_SETTING)) == (str(4 << 20), "32m")
+
+
 def test_broken_bytes_become_readable(spark):
     # Deliberately corrupted for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
