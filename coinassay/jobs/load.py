@@ -101,7 +101,8 @@ class Batch:
     @cached_property
     def extent(self) -> Extent:
         """What the batch covers. It takes a pass of its own only if no coins were written first."""
-        return Extent(*self.clean.agg(*_record_measures()).collect()[0])
+        ((n_valid, *others),) = self.clean.agg(*_record_measures()).collect()
+        return Extent(n_valid or 0, *others)
 
 
 def _measures(*values: Column | str) -> list[Column]:

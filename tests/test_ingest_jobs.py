@@ -102,6 +102,10 @@ def test_a_backfill_reads_its_feed_three_times(spark, store):
         assert rows_read.value == loads * 3 * 2
 
 
+def test_a_batch_without_a_valid_record_counts_zero(store):
+    assert backfill.backfill(store, frame(FEED_RECORDS, [record(1, 0, None)])) == (0, 0)
+
+
 def test_a_known_coin_takes_even_nulls_from_an_older_record(store):
     backfill.backfill(store, frame(FEED_RECORDS, [record(1, 10, "a", image="a.png")]))
     backfill.backfill(store, frame(FEED_RECORDS, [record(2, 3, "a", name=None, symbol=None)]))
