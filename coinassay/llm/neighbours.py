@@ -34,7 +34,7 @@ _NUMBERS_AT_ONCE = 1 << 20
 class Search:
     """The size of the index and the recall that it is tuned to.
 
-    tables: the number of hash tables. Each holds every row.
+    tables: the number of hash tables. Each shuffles every vector once; fewer need more probes.
     bucket_rows: about how many rows share a bucket.
     tile_rows: the most rows, and queries, of a cell that meet in one task.
     recall: the share of the sample's true neighbours that the visited buckets must hold.
@@ -42,7 +42,7 @@ class Search:
     probes: the buckets that a query visits per table; measured if None.
     """
 
-    tables: int = 8
+    tables: int = 3
     bucket_rows: int = 16
     tile_rows: int = 32_768
     recall: float = 0.96
@@ -62,10 +62,12 @@ def nearest_neighbours(
     most. Of rows that share an id, the one with the least vector counts.
     """
     rows = stage(_usable(vectors), "vectors")
+    if not rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        rows = stage(_one_per_id(rows), "vectors")
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     fits = F.size("vector") == dimension
-    rows, asked = rows.where(fits), stage(_usable(queries).where(fits), "queries")
+    rows, asked = rows.where(fits), stage(_one_per_id(_usable(queries)).where(fits), "queries")
 
     bits = math.ceil(math.log2(max(1, count / search.bucket_rows)))
     hashes = CrossPolytopes(dimension, search.tables, bits, search.seed)
@@ -92,9 +94,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     directed = F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & finite & directed)
-    return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(
-        F.min("embedding").alias("vector")
-    )
+    return usable.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "vector")
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
