@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinassay.llm.arrays import as_lists, as_matrix, owners, portions, ranges, run_bounds
@@ -29,6 +29,9 @@ from coinassay.sources.scratch import stage
 _FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 1 << 20
 
+# A query is copied to each cell that it visits, which pays only if the cell has about so many rows.
+_SMALLEST_CELL = 1_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -61,9 +64,7 @@ def nearest_neighbours(
     is null, or its vector is zero, holds a null or non-finite number, or has another length than
     most. Of rows that share an id, the one with the least vector counts.
     """
-    rows = stage(_usable(vectors), "vectors")
-    if not rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
-        rows = stage(_one_per_id(rows), "vectors")
+    rows = _contenders(vectors, k)
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     fits = F.size("vector") == dimension
@@ -73,7 +74,8 @@ def nearest_neighbours(
     hashes = CrossPolytopes(dimension, search.tables, bits, search.seed)
     probes = search.probes or _probes_needed(rows, asked, hashes, k, search)
     tasks = shuffle_partitions(vectors.sparkSession)
-    cells = max(1, 2 * count / search.tile_rows, 4 * tasks / search.tables)
+    for_all_tasks = min(4 * tasks / search.tables, count / _SMALLEST_CELL)
+    cells = max(1, 2 * count / search.tile_rows, for_all_tasks)
     shift = max(0, hashes.bits - math.ceil(math.log2(cells)))
 
     def in_cells(side: DataFrame, visits: int) -> DataFrame:
@@ -101,6 +103,26 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Store the rows that can be among the `k` nearest of any query.
+
+    Copies of a vector tie, so only their first `k` ids can be, and one more if the query is among
+    those. Vectors are shuffled only if a count of ids and hashes shows that there is a need.
+    """
+    rows = stage(_usable(vectors), "vectors")
+    if _recurs(rows, F.col("id"), 1):
+        rows = stage(_one_per_id(rows), "vectors")
+    if _recurs(rows, F.xxhash64("vector"), k + 1):
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        first = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        rows = stage(first.drop("copy"), "vectors")
+    return rows
+
+
+def _recurs(rows: DataFrame, value: Column, times: int) -> bool:
+    return not rows.groupBy(value).count().where(F.col("count") > times).isEmpty()
+
+
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     """Rank what the tasks found. A pair that several tables hold has the same score in each."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

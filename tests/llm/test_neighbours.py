@@ -64,6 +64,19 @@ def test_queries_beyond_the_sample_and_a_crowded_cell(spark, many_partitions):
     assert sorted(tiled.collect()) == sorted(whole)
 
 
+def test_among_many_copies_of_a_vector_the_smallest_other_ids_are_nearest(spark):
+    values = np.random.default_rng(2).normal(size=(900, 20))
+    values[::3] = values[0]
+    vectors = table(spark, list(enumerate(values.tolist())), VECTORS).repartition(3)
+    copies = range(0, 900, 3)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 3 = 0")).collect()
+    assert sorted(row[:3] for row in found) == [
+        (query, rank, other)
+        for query in copies
+        for rank, other in enumerate([other for other in copies if other != query][:5], start=1)
+    ]
+
+
 def test_odd_rows_ties_and_empty_tables(spark):
     usable = [(0, [1, 0, 0]), (3, [2, 0, 0]), (2, [1e300, 0, 0]), (4, [-1e-300, 0, 0])]
     repeated = [(3, [2, 0, 0]), (3, [5, 5, 5])]
