@@ -167,8 +167,9 @@ def write_token_store(
     """Encode whole texts into a new or empty `folder`, one file per shuffle partition.
 
     Documents lie in ascending `doc_id` order, null first, and `start` counts the ids of all before
-    them. Rows that share an id are all stored, in the order of their texts. A null or empty text is
-    the end id alone. The folder must be on a file system that both Spark and PyArrow can reach.
+    them. Rows that share an id are all stored, in the order of their texts' hashes, which also
+    spreads a very common id over many files. A null or empty text is the end id alone. The folder
+    must be on a file system that both Spark and PyArrow can reach.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
@@ -184,8 +185,9 @@ def write_token_store(
     frames = _Frames((root / "frames").qualified(), dictionary, encoder.dtype)
     parts = shuffle_partitions(spark)
     written = (
-        texts.repartitionByRange(parts, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        texts.withColumn("turn", F.xxhash64("text"))
+        .repartitionByRange(parts, "doc_id", "turn")
+        .sortWithinPartitions("doc_id", "turn", "text")
         .select("doc_id", readable("text").alias("text"))
         .mapInArrow(
             partial(frames.write, encoder=Shared(spark, encoder), level=compression.level),

@@ -84,6 +84,18 @@ def test_odd_rows_and_empty_tables(spark, odd, encoder, plain_ids, tmp_path):
     assert (empty.read().count(), empty.manifest["tokens"]) == (0, 0)
 
 
+def test_an_id_that_half_of_the_rows_share_is_spread_over_the_files(
+    spark, encoder, plain_ids, tmp_path
+):
+    rows = [(500 if n % 2 else doc_id, text) for n, (doc_id, text) in enumerate(ROWS)]
+    store = write_token_store(documents(spark, rows), str(tmp_path), encoder)
+    doc_ids, starts, counts, ids = zip(*read_back(store.read()))
+    assert list(doc_ids) == sorted(doc_id for doc_id, _ in rows)
+    assert list(starts) == [0, *np.cumsum(counts)[:-1]]
+    assert sorted(zip(doc_ids, ids)) == sorted((doc_id, plain_ids(text)) for doc_id, text in rows)
+    assert max(count for _, count in store.index().groupBy("file").count().collect()) < 250
+
+
 def test_the_query_checksums_what_it_reads_back(spark, data_root, plain_ids):
     tables = str(data_root / "sf0.001")
     rows = read_table(spark, tables, "documents").collect()
