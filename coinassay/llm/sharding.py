@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from coinassay.functions.numbers import constant_array
 from coinassay.session import shuffle_partitions
+from coinassay.sources.scratch import stage
 
 _STRETCHES_PER_PARTITION = 16
+_SHORT_STRETCH = 1_000
 
 
 class Shard(NamedTuple):
@@ -68,22 +70,31 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     id, or have none, go to one shard and get different slots, by the hash of their other values.
 
     A shard is numbered in stretches of its order, each by one task, and only the sizes of the
-    stretches are broadcast. Their number follows the shuffle partitions, not the rows.
+    stretches are broadcast. Their number follows the shuffle partitions, not the rows. The order is
+    that of the ids' hashes, so counting reads no other column. If one id would then give a stretch
+    more than a task's share of all rows, it is that of the whole rows' hashes.
     """
-    tasks = _STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    stretch_bits = max(1, math.ceil(math.log2(tasks / max(1, len(tree)))))
-    turn = F.xxhash64(F.col("doc_id").cast("long"))
-    place = [
-        shard_of(F.col("doc_id"), tree).alias("shard"),
-        F.shiftright(turn, 64 - stretch_bits).alias("stretch"),
-    ]
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    firsts = docs.groupBy(*place).count().withColumn("first", so_far - F.col("count")).drop("count")
-
-    row = F.col("row")
+    tasks = shuffle_partitions(docs.sparkSession)
+    stretches = _STRETCHES_PER_PARTITION * tasks / max(1, len(tree))
+    stretch_bits = max(1, math.ceil(math.log2(stretches)))
+    rows, row = docs.select(F.struct("*").alias("row")), F.col("row")
+    shard = shard_of(row["doc_id"], tree).alias("shard")
     values = F.xxhash64(*(row[name] for name, kind in docs.dtypes if "map<" not in kind))
+
+    def place(turn: Column) -> list[Column]:
+        return [shard, F.shiftright(turn, 64 - stretch_bits).alias("stretch")]
+
+    turn = F.xxhash64(row["doc_id"].cast("long"))
+    sizes = stage(rows.groupBy(*place(turn)).count(), "stretches")
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(_SHORT_STRETCH, total / tasks):
+        turn = values
+        sizes = rows.groupBy(*place(turn)).count()
+
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
+    firsts = sizes.withColumn("first", so_far - F.col("count")).drop("count")
     serial = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("turn", values))
-    placed = docs.select(F.struct("*").alias("row"), turn.alias("turn"), *place)
+    placed = rows.select("row", turn.alias("turn"), *place(turn))
     # In an inner join, Spark would descend the tree once more to test the keys for null.
     numbered = placed.withColumn("serial", serial).join(
         F.broadcast(firsts), ["shard", "stretch"], "left"

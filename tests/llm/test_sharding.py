@@ -87,6 +87,16 @@ def test_a_thousand_shards_are_filled_evenly(spark):
     assert sizes.std() == pytest.approx(math.sqrt(ROWS / 1_000), rel=0.1)
 
 
+def test_an_id_that_a_third_of_the_rows_share_is_numbered_by_many_tasks(spark, many_partitions):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    docs = spark.range(ROWS).select(doc_id, F.col("id").cast("string").alias("text"))
+    rows = assign_shards(docs, regular_tree(8)).withColumn("task", F.spark_partition_id()).collect()
+    nameless = [row for row in rows if row.doc_id is None]
+    assert len(rows) == ROWS and len({row.shard for row in nameless}) == 1
+    assert max(Counter(row.task for row in nameless).values()) < len(nameless) / 2
+    assert_gapless(rows)
+
+
 def test_odd_rows_and_empty_tables(spark, odd, tmp_path):
     crowded = odd.withColumnsRenamed({"score": "Shard", "label": "slot"})
     write_shards(crowded, regular_tree(2), str(tmp_path / "shards"))
