@@ -3,12 +3,16 @@
 A window puts each of its partitions into a single task. That is fine for a coin's snapshots,
 which the calendar bounds, but not for the raw records of a coin that is polled without pause. So
 the busiest keys are set apart and cut into consecutive slices, and the others cost one shuffle.
+
+The number of tasks follows the number of rows. Adaptive execution would go by compressed shuffle
+bytes, and a timeline takes about twenty times as much memory once it is hashed and sorted.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinassay.session import shuffle_partitions
@@ -16,6 +20,9 @@ from coinassay.sources.scratch import materialize
 
 BUSY_KEY_ROWS = 10_000
 
+# So many feed records take a few hundred megabytes in a task.
+TASK_ROWS = 250_000
+
 _SLICE = "_slice"
 
 
@@ -54,7 +61,7 @@ class Timeline:
 class _SlicedTimeline(Timeline):
     """Runs each window inside a slice, and passes one summary row per slice across the cuts.
 
-    There are at most three slices per shuffle partition, so the summaries are broadcast.
+    There are at most three slices per task, so the summaries are broadcast.
     """
 
     def __init__(self, key: str, order: Sequence[str]):
@@ -106,21 +113,29 @@ def along_timelines(
 
     `compute` is called for the busy keys and for the others, so it must treat each key on its own.
     """
-    busy = _busy_keys(rows, key, busy_rows)
-    is_busy = F.col(key).isin(busy)
+    spark, total = rows.sparkSession, rows.count()
+    busy = _busy_keys(rows, key, busy_rows, _task_count(spark, total))
+    is_busy, busy_total = F.col(key).isin(list(busy)), sum(busy.values())
     # A flood of copies would make its key busy, so these need no merging before their shuffle.
-    result = compute(Timeline(key, order), rows.where(~is_busy).repartition(key).distinct())
+    calm = rows.where(~is_busy).repartition(_task_count(spark, total - busy_total), key)
+    result = compute(Timeline(key, order), calm.distinct())
     if not busy:
         return result
-    ranges = rows.where(is_busy).distinct().repartitionByRange(key, *order)
+    slices = _task_count(spark, busy_total)
+    ranges = rows.where(is_busy).distinct().repartitionByRange(slices, key, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     # One key's sorted rows compress so well that adaptive execution would merge the slices again.
-    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    apart = sliced.repartitionById(slices, _SLICE)
     return result.unionByName(compute(_SlicedTimeline(key, order), apart))
 
 
-def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> list:
-    """At most two keys per shuffle partition; any other is small or under half a partition."""
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    """The session's shuffle partitions, or more if each would get over `TASK_ROWS` rows."""
+    return max(shuffle_partitions(spark), math.ceil(row_count / TASK_ROWS))
+
+
+def _busy_keys(rows: DataFrame, key: str, busy_rows: int, tasks: int) -> dict:
+    """The row counts of at most two keys per task; any other is small or under half a task."""
     sizes = rows.groupBy(key).count().where(F.col("count") >= busy_rows)
-    busiest = sizes.orderBy(F.desc("count")).limit(2 * shuffle_partitions(rows.sparkSession))
-    return [row[key] for row in busiest.collect()]
+    busiest = sizes.orderBy(F.desc("count")).limit(2 * tasks)
+    return {row[key]: row["count"] for row in busiest.collect()}

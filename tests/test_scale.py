@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinassay import Tables
@@ -16,6 +17,7 @@ from coinassay.operators.records import clean_records
 from coinassay.operators.skew import join_in_tiles, join_salted, pairs_within, with_group_value
 from coinassay.operators.timelines import along_timelines
 from coinassay.plans.directory import named_queries
+from coinassay.session import SHUFFLE_PARTITIONS, session_settings
 from tests.compare import assert_same_table, plan_lines, sql_result
 from tests.rows import tuples
 
@@ -28,6 +30,32 @@ def largest_share(partitions: list[int]) -> float:
     return max(Counter(partitions).values()) / len(partitions)
 
 
+@pytest.fixture
+def one_partition(spark, many_partitions):
+    """A session that is too small for its data: left alone, each shuffle ends in a single task."""
+    undersized = {
+        SHUFFLE_PARTITIONS: "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with session_settings(spark, undersized):
+        yield
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return [task["count"] for task in tasks.collect()]
+
+
+def long_feed(spark: SparkSession, records: int, coins: int, *values: str) -> DataFrame:
+    """Clean records of coins that are all polled each second. `values` may use the `poll`."""
+    polled = spark.range(records).withColumn("poll", F.expr(f"id DIV {coins}"))
+    fetched_at = "timestampadd(SECOND, poll, TIMESTAMP_NTZ '2026-01-01') AS fetched_at"
+    return polled.selectExpr(
+        f"string(id % {coins}) AS coin_id", fetched_at, "id AS ingest_seq", *values
+    )
+
+
 def test_numbering_spreads_a_repeated_sort_key_over_tasks(spark):
     ranks = random.Random(1).choices([None, None, None, 1, 2], k=2000)
     rows = spark.createDataFrame(list(enumerate(ranks)), "id long, rank int")
@@ -68,6 +96,15 @@ def test_feed_checks_give_the_same_rows_when_coins_are_sliced(spark, request, ta
     assert_same_table(lateness.toArrow(), sql_result("feed_lateness", folder))
 
 
+@pytest.mark.usefixtures("one_partition")
+@pytest.mark.parametrize("coins", [3, 6000])
+def test_price_jumps_of_a_long_feed_come_from_tasks_of_bounded_size(spark, store, coins):
+    clean = long_feed(spark, 1_200_000, coins, "IF(poll % 2 = 0, 1D, 3D) AS price_usd")
+    jumps = rows_per_task(feed_checks.price_jumps(clean, store.snapshots()))
+    assert sum(jumps) == 1_200_000 - coins
+    assert max(jumps) < 350_000
+
+
 def test_a_group_value_reaches_a_hot_group_in_many_tasks(spark):
     rows = spark.range(1000).withColumn("group", F.least("id", F.lit(3)))
     sized = with_group_value(rows, "size", F.sum, F.lit(1), ["group"], "id")
