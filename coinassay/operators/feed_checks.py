@@ -79,13 +79,13 @@ def _identity_versions(timeline: Timeline, records: DataFrame) -> DataFrame:
         .withColumn("is_new", ~identity.eqNullSafe(F.col("previous")))
         .drop("previous")
     )
-    is_replaced = F.count("following") == F.count("*")
-    return (
-        timeline.with_running_count(marked, "version", F.col("is_new"))
-        .groupBy("coin_id", "version", *IDENTITY)
-        .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.when(is_replaced, F.max("following")).alias("valid_to"),
-            F.count("*").alias("n_records"),
-        )
+    versions = timeline.per_group(
+        timeline.with_running_count(marked, "version", F.col("is_new")),
+        ["version", *IDENTITY],
+        valid_from=(F.min, F.col("fetched_at")),
+        valid_to=(F.max, F.col("following")),
+        n_records=(F.sum, F.lit(1)),
+        is_replaced=(F.min, F.col("following").isNotNull()),
     )
+    valid_to = F.when(F.col("is_replaced"), F.col("valid_to"))
+    return versions.withColumn("valid_to", valid_to).drop("is_replaced")

@@ -50,6 +50,13 @@ class Timeline:
         """Add the greatest `value` of the key's rows up to and including this one."""
         return self._with_running(rows, name, value, F.max, F.greatest)
 
+    def per_group(
+        self, rows: DataFrame, group: Sequence[str], **values: tuple[Callable, Column]
+    ) -> DataFrame:
+        """One row per key and `group`. Each value comes with its aggregate: min, max or sum."""
+        reduced = (aggregate(value).alias(name) for name, (aggregate, value) in values.items())
+        return rows.groupBy(self.key, *group).agg(*reduced)
+
     def _with_running(
         self, rows: DataFrame, name: str, value: Column, aggregate: Callable, merge: Callable
     ) -> DataFrame:
@@ -64,8 +71,9 @@ class _SlicedTimeline(Timeline):
     There are at most three slices per task, so the summaries are broadcast.
     """
 
-    def __init__(self, key: str, order: Sequence[str]):
+    def __init__(self, key: str, order: Sequence[str], tasks: int):
         super().__init__(key, order)
+        self._tasks = tasks
         self._window = Window.partitionBy(key, _SLICE).orderBy(*order)
         self._slices = Window.partitionBy(key).orderBy(_SLICE)
 
@@ -83,6 +91,14 @@ class _SlicedTimeline(Timeline):
             .drop("_before", "_after")
         )
 
+    def per_group(
+        self, rows: DataFrame, group: Sequence[str], **values: tuple[Callable, Column]
+    ) -> DataFrame:
+        # A key may have one huge group, or as many groups as rows: reduce first, then spread.
+        parts = super().per_group(rows, [_SLICE, *group], **values)
+        merged = {name: (aggregate, F.col(name)) for name, (aggregate, _) in values.items()}
+        return super().per_group(parts.repartition(self._tasks, self.key, *group), group, **merged)
+
     def _with_running(
         self, rows: DataFrame, name: str, value: Column, aggregate: Callable, merge: Callable
     ) -> DataFrame:
@@ -126,7 +142,7 @@ def along_timelines(
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     # One key's sorted rows compress so well that adaptive execution would merge the slices again.
     apart = sliced.repartitionById(slices, _SLICE)
-    return result.unionByName(compute(_SlicedTimeline(key, order), apart))
+    return result.unionByName(compute(_SlicedTimeline(key, order, slices), apart))
 
 
 def _task_count(spark: SparkSession, row_count: int) -> int:

@@ -105,6 +105,16 @@ def test_price_jumps_of_a_long_feed_come_from_tasks_of_bounded_size(spark, store
     assert max(jumps) < 350_000
 
 
+@pytest.mark.usefixtures("one_partition")
+@pytest.mark.parametrize("coins", [1, 6000])
+def test_the_versions_of_a_long_feed_come_from_tasks_of_bounded_size(spark, coins):
+    flapping = "'A' AS symbol", "string(poll % 2) AS name", "string(NULL) AS image_url"
+    clean = long_feed(spark, 600_000, coins, *flapping)
+    versions = rows_per_task(feed_checks.identity_history(clean))
+    assert sum(versions) == 600_000
+    assert max(versions) < 350_000
+
+
 def test_a_group_value_reaches_a_hot_group_in_many_tasks(spark):
     rows = spark.range(1000).withColumn("group", F.least("id", F.lit(3)))
     sized = with_group_value(rows, "size", F.sum, F.lit(1), ["group"], "id")
